@@ -1,8 +1,32 @@
 """Ready-made runs of the library over a dataset folder.
 
-Every public function here takes ``(spark, data_dir)`` and returns a DataFrame. One that needs tables of its
-own creates them in a new database in the shared folder, and never changes the dataset.
+Every public function in these modules takes ``(spark, data_dir)`` and returns a DataFrame. One that needs
+tables of its own creates them in a new database in the shared folder, and never changes the dataset.
 
 Where SQL can state a result, the constant ``<NAME>_SQL`` beside the function ``<name>`` does so in DuckDB's
 dialect, over views named after the dataset's tables. The tests compare the two.
 """
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from farebox.plans import dashboard, ingest, live, messages, models, quality, reports, rides, tables
+
+Plan = Callable[[SparkSession, str], DataFrame]
+
+
+def all_plans() -> dict[str, Plan]:
+    """Every plan by its name."""
+    return {
+        name: function
+        for module in (dashboard, rides, messages, tables, ingest, live, quality, reports, models)
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+def sql_of(plan: Plan) -> str | None:
+    """The DuckDB SQL that states a plan's result, if there is any."""
+    return getattr(inspect.getmodule(plan), f"{plan.__name__.upper()}_SQL", None)

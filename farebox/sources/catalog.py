@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +10,8 @@ from pyspark.sql.types import StructType
 
 from farebox.schemas import STORED_RIDE
 from farebox.session import scratch_folder
-from farebox.sources.table import PARQUET, Table, find_table, sql_text
+from farebox.sources.files import Files
+from farebox.sources.table import PARQUET, Table, TableError, find_table, sql_text
 
 SESSION_CATALOG = "spark_catalog"
 RIDES = "rides"
@@ -48,10 +50,15 @@ class Database:
         folder = scratch_folder(spark, purpose)
         return cls(spark, folder.rpartition("/")[2], folder)
 
+    @cached_property
+    def folder(self) -> str:
+        """The absolute ``location``. The catalog would look for a relative one in its own warehouse."""
+        return Files(self.spark).qualified(self.location) if self.format == PARQUET else self.location
+
     def create(self) -> "Database":
         """Create the database if it is absent."""
         self.spark.sql(
-            f"CREATE DATABASE IF NOT EXISTS {_quoted(self.catalog, self.name)} LOCATION {sql_text(self.location)}"
+            f"CREATE DATABASE IF NOT EXISTS {_quoted(self.catalog, self.name)} LOCATION {sql_text(self.folder)}"
         )
         return self
 
@@ -61,13 +68,20 @@ class Database:
     def table(self, name: str, schema: StructType, partition_by: str | None = None, folder: str | None = None) -> Table:
         """The named table. It and the database are created if they are absent."""
         self.create()
-        location = f"{self.location}/{folder or name}"
+        location = f"{self.folder}/{folder or name}"
         return Table(self.spark, self.full_name(name), location, schema, partition_by, self.format).create()
 
     def rides(self, name: str = RIDES) -> Table:
         """The day-partitioned rides table."""
         return self.table(name, STORED_RIDE, "event_date")
 
+    def existing_rides(self, name: str = RIDES) -> Table:
+        """The rides table, for readers: it must be in the catalog, or at least in its folder."""
+        known = self.spark.catalog.tableExists(self.full_name(name))
+        if not known and not (self.format == PARQUET and Files(self.spark).exists(f"{self.folder}/{name}")):
+            raise TableError(f"There is no table {self.full_name(name)}, in the catalog or under {self.folder}.")
+        return self.rides(name)
+
     def sql(self, text: str) -> DataFrame:
         """Run a user's SQL, in which this database's tables go by their bare names and are up to date."""
         catalog = self.spark.catalog

@@ -2,7 +2,6 @@
 
 import logging
 import time
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import functions as F
@@ -10,6 +9,7 @@ from pyspark.sql import functions as F
 from farebox.domain import FRESHNESS_SECONDS, REFRESH_SECONDS
 from farebox.functions.clock import SECOND, from_micros, micros
 from farebox.operators import dashboard
+from farebox.sources.deliveries import Deliveries
 from farebox.sources.log import MessageLog
 from farebox.sources.table import Table
 from farebox.streaming.ingest import Ingest
@@ -53,7 +53,7 @@ class FreshnessWatch:
 
     def __init__(
         self,
-        log: MessageLog,
+        log: MessageLog | Deliveries,
         ingest: Ingest,
         rides: Table,
         cards: Table,
@@ -100,11 +100,11 @@ class FreshnessWatch:
         logger.log(logging.WARNING if alert else logging.INFO, "Dashboard refreshed: %s", found)
         return found
 
-    def watch(self, every_seconds: float = REFRESH_SECONDS) -> Iterator[Freshness]:
+    def watch(self, every_seconds: float = REFRESH_SECONDS) -> Freshness:
         """Refresh at an interval for as long as the ingest runs, and once more when it has ended."""
-        while True:
-            running, started = self._ingest.is_active, time.monotonic()
-            yield self.refresh()
-            if not running:
-                return
-            time.sleep(max(0.0, started + every_seconds - time.monotonic()))
+        while self._ingest.is_active:
+            due = time.monotonic() + every_seconds
+            self.refresh()
+            while self._ingest.is_active and time.monotonic() < due:
+                self._ingest.pause()
+        return self.refresh()

@@ -6,7 +6,6 @@ the log holds twice is stored twice.
 
 import logging
 import re
-from collections.abc import Callable
 from contextlib import suppress
 from dataclasses import dataclass, replace
 
@@ -115,20 +114,24 @@ class Ingest:
             raise _explained(failure)
         return fresh
 
-    def wait(self, on_commit: Callable[[Commit], None] = lambda commit: None) -> list[Commit]:
-        """Run to the end, reporting each commit as it happens, and return them all."""
+    def wait(self) -> list[Commit]:
+        """Run to the end, logging each commit as it happens, and return them all."""
         try:
-            while True:
-                running = [query for query in self._queries if query.isActive]
-                if running:
-                    _pause(running[0])
-                for commit in self.poll():
-                    on_commit(commit)
-                if not running:
-                    return self.commits
+            while self.is_active:
+                self.pause()
+                self.poll()
+            self.poll()
+            return self.commits
         finally:
             self.stop()
 
+    def pause(self) -> None:
+        """Wait a moment, or until a stream ends. A failure is left for :meth:`poll` to raise."""
+        running = next((query for query in self._queries if query.isActive), None)
+        if running:
+            with suppress(StreamingQueryException):
+                running.awaitTermination(_POLL_SECONDS)
+
     def catch_up(self) -> None:
         """Wait until a live ingest has committed everything that the log holds now."""
         for query in self._queries:
@@ -167,12 +170,6 @@ def _fail_on_malformed(decoded: DataFrame) -> DataFrame:
     return decoded.withColumn("kind", F.when(is_kind(MALFORMED), failure).otherwise(F.col("kind")))
 
 
-def _pause(query: StreamingQuery) -> None:
-    """Wait a moment, or until the stream ends. A failure is left for ``poll`` to raise."""
-    with suppress(StreamingQueryException):
-        query.awaitTermination(_POLL_SECONDS)
-
-
 def _explained(failure: StreamingQueryException) -> Exception:
     position = re.search(_MALFORMED_AT.replace("%d", r"(-?\d+)"), str(failure))
     return MalformedMessage(*map(int, position.groups())) if position else failure
