@@ -107,31 +107,29 @@ def refresh(spark: SparkSession, table: str) -> DataFrame:
     return cards(find_table(spark, table, CARD_COLUMNS))
 
 
-# Whole cents add up exactly as integers. Any other fare is set apart and added as the decimal that it
-# prints as. Half-up rounding is then an integer division, so the mean doesn't depend on row order. Only
-# totals beyond 10^15 dollars, which the decimals can't hold, fall back to doubles.
+# A sum of doubles depends on row order, which can tip a mean that lies on half a cent, and a decimal for
+# every row is slow. So whole cents are added as integers, any other fare is counted by value, and only those
+# few subtotals become decimals. Doubles remain the fallback for amounts that the decimals can't hold.
 _STATUS_SUMMARY = """
-WITH split AS (
-  SELECT status, fare_usd, rint(fare_usd * 100) / 100 = fare_usd AND abs(fare_usd) < 1e5 AS in_cents
+WITH marked AS (
+  SELECT status, fare_usd, rint(fare_usd * 100) / 100 = fare_usd AND abs(fare_usd) < 1e12 AS in_cents
   FROM {table}
-), parts AS (
-  SELECT status, if(in_cents, 0, fare_usd) AS other_fare, count(*) AS rides, count(fare_usd) AS fares,
-         sum(if(in_cents, CAST(rint(fare_usd * 100) AS BIGINT), 0)) AS cents, sum(fare_usd) AS rough
-  FROM split
+), counted AS (
+  SELECT status, if(in_cents, 0.01D, fare_usd) AS unit,
+         try_sum(if(in_cents, CAST(rint(fare_usd * 100) AS BIGINT), 1)) AS units,
+         count(*) AS rides, count(fare_usd) AS fares, sum(fare_usd) AS rough
+  FROM marked
   GROUP BY 1, 2
-), exact_parts AS (
-  SELECT *, try_cast(cents * 0.01 AS DECIMAL(33, 18)) + try_cast(
-         try_cast(coalesce(other_fare, 0) AS DECIMAL(33, 18)) * fares AS DECIMAL(33, 18)) AS exact
-  FROM parts
-), totals AS (
-  SELECT status, sum(rides) AS rides, nullif(sum(fares), 0) AS fares, sum(rough) AS rough,
-         if(count(exact) = count(*), try_cast(sum(exact) AS DECIMAL(33, 18)), NULL) AS exact
-  FROM exact_parts
-  GROUP BY status
+), subtotals AS (
+  SELECT *, try_cast(unit AS DECIMAL(19, 12)) * try_cast(units AS DECIMAL(18, 0)) AS exact
+  FROM counted
 )
-SELECT status, rides,
-       coalesce(sign(exact) * ((abs(exact) * 200 + fares) DIV (2 * fares)) / 100, round(rough / fares, 2)) AS avg_fare
-FROM totals
+SELECT status, sum(rides) AS rides,
+       if(count(exact) = count(unit),
+          CAST(round(try_divide(sum(exact), sum(fares)), 2) AS DOUBLE),
+          round(try_divide(sum(rough), sum(fares)), 2)) AS avg_fare
+FROM subtotals
+GROUP BY status
 """
 
 

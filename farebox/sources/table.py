@@ -75,9 +75,11 @@ class Table:
             self._check_definition()
         else:
             partitioning = f"PARTITIONED BY ({self.partition_by})" if self.partition_by else ""
+            # Over a sink's log Spark would register no columns, so the table is pointed there afterwards.
+            location = f"{self.location}/_unattached" if self.is_stream_sink() else self.location
             self.spark.sql(
                 f"CREATE TABLE IF NOT EXISTS {self.name} ({self.schema.toDDL()}) USING {self.format} {partitioning} "
-                f"LOCATION {sql_text(self.location)} "
+                f"LOCATION {sql_text(location)} "
                 f"TBLPROPERTIES ('write.target-file-size-bytes' = '{self.file_bytes}')"
             )
         if self.format == PARQUET:
@@ -129,7 +131,7 @@ class Table:
 
         Partitions in ``clear`` end up empty unless ``rows`` has something for them. ``verify`` gets the
         written rows and may raise to leave the table as it was. A ``batch_id`` is committed together with
-        the rows; see :meth:`has_batch`.
+        the rows; see :meth:`confirm_batch`.
         """
         if self.format != PARQUET:
             raise TableError(f"Rewrite {self.name} with the commands of its own format, {self.format}.")
@@ -145,9 +147,13 @@ class Table:
         self.files.touch(f"{folder}/{_COMMITTED}")
         self._point_at([folder])
 
-    def has_batch(self, batch_id: int) -> bool:
-        """Whether a rewrite with this ``batch_id`` was committed, so that a retried batch can be skipped."""
-        return any(self._is_committed(folder) for folder in self._revisions() if folder.endswith(f"-batch{batch_id}"))
+    def confirm_batch(self, batch_id: int) -> bool:
+        """Whether this batch's rewrite was committed, so that a retry can skip it. If so, readers now see it."""
+        revisions = self._revisions()
+        found = any(folder.endswith(f"-batch{batch_id}") and self._is_committed(folder) for folder in revisions)
+        if found:
+            self._catch_up(everything=False)
+        return found
 
     def unused_folders(self) -> list[str]:
         """Folders that rewrites have left behind, for a retention job to remove while no writer runs."""
@@ -167,13 +173,15 @@ class Table:
         if columns != [(field.name, field.dataType.simpleString()) for field in self.schema]:
             raise TableError(f"Table {self.name} exists with other columns: {columns}.")
         if self.format == PARQUET:
-            found = self.files.qualified(facts["Location"]).partition(f"/{_REVISIONS}/")[0]
-            if found != self.files.qualified(self.location):
+            found, own = (self.files.qualified(location) for location in (facts["Location"], self.location))
+            if found != own and not found.startswith(f"{own}/_"):
                 raise TableError(f"Table {self.name} exists at {found}, not at {self.location}.")
 
     def _catch_up(self, everything: bool) -> None:
         """Finish what a stopped writer left undone, or register a folder with a catalog that is new to it."""
-        if self.partition_by and self._partition_folders(self.location) and not self.is_stream_sink():
+        if self.is_stream_sink():
+            self._set_location(self.location)
+        elif self.partition_by and self._partition_folders(self.location):
             self.spark.catalog.recoverPartitions(self.name)
         committed = [folder for folder in self._revisions() if self._is_committed(folder)]
         if committed:
@@ -204,9 +212,12 @@ class Table:
     def _registered(self) -> list[str]:
         return [row[0] for row in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()]
 
+    def _set_location(self, folder: str) -> None:
+        self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {sql_text(folder)}")
+
     def _point_at(self, revisions: list[str]) -> None:
         if not self.partition_by:
-            self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {sql_text(revisions[-1])}")
+            self._set_location(revisions[-1])
             return
         registered, additions = set(self._registered()), []
         for name, folder in self._newest_partitions(revisions).items():

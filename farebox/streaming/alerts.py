@@ -32,7 +32,7 @@ def alert_double_bookings(events: DataFrame, alerts: Table, starts: Table, run:
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        if alerts.has_batch(batch_id):
+        if alerts.confirm_batch(batch_id):
             return
         with cached(batch):
             raised = with_other_rides(_surroundings(batch, starts)).where("complete")

@@ -119,7 +119,7 @@ def _accumulate(table: Table, parts: DataFrame, combine: Callable[[DataFrame], D
     """Fold each batch of ``parts`` into the table, which is the only state. A batch counts once."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        if not table.has_batch(batch_id):
+        if not table.confirm_batch(batch_id):
             upsert(table, combine(batch), combine, batch_id)
 
     return for_each_batch(table, parts, write, run)

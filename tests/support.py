@@ -5,6 +5,7 @@ import os
 from collections.abc import Iterable
 from datetime import datetime
 from pathlib import Path
+from urllib.parse import unquote, urlparse
 
 import duckdb
 import pyarrow as pa
@@ -14,6 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from farebox import schemas
+from farebox.sources.dataset import stream_files
 
 _SPARK_TYPES = {
     "VARCHAR": "string",
@@ -50,6 +52,37 @@ def write_table(path: Path, rows: Iterable[dict], schema: StructType) -> None:
     pq.write_table(arrow_table(rows, schema), path)
 
 
+def local(uri: str) -> Path:
+    return Path(unquote(urlparse(uri).path))
+
+
+class Landing:
+    """A folder that a stream watches and a test delivers files to."""
+
+    def __init__(self, spark: SparkSession, folder: Path, schema: StructType = schemas.RIDE_EVENT):
+        self._spark, self._folder, self._schema = spark, folder, schema
+        folder.mkdir(parents=True)
+
+    def deliver(self, rows: Iterable[dict]) -> None:
+        hidden = self._folder / ".arriving"
+        write_table(hidden, rows, self._schema)
+        hidden.rename(self._folder / f"{len(list(self._folder.iterdir()))}.parquet")
+
+    def stream(self) -> DataFrame:
+        return stream_files(self._spark, str(self._folder), self._schema)
+
+    def read(self) -> DataFrame:
+        return self._spark.read.schema(self._schema).parquet(str(self._folder))
+
+
+def withdraw_last_commit(checkpoint: str) -> Path:
+    """Leave a checkpoint as if its stream had crashed just before recording its last batch."""
+    commit = max((local(checkpoint) / "commits").glob("[0-9]*"), key=lambda path: int(path.name))
+    commit.unlink()
+    commit.with_name(f".{commit.name}.crc").unlink(missing_ok=True)
+    return commit
+
+
 def connect(folder: str) -> duckdb.DuckDBPyConnection:
     """DuckDB, with a view for each table of a dataset."""
     connection = duckdb.connect()
