@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from farebox.domain import LATITUDES, LONGITUDES
 from farebox.functions.geo import point
-from farebox.session import cached
+from farebox.session import cached, small_frame
 
 Centre = tuple[float, float]
 
@@ -26,7 +26,7 @@ def pickup_hotspots(rides: DataFrame, side: int = 3, iterations: int = 10) -> Da
             moved = {row.hotspot: row for row in _cluster(points, centres).collect()}
             centres = [(moved[n].lat, moved[n].lon) if n in moved else centre for n, centre in enumerate(centres)]
     hotspots = [(n, *centre, moved[n].pickups if n in moved else 0) for n, centre in enumerate(centres)]
-    return rides.sparkSession.createDataFrame(hotspots, "hotspot int, lat double, lon double, pickups bigint")
+    return small_frame(rides.sparkSession, hotspots, "hotspot int, lat double, lon double, pickups bigint")
 
 
 def _cluster(points: DataFrame, centres: list[Centre]) -> DataFrame:

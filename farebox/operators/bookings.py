@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from farebox.functions.clock import MINUTE, floor_to, micros
 from farebox.operators.skew import lookup
+from farebox.session import materialize
 
 RIVAL_WINDOW = MINUTE
 
@@ -18,37 +19,42 @@ def with_other_rides(events: DataFrame) -> DataFrame:
     openings and closings gives the number of open rides at each start. Every clock minute is summed on its
     own, so a busy account is spread over many tasks.
     """
-    timed = events.withColumn("time", micros("started_at"))
     time, minute = F.col("time"), F.col("minute")
     own_minute = floor_to(time, RIVAL_WINDOW)
-
-    # Within one minute, a ride is open until its last start of the minute before runs out, and again from
-    # its first start of this minute.
-    spans = (
-        timed.withColumn("minute", F.explode(F.array(own_minute, own_minute + RIVAL_WINDOW)))
-        .groupBy("passenger_id", "minute", "ride_id")
-        .agg(
-            F.max(F.when(time < minute, time + RIVAL_WINDOW + 1)).alias("closes"),
-            F.min(F.when(time >= minute, time)).alias("opens"),
-        )
+    touching = events.withColumn("time", micros("started_at")).withColumn(
+        "minute", F.explode(F.array(own_minute, own_minute + RIVAL_WINDOW))
     )
-    closes, opens = F.col("closes"), F.col("opens")
-    unbroken = F.coalesce(opens <= closes, F.lit(False))
-    steps = [(F.when(closes.isNotNull(), minute), 1), (F.when(~unbroken, closes), -1), (F.when(~unbroken, opens), 1)]
-    changes = spans.select(
-        "passenger_id",
-        "minute",
-        F.inline(F.array(*(F.struct(at.alias("time"), F.lit(step).alias("step")) for at, step in steps))),
-    ).where(time.isNotNull())
-    starts = timed.select("passenger_id", own_minute.alias("minute"), "time", F.lit(True).alias("is_start"))
+    # Most starts are alone in both of their minutes, and drop out here.
+    shared_minutes = touching.groupBy("passenger_id", "minute").count().where(F.col("count") > 1).drop("count")
+    touching = materialize(lookup(touching, shared_minutes, ["passenger_id", "minute"], "inner"))
+    starts = touching.where(time >= minute)
 
+    probes = starts.select("passenger_id", "minute", "time", F.lit(True).alias("is_start"))
     so_far = Window.partitionBy("passenger_id", "minute").orderBy("time")
     crowded = (
-        changes.unionByName(starts, allowMissingColumns=True)
+        _openings_and_closings(touching)
+        .unionByName(probes, allowMissingColumns=True)
         .groupBy("passenger_id", "minute", "time")
         .agg(F.sum("step").alias("step"), F.bool_or("is_start").alias("is_start"))
         .withColumn("other_rides", F.sum("step").over(so_far) - 1)
         .where(F.col("is_start") & (F.col("other_rides") > 0))
         .select("passenger_id", "time", "other_rides")
     )
-    return lookup(timed, crowded, ["passenger_id", "time"], "inner").select(*events.columns, "other_rides")
+    return lookup(starts, crowded, ["passenger_id", "time"], "inner").select(*events.columns, "other_rides")
+
+
+def _openings_and_closings(touching: DataFrame) -> DataFrame:
+    """A ``step`` of 1 or -1 at each ``time`` when a ride opens or closes within a minute.
+
+    A ride is open until its last start of the minute before runs out, and again from its first start of this
+    minute, however many starts it has.
+    """
+    time, minute, closes, opens = map(F.col, ("time", "minute", "closes", "opens"))
+    spans = touching.groupBy("passenger_id", "minute", "ride_id").agg(
+        F.max(F.when(time < minute, time + RIVAL_WINDOW + 1)).alias("closes"),
+        F.min(F.when(time >= minute, time)).alias("opens"),
+    )
+    unbroken = F.coalesce(opens <= closes, F.lit(False))
+    steps = [(F.when(closes.isNotNull(), minute), 1), (F.when(~unbroken, closes), -1), (F.when(~unbroken, opens), 1)]
+    changes = F.array(*(F.struct(moment.alias("time"), F.lit(step).alias("step")) for moment, step in steps))
+    return spans.select("passenger_id", "minute", F.inline(changes)).where(time.isNotNull())

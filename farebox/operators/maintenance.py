@@ -4,14 +4,14 @@ import logging
 from collections.abc import Callable
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farebox.functions.basics import present
 from farebox.functions.clock import time_literal
 from farebox.operators.rides import table_rows
-from farebox.operators.skew import with_group_value
-from farebox.schemas import DATE, LONG, RIDE, RIDE_EVENT, STORED_RIDE, columns
+from farebox.operators.skew import lookup
+from farebox.schemas import DATE, LONG, RIDE, STORED_RIDE, columns
 from farebox.session import cached
 from farebox.sources.table import Partition, Table
 
@@ -96,11 +96,13 @@ def compact(table: Table) -> dict[Partition, int]:
 
 def _differing_partitions(before: DataFrame, after: DataFrame, partition_by: str) -> list[Partition]:
     """Compare row counts and sums of row hashes, which needs no shuffle of the rows themselves."""
-    # A hash skips nulls, so it is told where they are.
-    digest = F.xxhash64(*before.columns, *(F.col(name).isNull() for name in before.columns)).cast("decimal(20)")
-    signed = before.withColumn("sign", F.lit(1)).unionByName(after.withColumn("sign", F.lit(-1)))
-    balance = signed.groupBy(partition_by).agg(F.sum("sign").alias("rows"), F.sum(digest * F.col("sign")).alias("hashes"))
-    return [row[0] for row in balance.where((F.col("rows") != 0) | (F.col("hashes") != 0)).collect()]
+    # A hash skips nulls, so it is told where they are. It is summed in pieces, which can't overflow.
+    digest = F.xxhash64(*before.columns, *(F.col(name).isNull() for name in before.columns))
+    pieces = [F.shiftright("digest", shift).bitwiseAND(0xFFFF) for shift in range(0, 64, 16)]
+    both = before.withColumn("sign", F.lit(1)).unionByName(after.withColumn("sign", F.lit(-1)))
+    sums = [F.sum("sign"), *(F.sum(piece * F.col("sign")) for piece in pieces)]
+    balances = both.withColumn("digest", digest).groupBy(partition_by).agg(*sums).collect()
+    return [partition for partition, *balance in balances if any(balance)]
 
 
 def reload_days(table: Table, rides: DataFrame, first: date, last: date) -> None:
@@ -114,21 +116,16 @@ def reload_days(table: Table, rides: DataFrame, first: date, last: date) -> None
     table.replace(table_rows(rides).where(F.col("event_date").between(first, last)), clear=stored)
 
 
-def first_arrival(names: list[str]) -> Column:
-    """An aggregate: the given columns of the event with the least ``arrival_no``, as a struct."""
-    return F.min_by(F.struct(*names), "arrival_no")
-
-
 def merge_new_rides(table: Table, events: DataFrame, unmatched: Table) -> None:
     """Insert the first arrival of each ride id that the table doesn't have on any day.
 
     Events without an id can't be matched and go to ``unmatched``, once each. Stored rows never change.
     """
-    with_id = events.where(present("ride_id"))
-    arrivals = with_id.groupBy("ride_id").agg(first_arrival(RIDE_EVENT.names).alias("event"))
+    arrivals = events.where(present("ride_id")).groupBy("ride_id").agg(F.min("arrival_no").alias("arrival_no"))
     # While the events' ids are few enough for Spark to broadcast, the table's ids aren't shuffled at all.
-    known = table.read().select("ride_id").distinct().join(with_id.select("ride_id").distinct(), "ride_id", "left_semi")
-    table.append(table_rows(arrivals.join(known, "ride_id", "left_anti").select("event.*")))
+    known = table.read().select("ride_id").distinct().join(arrivals, "ride_id", "left_semi")
+    new = arrivals.join(known, "ride_id", "left_anti")
+    table.append(table_rows(events.join(new, "arrival_no", "left_semi")))
     unmatched.append(events.where(F.col("ride_id").isNull()).join(unmatched.read(), "arrival_no", "left_anti"))
 
 
@@ -139,8 +136,10 @@ def write_distinct(rides: DataFrame, target: Table) -> None:
 
 def with_versions(distinct_rides: DataFrame) -> DataFrame:
     """Add ``versions``: how many of the distinct rows share a row's ride id; null without an id."""
-    versions = with_group_value(distinct_rides, ["ride_id"], "versions", F.count("*"), F.sum)
-    return versions.select(*distinct_rides.columns, "versions")
+    counts = distinct_rides.where(present("ride_id")).groupBy("ride_id").count()
+    versions = F.when(present("ride_id"), F.coalesce("count", F.lit(1))).alias("versions")
+    conflicts = counts.where(F.col("count") > 1)
+    return lookup(distinct_rides, conflicts, ["ride_id"]).select(*distinct_rides.columns, versions)
 
 
 def upsert(

@@ -1,7 +1,9 @@
 """Demand on the map. The service box holds about 2,600 cells, which bounds every group of cells here."""
 
+from collections.abc import Callable
+
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farebox.domain import CANCELLED
@@ -9,6 +11,8 @@ from farebox.functions.basics import constant_array, present
 from farebox.functions.geo import cell_count, cell_number, numbered_cell, point, route_in_service_box
 from farebox.session import materialize
 
+_MOST_STEPS = 1_000
+
 
 def pickup_demand(rides: DataFrame) -> DataFrame:
     """Rides, cancellations and the mean fare for each pickup cell and hour of day, with its share of the hour."""
@@ -50,26 +54,45 @@ def flow_rank(rides: DataFrame, damping: float = 0.85, tolerance: float = 5e-4)
     """
     if not 0 <= damping < 1:
         raise ValueError(f"The damping must be at least 0 and below 1, got {damping}.")
-    moves = materialize(
-        _cell_to_cell(rides).select(cell_number("from").alias("origin"), cell_number("to").alias("cell"), "origin_share")
-    )
+    origin, destination = cell_number("from").alias("origin"), cell_number("to").alias("cell")
+    moves = materialize(_cell_to_cell(rides).select(origin, destination, "origin_share"))
     cells = moves.select(F.explode(F.array("origin", "cell")).alias("cell")).distinct()
-    used = np.zeros(cell_count(), dtype=bool)
-    used[[row.cell for row in cells.collect()]] = True
+    uniform = np.zeros(cell_count())
+    used = [row.cell for row in cells.collect()]
+    uniform[used] = 1 / max(len(used), 1)
 
-    def per_cell(values: np.ndarray, cell: str):
+    def per_cell(values: np.ndarray, cell: str) -> Column:
         return F.get(constant_array(values.tolist(), "double"), F.col(cell))
 
-    uniform = used / max(used.sum(), 1)
-    scores = uniform
-    while used.any():
+    def step(scores: np.ndarray) -> np.ndarray:
         followed = np.zeros_like(scores)
         inflow = moves.groupBy("cell").agg(F.sum(per_cell(scores, "origin") * F.col("origin_share")))
         for cell, amount in inflow.collect():
             followed[cell] = damping * amount
         # Whatever didn't follow a ride jumps, including all of a cell that no ride leaves.
-        previous, scores = scores, followed + (1 - followed.sum()) * uniform
-        # The error solves the same equations as the scores, with this change in place of the jumps.
-        if np.all(np.abs(scores - previous) <= tolerance * (1 - damping) * uniform):
-            break
+        return followed + (1 - followed.sum()) * uniform
+
+    # The error solves the same equations as the scores, with the last change in place of the jumps.
+    scores = _fixed_point(step, uniform, tolerance * (1 - damping) * uniform)
     return cells.select(*numbered_cell("cell"), per_cell(scores, "cell").alias("score"))
+
+
+def _fixed_point(step: Callable[[np.ndarray], np.ndarray], guess: np.ndarray, slack: np.ndarray) -> np.ndarray:
+    """Iterate until ``step`` changes no entry by more than its ``slack``.
+
+    Each guess is the mix of the earlier results whose changes cancel best (Anderson acceleration). That takes
+    about half as many steps as repeating ``step`` alone, and each step is a Spark job.
+    """
+    results, changes = [], []
+    for _ in range(_MOST_STEPS):
+        result = step(guess)
+        change = result - guess
+        if np.all(np.abs(change) <= slack):
+            return result
+        guess = result
+        if results:
+            weights = np.linalg.lstsq((change - np.array(changes)).T, change)[0]
+            guess = result - weights @ (result - np.array(results))
+        results.append(result)
+        changes.append(change)
+    raise RuntimeError(f"The scores haven't settled after {_MOST_STEPS} steps.")

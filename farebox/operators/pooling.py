@@ -5,9 +5,12 @@ partner exists, so pairs of trips are never listed:
 
 1. The space is cut into cells so small that any two trips in one are within reach. A cell with two
    passengers is settled by its counts alone, and the denser the demand, the more cells are.
-2. A cell with one passenger looks for nearby cells that hold another. Geometry bounds their number.
-3. Only then are its trips compared with those of such a cell, up to the first match. A crowded cell is
-   split into shards for this.
+2. A cell with one passenger looks at the nearby cells that hold another; geometry bounds their number. If
+   all of one is within reach of all of its own trips, it is settled too.
+3. Only the trips of the remaining cells are compared with those of their neighbours, up to the first match.
+   A crowded cell is split into shards for this.
+
+Passengers are told apart by a 64-bit hash, which keeps every row small and of fixed size.
 """
 
 import math
@@ -21,6 +24,7 @@ from farebox.domain import KM_PER_DEGREE
 from farebox.functions.basics import present
 from farebox.functions.clock import SECOND, micros
 from farebox.functions.geo import planar_km, route_in_service_box
+from farebox.operators.skew import lookup
 from farebox.schemas import COORDINATES
 from farebox.session import materialize
 
@@ -64,43 +68,38 @@ def shareable_rides(
     if max_km <= 0 or max_seconds <= 0:
         raise ValueError("The distance and the time within which rides can be shared must be positive.")
     reach = _Reach(max_km, max_seconds * SECOND)
-    cell = F.struct("event_date", *(reach.cell_index(axis, F.col(axis)).alias(axis) for axis in _AXES))
-    trips = materialize(
+    candidates = (
         rides.where(present("passenger_id", "started_at") & route_in_service_box())
-        .groupBy("event_date", "passenger_id", micros("started_at").alias("time"), *COORDINATES)
-        .agg(F.count("*").alias("rides"), F.sum("distance_km").alias("km"))
-    ).withColumn("cell", cell)
+        .withColumns({"passenger": F.xxhash64("passenger_id"), "time": micros("started_at")})
+        .withColumn("cell", F.struct("event_date", *(reach.cell_index(a, F.col(a)).alias(a) for a in _AXES)))
+    )
     cells = materialize(
-        trips.groupBy("cell").agg(
-            F.sum("rides").alias("rides"),
-            F.sum("km").alias("km"),
+        candidates.groupBy("cell").agg(
+            *_amounts(),
             F.ceil(F.count("*") / trips_per_shard).alias("shards"),
-            F.when(F.min("passenger_id") == F.max("passenger_id"), F.min("passenger_id")).alias("only_passenger"),
+            F.when(F.min("passenger") == F.max("passenger"), F.min("passenger")).alias("only_passenger"),
             *(F.min(axis).alias(f"low_{axis}") for axis in _AXES),
             *(F.max(axis).alias(f"high_{axis}") for axis in _AXES),
         )
     )
-    settled = F.col("only_passenger").isNull()
-    by_cell = cells.select(
-        "cell.event_date",
-        "rides",
-        F.when(settled, F.col("rides")).alias("shareable"),
-        F.when(settled, F.col("km")).alias("km"),
-    )
-    by_trip = _trips_with_partner(trips, cells, reach).select("event_date", F.col("rides").alias("shareable"), "km")
-    return (
-        by_cell.unionByName(by_trip, allowMissingColumns=True)
-        .groupBy("event_date")
-        .agg(
-            F.sum("rides").alias("rides"),
-            F.coalesce(F.sum("shareable"), F.lit(0)).alias("shareable"),
-            F.coalesce(F.sum("km"), F.lit(0.0)).alias("shareable_km"),
-        )
-    )
+    searched = materialize(_search_nearby_cells(cells, reach))
+    shareable = [
+        cells.where(F.col("only_passenger").isNull()),
+        searched.where("settled"),
+        _trips_with_partner(candidates, searched.where(~F.col("settled")), reach),
+    ]
+    figures = cells.select("cell.event_date", "rides", F.lit(0).alias("shareable"), F.lit(0.0).alias("shareable_km"))
+    for part in shareable:
+        figures = figures.union(part.select("cell.event_date", F.lit(0), "rides", "km"))
+    return figures.groupBy("event_date").agg(*(F.sum(name).alias(name) for name in figures.columns[1:]))
 
 
-def _nearby_cells(cells: DataFrame, reach: _Reach) -> DataFrame:
-    """Each one-passenger ``cell`` with each ``other_cell`` that may hold a partner for one of its trips."""
+def _amounts() -> list[Column]:
+    return [F.count("*").alias("rides"), F.sum("distance_km").alias("km")]
+
+
+def _search_nearby_cells(cells: DataFrame, reach: _Reach) -> DataFrame:
+    """Each one-passenger cell that has ``neighbours`` which may hold a partner; ``settled`` if one surely does."""
 
     def block(index: Column) -> Column:
         return F.floor(index / _BLOCK_CELLS)
@@ -113,36 +112,46 @@ def _nearby_cells(cells: DataFrame, reach: _Reach) -> DataFrame:
     seekers = seekers.withColumn("block", F.xxhash64(*(f"block_{axis}" for axis in _AXES)))
     hosts = cells.withColumn("block", F.xxhash64(*(block(F.col("cell")[axis]) for axis in _AXES)))
 
-    def gap(axis: str) -> Column:
-        ahead = F.col(f"other.low_{axis}") - F.col(f"own.high_{axis}")
-        behind = F.col(f"own.low_{axis}") - F.col(f"other.high_{axis}")
-        return F.greatest(ahead, behind, F.lit(0))
+    def gap(first: str, last: str) -> Callable[[str], Column]:
+        return lambda axis: F.greatest(
+            F.col(f"other.{last}_{axis}") - F.col(f"own.{first}_{axis}"),
+            F.col(f"own.{last}_{axis}") - F.col(f"other.{first}_{axis}"),
+            F.lit(0),
+        )
 
+    partly, wholly = reach.covers(gap("high", "low")), reach.covers(gap("low", "high"))
     return (
         seekers.alias("own")
         .join(hosts.alias("other"), "block")
-        .where(reach.covers(gap) & ~F.col("own.only_passenger").eqNullSafe(F.col("other.only_passenger")))
-        .select("own.cell", "own.shards", F.col("other.cell").alias("other_cell"), F.col("other.shards").alias("other_shards"))
+        .where(partly & ~F.col("own.only_passenger").eqNullSafe(F.col("other.only_passenger")))
+        .groupBy("own.cell", "own.shards", "own.rides", "own.km")
+        .agg(
+            F.bool_or(wholly).alias("settled"),
+            F.collect_list(F.when(~wholly, F.struct("other.cell", "other.shards"))).alias("neighbours"),
+        )
     )
 
 
-def _trips_with_partner(trips: DataFrame, cells: DataFrame, reach: _Reach) -> DataFrame:
-    """The trips of one-passenger cells that have a partner in another cell."""
-    crowded = cells.where(F.col("shards") > 1).select("cell", "shards")
-    shard = F.pmod(F.xxhash64("passenger_id", *_AXES), F.coalesce("shards", F.lit(1)))
-    sharded = trips.join(crowded, "cell", "left").withColumn("shard", shard)
+def _trips_with_partner(candidates: DataFrame, unsettled: DataFrame, reach: _Reach) -> DataFrame:
+    """The trips of the unsettled cells that have a partner in a neighbouring one."""
+    involved = unsettled.select(F.inline(F.array_append("neighbours", F.struct("cell", "shards")))).distinct()
+    trips = candidates.groupBy("cell", "passenger", *_AXES).agg(*_amounts())
+    shard = F.pmod(F.xxhash64("passenger", *_AXES), F.col("shards"))
+    trips = materialize(lookup(trips, involved, ["cell"], "inner").withColumn("shard", shard).drop("shards"))
+
+    def every_shard(shards: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.col(shards) - 1))
+
     searches = (
-        _nearby_cells(cells, reach)
-        .withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
-        .withColumn("other_shard", F.explode(F.sequence(F.lit(0), F.col("other_shards") - 1)))
-        .select("cell", "shard", "other_cell", "other_shard")
+        unsettled.withColumn("neighbour", F.explode("neighbours"))
+        .withColumn("shard", every_shard("shards"))
+        .select("cell", "shard", F.col("neighbour.cell").alias("in_cell"), every_shard("neighbour.shards").alias("in_shard"))
     )
     is_partner = (
-        (F.col("own.other_cell") == F.col("other.cell"))
-        & (F.col("own.other_shard") == F.col("other.shard"))
-        & (F.col("own.passenger_id") != F.col("other.passenger_id"))
+        (F.col("own.in_cell") == F.col("other.cell"))
+        & (F.col("own.in_shard") == F.col("other.shard"))
+        & (F.col("own.passenger") != F.col("other.passenger"))
         & reach.covers(lambda axis: F.abs(F.col(f"own.{axis}") - F.col(f"other.{axis}")))
     )
-    seekers = sharded.join(searches, ["cell", "shard"]).alias("own")
-    matched = seekers.join(sharded.alias("other"), is_partner, "left_semi")
-    return matched.select("event_date", "passenger_id", *_AXES, "rides", "km").distinct()
+    seekers = trips.join(searches, ["cell", "shard"]).alias("own")
+    return seekers.join(trips.alias("other"), is_partner, "left_semi").select(*trips.columns).distinct()

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farebox.functions.basics import any_of, present
+from farebox.session import materialize
 
 
 def exact_quantiles(rows: DataFrame, keys: Sequence[str], value: str, fractions: Mapping[str, float]) -> DataFrame:
@@ -17,7 +18,8 @@ def exact_quantiles(rows: DataFrame, keys: Sequence[str], value: str, fractions:
     Spark's ``percentile`` holds a whole group in memory. Here equal values are counted first. Counts for
     bands one unit wide then show which bands hold the wanted places, and only those bands are sorted.
     """
-    counts = rows.where(present(*keys, value)).groupBy(*keys, value).count().withColumn("band", F.rint(value))
+    counts = materialize(rows.where(present(*keys, value)).groupBy(*keys, value).count())
+    counts = counts.withColumn("band", F.rint(value))
     count, before = F.col("count"), F.col("before")
     places = {name: fraction * (F.col("total") - 1) for name, fraction in fractions.items()}
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farebox.functions.basics import present
-from farebox.operators.skew import lookup, with_group_value
+from farebox.operators.skew import lookup
 from farebox.session import materialize
 
 
@@ -21,14 +21,14 @@ def rider_groups(rides: DataFrame, min_rides: int = 3) -> DataFrame:
         .where(F.col("rides") >= min_rides)
         .drop("rides")
     )
-    anchored = with_group_value(links, ["passenger_id"], "anchor", F.min("driver_id"), F.min)
-    roots = component_roots(anchored.select(F.col("driver_id").alias("node"), F.col("anchor").alias("parent")))
+    anchors = materialize(links.groupBy("passenger_id").agg(F.min("driver_id").alias("node")))
+    roots = component_roots(lookup(links, anchors, ["passenger_id"]).select("node", F.col("driver_id").alias("parent")))
 
-    drivers = links.select(F.lit("driver").alias("kind"), F.col("driver_id").alias("member_id"), F.col("driver_id").alias("node"))
-    passengers = links.groupBy(F.col("passenger_id").alias("member_id")).agg(
-        F.lit("passenger").alias("kind"), F.min("driver_id").alias("node")
-    )
-    members = lookup(drivers.distinct().unionByName(passengers), roots, ["node"])
+    def as_members(rows: DataFrame, kind: str, node: str) -> DataFrame:
+        return rows.select(F.lit(kind).alias("kind"), F.col(f"{kind}_id").alias("member_id"), F.col(node).alias("node"))
+
+    members = as_members(links, "driver", "driver_id").distinct().union(as_members(anchors, "passenger", "node"))
+    members = lookup(members, roots, ["node"])
     members = materialize(members.select("kind", "member_id", F.coalesce("parent", "node").alias("group_id")))
     sizes = members.groupBy("group_id").agg(
         F.count_if(F.col("kind") == "driver").alias("drivers"),
@@ -65,7 +65,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Tie each node and its lesser neighbours to the least of them."""
-    tied = with_group_value(edges, ["node"], "least", F.min("parent"), F.min)
+    tied = lookup(edges, edges.groupBy("node").agg(F.min("parent").alias("least")), ["node"])
     other_end = F.when(F.col("parent") == F.col("least"), F.col("node")).otherwise(F.col("parent"))
     return _tidy(tied.select(other_end.alias("node"), F.col("least").alias("parent")))
 

@@ -1,45 +1,46 @@
-"""Joins that stay balanced when one key holds a large share of the rows.
+"""A join that stays balanced when one key holds a large share of the rows."""
 
-Spark's own skew handling doesn't reach a join whose other side is an aggregate, so these salt the key.
-Each row gets a salt from a hash of all its columns, which a retried task repeats. The other side is
-extended with just the salts that occur, so a rare key isn't copied at all. Exact copies of a row share a
-salt: count or drop them first.
-"""
+from collections.abc import Sequence
 
-from collections.abc import Callable, Sequence
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
-from farebox.session import shuffle_partitions
+from farebox.session import materialize, shuffle_partitions
 
-_SALT = "_salt"
+BROADCAST_BYTES = 64 * 1024 * 1024
 
 # Several salts for each task even out those that hash to the same one.
 _SALTS_PER_TASK = 4
 
-
-def _salted(rows: DataFrame) -> DataFrame:
-    salts = _SALTS_PER_TASK * shuffle_partitions(rows.sparkSession)
-    return rows.withColumn(_SALT, F.pmod(F.xxhash64(*rows.columns), salts))
+_WORD_BYTES = 8
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join ``rows``, in which a key may be very frequent, with a ``table`` that has one row for each key."""
-    salted = _salted(rows)
-    wanted = salted.select(*keys, _SALT).distinct().join(table, list(keys))
-    return salted.join(wanted, [*keys, _SALT], how).drop(_SALT)
-
+    """Join ``rows``, in which a key may be very frequent, with a ``table`` that has one row for each key.
 
-def with_group_value(
-    rows: DataFrame, keys: Sequence[str], name: str, partial: Column, merge: Callable[[str], Column]
-) -> DataFrame:
-    """Add an aggregate over each row's group, as a window would, but without a task holding a whole group.
-
-    ``partial`` aggregates part of a group and ``merge`` combines such results, as ``sum`` does for
-    ``count``. Rows with a null key get null.
+    The table is computed now and measured. Up to ``BROADCAST_BYTES`` it is broadcast, and the rows don't
+    move. Beyond that each row gets a salt, from a hash of all its columns that a retried task repeats, and
+    the table is extended with just the salts that occur, so a rare key isn't copied. Exact copies of a row
+    share a salt: count or drop them first.
     """
-    salted = _salted(rows)
-    parts = salted.groupBy(*keys, _SALT).agg(partial.alias(name))
-    totals = parts.withColumn(name, merge(name).over(Window.partitionBy(*keys)))
-    return salted.join(totals, [*keys, _SALT], "left").drop(_SALT)
+    table, keys = materialize(table), list(keys)
+    size = table.agg(F.sum(_bytes(F.struct("*"), table.schema))).first()[0]
+    if (size or 0) <= BROADCAST_BYTES:
+        return rows.join(F.broadcast(table), keys, how)
+
+    salts = _SALTS_PER_TASK * shuffle_partitions(rows.sparkSession)
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), salts))
+    wanted = salted.select(*keys, "_salt").distinct().join(table, keys)
+    return salted.join(wanted, [*keys, "_salt"], how).drop("_salt")
+
+
+def _bytes(value: Column, kind: DataType) -> Column:
+    """About how much memory a value takes in one of Spark's rows."""
+    if isinstance(kind, StructType):
+        return sum((_bytes(value[field.name], field.dataType) for field in kind), F.lit(_WORD_BYTES))
+    if isinstance(kind, StringType | BinaryType):
+        return _WORD_BYTES + F.coalesce(F.octet_length(value), F.lit(0))
+    if isinstance(kind, ArrayType | MapType):
+        return _WORD_BYTES + 2 * F.coalesce(F.octet_length(F.to_json(value)), F.lit(0))
+    return F.lit(_WORD_BYTES)

@@ -16,7 +16,7 @@ from farebox.operators import dashboard
 from farebox.operators.messages import decode, kind_counts
 from farebox.operators.summarize import REVENUE, RIDES, Key, summarize
 from farebox.plans import sql_parts
-from farebox.session import materialize
+from farebox.session import materialize, small_frame
 from farebox.sources import dataset
 from farebox.sources.catalog import Database
 from farebox.sources.deliveries import EARLIER, Deliveries
@@ -116,7 +116,7 @@ def ingest_stop_on_malformed(spark: SparkSession, data_dir: str) -> DataFrame:
         decode(log)
         .groupBy(date_of("logged_at").alias("logged_date"))
         .agg(*kind_counts())
-        .join(spark.createDataFrame(outcomes, "logged_date date, outcome string, stored_rows bigint"), "logged_date")
+        .join(small_frame(spark, outcomes, "logged_date date, outcome string, stored_rows bigint"), "logged_date")
         .select("logged_date", "messages", "malformed", "outcome", "stored_rows")
     )
 
@@ -139,7 +139,8 @@ def stream_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     deliveries = Deliveries.daily(dataset.read(spark, data_dir, "ride_messages"), "logged_at")
     reports = list(ingest_deliveries(deliveries, Database.scratch(spark, "progress").rides()))
     so_far = accumulate(report.stored for report in reports)
-    return spark.createDataFrame(
+    return small_frame(
+        spark,
         [(*astuple(report)[:-1], stored, report.seconds) for report, stored in zip(reports, so_far)],
         "logged_date date, messages bigint, stored bigint, blank bigint, malformed bigint, "
         "stored_so_far bigint, seconds double",
@@ -156,7 +157,7 @@ def stream_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
         after = dict(rides.read().groupBy("event_date").count().collect())
         growth += [(arrived, day, rows - before.get(day, 0), rows) for day, rows in after.items() if rows != before.get(day)]
         before = after
-    return spark.createDataFrame(growth, "arrived_date date, event_date date, added_rows bigint, total_rows bigint")
+    return small_frame(spark, growth, "arrived_date date, event_date date, added_rows bigint, total_rows bigint")
 
 
 STREAM_LATE_ROWS_SQL = """
@@ -206,7 +207,8 @@ def dashboard_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
             findings.append((day, *astuple(watch.refresh(delivered_at))))
     finally:
         ingest.stop()
-    return spark.createDataFrame(
+    return small_frame(
+        spark,
         findings,
         "logged_date date, total_rides bigint, new_rides bigint, overdue_rides bigint, delay_seconds double, "
         "waiting_messages bigint, waiting_seconds double, alert string",

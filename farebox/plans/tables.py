@@ -11,6 +11,7 @@ from farebox.operators import maintenance
 from farebox.operators.rides import with_event_date
 from farebox.operators.summarize import REVENUE, RIDES
 from farebox.plans import sql_parts
+from farebox.session import small_frame
 from farebox.sources import catalog, dataset
 from farebox.sources.catalog import Database
 from farebox.sources.layout import packed
@@ -76,7 +77,7 @@ def compact_day_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     table = Database.scratch(spark, "compact").rides()
     events = dataset.read(spark, data_dir, "ride_events")
     table.append(packed(with_event_date(events), time_bucket("arrived_at", "hour")))
-    before = spark.createDataFrame(maintenance.compact(table).items(), "day date, files_before bigint")
+    before = small_frame(spark, maintenance.compact(table).items(), "day date, files_before bigint")
     return (
         maintenance.day_report(table)
         .join(before, F.col("event_date").eqNullSafe(F.col("day")))

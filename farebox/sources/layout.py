@@ -8,18 +8,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farebox.domain import TARGET_FILE_BYTES
-from farebox.session import scratch_folder
+from farebox.session import scratch_folder, settings, small_frame
 from farebox.sources.files import Files
 
 # A stored ride takes just under this many bytes of Parquet.
 TYPICAL_ROW_BYTES = 70
 
-# Rows are measured by writing this many of them. A partition with fewer is simply one file.
+# A group that would fit one file even with rows this large is simply one file. For larger groups, the size
+# of a row is measured by writing a sample.
+_LARGE_ROW_BYTES = 4 * TYPICAL_ROW_BYTES
 _SAMPLE_ROWS = 100_000
 
 # Packed files aim a little below the target, because their sizes vary around the estimate.
 _FILL = 0.9
 
+_ADAPTIVE = "spark.sql.adaptive.enabled"
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -32,7 +36,7 @@ class Layout:
 def _write_settings(rows_per_file: int, file_bytes: int) -> dict[str, object]:
     return {
         "spark.sql.files.maxRecordsPerFile": rows_per_file,
-        "spark.sql.adaptive.enabled": True,
+        _ADAPTIVE: True,
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": file_bytes,
         **own_staging_folder(),
     }
@@ -49,8 +53,10 @@ def own_staging_folder() -> dict[str, int]:
 
 def balanced(rows: DataFrame, partition_by: str | None, file_bytes: int = TARGET_FILE_BYTES) -> Layout:
     """One pass, for batches and streams: Spark merges small partitions and splits busy ones as it runs."""
-    arranged = rows.hint("rebalance", partition_by) if partition_by else rows
-    return Layout(arranged, _write_settings(file_bytes // TYPICAL_ROW_BYTES, file_bytes))
+    needed = _write_settings(file_bytes // TYPICAL_ROW_BYTES, file_bytes)
+    # Spark drops the hint unless adaptive execution is on already, and a stateful stream turns that off.
+    with settings(rows.sparkSession, {_ADAPTIVE: True}):
+        return Layout(rows.hint("rebalance", partition_by) if partition_by else rows, needed)
 
 
 def packed(rows: DataFrame, group: Column, file_bytes: int = TARGET_FILE_BYTES) -> Layout:
@@ -67,7 +73,7 @@ def packed(rows: DataFrame, group: Column, file_bytes: int = TARGET_FILE_BYTES)
 
     largest = max(size["count"] for size in sizes)
     rows_per_file = max(largest, 1)
-    if largest > min(_SAMPLE_ROWS, file_bytes // 1024):
+    if largest > file_bytes / _LARGE_ROW_BYTES:
         row_bytes = _measure_row_bytes(rows, sum(size["count"] for size in sizes))
         rows_per_file = max(int(_FILL * file_bytes / row_bytes), 1)
 
@@ -76,7 +82,7 @@ def packed(rows: DataFrame, group: Column, file_bytes: int = TARGET_FILE_BYTES)
         files = math.ceil(count / rows_per_file)
         slots.append((value, tasks, files))
         tasks += files
-    slots = spark.createDataFrame(slots, f"_group {counts.dtypes[0][1]}, _first int, _files int")
+    slots = small_frame(spark, slots, f"_group {counts.dtypes[0][1]}, _first int, _files int")
 
     # The input partition is part of the hash so that copies of one row are spread too.
     shard = F.pmod(F.xxhash64(*rows.columns, "_source"), F.col("_files"))

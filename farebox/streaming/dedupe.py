@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from farebox.operators.maintenance import first_arrival
 from farebox.operators.rides import with_event_date
 from farebox.schemas import RIDE_FIELDS
 from farebox.session import cached
@@ -23,7 +22,7 @@ def store_first_arrivals(events: DataFrame, table: Table, run: Run = DRAIN) -> S
     sightings = events.withColumn("batch_time", F.current_timestamp())
     without_id = F.when(F.col("ride_id").isNull(), F.col("arrival_no")).alias("without_id")
     rides = sightings.groupBy("ride_id", without_id).agg(
-        first_arrival(["arrival_no", *RIDE_FIELDS]).alias("event"),
+        F.min_by(F.struct("arrival_no", *RIDE_FIELDS), "arrival_no").alias("event"),
         (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
     )
     unfinished = last_begun_batch(table, run)

@@ -20,11 +20,9 @@ DISK_STATE = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": True,
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": False,
 }
 
-# For state of a few rows. Every partition of the state costs a task and a file in every batch.
-SMALL_STATE = {"spark.sql.shuffle.partitions": 1}
-
 
 class CheckpointMismatch(RuntimeError):
     """A checkpoint and a table don't belong together; going on would lose or repeat rows."""
@@ -88,14 +86,10 @@ def for_each_batch(
 
 
 def publish_to(
-    table: Table,
-    totals: DataFrame,
-    run: Run = DRAIN,
-    present: Callable[[DataFrame], DataFrame] = lambda totals: totals,
-    state: Mapping[str, object] | None = None,
+    table: Table, totals: DataFrame, run: Run = DRAIN, shown: Callable[[DataFrame], DataFrame] = lambda totals: totals
 ) -> StreamingQuery:
-    """After each batch, replace an unpartitioned table with ``present`` of a running aggregate."""
-    return for_each_batch(table, totals, lambda batch, _: table.replace(present(batch)), run, "complete", state)
+    """After each batch, replace an unpartitioned table with what is ``shown`` of a running aggregate."""
+    return for_each_batch(table, totals, lambda batch, _: table.replace(shown(batch)), run, "complete")
 
 
 def finish(query: StreamingQuery) -> StreamingQuery:

@@ -13,7 +13,7 @@ from farebox.operators import dashboard, messages
 from farebox.operators.maintenance import upsert
 from farebox.schemas import DATE, DOUBLE, INT, LONG, TEXT
 from farebox.sources.table import Table
-from farebox.streaming.runner import DRAIN, SMALL_STATE, Run, for_each_batch, publish_to
+from farebox.streaming.runner import DRAIN, Run, for_each_batch, publish_to
 
 LOG_INVENTORY = schemas.columns(
     log_partition=LONG,
@@ -58,7 +58,7 @@ def publish_cards(events: DataFrame, table: Table, run: Run = DRAIN) -> Streamin
 
 def publish_log_inventory(log: DataFrame, table: Table, run: Run = DRAIN) -> StreamingQuery:
     """Keep an unpartitioned table at what each partition of a message log has held so far."""
-    return publish_to(table, messages.partition_inventory(log), run, state=SMALL_STATE)
+    return publish_to(table, messages.partition_inventory(log), run)
 
 
 def upsert_daily_rollup(events: DataFrame, table: Table, run: Run = DRAIN) -> StreamingQuery:

@@ -17,7 +17,7 @@ from farebox.functions.clock import date_of, from_instant, to_instant
 from farebox.functions.geo import point
 from farebox.schemas import DATE, DOUBLE, INT, LONG, TEXT, TIME
 from farebox.sources.table import Table
-from farebox.streaming.runner import DRAIN, SMALL_STATE, Run, append_to
+from farebox.streaming.runner import DRAIN, Run, append_to
 
 CLOSED_MINUTE = schemas.columns(minute=TIME, rides=LONG, closed_on=DATE)
 CELL_DEMAND = schemas.columns(window_start=TIME, cell_lat=INT, cell_lon=INT, rides=LONG, cancelled=LONG)
@@ -42,7 +42,7 @@ def close_minutes(events: DataFrame, table: Table, run: Run = DRAIN, today: date
         .agg(F.count("*").alias("rides"))
         .select(from_instant("window.start").alias("minute"), "rides", closed_on.alias("closed_on"))
     )
-    return append_to(table, minutes, run, SMALL_STATE)
+    return append_to(table, minutes, run, state={})
 
 
 def map_demand(

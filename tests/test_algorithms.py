@@ -14,9 +14,10 @@ from farebox.domain import LATITUDES, LONGITUDES
 from farebox.models.hotspots import pickup_hotspots
 from farebox.operators import maps, ordering, pooling, regulars, sketches, skew
 from farebox.operators.quantiles import exact_quantiles
+from farebox.plans import all_plans, sql_of
 from farebox.session import settings
 from tests import odd_data
-from tests.support import assert_same_rows, frame, ride
+from tests.support import assert_matches_sql, assert_same_rows, connect, frame, plan_of, ride
 
 ODD_RIDES = odd_data.with_dates(odd_data.rides(500, seed=31))
 
@@ -49,15 +50,26 @@ def test_the_earlier_maximum_carries_across_blocks(spark, many_tasks):
     assert_same_rows(ordering.with_earlier_maximum(rows, "arrival", "value", "best"), expected)
 
 
-def test_salted_joins_spread_a_hot_key_and_keep_every_row(spark, many_tasks):
+def test_a_lookup_broadcasts_only_what_is_small_and_otherwise_spreads_a_hot_key(spark, many_tasks, monkeypatch):
     key = F.when(F.col("id") % 2 == 0, 0).when(F.col("id") % 7 > 0, F.col("id") % 100)
     rows = spark.range(4000).select(key.alias("key"), "id")
-    sizes = rows.groupBy("key").agg(F.count("*").alias("size"))
-    expected = rows.join(sizes, "key", "left").collect()
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
-        for joined in (skew.lookup(rows, sizes, ["key"]), skew.with_group_value(rows, ["key"], "size", F.count("*"), F.sum)):
-            assert_same_rows(joined, expected)
-            assert max(Counter(joined.select(F.spark_partition_id(), "size").toPandas().iloc[:, 0]).values()) < 4000 / 3
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", 10_000)
+    for width, is_broadcast in ((1, True), (1000, False)):
+        table = rows.groupBy("key").agg(F.count("*").alias("size"), F.repeat(F.lit("x"), width).alias("note"))
+        with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+            joined = skew.lookup(rows, table, ["key"])
+            assert ("Broadcast" in plan_of(joined)) == is_broadcast
+            assert_same_rows(joined, rows.join(table, "key", "left"))
+            if not is_broadcast:
+                tasks = Counter(row[0] for row in joined.select(F.spark_partition_id(), "size").collect())
+                assert max(tasks.values()) < 4000 / 3
+
+
+@pytest.mark.parametrize("name", ["dedupe_rides", "shareable_rides", "stream_double_bookings"])
+def test_results_are_the_same_when_nothing_may_be_broadcast(spark, odd_dataset, monkeypatch, name):
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", -1)
+    plan = all_plans()[name]
+    assert_matches_sql(plan(spark, odd_dataset), connect(odd_dataset), sql_of(plan))
 
 
 def test_quantiles_equal_numpy(spark):
