@@ -57,5 +57,5 @@ def let(value: Column, use: Callable[[Column], Column]) -> Column:
 
 
 def computed_once(value: Column) -> Column:
-    """For ``select``: a costly column that the optimizer must not copy into later filters."""
+    """The column itself, as a barrier: the optimizer can't copy the work behind it into later filters."""
     return F.explode(F.array(value))

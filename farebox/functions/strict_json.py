@@ -16,19 +16,18 @@ STRICT = {
     "columnNameOfCorruptRecord": ERROR_FIELD,
 }
 
-_SPACE = r"[ \t\r\n]*+"
 _STRING_TOKEN = r'"((?:[^"\\]++|\\.)*+"?)'
 _STRING_MARK = "s"
 _TYPE_BY_FIRST_CHARACTER = {_STRING_MARK: "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean"}
 
 
 def is_blank(text: Column) -> Column:
-    return text.isNull() | whole_match(text, _SPACE)
+    return text.isNull() | whole_match(text, r"[ \t\r\n]*+")
 
 
-def is_flat_object(text: Column) -> Column:
-    """True if the text opens with a brace and ends at its only closing one, so nothing can trail it."""
-    return whole_match(text, rf"{_SPACE}\{{[^}}]*+\}}{_SPACE}")
+def ends_at_first_brace(text: Column) -> Column:
+    """True if the text's only closing brace is its last byte, so that nothing can trail a parsed object."""
+    return F.octet_length(F.substring_index(text, "}", 1)) == F.octet_length(text) - 1
 
 
 def top_level_fields(text: Column) -> Column:

@@ -50,28 +50,32 @@ def decode(messages: DataFrame) -> DataFrame:
 
     A message is parsed once. Only a nested or faulty one gets a second, closer look.
     """
-    text, ride = F.col("_text"), F.col("_ride")
-    time = F.substring(ride["started_at"], 1, _TO_MILLISECONDS).try_cast("timestamp_ntz")
-    time_is_valid = ride["started_at"].isNull() | (whole_match(ride["started_at"], _WIRE_TIME) & F.col("_time").isNotNull())
-    numbers_are_finite = all_of(ride[name].isNull() | (F.abs(ride[name]) < float("inf")) for name in _NUMBERS)
-    plainly_typed = ride[strict_json.ERROR_FIELD].isNull() & strict_json.is_flat_object(text)
-    closely_typed = F.forall(
+    ride = F.col("_ride")
+    values = {**{name: ride[name] for name in RIDE_FIELDS}, "started_at": F.col("_time")}
+    fields = [F.when(is_kind(WELL_FORMED), value).alias(name) for name, value in values.items()]
+    return (
+        messages.withColumn("_text", _text())
+        .withColumn("_ride", F.from_json("_text", _PARSED, strict_json.STRICT))
+        .withColumn("_time", F.substring(ride["started_at"], 1, _TO_MILLISECONDS).try_cast("timestamp_ntz"))
+        .withColumn("_kind", _kind(F.col("_text"), ride, F.col("_time")))
+        .withColumn("kind", computed_once(F.col("_kind")))
+        .select(*messages.columns, "kind", *fields)
+    )
+
+
+def _kind(text: Column, ride: Column, time: Column) -> Column:
+    valid_time = ride["started_at"].isNull() | (whole_match(ride["started_at"], _WIRE_TIME) & time.isNotNull())
+    finite = all_of(ride[name].isNull() | (F.abs(ride[name]) < float("inf")) for name in _NUMBERS)
+    at_a_glance = ride[strict_json.ERROR_FIELD].isNull() & strict_json.ends_at_first_brace(text)
+    on_a_closer_look = F.forall(
         strict_json.top_level_fields(text),
         lambda entry: ~entry["field"].isin(_NUMBERS) | entry["json_type"].isin("number", "null"),
     )
-    kind = (
-        F.when(ride.isNotNull() & time_is_valid & numbers_are_finite & (plainly_typed | closely_typed), WELL_FORMED)
+    return (
+        F.when(ride.isNotNull() & valid_time & finite & (at_a_glance | on_a_closer_look), WELL_FORMED)
         .when(strict_json.is_blank(F.col("msg_value").cast("string")), BLANK)
         .otherwise(MALFORMED)
     )
-    values = {**{name: ride[name] for name in RIDE_FIELDS}, "started_at": F.col("_time")}
-    return (
-        messages.withColumn("_text", _text())
-        .withColumn("_ride", computed_once(F.from_json(text, _PARSED, strict_json.STRICT)))
-        .withColumn("_time", time)
-        .withColumn("kind", computed_once(kind))
-        .select(*messages.columns, "kind", *(F.when(is_kind(WELL_FORMED), values[name]).alias(name) for name in values))
-    )
 
 
 def is_kind(kind: str) -> Column:
