@@ -6,20 +6,19 @@ from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
 from farebox import jobs, schemas
 from farebox.domain import COMMIT_SECONDS, REFRESH_SECONDS
 from farebox.operators import dashboard, maintenance, messages
 from farebox.plans import all_plans
 from farebox.session import build_session
-from farebox.sources.catalog import RIDES, SESSION_CATALOG, Database, attach_catalog, describe_table
+from farebox.sources.catalog import RIDES_TABLE, SESSION_CATALOG, Database, attach_catalog, describe_table
 from farebox.sources.dataset import stream_files
 from farebox.sources.log import FolderLog, KafkaLog, MessageLog, PublishError
 from farebox.sources.table import PARQUET, Table, TableError
 from farebox.streaming import alerts, dedupe, totals, windows
-from farebox.streaming.freshness import FreshnessWatch
-from farebox.streaming.ingest import MalformedMessage, ingest_log
+from farebox.streaming.freshness import REFRESHED_CARDS, FreshnessWatch
+from farebox.streaming.ingest import MalformedMessage, ingest_log, quarantine_of
 from farebox.streaming.runner import CheckpointMismatch, Run, finish
 
 Arguments = argparse.Namespace
@@ -27,6 +26,18 @@ Arguments = argparse.Namespace
 # Failures that the user can act on without a stack trace.
 _EXPECTED = (CheckpointMismatch, MalformedMessage, PublishError, TableError)
 
+# Each live result's job, and the tables that it keeps.
+_LIVE_RESULTS = {
+    "cards": (totals.publish_cards, totals.LIVE_CARDS),
+    "minutes": (windows.close_minutes, windows.CLOSED_MINUTES),
+    "demand": (windows.map_demand, windows.CELL_DEMAND),
+    "shifts": (windows.end_shifts, windows.SHIFTS),
+    "rollup": (totals.upsert_daily_rollup, totals.DAILY_ROLLUP),
+    "drivers": (totals.upsert_driver_state, totals.DRIVER_STATE),
+    "first-arrivals": (dedupe.store_first_arrivals, dedupe.FIRST_ARRIVALS),
+    "double-bookings": (alerts.alert_double_bookings, alerts.BOOKING_ALERTS, alerts.RIDE_STARTS),
+}
+
 
 def _database(spark: SparkSession, args: Arguments) -> Database:
     if args.catalog_class:
@@ -35,7 +46,17 @@ def _database(spark: SparkSession, args: Arguments) -> Database:
 
 
 def _existing(spark: SparkSession, args: Arguments) -> Table:
-    return _database(spark, args).existing_rides(args.table)
+    return _database(spark, args).open(RIDES_TABLE.named(args.table))
+
+
+def _open_all(database: Database, rides: str) -> list[Table]:
+    """Whichever of the tables that the commands write are there."""
+    specs = [RIDES_TABLE.named(rides), quarantine_of(rides), REFRESHED_CARDS, maintenance.EVENTS_WITHOUT_ID]
+    specs += [spec for _, *kept in _LIVE_RESULTS.values() for spec in kept]
+    tables = [database.open(spec) for spec in specs if database.has(spec)]
+    if not tables:
+        raise TableError(f"There is no table under {database.folder}.")
+    return tables
 
 
 def _log(spark: SparkSession, args: Arguments) -> MessageLog:
@@ -69,18 +90,21 @@ def ingest(spark: SparkSession, args: Arguments) -> None:
     running = ingest_log(log.stream(), database, args.table, _run(args), args.strict)
     try:
         if args.dashboard:
-            cards = database.table(f"{args.table}_cards", schemas.CARD_VALUE)
-            FreshnessWatch(log, running, database.rides(args.table), cards).watch(args.dashboard)
+            watch = FreshnessWatch(log, running, _existing(spark, args), database.table(REFRESHED_CARDS))
+            watch.watch(args.dashboard)
         running.wait()
     finally:
         running.stop()
 
 
 def sql(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Run SQL against the rides table; without any, show the status summary."""
-    _existing(spark, args)
+    """Run SQL against the database's tables; without any, show the status summary."""
     database = _database(spark, args)
-    return database.sql(args.text) if args.text else jobs.status_summary(database, args.table)
+    if not args.text:
+        _existing(spark, args)
+        return jobs.status_summary(database, args.table)
+    _open_all(database, args.table)
+    return database.sql(args.text)
 
 
 def describe(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -101,49 +125,34 @@ def backfill(spark: SparkSession, args: Arguments) -> None:
 def reload(spark: SparkSession, args: Arguments) -> None:
     """Replace a range of days with ride events, or with the same days of another rides table."""
     database = _database(spark, args)
-    rides = _events(spark, args) if args.events else database.existing_rides(args.source_table).read()
+    rides = _events(spark, args) if args.events else database.open(RIDES_TABLE.named(args.source_table)).read()
     maintenance.reload_days(database.rides(args.table), rides, args.first, args.last)
 
 
 def merge(spark: SparkSession, args: Arguments) -> None:
     """Insert the ride events whose ids a rides table lacks."""
-    unmatched = _database(spark, args).table(f"{args.table}_without_id", schemas.RIDE_EVENT)
-    maintenance.merge_new_rides(_existing(spark, args), _events(spark, args), unmatched)
+    table = _existing(spark, args).create()
+    unmatched = _database(spark, args).table(maintenance.EVENTS_WITHOUT_ID)
+    maintenance.merge_new_rides(table, _events(spark, args), unmatched)
 
 
 def compact(spark: SparkSession, args: Arguments) -> None:
-    """Rewrite small files, and list the folders that the table no longer needs."""
-    table = _existing(spark, args)
-    maintenance.compact(table)
-    for folder in table.unused_folders():
-        print(folder)
-
+    """Rewrite the days of a rides table that have many small files."""
+    maintenance.compact(_existing(spark, args).create())
 
-def _alerts(events: DataFrame, database: Database, run: Run) -> StreamingQuery:
-    raised = database.table("booking_alerts", alerts.BOOKING_ALERT, "event_date")
-    return alerts.alert_double_bookings(events, raised, database.table("ride_starts", alerts.RIDE_START, "event_date"), run)
 
-
-def _into(job: Callable[[DataFrame, Table, Run], StreamingQuery], name: str, *definition) -> Callable:
-    return lambda events, database, run: job(events, database.table(name, *definition), run)
-
-
-_LIVE_RESULTS = {
-    "cards": _into(totals.publish_cards, "live_cards", schemas.CARD_VALUE),
-    "minutes": _into(windows.close_minutes, "closed_minutes", windows.CLOSED_MINUTE),
-    "demand": _into(windows.map_demand, "cell_demand", windows.CELL_DEMAND),
-    "shifts": _into(windows.end_shifts, "shifts", windows.SHIFT),
-    "rollup": _into(totals.upsert_daily_rollup, "daily_rollup", totals.DAILY_ROLLUP, "event_date"),
-    "drivers": _into(totals.upsert_driver_state, "driver_state", totals.DRIVER_STATE, "bucket"),
-    "first-arrivals": _into(dedupe.store_first_arrivals, "first_arrivals", schemas.STORED_EVENT, "event_date"),
-    "double-bookings": _alerts,
-}
+def unused(spark: SparkSession, args: Arguments) -> None:
+    """List the folders that rewrites have left behind, for a retention job to remove."""
+    for table in _open_all(_database(spark, args), args.table):
+        for folder in table.unused_folders(args.grace):
+            print(folder)
 
 
 def maintain(spark: SparkSession, args: Arguments) -> None:
     """Keep a result current from a folder of ride events, in a table of its own."""
-    events = stream_files(spark, args.events, schemas.RIDE_EVENT)
-    finish(_LIVE_RESULTS[args.result](events, _database(spark, args), _run(args)))
+    start, *specs = _LIVE_RESULTS[args.result]
+    tables = map(_database(spark, args).table, specs)
+    finish(start(stream_files(spark, args.events, schemas.RIDE_EVENT), *tables, _run(args)))
 
 
 def plan(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -164,7 +173,7 @@ def _option_groups() -> dict[str, argparse.ArgumentParser]:
     add = groups["table"].add_argument
     add("--warehouse", required=True, help="the folder that holds the database")
     add("--database", default="taxi")
-    add("--table", default=RIDES)
+    add("--table", default=RIDES_TABLE.name)
     add("--catalog", default=SESSION_CATALOG)
     add("--catalog-class", help="register --catalog with this plug-in")
     add("--catalog-option", type=_pair, action="append", default=[], metavar="KEY=VALUE")
@@ -195,8 +204,8 @@ def _parser() -> argparse.ArgumentParser:
     commands, groups = parser.add_subparsers(required=True, metavar="COMMAND"), _option_groups()
 
     def command(handler: Callable, *options: str) -> argparse.ArgumentParser:
-        parents = [groups[name] for name in options]
-        added = commands.add_parser(handler.__name__, parents=parents, help=handler.__doc__, description=handler.__doc__)
+        parents, purpose = [groups[name] for name in options], handler.__doc__
+        added = commands.add_parser(handler.__name__, parents=parents, help=purpose, description=purpose)
         added.set_defaults(handler=handler)
         return added
 
@@ -217,6 +226,7 @@ def _parser() -> argparse.ArgumentParser:
         reloading.add_argument(bound, type=date.fromisoformat, required=True, metavar="YYYY-MM-DD")
     command(merge, "table", "events")
     command(compact, "table")
+    command(unused, "table").add_argument("--grace", type=int, default=10, help="spare what so many rewrites replaced")
     command(maintain, "table", "events", "stream").add_argument("result", choices=_LIVE_RESULTS)
     add = command(plan, "result").add_argument
     add("name", choices=all_plans(), metavar="NAME", help="one of %(choices)s")

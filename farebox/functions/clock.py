@@ -47,6 +47,11 @@ def date_of(time: ColumnOrName) -> Column:
     return column(time).cast("date")
 
 
+def time_on(day: ColumnOrName, since_midnight: Column) -> Column:
+    """The time that many microseconds after the start of a date."""
+    return column(day).cast("timestamp_ntz") + F.expr(_TICK) * since_midnight
+
+
 def time_bucket(time: ColumnOrName, unit: str) -> Column:
     """The start of the ``unit`` that holds ``time``: a date for a day or more. Weeks start on Monday."""
     if unit in CLOCK_UNITS:

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from farebox.operators import dashboard
 from farebox.operators.messages import encode
 from farebox.operators.rides import rides_from_trips
-from farebox.sources.catalog import RIDES, Database
+from farebox.sources.catalog import RIDES_TABLE, Database
 from farebox.sources.log import MessageLog
 from farebox.streaming.ingest import ingest_log
 
@@ -19,18 +19,18 @@ def publish_trips(trips: DataFrame, log: MessageLog) -> int:
     return log.publish(encode(rides_from_trips(trips)))
 
 
-def log_to_dashboard(messages: DataFrame, database: Database, table: str = RIDES) -> DataFrame:
+def log_to_dashboard(messages: DataFrame, database: Database, table: str = RIDES_TABLE.name) -> DataFrame:
     """Ingest whatever is new in a stream of messages, and return the cards over the whole table."""
     ingest_log(messages, database, table).wait()
     return dashboard.refresh(database.spark, database.full_name(table))
 
 
-def status_summary(database: Database, table: str = RIDES) -> DataFrame:
+def status_summary(database: Database, table: str = RIDES_TABLE.name) -> DataFrame:
     """The quick check on a stored table: rides and the mean fare, in whole cents, for each status."""
-    return database.sql(dashboard.status_summary_text(table))
+    return database.sql(dashboard.status_summary_text(database.full_name(table)))
 
 
-def trips_to_summary(trips: DataFrame, log: MessageLog, database: Database, table: str = RIDES) -> DataFrame:
+def trips_to_summary(trips: DataFrame, log: MessageLog, database: Database, table: str = RIDES_TABLE.name) -> DataFrame:
     """Publish trips, ingest them, make sure that none was lost, and return the status summary."""
     sent = publish_trips(trips, log)
     stored = sum(commit.stored for commit in ingest_log(log.stream(), database, table).wait())

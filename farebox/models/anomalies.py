@@ -11,13 +11,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.domain import MINIMUM_FARE
+from farebox.domain import MINIMUM_FARE, RATES_PER_KM
 from farebox.functions.geo import DISTRICT, point, route_km
 from farebox.operators.ordering import top_rows
 from farebox.operators.skew import lookup
 
-FACETS = ("route", "time", "distance", "fare", "driver")
-
 # Ratios are counted in bands on a logarithmic scale, up to this many doublings either way.
 _DOUBLINGS = 12
 
@@ -33,23 +31,27 @@ def _district(end: str) -> Column:
     return F.when(place.in_service_box(), F.concat_ws(",", *place.cell(end, DISTRICT))).otherwise("elsewhere")
 
 
-def _answers() -> Column:
-    """A row for each facet: what is ``given``, and the ``answer``, of which each facet has a bounded number."""
-    km, fare, hour = F.col("distance_km"), F.col("fare_usd"), F.hour("started_at")
-    rate = F.when(fare == MINIMUM_FARE, F.when(km < MINIMUM_FARE, "minimum")).otherwise(_band(F.try_divide(fare, km), 6).cast("string"))
-    questions = {
+def _questions() -> dict[str, tuple[Column, Column]]:
+    """For each facet, what is given and what is asked. Every question has a bounded number of answers."""
+    km, fare, hour, nothing = F.col("distance_km"), F.col("fare_usd"), F.hour("started_at"), F.lit("")
+    at_minimum = (fare == MINIMUM_FARE) & (km * RATES_PER_KM[0] <= MINIMUM_FARE)
+    rate = F.when(at_minimum, "minimum").otherwise(_band(F.try_divide(fare, km), 6).cast("string"))
+    return {
         "route": (_district("pickup"), _district("dropoff")),
-        "time": (F.lit("any"), F.weekday("started_at") * 24 + hour),
+        "time": (nothing, F.weekday("started_at") * 24 + hour),
         # The offset keeps the rounding of very short distances from looking like an error.
-        "distance": (F.lit("any"), _band((km + 0.1) / (route_km() + 0.1), 4)),
+        "distance": (nothing, _band((km + 0.1) / (route_km() + 0.1), 4)),
         "fare": (hour, rate),
         "driver": (F.col("driver_id"), _band(km + 1, 1)),
     }
 
-    def text(value: Column) -> Column:
-        return F.coalesce(F.concat(F.lit("="), value.cast("string")), F.lit("missing"))
 
-    rows = (F.struct(F.lit(name).alias("facet"), *(text(part).alias(role) for part, role in zip(questions[name], ("given", "answer")))) for name in FACETS)
+def _answers() -> Column:
+    """A row for each facet of a ride. Hashes let all facets share two narrow columns, and cover null too."""
+    rows = [
+        F.struct(F.lit(facet).alias("facet"), F.xxhash64(given).alias("given"), F.xxhash64(answer).alias("answer"))
+        for facet, (given, answer) in _questions().items()
+    ]
     return F.inline(F.array(*rows))
 
 
@@ -88,13 +90,20 @@ class AnomalyModel:
         answers = lookup(events.select("arrival_no", "ride_id", _answers()), self.habits, ["facet", "given"])
         seen = F.coalesce(F.try_element_at("counts", F.col("answer")), F.lit(0))
         surprise = F.greatest(F.log((F.col("typical") + 1) / (seen + 1)), F.lit(0.0))
-        parts = [f"{name}_surprise" for name in FACETS]
+
+        def surprise_of(facet: str) -> Column:
+            return F.max(F.when(F.col("facet") == facet, F.col("surprise")))
+
+        parts = {facet: f"{facet}_surprise" for facet in _questions()}
         surprises = (
             answers.select("arrival_no", "ride_id", "facet", surprise.alias("surprise"))
             .groupBy("arrival_no", "ride_id")
-            .agg(*(F.max(F.when(F.col("facet") == name, F.col("surprise"))).alias(part) for name, part in zip(FACETS, parts)))
+            .agg(*(surprise_of(facet).alias(part) for facet, part in parts.items()))
+        )
+        largest = F.nullif(F.greatest(*parts.values()), F.lit(0.0))
+        reason = F.coalesce(*(F.when(F.col(part) == largest, facet) for facet, part in parts.items()))
+        score = sum(map(F.col, parts.values()))
+        scored = surprises.select(
+            "arrival_no", "ride_id", score.alias("score"), reason.alias("main_reason"), *parts.values()
         )
-        largest = F.greatest(*parts)
-        reason = F.coalesce(*(F.when((F.col(part) == largest) & (largest > 0), name) for name, part in zip(FACETS, parts)))
-        scored = surprises.select("arrival_no", "ride_id", sum(map(F.col, parts)).alias("score"), reason.alias("main_reason"), *parts)
         return top_rows(scored, [F.desc("score"), F.asc("arrival_no")])

@@ -10,7 +10,7 @@ from farebox.domain import CANCELLED, COMPLETED
 from farebox.functions.basics import present
 from farebox.models.features import HOURS, Features, usable
 from farebox.operators.skew import lookup
-from farebox.session import cached, materialize
+from farebox.session import materialize, small_frame
 
 # How firmly the effects of hours and of drivers are pulled toward zero, as one over their expected variance.
 _HOUR_PRECISION = 4
@@ -49,12 +49,10 @@ class CancellationModel:
             .agg(F.count("*").alias("rides"))
         )
         # One ride of each outcome gives a model even without any history.
-        prior = rides.sparkSession.range(2, numPartitions=1).select(F.col("id").cast("double").alias("label"), F.lit(1).alias("rides"))
+        prior = small_frame(rides.sparkSession, [(0.0, 1), (1.0, 1)], "label double, rides bigint")
         pooled = counts.groupBy("hour", "km", "label").agg(F.sum("rides").alias("rides"))
-        examples = pooled.unionByName(prior, allowMissingColumns=True).withColumn("features", _features().vector())
-        with cached(examples.repartition(1)) as examples:
-            penalty = _HOUR_PRECISION / examples.agg(F.sum("rides")).first()[0]
-            regression = LogisticRegression(weightCol="rides", regParam=penalty, standardization=False, tol=1e-5).fit(examples)
+        logistic = LogisticRegression(standardization=False, tol=1e-5)
+        regression = _features().fit(logistic, pooled.unionByName(prior, allowMissingColumns=True), _HOUR_PRECISION)
 
         # One Newton step from zero, for each driver on their own.
         chance, rides_seen = F.col("chance"), F.col("rides")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farebox.functions.basics import present
-from farebox.functions.clock import date_of
+from farebox.functions.clock import HOUR, date_of, time_on
 from farebox.functions.geo import DISTRICT, point
 from farebox.operators.series import WEEK_DAYS
 from farebox.session import materialize
@@ -26,7 +26,8 @@ def hourly_pickups(rides: DataFrame) -> DataFrame:
     pickup = point("pickup")
     return (
         rides.where(present("started_at") & pickup.in_service_box())
-        .groupBy(*pickup.cell("district", DISTRICT), date_of("started_at").alias("day"), F.hour("started_at").alias("hour_of_day"))
+        .withColumns({"day": date_of("started_at"), "hour_of_day": F.hour("started_at")})
+        .groupBy(*pickup.cell("district", DISTRICT), "day", "hour_of_day")
         .agg(F.count("*").alias("pickups"))
     )
 
@@ -42,8 +43,9 @@ def forecast_week(pickups: DataFrame, first_day: date) -> DataFrame:
 
     city = earlier.where(recent).groupBy("day", "hour_of_day").agg(F.sum("pickups").alias("pickups"))
     city = city.select("day").distinct().select("day", every_hour).join(city, ["day", "hour_of_day"], "left").fillna(0)
-    by_weekday = city.groupBy(F.weekday("day").alias("weekday"), "hour_of_day").agg(F.median("pickups").alias("on_weekday"))
-    by_hour = city.groupBy("hour_of_day").agg(F.median("pickups").alias("on_any_day"))
+    weekday, usual = F.weekday("day").alias("weekday"), F.median("pickups")
+    by_weekday = city.groupBy(weekday, "hour_of_day").agg(usual.alias("on_weekday"))
+    by_hour = city.groupBy("hour_of_day").agg(usual.alias("on_any_day"))
 
     week = F.explode(F.sequence(F.lit(first_day), F.date_add(F.lit(first_day), WEEK_DAYS - 1))).alias("day")
     weight = F.col("weight")
@@ -52,7 +54,7 @@ def forecast_week(pickups: DataFrame, first_day: date) -> DataFrame:
         .agg(F.sum(F.when(recent, F.col("pickups"))).alias("weight"))
         .select("*", week)
         .withColumn("share", weight / F.sum(weight).over(Window.partitionBy("day")))
-        .select("*", F.weekday("day").alias("weekday"), every_hour)
+        .select("*", weekday, every_hour)
         .join(by_weekday, ["weekday", "hour_of_day"], "left")
         .join(by_hour, "hour_of_day", "left")
         .select(
@@ -68,7 +70,7 @@ def backtest(rides: DataFrame) -> DataFrame:
     """Forecast the last seven days of ``rides`` from the days before, beside the ``actual`` counts."""
     pickups = materialize(hourly_pickups(rides))
     last_day = pickups.agg(F.max("day")).first()[0] or date.max
-    hour = F.col("day").cast("timestamp_ntz") + F.col("hour_of_day") * F.expr("INTERVAL 1 HOUR")
+    hour = time_on("day", F.col("hour_of_day") * HOUR)
     return (
         forecast_week(pickups, last_day - timedelta(WEEK_DAYS - 1))
         .join(pickups, [*_DISTRICT, "day", "hour_of_day"], "left")

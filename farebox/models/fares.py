@@ -10,7 +10,7 @@ from farebox.domain import LATITUDES, LONGITUDES, MINIMUM_FARE, RATES_PER_KM
 from farebox.functions.geo import CELL, DISTRICT, grid_range, point
 from farebox.functions.tariff import metered_fare
 from farebox.models.features import HOURS, Features, usable
-from farebox.session import cached
+from farebox.session import small_frame
 
 HIGHEST_USABLE_FARE = 400
 
@@ -24,15 +24,17 @@ _PRIOR_RIDES = 2
 def _situation() -> list[Column]:
     """All that a rate depends on: ``hour`` and the pickup's cell, which is null outside the service box."""
     pickup = point("pickup")
-    cell = zip(pickup.cell(), ("cell_lat", "cell_lon"))
-    return [F.hour("started_at").alias("hour"), *(F.when(pickup.in_service_box(), index).alias(name) for index, name in cell)]
+    lat, lon = (F.when(pickup.in_service_box(), index) for index in pickup.cell())
+    return [F.hour("started_at").alias("hour"), lat.alias("cell_lat"), lon.alias("cell_lon")]
 
 
 def _features() -> Features:
     """The hour, and along each axis a slope across the city with a step for each band of districts."""
-    axes = [(F.col(name) / (CELL / DISTRICT), bounds) for name, bounds in (("cell_lat", LATITUDES), ("cell_lon", LONGITUDES))]
-    slopes = [districts - sum(bounds) / 2 * DISTRICT for districts, bounds in axes]
-    steps = [(F.floor(districts), grid_range(bounds, DISTRICT)) for districts, bounds in axes]
+    slopes, steps = [], []
+    for name, bounds in (("cell_lat", LATITUDES), ("cell_lon", LONGITUDES)):
+        districts, middle = F.col(name) / (CELL / DISTRICT), sum(bounds) / 2 * DISTRICT
+        slopes.append(districts - middle)
+        steps.append((F.floor(districts), grid_range(bounds, DISTRICT)))
     return Features(slopes, [(F.col("hour"), HOURS), *steps])
 
 
@@ -52,16 +54,11 @@ class FareModel:
             & (F.col("distance_km") >= MINIMUM_FARE / lowest)
             & rate.between(lowest / _RATE_TOLERANCE, highest * _RATE_TOLERANCE)
         )
-        means = rides.where(telling).groupBy(*_situation()).agg(F.avg(rate).alias("rate"), F.count("*").alias("rides"))
+        means = rides.where(telling).groupBy(*_situation()).agg(F.avg(rate).alias("label"), F.count("*").alias("rides"))
         # One ride at the middle of the tariff gives a model even without any history.
-        prior = rides.sparkSession.range(1, numPartitions=1).select(F.lit((lowest + highest) / 2).alias("rate"), F.lit(1).alias("rides"))
-        examples = means.unionByName(prior, allowMissingColumns=True).withColumn("features", _features().vector())
-        with cached(examples.repartition(1)) as examples:
-            penalty = _PRIOR_RIDES / examples.agg(F.sum("rides")).first()[0]
-            regression = LinearRegression(
-                labelCol="rate", weightCol="rides", regParam=penalty, standardization=False, solver="normal"
-            )
-            return cls(regression.fit(examples))
+        prior = small_frame(rides.sparkSession, [((lowest + highest) / 2, 1)], "label double, rides bigint")
+        linear = LinearRegression(standardization=False, solver="normal")
+        return cls(_features().fit(linear, means.unionByName(prior, allowMissingColumns=True), _PRIOR_RIDES))
 
     def save(self, path: str) -> None:
         self.regression.save(path)

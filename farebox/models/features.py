@@ -3,13 +3,16 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegressionModel
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegressionModel
-from pyspark.sql import Column
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farebox.functions.basics import constant_array, present
+from farebox.session import cached
+
+LinearModel = LinearRegressionModel | LogisticRegressionModel
 
 LONGEST_USABLE_KM = 100
 HOURS = range(24)
@@ -30,13 +33,20 @@ class Features:
     numbers: Sequence[Column]
     categories: Sequence[tuple[Column, range]]
 
-    def vector(self) -> Column:
-        """For training: the numbers, then a 0 or 1 for each value of each category."""
+    def fit(self, estimator: LinearRegression | LogisticRegression, groups: DataFrame, shrinkage: float) -> LinearModel:
+        """Fit a ridge model to ``groups`` of rides, each with its ``label`` and its number of ``rides``.
+
+        The penalty is worth ``shrinkage`` rides, so it matters less the more rides there are. The groups are
+        bounded by the clock and the map, not by the data, and one partition spares every iteration a shuffle.
+        """
         numbers = F.array(*(F.coalesce(number, F.lit(0.0)) for number in self.numbers))
-        return array_to_vector(F.concat(numbers, *(_one_hot(*category) for category in self.categories)))
+        vector = array_to_vector(F.concat(numbers, *(_one_hot(*category) for category in self.categories)))
+        with cached(groups.repartition(1).withColumn("features", vector)) as examples:
+            rides = examples.agg(F.sum("rides")).first()[0]
+            return estimator.setWeightCol("rides").setRegParam(shrinkage / rides).fit(examples)
 
-    def weighted_sum(self, model: LinearRegressionModel | LogisticRegressionModel) -> Column:
-        """For scoring: the model's linear part as a plain expression, which builds no vector for any row."""
+    def weighted_sum(self, model: LinearModel) -> Column:
+        """The model's linear part as a plain expression, which builds no vector for any row."""
         weights = iter(model.coefficients.toArray().tolist())
         terms = [number * next(weights) for number in self.numbers]
         for value, choices in self.categories:

@@ -4,6 +4,8 @@ MLlib's k-means chooses its own starting centres and stops when it sees fit. Sta
 fixed number of iterations gives the same, stably numbered points on every run.
 """
 
+from itertools import product
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,10 +20,9 @@ def pickup_hotspots(rides: DataFrame, side: int = 3, iterations: int = 10) -> Da
     """``side`` × ``side`` hotspots, numbered row by row from the south-west, with the pickups nearest each."""
     if side < 2 or iterations < 1:
         raise ValueError("Clustering needs a side of at least 2 and at least one iteration.")
-    pickup = point("pickup")
-    lats, lons = ([low + (high - low) * (step + 0.5) / side for step in range(side)] for low, high in (LATITUDES, LONGITUDES))
-    centres = [(lat, lon) for lat in lats for lon in lons]
-    with cached(rides.where(pickup.in_service_box()).select(pickup.lat.alias("lat"), pickup.lon.alias("lon"))) as points:
+    centres = list(product(_middles(LATITUDES, side), _middles(LONGITUDES, side)))
+    pickups = rides.where(point("pickup").in_service_box()).select("pickup_lat", "pickup_lon")
+    with cached(pickups) as points:
         for _ in range(iterations):
             moved = {row.hotspot: row for row in _cluster(points, centres).collect()}
             centres = [(moved[n].lat, moved[n].lon) if n in moved else centre for n, centre in enumerate(centres)]
@@ -29,12 +30,18 @@ def pickup_hotspots(rides: DataFrame, side: int = 3, iterations: int = 10) -> Da
     return small_frame(rides.sparkSession, hotspots, "hotspot int, lat double, lon double, pickups bigint")
 
 
+def _middles(bounds: tuple[float, float], parts: int) -> list[float]:
+    low, high = bounds
+    return [low + (high - low) * (part + 0.5) / parts for part in range(parts)]
+
+
 def _cluster(points: DataFrame, centres: list[Centre]) -> DataFrame:
     """The mean and the number of the points nearest each centre; a tie goes to the lowest-numbered one."""
-    squares = F.array(*(F.expr(f"(lat - {lat!r}D) * (lat - {lat!r}D) + (lon - {lon!r}D) * (lon - {lon!r}D)") for lat, lon in centres))
+    pickup = point("pickup")
+    offsets = [(pickup.lat - lat, pickup.lon - lon) for lat, lon in centres]
     nearest = F.array_position("squares", F.array_min("squares")) - 1
     return (
-        points.withColumn("squares", squares)
+        points.withColumn("squares", F.array(*(north * north + east * east for north, east in offsets)))
         .groupBy(nearest.alias("hotspot"))
-        .agg(F.avg("lat").alias("lat"), F.avg("lon").alias("lon"), F.count("*").alias("pickups"))
+        .agg(F.avg(pickup.lat).alias("lat"), F.avg(pickup.lon).alias("lon"), F.count("*").alias("pickups"))
     )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from farebox.domain import CANCELLED, COMPLETED, TOP_DRIVERS
 from farebox.functions.basics import present
-from farebox.functions.clock import HOUR, MINUTE, floor_to, micros, time_bucket
+from farebox.functions.clock import HOUR, micros, time_bucket
 from farebox.functions.geo import Point, route_in_service_box
 from farebox.operators.ordering import top_per_group
 from farebox.operators.quantiles import exact_quantiles
@@ -40,30 +40,34 @@ def driver_scorecards(rides: DataFrame) -> DataFrame:
         )
     )
     typical = exact_quantiles(rides, ["driver_id"], "fare_usd", {"median_fare": 0.5, "p90_fare": 0.9})
-    return totals.join(typical, "driver_id", "left").select(*totals.columns[:-1], "median_fare", "p90_fare", "fare_per_km")
+    scorecards = totals.join(typical, "driver_id", "left")
+    return scorecards.select(*totals.columns[:-1], "median_fare", "p90_fare", "fare_per_km")
 
 
 def empty_kilometres(rides: DataFrame, longest_pause: int = LONGEST_APPROACH) -> DataFrame:
     """For each driver and day, the distance from each dropoff to the next pickup, over completed trips.
 
-    Trips are paired within a driver's minute first. Only each minute's first and last trip go on to be
-    paired across minutes, so no task sorts all the trips of a busy account.
+    The ordered trips are cut into even blocks and paired within them. Only a driver's first and last trip of
+    a day in a block go on to be paired across the cuts, so no task sorts all the trips of a busy account.
     """
+
+    def approach_km(previous: Column, trip: Column) -> Column:
+        dropoff = Point(previous["dropoff_lat"], previous["dropoff_lon"])
+        pickup = Point(trip["pickup_lat"], trip["pickup_lon"])
+        return F.when(trip["time"] - previous["time"] <= longest_pause, dropoff.km_to(pickup))
+
     trips = (
         rides.where((F.col("status") == COMPLETED) & present("driver_id", "started_at") & route_in_service_box())
         .select("driver_id", "event_date", micros("started_at").alias("time"), *COORDINATES)
         .distinct()
-        .select("driver_id", "event_date", floor_to(F.col("time"), MINUTE).alias("minute"), F.struct("time", *COORDINATES).alias("trip"))
+        .repartitionByRange("driver_id", "time", *COORDINATES)
+        .withColumns({"block": F.spark_partition_id(), "trip": F.struct("time", *COORDINATES)})
     )
-
-    def approach_km(previous: Column, trip: Column) -> Column:
-        start, end = Point(previous["dropoff_lat"], previous["dropoff_lon"]), Point(trip["pickup_lat"], trip["pickup_lon"])
-        return F.when(trip["time"] - previous["time"] <= longest_pause, start.km_to(end))
-
-    in_minute = Window.partitionBy("driver_id", "event_date", "minute").orderBy("trip")
-    minutes = (
-        trips.withColumn("km", approach_km(F.lag("trip").over(in_minute), F.col("trip")))
-        .groupBy("driver_id", "event_date", "minute")
+    stretch = ["driver_id", "event_date", "block"]
+    stretches = (
+        trips.withColumn("previous", F.lag("trip").over(Window.partitionBy(*stretch).orderBy("trip")))
+        .withColumn("km", approach_km(F.col("previous"), F.col("trip")))
+        .groupBy(*stretch)
         .agg(
             F.count("*").alias("trips"),
             F.count("km").alias("approaches"),
@@ -72,10 +76,10 @@ def empty_kilometres(rides: DataFrame, longest_pause: int = LONGEST_APPROACH) ->
             F.max("trip").alias("last"),
         )
     )
-    across_minutes = Window.partitionBy("driver_id").orderBy("minute")
     zero = F.lit(0.0)
     return (
-        minutes.withColumn("km", approach_km(F.lag("last").over(across_minutes), F.col("first")))
+        stretches.withColumn("previous", F.lag("last").over(Window.partitionBy("driver_id").orderBy("first")))
+        .withColumn("km", approach_km(F.col("previous"), F.col("first")))
         .groupBy("driver_id", "event_date")
         .agg(
             F.sum("trips").alias("trips"),
@@ -87,9 +91,10 @@ def empty_kilometres(rides: DataFrame, longest_pause: int = LONGEST_APPROACH) ->
 
 def passenger_retention(rides: DataFrame) -> DataFrame:
     """For the passengers first seen in each week, how many ride in that week and in each later one."""
-    weeks = rides.where(present("passenger_id", "event_date")).select("passenger_id", time_bucket("event_date", "week").alias("week"))
     return (
-        weeks.distinct()
+        rides.where(present("passenger_id", "event_date"))
+        .select("passenger_id", time_bucket("event_date", "week").alias("week"))
+        .distinct()
         .withColumn("cohort_week", F.min("week").over(Window.partitionBy("passenger_id")))
         .groupBy("cohort_week", (F.datediff("week", "cohort_week") / 7).cast("int").alias("weeks_later"))
         .agg(F.count("*").alias("passengers"))

@@ -11,13 +11,14 @@ from farebox.functions.basics import present
 from farebox.functions.clock import time_literal
 from farebox.operators.rides import table_rows
 from farebox.operators.skew import lookup
-from farebox.schemas import DATE, LONG, RIDE, STORED_RIDE, columns
+from farebox.schemas import DATE, LONG, RIDE, RIDE_EVENT, STORED_RIDE, columns
 from farebox.session import cached
-from farebox.sources.table import Partition, Table
+from farebox.sources.table import Partition, Table, TableSpec
 
 logger = logging.getLogger(__name__)
 
-DISTINCT_RIDE = columns(RIDE, copies=LONG, event_date=DATE)
+DISTINCT_RIDES = TableSpec("distinct_rides", columns(RIDE, copies=LONG, event_date=DATE), "event_date")
+EVENTS_WITHOUT_ID = TableSpec("events_without_id", RIDE_EVENT)
 
 
 class VerificationError(RuntimeError):
@@ -44,7 +45,7 @@ def scan_range(rides: DataFrame, start: datetime, end: datetime) -> DataFrame:
 
 def with_file(rows: DataFrame) -> DataFrame:
     """Add the ``file`` that each row of a table is read from, and that file's ``file_bytes``."""
-    return rows.select("*", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_size").alias("file_bytes"))
+    return rows.withColumns({"file": F.col("_metadata.file_path"), "file_bytes": F.col("_metadata.file_size")})
 
 
 def file_counts(table: Table) -> DataFrame:

@@ -28,6 +28,7 @@ def top_rows(rows: DataFrame, order: Sequence[Column], limit: int | None = None)
     if limit > SMALL_LIMIT:
         leading = number_rows(rows, order).where(F.col("position") <= limit)
         return leading.withColumn("position", F.col("position").cast("int"))
+    # The window has no partitions, but sees only the rows that are left after the limit.
     leading = rows.orderBy(*order).limit(limit)
     return leading.select(F.row_number().over(Window.orderBy(*order)).alias("position"), "*")
 

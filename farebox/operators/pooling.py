@@ -145,7 +145,8 @@ def _trips_with_partner(candidates: DataFrame, unsettled: DataFrame, reach: _Rea
     searches = (
         unsettled.withColumn("neighbour", F.explode("neighbours"))
         .withColumn("shard", every_shard("shards"))
-        .select("cell", "shard", F.col("neighbour.cell").alias("in_cell"), every_shard("neighbour.shards").alias("in_shard"))
+        .withColumn("in_shard", every_shard("neighbour.shards"))
+        .select("cell", "shard", F.col("neighbour.cell").alias("in_cell"), "in_shard")
     )
     is_partner = (
         (F.col("own.in_cell") == F.col("other.cell"))

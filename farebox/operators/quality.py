@@ -4,18 +4,18 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DateType, NumericType, StringType, TimestampNTZType
+from pyspark.sql.types import DateType, NumericType, StringType, StructField, TimestampNTZType
 
-from farebox import domain, schemas
+from farebox import domain
 from farebox.functions.basics import any_of, one_of, present, whole_match
 from farebox.functions.geo import route_km
 from farebox.functions.labels import UUID_PATTERN, padded_id_pattern
 from farebox.functions.tariff import metered_fare
-from farebox.schemas import RIDE_FIELDS, STORED_RIDE
+from farebox.schemas import DATE, RIDE, RIDE_FIELDS, STORED_RIDE, TEXTS, columns
 from farebox.session import materialize, settings
-from farebox.sources.catalog import Database
+from farebox.sources.catalog import RIDES_TABLE, Database
 from farebox.sources.layout import balanced
-from farebox.sources.table import Table
+from farebox.sources.table import Table, TableSpec
 
 # The diagonal of the service box, as billed.
 LONGEST_RIDE_KM = 78.96
@@ -24,7 +24,14 @@ LONGEST_RIDE_KM = 78.96
 DISTANCE_MARGIN_KM = 0.011
 FARE_MARGIN = 0.005
 
-QUARANTINED_RIDE = schemas.columns(schemas.RIDE, broken_rules=schemas.TEXTS, event_date=schemas.DATE)
+# For a profile, the values of all columns share three slots: the types that each takes, and its own.
+_SLOTS = {
+    "text": (StringType, "string"),
+    "number": (NumericType, "double"),
+    "time": (DateType | TimestampNTZType, "timestamp_ntz"),
+}
+
+_FAILED_RIDES = TableSpec("failed", columns(RIDE, broken_rules=TEXTS, event_date=DATE), "event_date")
 
 
 def rules() -> dict[str, Column]:
@@ -48,7 +55,8 @@ def rules() -> dict[str, Column]:
 
 def with_broken_rules(rides: DataFrame) -> DataFrame:
     """Add ``broken_rules``, the names of the rules that a ride breaks."""
-    return rides.withColumn("broken_rules", F.array_compact(F.array(*(F.when(broken, name) for name, broken in rules().items()))))
+    names = F.array(*(F.when(broken, name) for name, broken in rules().items()))
+    return rides.withColumn("broken_rules", F.array_compact(names))
 
 
 @dataclass(frozen=True)
@@ -75,10 +83,10 @@ def validate(rides: DataFrame, database: Database, name: str = "validated") -> V
     layout = balanced(with_broken_rules(rides.select(*STORED_RIDE.names)), "event_date")
     with settings(rides.sparkSession, layout.settings):
         writer = layout.rows.withColumn("verdict", verdict).write
-        writer.parquet(f"{database.location}/{name}", partitionBy=["verdict", "event_date"])
+        writer.parquet(f"{database.folder}/{name}", partitionBy=["verdict", "event_date"])
     return Validated(
-        database.table(f"{name}_clean", STORED_RIDE, "event_date", f"{name}/verdict=clean"),
-        database.table(f"{name}_quarantined", QUARANTINED_RIDE, "event_date", f"{name}/verdict=quarantined"),
+        database.table(RIDES_TABLE.named(f"{name}_clean"), f"{name}/verdict=clean"),
+        database.table(_FAILED_RIDES.named(f"{name}_quarantined"), f"{name}/verdict=quarantined"),
     )
 
 
@@ -105,22 +113,12 @@ def profile(table: DataFrame) -> DataFrame:
     One scan counts each value of each column, and the figures come from those counts. Columns must hold
     text, numbers, dates or zone-free times.
     """
-    slots = {"text": (StringType,), "number": (NumericType,), "time": (DateType, TimestampNTZType)}
-    slot_types = {"text": "string", "number": "double", "time": "timestamp_ntz"}
-    unsupported = [f.name for f in table.schema if not any(isinstance(f.dataType, kinds) for kinds in slots.values())]
-    if unsupported:
-        raise ValueError(f"Can't profile the columns {unsupported}.")
-
-    def cell(index: int, name: str, kind: DataType) -> Column:
-        values = (F.lit(F.col(name) if isinstance(kind, slots[slot]) else None).cast(slot_types[slot]).alias(slot) for slot in slots)
-        return F.struct(F.lit(index).alias("index"), *values)
-
-    cells = table.select(F.inline(F.array(*(cell(i, f.name, f.dataType) for i, f in enumerate(table.schema)))))
-    counts = cells.groupBy("index", *slots).count()
+    cells = table.select(F.inline(F.array(*(_cell(index, field) for index, field in enumerate(table.schema)))))
+    counts = cells.groupBy("index", *_SLOTS).count()
     every_column = table.sparkSession.range(len(table.columns), numPartitions=1)
     every_column = every_column.select(F.col("id").cast("int").alias("index"), F.lit(0).alias("count"))
 
-    is_value, count, number = any_of(present(slot) for slot in slots), F.col("count"), F.col("number")
+    is_value, count, number = any_of(present(slot) for slot in _SLOTS), F.col("count"), F.col("number")
     return (
         counts.unionByName(every_column, allowMissingColumns=True)
         .groupBy(F.get(F.lit(table.columns), F.col("index")).alias("column_name"))
@@ -137,6 +135,18 @@ def profile(table: DataFrame) -> DataFrame:
     )
 
 
+def _cell(index: int, field: StructField) -> Column:
+    """A value with the index of its column, in the slot that fits its type."""
+    fitting = [slot for slot, (kinds, _) in _SLOTS.items() if isinstance(field.dataType, kinds)]
+    if not fitting:
+        raise ValueError(f"Can't profile {field.name}, a column of {field.dataType.simpleString()}.")
+    slots = (
+        (F.col(field.name) if slot in fitting else F.lit(None)).cast(held_as).alias(slot)
+        for slot, (_, held_as) in _SLOTS.items()
+    )
+    return F.struct(F.lit(index).alias("index"), *slots)
+
+
 def reconcile(logged: DataFrame, stored: DataFrame) -> DataFrame:
     """Compare the rides in the log with those in the table, day by day, copy for copy.
 

@@ -1,4 +1,4 @@
-"""Saved cards: questions that users keep in a table of their own, checked and then answered in one scan."""
+"""Saved cards: questions that users keep in a table of their own, checked and then answered together."""
 
 from dataclasses import dataclass
 
@@ -6,12 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from farebox import schemas
 from farebox.functions.basics import one_of
 from farebox.functions.clock import second_text
+from farebox.functions.tariff import rounded
 from farebox.operators.ordering import SMALL_LIMIT, number_rows, top_per_group
+from farebox.operators.skew import lookup
 from farebox.operators.summarize import AGGREGATES, Key, Measure
-from farebox.functions.tariff import rounded
+from farebox.schemas import DOUBLE, TEXT, TIME, names_of_type
 
 TIME_UNITS = ("minute", "hour", "day", "month")
 
@@ -30,22 +31,20 @@ class CardRun:
 
 def rejection_reason(schema: StructType) -> Column:
     """Why a saved card can't be answered over a table with this schema; null if it can."""
-    numbers, texts, times = (schemas.names_of_type(schema, kind) for kind in (schemas.DOUBLE, schemas.TEXT, schemas.TIME))
-    bucketed = F.col("time_unit").isNotNull()
-
-    def because(field: str, problem: str) -> Column:
-        return F.format_string(f"{field} %s {problem}", F.coalesce(F.quote(field), F.lit("(unset)")))
-
-    return (
-        F.when(~one_of("measure", list(AGGREGATES)), because("measure", f"is none of {', '.join(AGGREGATES)}"))
-        .when(
-            (F.col("measure") != "count") & ~one_of("measure_field", numbers),
-            because("measure_field", "is not a double column of the table"),
-        )
-        .when(~bucketed & ~one_of("group_field", [None, *texts]), because("group_field", "is not a text column of the table"))
-        .when(bucketed & ~one_of("group_field", times), because("group_field", "is not a time column of the table"))
-        .when(bucketed & ~one_of("time_unit", TIME_UNITS), because("time_unit", f"is none of {', '.join(TIME_UNITS)}"))
-    )
+    always, bucketed = F.lit(True), F.col("time_unit").isNotNull()
+    # When a check applies, the card's field, its allowed values, and what is wrong with any other.
+    checks = [
+        (always, "measure", list(AGGREGATES), f"none of {', '.join(AGGREGATES)}"),
+        (F.col("measure") != "count", "measure_field", names_of_type(schema, DOUBLE), "not a double column"),
+        (~bucketed, "group_field", [None, *names_of_type(schema, TEXT)], "not a text column"),
+        (bucketed, "group_field", names_of_type(schema, TIME), "not a time column"),
+        (bucketed, "time_unit", TIME_UNITS, f"none of {', '.join(TIME_UNITS)}"),
+    ]
+    reasons = []
+    for applies, field, allowed, problem in checks:
+        reason = F.format_string(f"{field} %s is {problem}", F.coalesce(F.quote(field), F.lit("(unset)")))
+        reasons.append(F.when(applies & ~one_of(field, allowed), reason))
+    return F.coalesce(*reasons)
 
 
 def run_cards(cards: DataFrame, table: DataFrame) -> CardRun:
@@ -56,55 +55,47 @@ def run_cards(cards: DataFrame, table: DataFrame) -> CardRun:
     """
     checked = cards.withColumn("reason", rejection_reason(table.schema))
     rejected = checked.where(F.col("reason").isNotNull()).select("card_id", "title", "reason")
-    valid = checked.where(F.col("reason").isNull()).select(
-        "card_id",
-        "measure",
-        F.when(F.col("measure") != "count", F.col("measure_field")).alias("measure_field"),
-        "group_field",
-        "time_unit",
-        "sort_dir",
-        F.when(F.col("row_limit") > 0, F.col("row_limit")).alias("row_limit"),
+    valid = checked.where(F.col("reason").isNull()).withColumns(
+        {
+            "measure_field": F.when(F.col("measure") != "count", F.col("measure_field")),
+            "row_limit": F.when(F.col("row_limit") > 0, F.col("row_limit")),
+            "measure_name": F.concat_ws("_", "measure", F.when(F.col("measure") != "count", F.col("measure_field"))),
+            "grouping": F.concat_ws("/", "group_field", "time_unit"),
+        }
     )
-    shapes = valid.groupBy("measure", "measure_field", "group_field", "time_unit").agg(F.max("row_limit")).collect()
+    shape = ["measure_name", "measure", "measure_field", "grouping", "group_field", "time_unit"]
+    shapes = sorted(valid.groupBy(*shape).agg(F.max("row_limit").alias("limit")).collect(), key=str)
     if not shapes:
         return CardRun(valid.select("card_id", F.lit("").alias("label"), F.lit(0.0).alias("value")), rejected)
 
-    measures = sorted({Measure(f"{shape[0]}_{shape[1] or 'rows'}", shape[0], shape[1]) for shape in shapes}, key=repr)
-    keys = sorted({Key(shape[2], shape[3]) for shape in shapes if shape[2]}, key=repr)
-    totals = _totals(table, measures, keys, overall=any(shape[2] is None for shape in shapes))
-    value = F.coalesce(
-        *(
-            F.when((F.col("measure") == m.function) & F.col("measure_field").eqNullSafe(m.column), F.col(m.name))
-            for m in measures
-        )
-    )
-    asked = valid.withColumn("grouping", F.concat_ws("/", "group_field", "time_unit"))
-    answers = totals.join(asked, "grouping").select(
-        "card_id", "label", value.cast("double").alias("value"), "sort_dir", "row_limit"
-    )
-    limited = _apply_limits(answers, max(shape[4] or 1 for shape in shapes))
+    measures = {row.measure_name: Measure(row.measure_name, row.measure, row.measure_field) for row in shapes}
+    keys = {row.grouping: Key(row.group_field, row.time_unit) for row in shapes if row.group_field}
+    totals = _totals(table, list(measures.values()), keys, overall=any(not row.group_field for row in shapes))
+    value = F.coalesce(*(F.when(F.col("measure_name") == name, F.col(name).cast("double")) for name in measures))
+    answers = totals.join(valid, "grouping").select("card_id", "label", value.alias("value"), "sort_dir", "row_limit")
+    limited = _apply_limits(answers, max(row.limit or 1 for row in shapes))
     return CardRun(limited.select("card_id", "label", "value"), rejected)
 
 
-def _totals(table: DataFrame, measures: list[Measure], keys: list[Key], overall: bool) -> DataFrame:
+def _totals(table: DataFrame, measures: list[Measure], keys: dict[str, Key], overall: bool) -> DataFrame:
     """Every measure for every group of every key, as ``grouping, label`` and one column for each measure."""
     aggregates = [measure.expression() for measure in measures]
-    parts = []
-    if keys:
-        names = [f"key_{index}" for index in range(len(keys))]
-        groupings = ["/".join(filter(None, (key.column, key.unit))) for key in keys]
-        grouping = F.coalesce(*(F.when(F.grouping(name) == 0, text) for name, text in zip(names, groupings)))
-        label = F.coalesce(*(second_text(name) if key.unit else F.col(name) for name, key in zip(names, keys)))
-        parts.append(
-            table.withColumns({name: key.expression() for name, key in zip(names, keys)})
-            .groupingSets([[name] for name in names], *names)
-            .agg(grouping.alias("grouping"), *aggregates)
-            .select("grouping", label.alias("label"), *(measure.name for measure in measures))
-        )
-    if overall:
-        # Unlike a grouping set, a plain aggregate has its one row even over an empty table.
-        parts.append(table.agg(F.lit("").alias("grouping"), F.lit(None).cast("string").alias("label"), *aggregates))
-    return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    # Unlike a grouping set, a plain aggregate has its one row even over an empty table.
+    ungrouped = table.agg(F.lit("").alias("grouping"), F.lit(None).cast("string").alias("label"), *aggregates)
+    if not keys:
+        return ungrouped
+
+    grouping = F.coalesce(*(F.when(F.grouping(f"key {name}") == 0, name) for name in keys))
+    label = F.coalesce(*(second_text(f"key {name}") if key.unit else f"key {name}" for name, key in keys.items()))
+    key_columns = {f"key {name}": key.expression() for name, key in keys.items()}
+    grouped = (
+        table.withColumns(key_columns)
+        .groupingSets([[name] for name in key_columns], *key_columns)
+        .agg(grouping.alias("grouping"), *aggregates)
+        .withColumn("label", label)
+        .select(*ungrouped.columns)
+    )
+    return grouped.union(ungrouped) if overall else grouped
 
 
 def _apply_limits(answers: DataFrame, largest_limit: int) -> DataFrame:
@@ -117,5 +108,5 @@ def _apply_limits(answers: DataFrame, largest_limit: int) -> DataFrame:
     else:
         numbered = number_rows(answers, [F.asc("card_id"), *order])
         starts = numbered.groupBy("card_id").agg(F.min("position").alias("start"))
-        ranked = numbered.join(starts, "card_id").withColumn("position", F.col("position") - F.col("start") + 1)
+        ranked = lookup(numbered, starts, ["card_id"]).withColumn("position", F.col("position") - F.col("start") + 1)
     return ranked.where(F.col("row_limit").isNull() | (F.col("position") <= F.col("row_limit")))

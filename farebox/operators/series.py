@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from farebox.domain import CANCELLED, COMPLETED
 from farebox.functions.basics import present
-from farebox.functions.clock import date_of, time_bucket
+from farebox.functions.clock import HOUR, MINUTE, date_of, time_bucket, time_on
 from farebox.operators.summarize import REVENUE, RIDES, Key, summarize
 from farebox.session import materialize
 
@@ -38,7 +38,7 @@ def filled_minutes(rides: DataFrame, span: int = 15) -> DataFrame:
         counts.select(date_of("minute").alias("day"))
         .distinct()
         .withColumn("offset", F.explode(F.sequence(F.lit(1 - span), F.lit(MINUTES_PER_DAY - 1))))
-        .withColumn("minute", F.col("day").cast("timestamp_ntz") + F.col("offset") * F.expr("INTERVAL 1 MINUTE"))
+        .withColumn("minute", time_on("day", F.col("offset").cast("long") * MINUTE))
     )
     recent = Window.partitionBy("day").orderBy("offset").rowsBetween(1 - span, 0)
     return (
@@ -50,14 +50,22 @@ def filled_minutes(rides: DataFrame, span: int = 15) -> DataFrame:
     )
 
 
-def demand_spikes(rides: DataFrame, min_rides: int = 5, surge_factor: float = 2, drop_factor: float = 0.25) -> DataFrame:
+def demand_spikes(
+    rides: DataFrame, min_rides: int = 5, surge_factor: float = 2, drop_factor: float = 0.25
+) -> DataFrame:
     """Each hour's rides against the mean of that hour over the seven days before, flagged if far from it.
 
     The first week has no full baseline and gives no rows. Figures under ``min_rides`` raise no flag.
     """
-    hourly = rides.where(present("started_at")).groupBy(date_of("started_at").alias("day"), F.hour("started_at").alias("hour"))
     by_hour = F.array(*(F.sum(F.when(F.col("hour") == hour, F.col("count")).otherwise(0)) for hour in range(24)))
-    grid = hourly.count().groupBy("day").agg(by_hour.alias("counts")).select("day", F.posexplode("counts").alias("hour", "rides"))
+    grid = (
+        rides.where(present("started_at"))
+        .groupBy(date_of("started_at").alias("day"), F.hour("started_at").alias("hour"))
+        .count()
+        .groupBy("day")
+        .agg(by_hour.alias("counts"))
+        .select("day", F.posexplode("counts").alias("hour", "rides"))
+    )
 
     same_hour = Window.partitionBy("hour").orderBy(F.unix_date("day"))
     count, baseline = F.col("rides"), F.col("baseline")
@@ -67,7 +75,7 @@ def demand_spikes(rides: DataFrame, min_rides: int = 5, surge_factor: float = 2,
         .otherwise("normal")
     )
     week_before = F.coalesce(F.sum(count).over(same_hour.rangeBetween(-WEEK_DAYS, -1)), F.lit(0))
-    start = F.col("day").cast("timestamp_ntz") + F.col("hour") * F.expr("INTERVAL 1 HOUR")
+    start = time_on("day", F.col("hour") * HOUR)
     return (
         grid.withColumns({"baseline": week_before / WEEK_DAYS, "first_day": F.min("day").over(same_hour)})
         .where(F.datediff("day", "first_day") >= WEEK_DAYS)
@@ -89,9 +97,9 @@ def over_trailing_days(daily: DataFrame, days: int, *figures: Column) -> DataFra
     )
 
 
-def days_ago(days: int, value: Column | str) -> Column:
-    """For :func:`over_trailing_days`: a value of the row that many days earlier; null without such a row."""
-    return F.max(F.when(F.col("days_ago") == days, F.col(value) if isinstance(value, str) else value))
+def days_ago(days: int, name: str) -> Column:
+    """For :func:`over_trailing_days`: a column of the row that many days earlier; null without such a row."""
+    return F.max(F.when(F.col("days_ago") == days, F.col(name)))
 
 
 def daily_kpis(rides: DataFrame) -> DataFrame:

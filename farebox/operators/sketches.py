@@ -6,11 +6,13 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farebox import schemas
 from farebox.functions.basics import present
 from farebox.operators.series import WEEK_DAYS, days_ago, over_trailing_days
+from farebox.schemas import BYTES, DATE, LONG, columns
+from farebox.sources.table import TableSpec
 
-RIDER_SUMMARY = schemas.columns(event_date=schemas.DATE, rides=schemas.LONG, sketch=schemas.BYTES)
+# Partitioned by day, so that a day with late rides can be summarized again on its own.
+RIDER_SUMMARIES = TableSpec("rider_summaries", columns(rides=LONG, sketch=BYTES, event_date=DATE), "event_date")
 
 # 2^14 HyperLogLog registers: at most 16 KiB a day, with a standard error of 0.8%.
 _REGISTER_BITS = 14
@@ -88,7 +90,5 @@ def frequent_passengers(rides: DataFrame, share: float = 0.0025) -> DataFrame:
         F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(_COUNTERS)).alias("sketch"),
     )
     candidates = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(round(2 / share)))
-    return (
-        merged.select(F.inline(candidates).alias("passenger_id", "rides"), "total_rides")
-        .where(F.col("rides") >= share * F.col("total_rides"))
-    )
+    counted = merged.select(F.inline(candidates).alias("passenger_id", "rides"), "total_rides")
+    return counted.where(F.col("rides") >= share * F.col("total_rides"))

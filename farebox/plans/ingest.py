@@ -2,6 +2,7 @@
 
 import logging
 import time
+from collections import Counter
 from dataclasses import astuple
 from datetime import date
 from functools import reduce
@@ -10,7 +11,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox import jobs, schemas
+from farebox import jobs
 from farebox.functions.clock import date_of
 from farebox.operators import dashboard
 from farebox.operators.messages import decode, kind_counts
@@ -22,7 +23,7 @@ from farebox.sources.catalog import Database
 from farebox.sources.deliveries import EARLIER, Deliveries
 from farebox.sources.log import FolderLog
 from farebox.sources.table import Table
-from farebox.streaming.freshness import FreshnessWatch
+from farebox.streaming.freshness import REFRESHED_CARDS, FreshnessWatch
 from farebox.streaming.ingest import Ingest, MalformedMessage, ingest_log, store_events
 from farebox.streaming.replay import ingest_deliveries
 from farebox.streaming.runner import DRAIN, Run, finish
@@ -53,7 +54,8 @@ RIDE_STREAM_INGEST_SQL = f"FROM {sql_parts.LOGGED_RIDES}"
 
 def messages_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """From the raw log through a new table to the six cards."""
-    return jobs.log_to_dashboard(dataset.read_stream(spark, data_dir, "ride_messages"), Database.scratch(spark, "chain"))
+    log = dataset.read_stream(spark, data_dir, "ride_messages")
+    return jobs.log_to_dashboard(log, Database.scratch(spark, "chain"))
 
 
 MESSAGES_TO_DASHBOARD_SQL = f"FROM {sql_parts.cards(sql_parts.LOGGED_RIDES)}"
@@ -62,7 +64,7 @@ MESSAGES_TO_DASHBOARD_SQL = f"FROM {sql_parts.cards(sql_parts.LOGGED_RIDES)}"
 def trips_to_status_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """From raw trips through a new log and a new table to the status summary."""
     database = Database.scratch(spark, "chain")
-    log = FolderLog(spark, f"{database.location}/log")
+    log = FolderLog(spark, f"{database.folder}/log")
     return jobs.trips_to_summary(dataset.read(spark, data_dir, "raw_trips"), log, database)
 
 
@@ -151,11 +153,11 @@ def stream_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows each daily delivery added to each day's partition, as counted in the table."""
     rides = Database.scratch(spark, "late_rows").rides()
     deliveries = Deliveries.daily(dataset.read(spark, data_dir, "ride_events"), "arrived_at")
-    growth, before = [], {}
+    growth, before = [], Counter()
     for arrived in deliveries:
         finish(store_events(deliveries.stream(), rides))
-        after = dict(rides.read().groupBy("event_date").count().collect())
-        growth += [(arrived, day, rows - before.get(day, 0), rows) for day, rows in after.items() if rows != before.get(day)]
+        after = Counter(dict(rides.read().groupBy("event_date").count().collect()))
+        growth += [(arrived, day, added, after[day]) for day, added in (after - before).items()]
         before = after
     return small_frame(spark, growth, "arrived_date date, event_date date, added_rows bigint, total_rows bigint")
 
@@ -195,7 +197,7 @@ def dashboard_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     the limit is the room for the commit and refresh intervals.
     """
     database = Database.scratch(spark, "freshness")
-    rides, cards = database.rides(), database.table("cards", schemas.CARD_VALUE)
+    rides, cards = database.rides(), database.table(REFRESHED_CARDS)
     deliveries = Deliveries.daily(dataset.read(spark, data_dir, "ride_messages"), "logged_at")
     ingest = Ingest(deliveries.stream(), rides, Run(every_seconds=0))
     watch = FreshnessWatch(deliveries, ingest, rides, cards)

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farebox import schemas
 from farebox.plans import sql_parts
 from farebox.sources import dataset
 from farebox.sources.catalog import Database
@@ -21,7 +20,7 @@ def _daily_events(spark: SparkSession, data_dir: str) -> Deliveries:
 
 def stream_live_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The six cards as last published by a stream that never reads an event twice."""
-    cards = Database.scratch(spark, "live_cards").table("cards", schemas.CARD_VALUE)
+    cards = Database.scratch(spark, "live_cards").table(totals.LIVE_CARDS)
     finish(totals.publish_cards(_events(spark, data_dir), cards))
     return cards.read()
 
@@ -31,7 +30,7 @@ STREAM_LIVE_CARDS_SQL = f"FROM {sql_parts.cards('ride_events')}"
 
 def stream_closed_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rides of each minute that the watermark has passed."""
-    minutes = Database.scratch(spark, "minutes").table("closed_minutes", windows.CLOSED_MINUTE)
+    minutes = Database.scratch(spark, "minutes").table(windows.CLOSED_MINUTES)
     finish(windows.close_minutes(_events(spark, data_dir), minutes))
     return minutes.read().select("minute", "rides")
 
@@ -43,7 +42,7 @@ HAVING minute + INTERVAL 1 MINUTE <= (SELECT max(started_at) - INTERVAL 5 SECOND
 
 def stream_closed_minutes_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Closed minutes from a stream that is stopped after each daily delivery, with the day that closed each."""
-    minutes = Database.scratch(spark, "minutes").table("closed_minutes", windows.CLOSED_MINUTE)
+    minutes = Database.scratch(spark, "minutes").table(windows.CLOSED_MINUTES)
     deliveries = _daily_events(spark, data_dir)
     for day in deliveries:
         finish(windows.close_minutes(deliveries.stream(), minutes, today=day))
@@ -67,7 +66,7 @@ GROUP BY minute, closed_on"""
 
 def stream_sliding_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rides and cancellations for each pickup cell, in closed 15-minute windows that start every five."""
-    demand = Database.scratch(spark, "demand").table("cell_demand", windows.CELL_DEMAND)
+    demand = Database.scratch(spark, "demand").table(windows.CELL_DEMAND)
     finish(windows.map_demand(_events(spark, data_dir), demand))
     return demand.read()
 
@@ -83,7 +82,7 @@ HAVING window_start + INTERVAL 15 MINUTE <= (SELECT max(started_at) - INTERVAL 5
 
 def stream_driver_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each driver's ended shifts."""
-    shifts = Database.scratch(spark, "shifts").table("shifts", windows.SHIFT)
+    shifts = Database.scratch(spark, "shifts").table(windows.SHIFTS)
     finish(windows.end_shifts(_events(spark, data_dir), shifts))
     return shifts.read()
 
@@ -102,7 +101,7 @@ HAVING last_start + INTERVAL 1 HOUR <= (SELECT max(started_at) - INTERVAL 5 SECO
 
 def stream_dedupe_rides(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table that an ingest of first arrivals leaves."""
-    table = Database.scratch(spark, "first_arrivals").table("rides", schemas.STORED_EVENT, "event_date")
+    table = Database.scratch(spark, "first_arrivals").table(dedupe.FIRST_ARRIVALS)
     finish(dedupe.store_first_arrivals(_events(spark, data_dir), table))
     return table.read()
 
@@ -114,7 +113,7 @@ QUALIFY ride_id IS NULL OR row_number() OVER (PARTITION BY ride_id ORDER BY arri
 
 def stream_driver_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each driver's running totals and latest ride, from a table that a stream upserts."""
-    table = Database.scratch(spark, "drivers").table("driver_state", totals.DRIVER_STATE, "bucket")
+    table = Database.scratch(spark, "drivers").table(totals.DRIVER_STATE)
     finish(totals.upsert_driver_state(_events(spark, data_dir), table))
     return totals.driver_state(table)
 
@@ -133,7 +132,7 @@ LEFT JOIN latest USING (driver_id)"""
 
 def daily_rollup_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rides and revenue for each day and driver, from a table into which each daily delivery is upserted."""
-    table = Database.scratch(spark, "rollup").table("daily_rollup", totals.DAILY_ROLLUP, "event_date")
+    table = Database.scratch(spark, "rollup").table(totals.DAILY_ROLLUP)
     deliveries = _daily_events(spark, data_dir)
     for _ in deliveries:
         finish(totals.upsert_daily_rollup(deliveries.stream(), table))
@@ -149,8 +148,7 @@ FROM ride_events GROUP BY ALL"""
 def stream_double_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert for each event whose passenger started another ride in the minute up to it."""
     database = Database.scratch(spark, "bookings")
-    raised = database.table("booking_alerts", alerts.BOOKING_ALERT, "event_date")
-    starts = database.table("ride_starts", alerts.RIDE_START, "event_date")
+    raised, starts = database.table(alerts.BOOKING_ALERTS), database.table(alerts.RIDE_STARTS)
     finish(alerts.alert_double_bookings(_events(spark, data_dir), raised, starts))
     return raised.read().drop("event_date")
 

@@ -54,7 +54,7 @@ FROM {sql_parts.JSON_FIELDS} GROUP BY field, json_type"""
 
 def message_stream_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drain the log as a stream, and report what each of its partitions holds and lacks."""
-    inventory = Database.scratch(spark, "log_scan").table("inventory", totals.LOG_INVENTORY)
+    inventory = Database.scratch(spark, "log_scan").table(totals.LOG_INVENTORY)
     finish(totals.publish_log_inventory(dataset.read_stream(spark, data_dir, "ride_messages"), inventory))
     return inventory.read()
 

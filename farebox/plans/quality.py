@@ -97,7 +97,8 @@ WITH lags AS (
            ORDER BY arrival_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)) - epoch_ms(started_at) AS behind
   FROM ride_events WHERE started_at IS NOT NULL
 )
-SELECT arrived_date, allowed_seconds, count(*) AS events, count(*) FILTER (behind > 1000 * allowed_seconds) AS late_events
+SELECT arrived_date, allowed_seconds, count(*) AS events,
+       count(*) FILTER (behind > 1000 * allowed_seconds) AS late_events
 FROM lags, (VALUES (0), (5), (30), (300), (3600), (86400)) AS allowances(allowed_seconds) GROUP BY ALL"""
 
 

@@ -51,7 +51,8 @@ grid AS (
 ), compared AS (
   SELECT grid.hour, coalesce(sum(rides) FILTER (back = 0), 0)::BIGINT AS rides,
          coalesce(sum(rides) FILTER (back > 0), 0) / 7 AS baseline
-  FROM grid CROSS JOIN range(8) AS days(back) LEFT JOIN counts ON counts.hour = grid.hour - to_days(back::INT)
+  FROM (SELECT *, unnest(range(8)) AS back FROM grid) AS grid
+  LEFT JOIN counts ON counts.hour = grid.hour - to_days(back::INT)
   GROUP BY grid.hour
 )
 SELECT *, CASE WHEN rides >= 5 AND rides >= 2 * baseline THEN 'surge'
@@ -202,8 +203,8 @@ FROM candidates LEFT JOIN shared USING (id) GROUP BY event_date"""
 
 def approx_active_riders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a sketch of each day's passengers, and estimate daily and weekly riders from the sketches alone."""
-    summaries = Database.scratch(spark, "riders").table("rider_summaries", sketches.RIDER_SUMMARY)
-    summaries.append(sketches.rider_summaries(_rides(spark, data_dir)))
+    summaries = Database.scratch(spark, "riders").table(sketches.RIDER_SUMMARIES)
+    summaries.replace(sketches.rider_summaries(_rides(spark, data_dir)))
     return sketches.active_riders(summaries.read())
 
 

@@ -25,7 +25,8 @@ def label(number: str, prefix: str, digits: int) -> str:
 
 
 def surrogate_id(digest: str) -> str:
-    return f"{digest}[1:8] || '-' || {digest}[9:12] || '-4' || {digest}[14:16] || '-8' || {digest}[18:20] || '-' || {digest}[21:32]"
+    groups = ", ".join(f"{digest}[{span}]" for span in ("1:8", "9:12", "14:16", "18:20", "21:32"))
+    return f"printf('%s-%s-4%s-8%s-%s', {groups})"
 
 
 ROUTE_KM = km("dropoff_lat - pickup_lat", "dropoff_lon - pickup_lon")
@@ -50,7 +51,8 @@ JSON_FIELDS = f"""(
   SELECT log_partition, log_offset, logged_at, entry.key AS field,
          arg_max_null(entry.value ->> '$', entry.id) AS value,
          CASE arg_max(entry.type, entry.id) WHEN 'VARCHAR' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean'
-              WHEN 'NULL' THEN 'null' WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'array' ELSE 'number' END AS json_type
+              WHEN 'NULL' THEN 'null' WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'array'
+              ELSE 'number' END AS json_type
   FROM {JSON_OBJECTS} AS message, json_each(message.object) AS entry
   GROUP BY log_partition, log_offset, logged_at, entry.key
 )"""

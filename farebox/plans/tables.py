@@ -106,7 +106,7 @@ def replay_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the rides, insert the events whose ride ids are new, and return the whole table."""
     database = Database.scratch(spark, "merge")
     table = _stored_rides(spark, data_dir, database)
-    unmatched = database.table("events_without_id", schemas.RIDE_EVENT)
+    unmatched = database.table(maintenance.EVENTS_WITHOUT_ID)
     maintenance.merge_new_rides(table, dataset.read(spark, data_dir, "ride_events"), unmatched)
     return table.read()
 
@@ -119,7 +119,7 @@ WHERE ride_id IS NOT NULL QUALIFY row_number() OVER (PARTITION BY ride_id ORDER
 
 def dedupe_rides(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a copy of the rides without repeated rows, and show how many versions each ride id still has."""
-    copy = Database.scratch(spark, "dedupe").table("distinct_rides", maintenance.DISTINCT_RIDE, "event_date")
+    copy = Database.scratch(spark, "dedupe").table(maintenance.DISTINCT_RIDES)
     maintenance.write_distinct(dataset.read(spark, data_dir, "rides"), copy)
     return maintenance.with_versions(copy.read().select(*schemas.STORED_RIDE.names, "copies"))
 

@@ -49,9 +49,8 @@ COORDINATES = ("pickup_lat", "pickup_lon", "dropoff_lat", "dropoff_lon")
 # A row of the rides table, which is partitioned by its last column.
 STORED_RIDE = columns(RIDE, event_date=DATE)
 
-# A decoded ride with its place in the order of arrival, and the same as a row of a day-partitioned table.
+# A decoded ride with its place in the order of arrival.
 RIDE_EVENT = columns(columns(arrival_no=LONG), RIDE, arrived_at=TIME)
-STORED_EVENT = columns(columns(arrival_no=LONG), STORED_RIDE)
 
 # A raw message with its position in the log.
 MESSAGE = columns(msg_key=BYTES, msg_value=BYTES, log_partition=LONG, log_offset=LONG, logged_at=TIME)

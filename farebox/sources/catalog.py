@@ -6,15 +6,14 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from farebox.schemas import STORED_RIDE
 from farebox.session import scratch_folder
 from farebox.sources.files import Files
-from farebox.sources.table import PARQUET, Table, TableError, find_table, sql_text
+from farebox.sources.table import PARQUET, Table, TableError, TableSpec, find_table, sql_text
 
 SESSION_CATALOG = "spark_catalog"
-RIDES = "rides"
+RIDES_TABLE = TableSpec("rides", STORED_RIDE, "event_date")
 
 
 def attach_catalog(
@@ -65,22 +64,32 @@ class Database:
     def full_name(self, table: str) -> str:
         return _quoted(self.catalog, self.name, table)
 
-    def table(self, name: str, schema: StructType, partition_by: str | None = None, folder: str | None = None) -> Table:
-        """The named table. It and the database are created if they are absent."""
+    def table(self, spec: TableSpec, folder: str | None = None) -> Table:
+        """A table to write to. It and the database are created if they are absent."""
         self.create()
-        location = f"{self.folder}/{folder or name}"
-        return Table(self.spark, self.full_name(name), location, schema, partition_by, self.format).create()
-
-    def rides(self, name: str = RIDES) -> Table:
-        """The day-partitioned rides table."""
-        return self.table(name, STORED_RIDE, "event_date")
-
-    def existing_rides(self, name: str = RIDES) -> Table:
-        """The rides table, for readers: it must be in the catalog, or at least in its folder."""
-        known = self.spark.catalog.tableExists(self.full_name(name))
-        if not known and not (self.format == PARQUET and Files(self.spark).exists(f"{self.folder}/{name}")):
-            raise TableError(f"There is no table {self.full_name(name)}, in the catalog or under {self.folder}.")
-        return self.rides(name)
+        return self._handle(spec, folder).create()
+
+    def rides(self, name: str = RIDES_TABLE.name) -> Table:
+        """A day-partitioned rides table to write to."""
+        return self.table(RIDES_TABLE.named(name))
+
+    def has(self, spec: TableSpec) -> bool:
+        """Whether the table is in the catalog, or at least in its folder."""
+        table = self._handle(spec)
+        in_folder = self.format == PARQUET and table.files.exists(table.location)
+        return in_folder or self.spark.catalog.tableExists(table.name)
+
+    def open(self, spec: TableSpec) -> Table:
+        """A table to read. A catalog that knows it is left alone, because a writer may be at work."""
+        if self.spark.catalog.tableExists(self.full_name(spec.name)):
+            return self._handle(spec)
+        if not self.has(spec):
+            raise TableError(f"There is no table {self.full_name(spec.name)}, in the catalog or under {self.folder}.")
+        return self.table(spec)
+
+    def _handle(self, spec: TableSpec, folder: str | None = None) -> Table:
+        location = f"{self.folder}/{folder or spec.name}"
+        return Table(self.spark, self.full_name(spec.name), location, spec.schema, spec.partition_by, self.format)
 
     def sql(self, text: str) -> DataFrame:
         """Run a user's SQL, in which this database's tables go by their bare names and are up to date."""

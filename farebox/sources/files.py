@@ -31,7 +31,10 @@ class Files:
         system, handle = self._open(folder)
         if not system.exists(handle):
             return []
-        return sorted(entry.getPath().getName() for entry in system.listStatus(handle))
+        # The listing leaves the JVM as one text, "{path,path}": a call for each entry is slow in a large folder.
+        paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(system.listStatus(handle))
+        listing = self._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)
+        return sorted(f",{listing[1:-1]}".split(f",{system.makeQualified(handle)}/")[1:])
 
     def size(self, path: str) -> int:
         """The bytes of a file, or of everything under a folder."""

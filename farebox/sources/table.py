@@ -10,6 +10,7 @@ from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from datetime import date
 from functools import cached_property
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +28,7 @@ Partition = date | int | None
 PARQUET = "parquet"
 SINK_LOG = "_spark_metadata"
 _REVISIONS = "_revisions"
+_BATCH = "-batch"
 _COMMITTED = "_COMMITTED"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -52,9 +54,21 @@ def find_table(spark: SparkSession, name: str, needs: Iterable[str] = ()) -> Dat
     return rows
 
 
+@dataclass(frozen=True)
+class TableSpec:
+    """What a job needs its table to be. The partition column, if any, comes last: a date or an integer."""
+
+    name: str
+    schema: StructType
+    partition_by: str | None = None
+
+    def named(self, name: str) -> "TableSpec":
+        return TableSpec(name, self.schema, self.partition_by)
+
+
 @dataclass(frozen=True)
 class Table:
-    """An external table. Its partition column, if any, is the last of its schema: a date or an integer."""
+    """An external table under its full name. :class:`farebox.sources.catalog.Database` hands these out."""
 
     spark: SparkSession
     name: str
@@ -150,17 +164,23 @@ class Table:
     def confirm_batch(self, batch_id: int) -> bool:
         """Whether this batch's rewrite was committed, so that a retry can skip it. If so, readers now see it."""
         revisions = self._revisions()
-        found = any(folder.endswith(f"-batch{batch_id}") and self._is_committed(folder) for folder in revisions)
+        found = any(folder.endswith(f"{_BATCH}{batch_id}") and self._is_committed(folder) for folder in revisions)
         if found:
             self._catch_up(everything=False)
         return found
 
-    def unused_folders(self) -> list[str]:
-        """Folders that rewrites have left behind, for a retention job to remove while no writer runs."""
+    def unused_folders(self, grace: int = 0) -> list[str]:
+        """Folders that rewrites have left behind, for a retention job to remove.
+
+        While a writer or a long query may be running, give a ``grace``: whatever that many of the latest
+        rewrites replaced is then left out.
+        """
         revisions = self._revisions()
+        revisions = revisions[: max(len(revisions) - grace, 0)]
         committed = [folder for folder in revisions if self._is_committed(folder)]
         current = self._newest_partitions(committed)
-        needed = {*committed[-1:], *[folder for folder in committed if "-batch" in folder][-1:], *current.values()}
+        last_batch = [folder for folder in committed if _BATCH in folder.rpartition("/")[2]][-1:]
+        needed = {*committed[-1:], *last_batch, *current.values()}
         unused = [folder for folder in revisions if folder not in needed]
         for folder in (self.location, *sorted(needed)):
             replaced = (name for name in self._partition_folders(folder) if current.get(name, folder) != folder)
@@ -183,9 +203,10 @@ class Table:
             self._set_location(self.location)
         elif self.partition_by and self._partition_folders(self.location):
             self.spark.catalog.recoverPartitions(self.name)
-        committed = [folder for folder in self._revisions() if self._is_committed(folder)]
+        newest_first = filter(self._is_committed, reversed(self._revisions()))
+        committed = sorted(islice(newest_first, None if everything else 1))
         if committed:
-            self._point_at(committed if everything else committed[-1:])
+            self._point_at(committed)
 
     def _refuse_stream_sink(self) -> None:
         if self.is_stream_sink():
@@ -197,8 +218,8 @@ class Table:
 
     def _new_revision(self, batch_id: int | None) -> str:
         names = self.files.names(f"{self.location}/{_REVISIONS}")
-        number = int(names[-1].partition("-")[0]) + 1 if names else 0
-        return f"{self.location}/{_REVISIONS}/{number:010d}" + ("" if batch_id is None else f"-batch{batch_id}")
+        number = int(names[-1].partition(_BATCH)[0]) + 1 if names else 0
+        return f"{self.location}/{_REVISIONS}/{number:010d}" + ("" if batch_id is None else f"{_BATCH}{batch_id}")
 
     def _is_committed(self, revision: str) -> bool:
         return self.files.exists(f"{revision}/{_COMMITTED}")

@@ -4,23 +4,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from farebox import schemas
 from farebox.functions.basics import present
 from farebox.functions.clock import date_of, floor_to, from_micros, micros
 from farebox.operators.bookings import RIVAL_WINDOW, with_other_rides
 from farebox.operators.maintenance import upsert
 from farebox.operators.rides import with_event_date
 from farebox.operators.skew import lookup
-from farebox.schemas import DATE, LONG, TEXT, TIME
+from farebox.schemas import DATE, LONG, TEXT, TIME, columns
 from farebox.session import cached, materialize
-from farebox.sources.table import Table
+from farebox.sources.table import Table, TableSpec
 from farebox.streaming.runner import DRAIN, Run, for_each_batch
 
-_START = schemas.columns(arrival_no=LONG, ride_id=TEXT, passenger_id=TEXT, started_at=TIME)
+_START = columns(arrival_no=LONG, ride_id=TEXT, passenger_id=TEXT, started_at=TIME)
 
-# Both are partitioned by ``event_date``.
-RIDE_START = schemas.columns(_START, event_date=DATE)
-BOOKING_ALERT = schemas.columns(_START, other_rides=LONG, event_date=DATE)
+RIDE_STARTS = TableSpec("ride_starts", columns(_START, event_date=DATE), "event_date")
+BOOKING_ALERTS = TableSpec("booking_alerts", columns(_START, other_rides=LONG, event_date=DATE), "event_date")
 
 
 def alert_double_bookings(events: DataFrame, alerts: Table, starts: Table, run: Run = DRAIN) -> StreamingQuery:
@@ -50,7 +48,8 @@ def _surroundings(batch: DataFrame, starts: Table) -> DataFrame:
     An event affects its own minute and the next, and those need the minute before as well.
     """
     minute = floor_to(micros("started_at"), RIVAL_WINDOW)
-    nearby = batch.withColumn("shift", F.explode(F.lit([-1, 0, 1]))).withColumn("minute", minute + F.col("shift") * RIVAL_WINDOW)
+    nearby = batch.withColumn("shift", F.explode(F.lit([-1, 0, 1])))
+    nearby = nearby.withColumn("minute", minute + F.col("shift") * RIVAL_WINDOW)
     days = starts.partitions_of(nearby.select(date_of(from_micros("minute")).alias("event_date")))
     own = batch.withColumn("complete", F.lit(True))
     stored = starts.read_partitions(days)
@@ -63,4 +62,4 @@ def _surroundings(batch: DataFrame, starts: Table) -> DataFrame:
 
 def _highest_count(alerts: DataFrame) -> DataFrame:
     """An event only ever gains rivals, so its highest count is its newest."""
-    return alerts.groupBy(*RIDE_START.names).agg(F.max("other_rides").alias("other_rides"))
+    return alerts.groupBy(*RIDE_STARTS.schema.names).agg(F.max("other_rides").alias("other_rides"))

@@ -5,11 +5,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from farebox.operators.rides import with_event_date
-from farebox.schemas import RIDE_FIELDS
+from farebox.schemas import LONG, RIDE_FIELDS, STORED_RIDE, columns
 from farebox.session import cached
-from farebox.sources.table import Table
+from farebox.sources.table import Table, TableSpec
 from farebox.streaming.runner import DISK_STATE, DRAIN, Run, for_each_batch, last_begun_batch
 
+FIRST_ARRIVALS = TableSpec("first_arrivals", columns(columns(arrival_no=LONG), STORED_RIDE), "event_date")
+
 
 def store_first_arrivals(events: DataFrame, table: Table, run: Run = DRAIN) -> StreamingQuery:
     """Append the first event of each ride id, and every event without one, to a day-partitioned table.

@@ -9,13 +9,16 @@ from pyspark.sql import functions as F
 from farebox.domain import FRESHNESS_SECONDS, REFRESH_SECONDS
 from farebox.functions.clock import SECOND, from_micros, micros
 from farebox.operators import dashboard
+from farebox.schemas import CARD_VALUE
 from farebox.sources.deliveries import Deliveries
 from farebox.sources.log import MessageLog
-from farebox.sources.table import Table
+from farebox.sources.table import Table, TableSpec
 from farebox.streaming.ingest import Ingest
 
 logger = logging.getLogger(__name__)
 
+REFRESHED_CARDS = TableSpec("refreshed_cards", CARD_VALUE)
+
 STALLED, SLOW, LATE_AT_SOURCE = "stalled", "slow", "late_at_source"
 
 
@@ -63,7 +66,8 @@ class FreshnessWatch:
         self._log, self._ingest, self._rides, self._cards = log, ingest, rides, cards
         self._limit, self._overdue_share = limit_seconds, overdue_share
         self._commits_shown = 0
-        self._shown_through: int | None = None
+        # Until a commit says otherwise, what the log held already may have been ingested by an earlier run.
+        self._shown_through = int(time.time() * SECOND)
 
     def refresh(self, delivered_at: float | None = None) -> Freshness:
         """Refresh the dashboard once.
@@ -80,11 +84,8 @@ class FreshnessWatch:
         def age(logged: int | None) -> float | None:
             return None if logged is None else shown_at - (delivered_at or logged / SECOND)
 
-        waiting = self._log.read()
-        if commits:
-            self._shown_through = max(commit.last_logged for commit in commits)
-        if self._shown_through is not None:
-            waiting = waiting.where(F.col("logged_at") > from_micros(F.lit(self._shown_through)))
+        self._shown_through = max((commit.last_logged for commit in commits), default=self._shown_through)
+        waiting = self._log.read().where(F.col("logged_at") > from_micros(F.lit(self._shown_through)))
         backlog = waiting.agg(F.count("*").alias("messages"), micros(F.min("logged_at")).alias("oldest")).first()
 
         new_rides, overdue = sum(commit.stored for commit in commits), sum(commit.overdue for commit in commits)

@@ -14,19 +14,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from farebox import schemas
 from farebox.domain import FRESHNESS_SECONDS
 from farebox.functions.clock import SECOND, date_of, micros
 from farebox.operators.messages import MALFORMED, decode, is_kind, kind_counts, well_formed_rides
 from farebox.operators.rides import table_rows
-from farebox.sources.catalog import RIDES, Database
-from farebox.sources.table import Table
+from farebox.schemas import DATE, MESSAGE, columns
+from farebox.sources.catalog import RIDES_TABLE, Database
+from farebox.sources.table import Table, TableSpec
 from farebox.streaming.runner import DRAIN, Run, append_to
 
 logger = logging.getLogger(__name__)
 
-QUARANTINED_MESSAGE = schemas.columns(schemas.MESSAGE, logged_date=schemas.DATE)
-
 _TALLY = "ingest"
 _MALFORMED_AT = "Malformed message at partition %d, offset %d"
 _POLL_SECONDS = 1
@@ -144,9 +142,16 @@ class Ingest:
             query.stop()
 
 
-def ingest_log(messages: DataFrame, database: Database, table: str = RIDES, run: Run = DRAIN, strict: bool = False) -> Ingest:
-    """Start the ingest into ``table`` and ``<table>_quarantine``, creating whatever is absent."""
-    quarantine = None if strict else database.table(f"{table}_quarantine", QUARANTINED_MESSAGE, "logged_date")
+def quarantine_of(table: str = RIDES_TABLE.name) -> TableSpec:
+    """The table in which the ingest into ``table`` keeps malformed messages."""
+    return TableSpec(f"{table}_quarantine", columns(MESSAGE, logged_date=DATE), "logged_date")
+
+
+def ingest_log(
+    messages: DataFrame, database: Database, table: str = RIDES_TABLE.name, run: Run = DRAIN, strict: bool = False
+) -> Ingest:
+    """Start the ingest of a stream of messages, creating the database and the tables if they are absent."""
+    quarantine = None if strict else database.table(quarantine_of(table))
     return Ingest(messages, database.rides(table), run, quarantine=quarantine, strict=strict)
 
 

@@ -53,21 +53,19 @@ LIVE = Run(COMMIT_SECONDS)
 
 
 def append_to(
-    table: Table, rows: DataFrame, run: Run = DRAIN, state: Mapping[str, object] | None = None
+    table: Table, rows: DataFrame, run: Run = DRAIN, options: Mapping[str, object] | None = None
 ) -> StreamingQuery:
     """Append a stream to a table exactly once. A batch becomes visible whole, when the sink logs it.
 
-    A stream with ``state`` settings is written from its state's partitions. One without is first arranged
-    by the table's partitions, so that a commit adds few files.
+    ``options`` are session settings for this stream alone.
     """
     layout = table.balanced(rows)
-    arranged = layout.rows if state is None else rows.select(*table.schema.names)
-    writer = _writer(arranged, table, run).format(table.format).outputMode("append")
+    writer = _writer(layout.rows, table, run).format(table.format).outputMode("append")
     if table.partition_by:
         writer = writer.partitionBy(table.partition_by)
     # Windows close in a batch without data, which follows the one that moved the watermark.
     closing = {"spark.sql.streaming.noDataMicroBatches.enabled": True}
-    with settings(rows.sparkSession, {**layout.settings, **closing, **(state or {})}):
+    with settings(rows.sparkSession, {**layout.settings, **closing, **(options or {})}):
         return writer.toTable(table.name)
 
 
@@ -77,11 +75,11 @@ def for_each_batch(
     write: Callable[[DataFrame, int], None],
     run: Run = DRAIN,
     mode: str = "append",
-    state: Mapping[str, object] | None = None,
+    options: Mapping[str, object] | None = None,
 ) -> StreamingQuery:
     """Hand each batch and its id to ``write``, which updates ``table`` and must bear being called twice."""
     writer = _writer(rows, table, run).outputMode(mode).foreachBatch(write)
-    with settings(rows.sparkSession, state or {}):
+    with settings(rows.sparkSession, options or {}):
         return writer.start()
 
 
@@ -120,8 +118,9 @@ def _pair(table: Table, checkpoint: str) -> None:
     it has already, and with another table a checkpoint would skip everything that it had read.
     """
     files = table.files
-    in_table, in_checkpoint = files.names(table.location), files.names(checkpoint)
-    table_marks, checkpoint_marks = ([name for name in names if name.startswith(_PAIR)] for names in (in_table, in_checkpoint))
+    in_table = files.names(table.location)
+    table_marks = [name for name in in_table if name.startswith(_PAIR)]
+    checkpoint_marks = [name for name in files.names(checkpoint) if name.startswith(_PAIR)]
     if table_marks and table_marks == checkpoint_marks:
         _check_progress(table, checkpoint)
         return

@@ -6,27 +6,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from farebox import schemas
 from farebox.functions.basics import present
 from farebox.functions.clock import date_of
 from farebox.operators import dashboard, messages
 from farebox.operators.maintenance import upsert
-from farebox.schemas import DATE, DOUBLE, INT, LONG, TEXT
-from farebox.sources.table import Table
+from farebox.schemas import CARD_VALUE, DATE, DOUBLE, INT, LONG, RIDE_EVENT, TEXT, columns
+from farebox.sources.table import Table, TableSpec
 from farebox.streaming.runner import DRAIN, Run, for_each_batch, publish_to
 
-LOG_INVENTORY = schemas.columns(
-    log_partition=LONG,
-    messages=LONG,
-    first_offset=LONG,
-    last_offset=LONG,
-    missing_offsets=LONG,
-    null_keys=LONG,
-    value_bytes=LONG,
-)
+LIVE_CARDS = TableSpec("live_cards", CARD_VALUE)
+
+_INVENTORY = ("log_partition", "messages", "first_offset", "last_offset", "missing_offsets", "null_keys", "value_bytes")
+LOG_INVENTORY = TableSpec("log_inventory", columns(**dict.fromkeys(_INVENTORY, LONG)))
 
-# Partitioned by ``event_date``. The mean fare is ``revenue`` over ``fares``.
-DAILY_ROLLUP = schemas.columns(driver_id=TEXT, rides=LONG, revenue=DOUBLE, fares=LONG, updated_on=DATE, event_date=DATE)
+# The mean fare is ``revenue`` over ``fares``.
+DAILY_ROLLUP = TableSpec(
+    "daily_rollup",
+    columns(driver_id=TEXT, rides=LONG, revenue=DOUBLE, fares=LONG, updated_on=DATE, event_date=DATE),
+    "event_date",
+)
 
 # What is kept of a driver's latest ride, from which field of the event. The first two decide which is latest.
 _LATEST = {
@@ -37,14 +35,11 @@ _LATEST = {
     "last_lat": "dropoff_lat",
     "last_lon": "dropoff_lon",
 }
+_LATEST_TYPES = {name: RIDE_EVENT[field].dataType for name, field in _LATEST.items()}
 
-# Partitioned by ``bucket``, a hash of the driver.
-DRIVER_STATE = schemas.columns(
-    driver_id=TEXT,
-    rides=LONG,
-    revenue=DOUBLE,
-    **{name: schemas.RIDE_EVENT[field].dataType for name, field in _LATEST.items()},
-    bucket=INT,
+# The bucket is a hash of the driver.
+DRIVER_STATE = TableSpec(
+    "driver_state", columns(driver_id=TEXT, rides=LONG, revenue=DOUBLE, **_LATEST_TYPES, bucket=INT), "bucket"
 )
 
 

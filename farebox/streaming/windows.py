@@ -10,18 +10,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from farebox import schemas
 from farebox.domain import CANCELLED, DISORDER_SECONDS
 from farebox.functions.basics import present
 from farebox.functions.clock import date_of, from_instant, to_instant
 from farebox.functions.geo import point
-from farebox.schemas import DATE, DOUBLE, INT, LONG, TEXT, TIME
-from farebox.sources.table import Table
+from farebox.schemas import DATE, DOUBLE, INT, LONG, TEXT, TIME, columns
+from farebox.sources.table import Table, TableSpec
 from farebox.streaming.runner import DRAIN, Run, append_to
 
-CLOSED_MINUTE = schemas.columns(minute=TIME, rides=LONG, closed_on=DATE)
-CELL_DEMAND = schemas.columns(window_start=TIME, cell_lat=INT, cell_lon=INT, rides=LONG, cancelled=LONG)
-SHIFT = schemas.columns(driver_id=TEXT, shift_start=TIME, last_start=TIME, rides=LONG, revenue=DOUBLE)
+CLOSED_MINUTES = TableSpec("closed_minutes", columns(minute=TIME, rides=LONG, closed_on=DATE))
+CELL_DEMAND = TableSpec(
+    "cell_demand", columns(window_start=TIME, cell_lat=INT, cell_lon=INT, rides=LONG, cancelled=LONG)
+)
+SHIFTS = TableSpec("shifts", columns(driver_id=TEXT, shift_start=TIME, last_start=TIME, rides=LONG, revenue=DOUBLE))
 
 
 def with_event_time(events: DataFrame, disorder_seconds: int = DISORDER_SECONDS) -> DataFrame:
@@ -42,7 +43,7 @@ def close_minutes(events: DataFrame, table: Table, run: Run = DRAIN, today: date
         .agg(F.count("*").alias("rides"))
         .select(from_instant("window.start").alias("minute"), "rides", closed_on.alias("closed_on"))
     )
-    return append_to(table, minutes, run, state={})
+    return append_to(table, minutes, run)
 
 
 def map_demand(
@@ -56,7 +57,7 @@ def map_demand(
         .agg(F.count("*").alias("rides"), F.count_if(F.col("status") == CANCELLED).alias("cancelled"))
         .withColumn("window_start", from_instant("window.start"))
     )
-    return append_to(table, demand, run, state={})
+    return append_to(table, demand, run)
 
 
 def end_shifts(events: DataFrame, table: Table, run: Run = DRAIN, pause: str = "60 minutes") -> StreamingQuery:

@@ -12,9 +12,12 @@ from farebox import schemas
 from farebox.schemas import DOUBLE, LONG, TEXT, TIME
 from tests.support import write_table
 
-DRIVERS = ["driver_001"] * 6 + [f"driver_{n:03d}" for n in range(2, 14)] + ["DRIVER_001", "driver_001\n", "", "é", "😀", "￿"]
+# The last two ids are in one order as UTF-8 and in the other as UTF-16.
+ODD_IDS = ["DRIVER_001", "driver_001\n", "", "é", "\uffff", "\U0001f600"]
+DRIVERS = ["driver_001"] * 6 + [f"driver_{n:03d}" for n in range(2, 14)] + ODD_IDS
 PASSENGERS = ["passenger_0001"] * 4 + ["passenger_0002", "passenger_0003", "passenger_12", "driver_002", "", " "]
-STATUSES = ["completed"] * 8 + ["cancelled"] * 3 + ["in_progress", "Completed", "completed ", "", 'held "a,b"\\\n', "完了"]
+ODD_STATUSES = ["Completed", "completed ", "", 'held "a,b"\\\n', "完了"]
+STATUSES = ["completed"] * 8 + ["cancelled"] * 3 + ["in_progress"] + ODD_STATUSES
 LATITUDES = [40.7, 40.701, 40.7031, 40.7045, 40.709] * 3 + [40.477, 40.917, 40.917001, 0.0, -0.0]
 LONGITUDES = [-74.0, -74.001, -74.003] * 5 + [-74.259, -73.7, -73.699999, 40.7]
 FARES = [3.0, 3.0, 10.01, 10.02, 2.675, 1.005, 23.0, 0.0, -0.0, -7.5, 250_000.25]
@@ -89,7 +92,11 @@ def rides(count: int, seed: int) -> list[dict]:
 def events(count: int, seed: int) -> list[dict]:
     """Events that mostly arrive in the order of their starts, over three days."""
     chance = random.Random(seed)
-    ordered = sorted(rides(count, seed), key=lambda ride: ride["started_at"] if ride["started_at"] and chance.random() < 0.8 else chance.choice(MOMENTS))
+
+    def sent_at(ride: dict) -> datetime:
+        return ride["started_at"] if ride["started_at"] and chance.random() < 0.8 else chance.choice(MOMENTS)
+
+    ordered = sorted(rides(count, seed), key=sent_at)
     return [
         {
             **ride,
@@ -107,7 +114,7 @@ def payload(ride: dict) -> bytes:
 
 def message(offset: int, value: bytes | None, logged_at: datetime = ARRIVAL_DAYS[0]) -> dict:
     key = None if offset % 5 == 0 else b"\xff%d" % offset
-    return {"msg_key": key, "msg_value": value, "log_partition": offset % 3, "log_offset": offset, "logged_at": logged_at}
+    return dict(zip(schemas.MESSAGE.names, (key, value, offset % 3, offset, logged_at)))
 
 
 def _messages(stored: list[dict]) -> list[dict]:

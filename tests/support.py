@@ -29,14 +29,12 @@ def data_dir(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
-def at(text: str | None) -> datetime | None:
-    return datetime.fromisoformat(text) if text else None
-
-
 def ride(**fields) -> dict:
     """A ride whose unnamed fields are null. Times may be given as text."""
-    row = {name: at(value) if name.endswith("_at") and isinstance(value, str) else value for name, value in fields.items()}
-    return {"event_date": row["started_at"].date() if row.get("started_at") else None, **row}
+    for name in ("started_at", "arrived_at"):
+        if isinstance(fields.get(name), str):
+            fields[name] = datetime.fromisoformat(fields[name])
+    return {"event_date": fields["started_at"].date() if fields.get("started_at") else None, **fields}
 
 
 def arrow_table(rows: Iterable[dict], schema: StructType) -> pa.Table:
@@ -100,7 +98,8 @@ def rows_of(result: DataFrame) -> list[tuple]:
 def in_order(rows: Iterable) -> list[tuple]:
     def key(row: tuple) -> tuple:
         exact = [(value is None, 0 if value is None else value) for value in row if not isinstance(value, float)]
-        nearly = [(True, 0) if math.isnan(value) else (False, round(value, 5)) for value in row if isinstance(value, float)]
+        doubles = (value for value in row if isinstance(value, float))
+        nearly = [(True, 0) if math.isnan(value) else (False, round(value, 5)) for value in doubles]
         return [value is None for value in row], exact, nearly
 
     return sorted((tuple(row) for row in rows), key=key)

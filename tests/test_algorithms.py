@@ -72,9 +72,18 @@ def test_results_are_the_same_when_nothing_may_be_broadcast(spark, odd_dataset,
     assert_matches_sql(plan(spark, odd_dataset), connect(odd_dataset), sql_of(plan))
 
 
+def test_trips_are_paired_across_the_cuts_between_blocks(spark, odd_dataset, many_tasks):
+    plan = all_plans()["driver_repositioning"]
+    with settings(spark, {"spark.sql.shuffle.partitions": 37}):
+        assert_matches_sql(plan(spark, odd_dataset), connect(odd_dataset), sql_of(plan))
+
+
 def test_quantiles_equal_numpy(spark):
     chance = random.Random(5)
-    groups = {size: [chance.choice([3.0, -0.0, 0.0, 0.5, chance.uniform(-9, 40)]) for _ in range(size)] for size in (1, 2, 3, 10, 11, 999)}
+    groups = {
+        size: [chance.choice([3.0, -0.0, 0.0, 0.5, chance.uniform(-9, 40)]) for _ in range(size)]
+        for size in (1, 2, 3, 10, 11, 999)
+    }
     rows = [(size, value) for size, values in groups.items() for value in [*values, None]]
     fractions = {"least": 0.0, "median": 0.5, "high": 0.9, "greatest": 1.0}
     assert_same_rows(
@@ -92,17 +101,18 @@ def groups_by_hand(rides: list[dict]) -> list[tuple]:
     for link in (link for link, ids in shared.items() if len(ids) >= 3):
         merged = set().union(*(group_of.get(member, {member}) for member in link))
         group_of.update(dict.fromkeys(merged, merged))
-    return [
-        (*member, min(name.encode() for kind, name in group if kind == "driver").decode(), *(sum(kind == wanted for kind, _ in group) for wanted in ("driver", "passenger")))
-        for member, group in group_of.items()
-    ]
+    rows = []
+    for member, group in group_of.items():
+        drivers = [name for kind, name in group if kind == "driver"]
+        rows.append((*member, min(drivers, key=str.encode), len(drivers), len(group) - len(drivers)))
+    return rows
 
 
 def test_rider_groups_follow_chains_of_any_length(spark):
     names = [f"d{number:03d}" for number in random.Random(8).sample(range(120), 120)]
     links = [(name, f"between {n + step}") for n, name in enumerate(names) for step in (0, 1) if n % 90 != 89]
-    links += [("hub", f"regular {n}") for n in range(50)] + [("same", "same"), ("😀", "x"), ("￿", "x")]
-    rides = [ride(driver_id=driver, passenger_id=passenger, ride_id=str(n)) for driver, passenger in links for n in range(3)]
+    links += [("hub", f"regular {n}") for n in range(50)] + [("same", "same"), ("\U0001f600", "x"), ("\uffff", "x")]
+    rides = [ride(driver_id=link[0], passenger_id=link[1], ride_id=name) for link in links for name in "abc"]
     rides += [ride(driver_id="hub", passenger_id="same", ride_id=name) for name in ("1", "1", "2", None)] + ODD_RIDES
     assert_same_rows(regulars.rider_groups(frame(spark, rides)), groups_by_hand(rides))
 
@@ -124,7 +134,8 @@ def test_flow_rank_solves_the_walk(spark):
     for origin, destination in moves:
         steps[cells.index(destination), cells.index(origin)] += 1
     steps[:, steps.sum(axis=0) == 0] = 1
-    exact = np.linalg.solve(np.eye(len(cells)) - 0.85 * steps / steps.sum(axis=0), np.full(len(cells), 0.15 / len(cells)))
+    jumps = np.full(len(cells), 0.15 / len(cells))
+    exact = np.linalg.solve(np.eye(len(cells)) - 0.85 * steps / steps.sum(axis=0), jumps)
 
     scores = {(row.cell_lat, row.cell_lon): row.score for row in maps.flow_rank(frame(spark, rides)).collect()}
     assert scores == pytest.approx(dict(zip(cells, exact)), rel=5e-4)
@@ -133,12 +144,14 @@ def test_flow_rank_solves_the_walk(spark):
 
 def test_hotspots_equal_plain_k_means(spark):
     chance = random.Random(17)
-    rides = [ride(pickup_lat=chance.gauss(40.6, 0.06), pickup_lon=chance.gauss(-74.1, 0.1)) for _ in range(400)] + ODD_RIDES
+    rides = [ride(pickup_lat=chance.gauss(40.6, 0.06), pickup_lon=chance.gauss(-74.1, 0.1)) for _ in range(400)]
+    rides += ODD_RIDES
     points = np.array([(row["pickup_lat"], row["pickup_lon"]) for row in rides if in_box(row, "pickup")])
     centres = np.array([(40.477 + 0.44 * (n // 3 + 0.5) / 3, -74.259 + 0.559 * (n % 3 + 0.5) / 3) for n in range(9)])
     for _ in range(10):
         nearest = ((points[:, None] - centres) ** 2).sum(axis=2).argmin(axis=1)
-        centres = np.array([points[nearest == n].mean(axis=0) if (nearest == n).any() else centres[n] for n in range(9)])
+        for n in set(nearest):
+            centres[n] = points[nearest == n].mean(axis=0)
     expected = [(n, *centres[n].tolist(), int((nearest == n).sum())) for n in range(9)]
     assert_same_rows(pickup_hotspots(frame(spark, rides)), expected)
 
@@ -184,7 +197,7 @@ def test_rider_estimates_are_near_the_true_numbers(spark):
     riders = {0: range(30_000), 1: range(20_000, 40_000), 5: range(5), 7: range(0), 20: range(0)}
     days = {first + timedelta(offset): {str(n) for n in ids} for offset, ids in riders.items()}
     days[first + timedelta(7)].add("")
-    rides = [{"event_date": day, "passenger_id": name} for day, names in days.items() for name in [*names, *names, None]]
+    rides = [{"event_date": day, "passenger_id": name} for day, ids in days.items() for name in [*ids, *ids, None]]
     summaries = sketches.rider_summaries(frame(spark, [*rides, {"passenger_id": "undated"}]))
 
     estimates = sketches.active_riders(summaries).collect()
@@ -193,7 +206,8 @@ def test_rider_estimates_are_near_the_true_numbers(spark):
         week = set().union(*(names for other, names in days.items() if 0 <= (day - other).days < 7))
         assert count == 2 * len(days[day]) + 1
         assert (passengers, weekly) == pytest.approx((len(days[day]), len(week)), rel=0.03)
-    assert sketches.riders_between(summaries, first, first + timedelta(1)).first().passengers == pytest.approx(40_000, rel=0.03)
+    two_days = sketches.riders_between(summaries, first, first + timedelta(1)).first()
+    assert two_days.passengers == pytest.approx(40_000, rel=0.03)
     assert tuple(sketches.riders_between(summaries, date(2000, 1, 1), date(2000, 1, 2)).first()) == (0, 0)
 
 
@@ -215,7 +229,8 @@ def test_fare_quantiles_lie_near_their_places(spark):
 def test_frequent_passengers_stand_out_among_many_rare_ones(spark):
     counts = {"fleet": 60_000, "": 700, "just in": 600, "just out": 399, **{f"rare {n}": 1 for n in range(138_301)}}
     names = [name for name, count in counts.items() for _ in range(count)] + [None] * 5000
-    rides = frame(spark, [{"passenger_id": name} for name in random.Random(29).sample(names, len(names))]).repartition(5)
+    random.Random(29).shuffle(names)
+    rides = frame(spark, [{"passenger_id": name} for name in names]).repartition(5)
     found = sketches.frequent_passengers(rides).collect()
     assert {row.passenger_id for row in found} == {"fleet", "", "just in"}
     assert all(row.total_rides == 200_000 and abs(row.rides - counts[row.passenger_id]) <= 100 for row in found)

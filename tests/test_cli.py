@@ -46,7 +46,9 @@ def test_maintaining_a_batch_table(farebox, odd_dataset):
     events = table_path(odd_dataset, "ride_events")
     for command in ("backfill", "backfill", "merge"):
         farebox(command, "--events", events)
-    assert "event_date=2024-03-10" in farebox("compact")
+    farebox("compact")
+    assert farebox("unused") == ""
+    assert "event_date=2024-03-10" in farebox("unused", "--grace", 0)
     assert count(odd_dataset, "SELECT 2 * count(*) FROM ride_events") in farebox("sql", "SELECT count(*) FROM rides")
 
 
@@ -55,11 +57,13 @@ def test_a_strict_ingest_names_the_faulty_message(farebox, odd_dataset):
         farebox("ingest", "--strict", "--log", table_path(odd_dataset, "ride_messages"))
 
 
-def test_a_live_result_gets_its_own_table(spark, farebox, odd_dataset):
+def test_a_live_result_gets_its_own_table(farebox, odd_dataset):
     farebox("maintain", "drivers", "--events", table_path(odd_dataset, "ride_events"))
-    assert f"|{spark.table('taxi.driver_state').count()}" == count(odd_dataset, "SELECT count(DISTINCT driver_id) FROM ride_events")
+    drivers = count(odd_dataset, "SELECT count(DISTINCT driver_id) FROM ride_events")
+    assert drivers in farebox("sql", "SELECT count(*) FROM driver_state")
 
 
 def test_a_plan_can_be_written_out(spark, farebox, odd_dataset, tmp_path):
     farebox("plan", "total_rides", odd_dataset, "--output", tmp_path / "result", warehouse=False)
-    assert f"|{spark.read.parquet(str(tmp_path / 'result')).first().rides}" == count(odd_dataset, "SELECT count(*) FROM rides")
+    written = spark.read.parquet(str(tmp_path / "result")).first()
+    assert f"|{written.rides}" == count(odd_dataset, "SELECT count(*) FROM rides")

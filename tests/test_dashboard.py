@@ -7,10 +7,12 @@ from farebox.operators import dashboard, saved_cards
 from farebox.operators.summarize import REVENUE, RIDES, Key, Measure, summarize
 from farebox.plans.dashboard import SAVED_CARDS_RUN_SQL
 from farebox.sources import dataset
-from farebox.sources.table import TableError
+from farebox.sources.table import TableError, TableSpec
 from tests.support import assert_same_rows, connect, frame, ride
 
-REPEATED = ride(driver_id="driver_003", distance_km=2.0, fare_usd=5.0, status="in_progress", started_at="2024-01-02 00:02:00")
+REPEATED = ride(
+    driver_id="driver_003", distance_km=2.0, fare_usd=5.0, status="in_progress", started_at="2024-01-02 00:02:00"
+)
 SEVEN_RIDES = [
     ride(driver_id="driver_001", distance_km=10.0, fare_usd=20.0, status="completed", started_at="2024-01-01 23:59:00"),
     ride(driver_id="driver_001", distance_km=0.5, fare_usd=3.0, status="cancelled", started_at="2024-01-01 23:59:59"),
@@ -30,7 +32,8 @@ def rides(spark):
 def test_cards_count_every_row(rides):
     assert_same_rows(dashboard.total_rides(rides), [(7,)])
     assert_same_rows(dashboard.avg_trip_distance(rides), [(4.0,)])
-    assert_same_rows(dashboard.rides_by_status(rides), [("completed", 3), ("cancelled", 1), ("in_progress", 2), (None, 1)])
+    statuses = [("completed", 3), ("cancelled", 1), ("in_progress", 2), (None, 1)]
+    assert_same_rows(dashboard.rides_by_status(rides), statuses)
     assert_same_rows(
         dashboard.rides_per_minute(rides),
         [(datetime(2024, 1, 1, 23, 59), 2), (datetime(2024, 1, 2), 1), (datetime(2024, 1, 2, 0, 2), 3), (None, 1)],
@@ -38,7 +41,13 @@ def test_cards_count_every_row(rides):
 
 
 def test_revenue_ties_go_by_id_and_unknown_revenue_comes_last(rides):
-    league = [(1, "driver_001", 23.0), (2, "driver_002", 23.0), (3, "driver_003", 10.0), (4, None, 3.0), (5, "driver_004", None)]
+    league = [
+        (1, "driver_001", 23.0),
+        (2, "driver_002", 23.0),
+        (3, "driver_003", 10.0),
+        (4, None, 3.0),
+        (5, "driver_004", None),
+    ]
     assert dashboard.drivers_by_revenue(rides).collect() == league
     assert dashboard.drivers_by_revenue(rides, limit=2).collect() == league[:2]
     assert_same_rows(dashboard.drivers_by_revenue(rides, limit=0), league)
@@ -79,7 +88,7 @@ def test_status_summary_rounds_the_exact_mean(spark, database, fares, mean):
 def test_refresh_names_what_it_cannot_find(spark, database):
     with pytest.raises(TableError, match="no table"):
         dashboard.refresh(spark, database.create().full_name("rides"))
-    other = database.table("other", schemas.columns(status=schemas.TEXT, fare_usd=schemas.DOUBLE))
+    other = database.table(TableSpec("other", schemas.columns(status=schemas.TEXT, fare_usd=schemas.DOUBLE)))
     with pytest.raises(TableError, match="distance_km"):
         dashboard.refresh(spark, other.name)
 
@@ -87,12 +96,12 @@ def test_refresh_names_what_it_cannot_find(spark, database):
 def test_each_rejected_card_comes_with_its_reason(spark, odd_dataset, rides):
     run = saved_cards.run_cards(dataset.read(spark, odd_dataset, "dashboard_cards"), rides)
     assert {row.card_id: row.reason for row in run.rejected.collect()} == {
-        8: "measure_field (unset) is not a double column of the table",
-        9: "group_field 'started_at' is not a text column of the table",
+        8: "measure_field (unset) is not a double column",
+        9: "group_field 'started_at' is not a text column",
         10: "time_unit 'week' is none of minute, hour, day, month",
-        11: "group_field (unset) is not a time column of the table",
-        12: "group_field 'event_date' is not a text column of the table",
-        13: "measure_field 'Fare_usd' is not a double column of the table",
+        11: "group_field (unset) is not a time column",
+        12: "group_field 'event_date' is not a text column",
+        13: "measure_field 'Fare_usd' is not a double column",
         14: "measure (unset) is none of count, sum, avg",
     }
 

@@ -1,5 +1,5 @@
 import math
-import re
+import uuid
 from collections import Counter
 from datetime import UTC, date, datetime
 
@@ -88,7 +88,7 @@ def test_padded_id_never_cuts_a_number(spark, number, label):
 def test_surrogate_ids_are_distinct_version_4_uuids(spark):
     ids = [row[0] for row in spark.range(-500, 500).select(labels.surrogate_id("id", "trip")).collect()]
     assert len(set(ids)) == 1000
-    assert all(re.fullmatch("[0-9a-f]{8}-[0-9a-f]{4}-4[0-9a-f]{3}-[89ab][0-9a-f]{3}-[0-9a-f]{12}", text) for text in ids)
+    assert all(uuid.UUID(text).version == 4 and str(uuid.UUID(text)) == text for text in ids)
 
 
 def drawn(keys, seed=draws.DEFAULT_SEED):
@@ -102,6 +102,10 @@ def test_draws_depend_only_on_key_and_seed(spark):
     assert drawn(spark.range(200), seed=1) != everything
 
 
+def quarter(degrees: float, bounds: tuple[float, float]) -> int:
+    return min(3, math.floor(4 * (degrees - bounds[0]) / (bounds[1] - bounds[0])))
+
+
 def test_draws_are_uniform_even_among_similar_keys(spark):
     everything = drawn(spark.range(40_000))
     assert len({draw[:2] for draw in everything.values()}) == len(everything)
@@ -109,14 +113,12 @@ def test_draws_are_uniform_even_among_similar_keys(spark):
         sample = [draw for key, draw in everything.items() if key % 10 == last_digit]
         n = len(sample)
         assert all(lat == round(lat, 6) and lon == round(lon, 6) for lat, lon, _ in sample)
-        cells = Counter(
-            tuple(min(3, math.floor(4 * (x - low) / (high - low))) for x, (low, high) in zip(draw, (LATITUDES, LONGITUDES)))
-            for draw in sample
-        )
+        cells = Counter((quarter(lat, LATITUDES), quarter(lon, LONGITUDES)) for lat, lon, _ in sample)
         assert set(cells) == {(row, column) for row in range(4) for column in range(4)}
         assert all(abs(count - n / 16) <= 1.25 * math.sqrt(n) for count in cells.values())
         categories = Counter(draw[2] for draw in sample)
-        assert all(abs(categories[name] - n * weight / 20) <= 2.5 * math.sqrt(n) for name, weight in STATUS_WEIGHTS.items())
+        for name, weight in STATUS_WEIGHTS.items():
+            assert abs(categories[name] - n * weight / 20) <= 2.5 * math.sqrt(n)
 
 
 def test_a_category_of_weight_zero_is_never_drawn(spark):

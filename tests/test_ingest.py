@@ -12,11 +12,12 @@ from farebox.operators import dashboard
 from farebox.plans import sql_parts
 from farebox.plans.ingest import dashboard_freshness, stream_progress
 from farebox.sources import dataset
+from farebox.sources.catalog import RIDES_TABLE
 from farebox.sources.deliveries import Deliveries
 from farebox.sources.log import FolderLog
 from farebox.sources.table import TableError
 from farebox.streaming import freshness
-from farebox.streaming.ingest import QUARANTINED_MESSAGE, Ingest, MalformedMessage, ingest_log
+from farebox.streaming.ingest import Ingest, MalformedMessage, ingest_log, quarantine_of
 from farebox.streaming.replay import ingest_deliveries
 from farebox.streaming.runner import DRAIN, CheckpointMismatch, Run
 from tests import odd_data
@@ -30,8 +31,12 @@ class Log(Landing):
 
     def send(self, *values, logged_at=odd_data.ARRIVAL_DAYS[0]):
         """Each value is a payload, or a ride's id and start."""
-        payloads = [odd_data.payload(ride(ride_id=v[0], started_at=v[1])) if isinstance(v, tuple) else v for v in values]
-        self.deliver(odd_data.message(self._offset + n, value, logged_at) for n, value in enumerate(payloads))
+        messages = []
+        for offset, value in enumerate(values, start=self._offset):
+            if isinstance(value, tuple):
+                value = odd_data.payload(ride(ride_id=value[0], started_at=value[1]))
+            messages.append(odd_data.message(offset, value, logged_at))
+        self.deliver(messages)
         self._offset += len(values)
 
 
@@ -45,7 +50,7 @@ def stored(database) -> list:
 
 
 def quarantined(database) -> list:
-    table = database.table("rides_quarantine", QUARANTINED_MESSAGE, "logged_date")
+    table = database.table(quarantine_of("rides"))
     return sorted((row.log_partition, row.log_offset, bytes(row.msg_value)) for row in table.read().collect())
 
 
@@ -68,7 +73,8 @@ def test_a_batch_that_is_redone_adds_no_row_and_no_file(log, database):
     log.send(("a", "2024-01-01 00:00:00"), b"junk")
     ingest_log(log.stream(), database).wait()
     files = sorted(local(database.folder).rglob("*.parquet"))
-    withdrawn = [withdraw_last_commit(f"{database.folder}/{name}/_checkpoint") for name in ("rides", "rides_quarantine")]
+    tables = (database.rides(), database.table(quarantine_of("rides")))
+    withdrawn = [withdraw_last_commit(DRAIN.checkpoint_for(table)) for table in tables]
 
     ingest_log(log.stream(), database).wait()
     assert all(commit.exists() for commit in withdrawn)
@@ -80,7 +86,8 @@ def test_readers_ignore_files_that_were_never_committed(spark, log, database):
     log.send(("a", "2024-01-01 00:00:00"))
     ingest_log(log.stream(), database).wait()
     rides = database.rides()
-    frame(spark, [ride(ride_id="orphan", started_at="2024-01-01 00:00:00")]).write.parquet(rides.location, "append", "event_date")
+    orphan = frame(spark, [ride(ride_id="orphan", started_at="2024-01-01 00:00:00")])
+    orphan.write.parquet(rides.location, "append", "event_date")
     assert stored(database) == [("a", "2024-01-01")]
     spark.sql(f"DROP TABLE {rides.name}")
     assert stored(database) == [("a", "2024-01-01")]
@@ -94,7 +101,8 @@ def test_an_ingest_resumes_under_a_catalog_that_is_new_to_its_table(spark, log,
         ingest_log(log.stream(), database).wait()
         spark.sql(f"DROP TABLE {database.full_name('rides')}")
     assert stored(database) == [("a", "2024-01-01"), ("b", "2024-01-01")]
-    assert [column.name for column in spark.catalog.listColumns(database.rides().name) if column.isPartition] == ["event_date"]
+    columns = spark.catalog.listColumns(database.rides().name)
+    assert [column.name for column in columns if column.isPartition] == ["event_date"]
 
 
 def test_a_checkpoint_and_a_table_must_belong_together(spark, log, database, tmp_path):
@@ -166,7 +174,8 @@ def test_a_live_ingest_commits_at_its_interval(log, database):
 
 
 def test_running_the_whole_chain_again_changes_nothing(spark, odd_dataset, database):
-    first, second = (jobs.log_to_dashboard(dataset.read_stream(spark, odd_dataset, "ride_messages"), database).collect() for _ in range(2))
+    log = dataset.read_stream(spark, odd_dataset, "ride_messages")
+    first, second = (jobs.log_to_dashboard(log, database).collect() for _ in range(2))
     assert_same_rows(second, first)
 
 
@@ -195,7 +204,7 @@ def seconds_ago(seconds: float) -> datetime:
 
 
 def test_freshness_alerts_tell_the_three_kinds_of_delay_apart(log, database):
-    rides, cards = database.rides(), database.table("cards", schemas.CARD_VALUE)
+    rides, cards = database.rides(), database.table(freshness.REFRESHED_CARDS)
     ingest = Ingest(log.stream(), rides, Run(every_seconds=0))
     watch = freshness.FreshnessWatch(log, ingest, rides, cards, limit_seconds=600)
 
@@ -220,6 +229,15 @@ def test_freshness_alerts_tell_the_three_kinds_of_delay_apart(log, database):
     assert (stalled.alert, stalled.total_rides, stalled.waiting_messages) == (freshness.STALLED, 3, 1)
 
 
+def test_an_old_log_that_was_ingested_before_a_restart_raises_no_alert(log, database):
+    log.send(("a", None))
+    ingest_log(log.stream(), database).wait()
+    restarted = ingest_log(log.stream(), database)
+    cards = database.table(freshness.REFRESHED_CARDS)
+    found = freshness.FreshnessWatch(log, restarted, database.open(RIDES_TABLE), cards).watch()
+    assert (found.total_rides, found.waiting_messages, found.alert) == (1, 0, None)
+
+
 def test_a_replay_measures_the_delay_of_each_delivery(spark, odd_dataset):
     findings = dashboard_freshness(spark, odd_dataset).orderBy("logged_date").collect()
     assert len(findings) == 3

@@ -42,7 +42,7 @@ def shuffled() -> list[dict]:
 
 
 def test_live_cards_equal_the_batch_cards(landing, database):
-    table = database.table("cards", schemas.CARD_VALUE)
+    table = database.table(totals.LIVE_CARDS)
     run_with_crash(landing, table, lambda: totals.publish_cards(landing.stream(), table), shuffled())
     assert_same_rows(table.read(), expected(live.STREAM_LIVE_CARDS_SQL))
     database.spark.sql(f"DROP TABLE {table.name}")
@@ -50,13 +50,13 @@ def test_live_cards_equal_the_batch_cards(landing, database):
 
 
 def test_the_daily_rollup_counts_each_delivery_once(landing, database):
-    table = database.table("rollup", totals.DAILY_ROLLUP, "event_date")
+    table = database.table(totals.DAILY_ROLLUP)
     run_with_crash(landing, table, lambda: totals.upsert_daily_rollup(landing.stream(), table))
     assert_same_rows(totals.daily_rollup(table), expected(live.DAILY_ROLLUP_UPSERT_SQL))
 
 
 def test_an_upsert_that_stopped_after_its_commit_is_finished_by_the_restart(landing, database, monkeypatch):
-    table = database.table("rollup", totals.DAILY_ROLLUP, "event_date")
+    table = database.table(totals.DAILY_ROLLUP)
     landing.deliver(EVENTS[:100])
     finish(totals.upsert_daily_rollup(landing.stream(), table))
     landing.deliver(EVENTS[100:])
@@ -68,7 +68,7 @@ def test_an_upsert_that_stopped_after_its_commit_is_finished_by_the_restart(land
 
 
 def test_a_late_ride_rewrites_only_its_own_day(landing, database):
-    table = database.table("rollup", totals.DAILY_ROLLUP, "event_date")
+    table = database.table(totals.DAILY_ROLLUP)
     for part in (EVENTS, [ride(arrival_no=10_000, started_at="2024-03-11 00:00", arrived_at="2024-04-01 00:00")]):
         landing.deliver(part)
         finish(totals.upsert_daily_rollup(landing.stream(), table))
@@ -77,19 +77,19 @@ def test_a_late_ride_rewrites_only_its_own_day(landing, database):
 
 
 def test_driver_state_is_the_same_in_any_order_of_delivery(landing, database):
-    table = database.table("drivers", totals.DRIVER_STATE, "bucket")
+    table = database.table(totals.DRIVER_STATE)
     run_with_crash(landing, table, lambda: totals.upsert_driver_state(landing.stream(), table), shuffled())
     assert_same_rows(totals.driver_state(table), expected(live.STREAM_DRIVER_STATE_SQL))
 
 
 def test_seen_ride_ids_are_remembered_across_restarts(landing, database):
-    table = database.table("rides", schemas.STORED_EVENT, "event_date")
+    table = database.table(dedupe.FIRST_ARRIVALS)
     run_with_crash(landing, table, lambda: dedupe.store_first_arrivals(landing.stream(), table))
     assert_same_rows(table.read(), expected(live.STREAM_DEDUPE_RIDES_SQL))
 
 
 def test_a_half_stored_batch_of_first_arrivals_is_completed(landing, database):
-    table = database.table("rides", schemas.STORED_EVENT, "event_date")
+    table = database.table(dedupe.FIRST_ARRIVALS)
     landing.deliver(EVENTS)
     finish(dedupe.store_first_arrivals(landing.stream(), table))
     withdraw_last_commit(DRAIN.checkpoint_for(table))
@@ -100,8 +100,8 @@ def test_a_half_stored_batch_of_first_arrivals_is_completed(landing, database):
 
 
 def test_late_events_raise_the_alerts_of_stored_ones(landing, database):
-    table = database.table("alerts", alerts.BOOKING_ALERT, "event_date")
-    starts = database.table("starts", alerts.RIDE_START, "event_date")
+    table = database.table(alerts.BOOKING_ALERTS)
+    starts = database.table(alerts.RIDE_STARTS)
     run_with_crash(landing, table, lambda: alerts.alert_double_bookings(landing.stream(), table, starts), shuffled())
     assert_same_rows(table.read().drop("event_date"), expected(live.STREAM_DOUBLE_BOOKINGS_SQL))
 
@@ -111,7 +111,7 @@ def events_at(*times: str | None, **fields) -> list[dict]:
 
 
 def test_a_closed_minute_is_never_changed_or_emitted_again(landing, database):
-    table = database.table("minutes", windows.CLOSED_MINUTE)
+    table = database.table(windows.CLOSED_MINUTES)
     deliveries = {
         date(2024, 1, 2): events_at("2024-01-02 00:01:04.999", "2024-01-02 00:00:00", "2024-01-01 23:59:59"),
         date(2024, 1, 3): events_at("2024-01-01 23:59:30", "2024-01-02 00:00:59.999", None, "2024-01-02 00:01:05"),
@@ -120,12 +120,13 @@ def test_a_closed_minute_is_never_changed_or_emitted_again(landing, database):
     for day, events in deliveries.items():
         landing.deliver(events)
         query = finish(windows.close_minutes(landing.stream(), table, today=day))
-    assert_same_rows(table.read(), [(datetime(2024, 1, 1, 23, 59), 1, date(2024, 1, 2)), (datetime(2024, 1, 2), 2, date(2024, 1, 3))])
+    closed = [(datetime(2024, 1, 1, 23, 59), 1, date(2024, 1, 2)), (datetime(2024, 1, 2), 2, date(2024, 1, 3))]
+    assert_same_rows(table.read(), closed)
     assert query.lastProgress.stateOperators[0].numRowsTotal == 1
 
 
 def test_a_shift_goes_on_across_batches_and_a_pause_of_exactly_an_hour(landing, database):
-    table = database.table("shifts", windows.SHIFT)
+    table = database.table(windows.SHIFTS)
     for times in (["2024-03-10 01:30"], ["2024-03-10 02:30"], ["2024-03-10 03:30:00.001", "2024-03-10 03:30:05"]):
         landing.deliver(events_at(*times, driver_id="a", fare_usd=4.0))
         query = finish(windows.end_shifts(landing.stream(), table))
@@ -134,7 +135,7 @@ def test_a_shift_goes_on_across_batches_and_a_pause_of_exactly_an_hour(landing,
 
 
 def test_sliding_windows_close_once_each_and_leave_the_state(landing, database):
-    table = database.table("demand", windows.CELL_DEMAND)
+    table = database.table(windows.CELL_DEMAND)
     for times in (["2024-01-01 10:00"], ["2024-01-01 10:05:05"], ["2024-01-01 12:00"]):
         landing.deliver(events_at(*times, pickup_lat=40.7, pickup_lon=-74.0))
         query = finish(windows.map_demand(landing.stream(), table))

@@ -15,12 +15,22 @@ from farebox.operators import messages
 from farebox.plans.messages import json_encode, price_and_publish_trips
 from farebox.plans.rides import PRICE_TRIPS_SQL, TRIP_LABELS_SQL
 from farebox.schemas import RIDE_FIELDS
+from farebox.sources import dataset
 from farebox.sources.log import FolderLog, KafkaLog, PublishError, from_kafka_records
 from tests import odd_data
 from tests.support import assert_same_rows, connect, frame
 
 NUMBERS = schemas.names_of_type(schemas.RIDE, schemas.DOUBLE)
-JSON_TYPES = {str: "string", bool: "boolean", int: "number", float: "number", dict: "object", list: "array", type(None): "null"}
+JSON_TYPES = {
+    str: "string",
+    bool: "boolean",
+    int: "number",
+    float: "number",
+    dict: "object",
+    list: "array",
+    type(None): "null",
+}
+WIRE_TIME = re.compile(r"\d{4}-\d\d-\d\d \d\d:\d\d:\d\d(\.\d{1,9})?", re.ASCII)
 
 TRICKY = [
     *odd_data.BLANK,
@@ -49,7 +59,7 @@ TRICKY = [
     b'{"a":1}}',
     b'{"a":1}x',
     b'{"a":1,}',
-    b'{a:1}',
+    b"{a:1}",
     b'{"a":1 /* comment */}',
     b'[{"ride_id":"a"}]',
     b'"text"',
@@ -91,12 +101,13 @@ def corrupted(count: int) -> list[bytes]:
     """Good payloads with one or two bytes deliberately changed, inserted or removed."""
     chance = random.Random(7)
     originals = [odd_data.payload(ride) for ride in odd_data.rides(50, seed=3)] + odd_data.UNUSUAL * 5
+    insertions = [b"", *(bytes([byte]) for byte in b'{}[]",:\\ 0e-.\xff')]
     results = []
     for _ in range(count):
         value = chance.choice(originals)
         for _ in range(chance.choice([1, 1, 2])):
             place = chance.randrange(len(value) + 1)
-            value = value[:place] + chance.choice([b"", *(bytes([byte]) for byte in b'{}[]",:\\ 0e-.\xff')]) + value[place + chance.randrange(2) :]
+            value = value[:place] + chance.choice(insertions) + value[place + chance.randrange(2) :]
         results.append(value)
     return results
 
@@ -121,7 +132,7 @@ def field_value(name: str, value):
             raise ValueError(name)
         return float(value)
     if name == "started_at":
-        if not (isinstance(value, str) and re.fullmatch(r"\d{4}-\d\d-\d\d \d\d:\d\d:\d\d(\.\d{1,9})?", value, re.ASCII)):
+        if not (isinstance(value, str) and WIRE_TIME.fullmatch(value)):
             raise ValueError(name)
         return datetime.strptime((value if "." in value else f"{value}.0")[:23], "%Y-%m-%d %H:%M:%S.%f")
     return value if isinstance(value, str) else json.dumps(value, separators=(",", ":"), ensure_ascii=False)
@@ -152,9 +163,8 @@ def test_decoding_follows_the_rules(spark, values):
 
 def test_field_usage_counts_every_strict_object(spark):
     values = TRICKY + corrupted(1000)
-    expected = Counter(
-        (name, JSON_TYPES[type(value)]) for parsed in map(strict_object, values) for name, value in (parsed or {}).items()
-    )
+    objects = filter(None, map(strict_object, values))
+    expected = Counter((name, JSON_TYPES[type(value)]) for parsed in objects for name, value in parsed.items())
     usage = messages.field_usage(log_of(spark, values)).collect()
     assert {(row.field, row.json_type): row.messages for row in usage} == expected
     assert {row.field for row in usage if row.declared} == set(RIDE_FIELDS)
@@ -166,7 +176,7 @@ def whole_seconds(ride: dict) -> tuple:
 
 
 def test_encoded_events_have_the_wire_format(spark, odd_dataset):
-    events = {event["arrival_no"]: event for event in connect(odd_dataset).sql("FROM ride_events").to_arrow_table().to_pylist()}
+    events = {row.arrival_no: row.asDict() for row in dataset.read(spark, odd_dataset, "ride_events").collect()}
     encoded = json_encode(spark, odd_dataset).collect()
     assert len(encoded) == len(events)
     for arrival_no, key, value in encoded:
@@ -185,7 +195,7 @@ def test_rides_survive_the_trip_through_a_log(spark, tmp_path):
 
 def test_publishing_again_appends_behind_the_earlier_messages(spark, tmp_path):
     log = FolderLog(spark, str(tmp_path / "log"))
-    batch = spark.range(400).select(F.col("id").cast("string").cast("binary").alias("msg_key"), F.lit(b"{}").alias("msg_value"))
+    batch = spark.range(400).selectExpr("binary(string(id)) AS msg_key", "binary('{}') AS msg_value")
     log.publish(batch)
     first = log.read().collect()
     log.publish(batch.repartition(3))
@@ -227,7 +237,8 @@ def test_a_kafka_topic_is_read_from_its_oldest_message(spark):
     assert log.read_options() == {**shared, "subscribe": "rides", "startingOffsets": "earliest"}
     assert log.write_options() == {**shared, "topic": "rides"}
 
-    records = spark.sql("SELECT X'01' key, X'02' value, 3 `partition`, 4L `offset`, TIMESTAMP'2024-03-10 02:30:00Z' `timestamp`")
+    records = spark.sql("SELECT X'01', X'02', 3, 4L, TIMESTAMP '2024-03-10 02:30:00Z'")
+    records = records.toDF("key", "value", "partition", "offset", "timestamp")
     mapped = from_kafka_records(records)
     assert mapped.dtypes == frame(spark, [], schemas.MESSAGE).dtypes
     assert tuple(mapped.first()) == (b"\x01", b"\x02", 3, 4, datetime(2024, 3, 10, 2, 30))

@@ -13,7 +13,7 @@ from farebox.models.cancellations import CancellationModel
 from farebox.models.fares import FareModel
 from farebox.plans import models
 from farebox.sources import dataset
-from tests.support import assert_same_rows, data_dir, frame, ride
+from tests.support import assert_same_rows, data_dir, frame
 
 SCALES = ["sf0.01", "sf0.1"]
 
@@ -21,7 +21,8 @@ SCALES = ["sf0.01", "sf0.1"]
 def unseen(spark, folder: str, scored):
     """The scored events whose rides the table lacks."""
     events = dataset.read(spark, folder, "ride_events").where(F.col("ride_id").isNotNull())
-    return scored.join(events.join(dataset.read(spark, folder, "rides"), "ride_id", "left_anti"), "arrival_no", "left_semi").toPandas()
+    new = events.join(dataset.read(spark, folder, "rides"), "ride_id", "left_anti")
+    return scored.join(new, "arrival_no", "left_semi").toPandas()
 
 
 def area_under_curve(scores, positive) -> float:
@@ -74,8 +75,8 @@ def test_the_forecast_ignores_a_surge_and_the_week_that_it_predicts(spark):
     start = date(2024, 3, 4)
     counts = {start - timedelta(days): 10 for days in range(1, 22)} | {start - timedelta(7): 500, start: 9999}
     pickups = [(407, -740, day, 8, count) for day, count in counts.items()] + [(408, -740, start, 8, 1)]
-    pickups = spark.createDataFrame(pickups, "district_lat int, district_lon int, day date, hour_of_day int, pickups long")
-    forecast = demand.forecast_week(pickups, start).collect()
+    schema = "district_lat int, district_lon int, day date, hour_of_day int, pickups long"
+    forecast = demand.forecast_week(spark.createDataFrame(pickups, schema), start).collect()
     assert len(forecast) == 168
     assert {(row.hour_of_day == 8, row.forecast) for row in forecast} == {(True, 10.0), (False, 0.0)}
 
@@ -91,7 +92,7 @@ def test_planted_anomalies_lead_the_ranking_for_the_right_reasons(spark):
         "distance": {"distance_km": km / 5, "fare_usd": 3.0},
         "time": {"started_at": None},
     }
-    rows = [ride(**{**template, **change, "arrival_no": -n, "ride_id": name}) for n, (name, change) in enumerate(planted.items(), 1)]
+    rows = [{**template, **planted[name], "arrival_no": -n, "ride_id": name} for n, name in enumerate(planted, 1)]
     model = AnomalyModel.train(dataset.read(spark, folder, "rides").where("started_at IS NOT NULL"))
     ranked = model.rank(events.unionByName(frame(spark, rows, schemas.RIDE_EVENT))).toPandas()
 

@@ -45,7 +45,9 @@ def test_one_scan_reads_only_the_needed_columns_and_stays_in_the_jvm(spark, name
     assert not re.search("Python|Pandas|CartesianProduct|NestedLoop", text)
 
 
-@pytest.mark.parametrize("name", ["price_trips", "derive_rides", "json_decode", "json_encode", "fare_audit", "point_in_box"])
+@pytest.mark.parametrize(
+    "name", ["price_trips", "derive_rides", "json_decode", "json_encode", "fare_audit", "point_in_box"]
+)
 def test_work_on_single_rows_has_no_shuffle(spark, name):
     assert "Exchange" not in plan(spark, name)
 
