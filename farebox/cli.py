@@ -74,8 +74,13 @@ def _events(spark: SparkSession, args: Arguments) -> DataFrame:
 
 
 def publish(spark: SparkSession, args: Arguments) -> None:
-    """Price raw trips and append them to a message log."""
-    jobs.publish_trips(spark.read.schema(schemas.RAW_TRIP).parquet(args.trips), _log(spark, args))
+    """Price raw trips and append them to a message log; with a checkpoint, only those that are new."""
+    if args.checkpoint:
+        finish(jobs.keep_publishing(stream_files(spark, args.trips, schemas.RAW_TRIP), _log(spark, args), _run(args)))
+    elif args.live:
+        raise SystemExit("farebox: publish --live needs a --checkpoint.")
+    else:
+        jobs.publish_trips(spark.read.schema(schemas.RAW_TRIP).parquet(args.trips), _log(spark, args))
 
 
 def peek(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -187,7 +192,7 @@ def _option_groups() -> dict[str, argparse.ArgumentParser]:
     add = groups["stream"].add_argument
     add("--live", action="store_true", help="keep running instead of draining the backlog")
     add("--every", type=float, default=COMMIT_SECONDS, metavar="SECONDS", help="the commit interval when live")
-    add("--checkpoint", help="by default a folder inside the table")
+    add("--checkpoint", help="where the stream records its progress; by default inside its table")
 
     groups["events"].add_argument("--events", required=True, help="Parquet files of ride events")
 
@@ -209,7 +214,7 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(handler=handler)
         return added
 
-    command(publish, "log").add_argument("--trips", required=True, help="Parquet files of raw trips")
+    command(publish, "log", "stream").add_argument("--trips", required=True, help="Parquet files of raw trips")
     command(peek, "log", "result").add_argument("--count", type=int, default=5)
     add = command(ingest, "log", "table", "stream").add_argument
     add("--strict", action="store_true", help="fail at a malformed message instead of quarantining it")

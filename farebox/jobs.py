@@ -1,6 +1,7 @@
 """The stages chained end to end: trips into the log, the log into the table, the table onto the dashboard."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
 from farebox.operators import dashboard
 from farebox.operators.messages import encode
@@ -8,6 +9,7 @@ from farebox.operators.rides import rides_from_trips
 from farebox.sources.catalog import RIDES_TABLE, Database
 from farebox.sources.log import MessageLog
 from farebox.streaming.ingest import ingest_log
+from farebox.streaming.runner import Run
 
 
 class RidesLost(RuntimeError):
@@ -19,6 +21,18 @@ def publish_trips(trips: DataFrame, log: MessageLog) -> int:
     return log.publish(encode(rides_from_trips(trips)))
 
 
+def keep_publishing(trips: DataFrame, log: MessageLog, run: Run) -> StreamingQuery:
+    """Publish a stream of raw trips. The run must name a checkpoint.
+
+    A batch that is redone after a crash is sent again. Its rides keep their ids, so they can be told apart
+    from new ones.
+    """
+    if not run.checkpoint:
+        raise ValueError("Publishing a stream needs a checkpoint.")
+    writer = trips.writeStream.foreachBatch(lambda batch, _: publish_trips(batch, log))
+    return writer.option("checkpointLocation", run.checkpoint).trigger(**run.trigger()).start()
+
+
 def log_to_dashboard(messages: DataFrame, database: Database, table: str = RIDES_TABLE.name) -> DataFrame:
     """Ingest whatever is new in a stream of messages, and return the cards over the whole table."""
     ingest_log(messages, database, table).wait()

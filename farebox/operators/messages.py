@@ -1,4 +1,4 @@
-"""The wire format, and questions about a raw message log. Everything but ``oldest`` also takes a stream."""
+"""The wire format, and questions about a raw message log. Encoding and decoding also take a stream."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -65,16 +65,45 @@ def decode(messages: DataFrame) -> DataFrame:
 
 def _kind(text: Column, ride: Column, time: Column) -> Column:
     valid_time = ride["started_at"].isNull() | (whole_match(ride["started_at"], _WIRE_TIME) & time.isNotNull())
-    finite = all_of(ride[name].isNull() | (F.abs(ride[name]) < float("inf")) for name in _NUMBERS)
     at_a_glance = ride[strict_json.ERROR_FIELD].isNull() & strict_json.ends_at_first_brace(text)
-    on_a_closer_look = F.forall(
+    typed = at_a_glance | _numbers_are_unquoted(text)
+    return (
+        F.when(ride.isNotNull() & valid_time & _numbers_are_finite(ride) & typed, WELL_FORMED)
+        .when(strict_json.is_blank(F.col("msg_value").cast("string")), BLANK)
+        .otherwise(MALFORMED)
+    )
+
+
+def _numbers_are_finite(ride: Column) -> Column:
+    return all_of(ride[name].isNull() | (F.abs(ride[name]) < float("inf")) for name in _NUMBERS)
+
+
+def _numbers_are_unquoted(text: Column) -> Column:
+    """Whether the number fields hold JSON numbers or null; unknown unless the text is a strict object."""
+    return F.forall(
         strict_json.top_level_fields(text),
         lambda entry: ~entry["field"].isin(_NUMBERS) | entry["json_type"].isin("number", "null"),
     )
+
+
+def malformed(decoded: DataFrame) -> DataFrame:
+    """The malformed messages as they were in the log, each with its first ``fault``.
+
+    That is ``not_utf8``, ``not_a_json_object``, ``bad_number`` or ``bad_time``.
+    """
+    text, unquoted = F.col("_text"), F.col("_unquoted")
+    fault = (
+        F.when(text.isNull(), "not_utf8")
+        .when(unquoted.isNull(), "not_a_json_object")
+        .when(~unquoted | ~_numbers_are_finite(F.col("_ride")), "bad_number")
+        .otherwise("bad_time")
+    )
     return (
-        F.when(ride.isNotNull() & valid_time & finite & (at_a_glance | on_a_closer_look), WELL_FORMED)
-        .when(strict_json.is_blank(F.col("msg_value").cast("string")), BLANK)
-        .otherwise(MALFORMED)
+        decoded.where(is_kind(MALFORMED))
+        .withColumn("_text", _text())
+        .withColumn("_ride", F.from_json(text, _PARSED, strict_json.STRICT))
+        .withColumn("_unquoted", _numbers_are_unquoted(text))
+        .select(*schemas.MESSAGE.names, fault.alias("fault"))
     )
 
 
@@ -97,6 +126,13 @@ def kind_counts() -> list[Column]:
     ]
 
 
+def fault_report(quarantined: DataFrame) -> DataFrame:
+    """For each day and fault: how many messages, and the log position of the first, to start looking from."""
+    first = F.min(F.struct("logged_at", "log_partition", "log_offset")).alias("first")
+    faults = quarantined.groupBy("logged_date", "fault").agg(F.count("*").alias("messages"), first)
+    return faults.select("logged_date", "fault", "messages", "first.*")
+
+
 def oldest(messages: DataFrame, count: int = 5) -> DataFrame:
     """The first ``count`` raw messages of the log, with their ``position``."""
     ordered = messages.select("log_partition", "log_offset", "logged_at", "msg_key", "msg_value")

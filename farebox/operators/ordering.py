@@ -53,9 +53,9 @@ def number_rows(rows: DataFrame, order: Sequence[Column]) -> DataFrame:
 def with_earlier_maximum(rows: DataFrame, order: str, value: str, name: str) -> DataFrame:
     """Add ``name``: the greatest whole-number ``value`` among rows earlier in ``order``; null for the first."""
     blocks = _sorted_blocks(rows, [F.asc(order)])
-    maxima = dict(blocks.where(F.col(value).isNotNull()).groupBy("_block").agg(F.max(value)).collect())
+    maxima = dict(blocks.groupBy("_block").agg(F.max(value)).collect())
     carried = [None]
-    for block in range(blocks.rdd.getNumPartitions()):
+    for block in range(max(maxima, default=0)):
         carried.append(max((seen for seen in (carried[-1], maxima.get(block)) if seen is not None), default=None))
 
     earlier_in_block = Window.partitionBy("_block").orderBy("_place").rowsBetween(Window.unboundedPreceding, -1)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from farebox import jobs
 from farebox.functions.clock import date_of
 from farebox.operators import dashboard
-from farebox.operators.messages import decode, kind_counts
+from farebox.operators.messages import decode, fault_report, kind_counts
 from farebox.operators.summarize import REVENUE, RIDES, Key, summarize
 from farebox.plans import sql_parts
 from farebox.session import materialize, small_frame
@@ -24,7 +24,7 @@ from farebox.sources.deliveries import EARLIER, Deliveries
 from farebox.sources.log import FolderLog
 from farebox.sources.table import Table
 from farebox.streaming.freshness import REFRESHED_CARDS, FreshnessWatch
-from farebox.streaming.ingest import Ingest, MalformedMessage, ingest_log, store_events
+from farebox.streaming.ingest import Ingest, MalformedMessage, ingest_log, quarantine_of, store_events
 from farebox.streaming.replay import ingest_deliveries
 from farebox.streaming.runner import DRAIN, Run, finish
 
@@ -52,6 +52,30 @@ def ride_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 RIDE_STREAM_INGEST_SQL = f"FROM {sql_parts.LOGGED_RIDES}"
 
 
+def quarantine_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest the log, and report what is wrong with the messages that it set aside, day by day."""
+    database = Database.scratch(spark, "ingest")
+    ingest_log(dataset.read_stream(spark, data_dir, "ride_messages"), database).wait()
+    return fault_report(database.open(quarantine_of()).read())
+
+
+QUARANTINE_REPORT_SQL = f"""
+WITH faults AS (
+  SELECT log_partition, log_offset, logged_at,
+         CASE WHEN text IS NULL THEN 'not_utf8' WHEN object IS NULL THEN 'not_a_json_object'
+              WHEN (log_partition, log_offset) IN (
+                SELECT log_partition, log_offset FROM {sql_parts.JSON_FIELDS}
+                WHERE field IN {sql_parts.NUMBERS} AND NOT ({sql_parts.IS_NUMBER} OR json_type = 'null'))
+              THEN 'bad_number' ELSE 'bad_time' END AS fault
+  FROM {sql_parts.JSON_OBJECTS}
+  SEMI JOIN (FROM {sql_parts.DECODED} WHERE kind = 'malformed') USING (log_partition, log_offset)
+)
+SELECT logged_at::DATE AS logged_date, fault, count(*) OVER (PARTITION BY logged_date, fault) AS messages,
+       logged_at, log_partition, log_offset
+FROM faults
+QUALIFY row_number() OVER (PARTITION BY logged_date, fault ORDER BY logged_at, log_partition, log_offset) = 1"""
+
+
 def messages_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """From the raw log through a new table to the six cards."""
     log = dataset.read_stream(spark, data_dir, "ride_messages")
@@ -199,8 +223,9 @@ def dashboard_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     database = Database.scratch(spark, "freshness")
     rides, cards = database.rides(), database.table(REFRESHED_CARDS)
     deliveries = Deliveries.daily(dataset.read(spark, data_dir, "ride_messages"), "logged_at")
-    ingest = Ingest(deliveries.stream(), rides, Run(every_seconds=0))
-    watch = FreshnessWatch(deliveries, ingest, rides, cards)
+    log = FolderLog(spark, deliveries.landing, nested=True)
+    ingest = Ingest(log.stream(), rides, Run(every_seconds=0))
+    watch = FreshnessWatch(log, ingest, rides, cards)
     findings = []
     try:
         for day in deliveries:

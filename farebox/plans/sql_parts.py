@@ -57,14 +57,15 @@ JSON_FIELDS = f"""(
   GROUP BY log_partition, log_offset, logged_at, entry.key
 )"""
 
-_NUMBERS = (*COORDINATES, "distance_km", "fare_usd")
+NUMBERS = (*COORDINATES, "distance_km", "fare_usd")
+IS_NUMBER = "json_type = 'number' AND coalesce(isfinite(try_cast(value AS DOUBLE)), false)"
 
 
 def _typed(name: str) -> str:
     text = f"max(value) FILTER (field = '{name}')"
     if name == "started_at":
         return f"try_cast({text}[1:23] AS TIMESTAMP) AS {name}"
-    return f"try_cast({text} AS DOUBLE) AS {name}" if name in _NUMBERS else f"{text} AS {name}"
+    return f"try_cast({text} AS DOUBLE) AS {name}" if name in NUMBERS else f"{text} AS {name}"
 
 
 DECODED = rf"""(
@@ -72,7 +73,7 @@ DECODED = rf"""(
     SELECT log_partition, log_offset, {", ".join(map(_typed, RIDE_FIELDS))},
            bool_and(CASE
              WHEN json_type = 'null' THEN true
-             WHEN field IN {_NUMBERS} THEN json_type = 'number' AND isfinite(try_cast(value AS DOUBLE))
+             WHEN field IN {NUMBERS} THEN {IS_NUMBER}
              WHEN field = 'started_at' THEN try_cast(value[1:23] AS TIMESTAMP) IS NOT NULL AND value[1:4] <> '0000'
                AND regexp_full_match(value, '\d{{4}}-\d\d-\d\d ([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{{1,9}})?')
              ELSE true END) AS typed

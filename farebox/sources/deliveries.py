@@ -57,10 +57,9 @@ class Deliveries:
         if self._files.exists(held):
             self._files.rename(held, f"{self.landing}/{day}")
 
-    def read(self, day: date | None = None) -> DataFrame:
-        """The rows that have been delivered: all of them, or those of one day."""
-        reader = self._spark.read.schema(self._schema).option("recursiveFileLookup", True)
-        return reader.parquet(f"{self.landing}/{day}" if day else self.landing)
+    def read(self, day: date) -> DataFrame:
+        """The rows of a delivery that has been made."""
+        return self._spark.read.schema(self._schema).parquet(f"{self.landing}/{day}")
 
     def __iter__(self) -> Iterator[date]:
         for day in self.dates:

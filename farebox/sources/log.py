@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from farebox.domain import LOG_PARTITIONS
-from farebox.functions.clock import from_instant
+from farebox.functions.clock import MILLISECOND, from_instant, from_micros
 from farebox.schemas import MESSAGE
 from farebox.session import settings
 from farebox.sources.dataset import stream_files
@@ -34,12 +34,15 @@ class FolderLog:
 
     A message's partition depends only on its key. Offsets rise from one append to the next but have gaps,
     which lets every task write to every partition without a shuffle. Give it one publisher at a time.
+
+    It also reads a captured log whose files hold all five columns; ``nested`` if they lie in subfolders.
     """
 
     spark: SparkSession
     folder: str
     partitions: int = LOG_PARTITIONS
     max_bytes_per_batch: int | None = None
+    nested: bool = False
 
     def create(self) -> "FolderLog":
         """Create the log's partitions if they are absent."""
@@ -53,10 +56,17 @@ class FolderLog:
         return self
 
     def read(self) -> DataFrame:
-        return self.spark.read.schema(_FOLDER_SCHEMA).parquet(self.folder).select(*MESSAGE.names)
+        reader = self.spark.read.schema(_FOLDER_SCHEMA).option("recursiveFileLookup", self.nested)
+        return reader.parquet(self.folder).select(*MESSAGE.names)
+
+    def read_after(self, logged: int) -> DataFrame:
+        """The messages logged after a time in microseconds since 1970. Older files cost only their footers."""
+        return logged_after(self.read(), logged)
 
     def stream(self) -> DataFrame:
-        messages = stream_files(self.spark, self.folder, _FOLDER_SCHEMA, max_bytes=self.max_bytes_per_batch)
+        messages = stream_files(
+            self.spark, self.folder, _FOLDER_SCHEMA, nested=self.nested, max_bytes=self.max_bytes_per_batch
+        )
         return messages.select(*MESSAGE.names)
 
     def publish(self, messages: DataFrame) -> int:
@@ -95,6 +105,11 @@ class KafkaLog:
     def read(self) -> DataFrame:
         return from_kafka_records(self.spark.read.load(format="kafka", **self.read_options()))
 
+    def read_after(self, logged: int) -> DataFrame:
+        """The messages logged after a time in microseconds since 1970. The broker finds where they begin."""
+        start = {"startingTimestamp": str(logged // MILLISECOND), "startingOffsetsByTimestampStrategy": "latest"}
+        return logged_after(replace(self, options={**self.options, **start}).read(), logged)
+
     def stream(self) -> DataFrame:
         return from_kafka_records(self.spark.readStream.load(format="kafka", **self.read_options()))
 
@@ -107,6 +122,10 @@ class KafkaLog:
 MessageLog = FolderLog | KafkaLog
 
 
+def logged_after(messages: DataFrame, logged: int) -> DataFrame:
+    return messages.where(F.col("logged_at") > from_micros(F.lit(logged)))
+
+
 def from_kafka_records(records: DataFrame) -> DataFrame:
     return records.select(
         F.col("key").alias("msg_key"),

@@ -7,10 +7,9 @@ from dataclasses import dataclass
 from pyspark.sql import functions as F
 
 from farebox.domain import FRESHNESS_SECONDS, REFRESH_SECONDS
-from farebox.functions.clock import SECOND, from_micros, micros
+from farebox.functions.clock import SECOND, micros
 from farebox.operators import dashboard
 from farebox.schemas import CARD_VALUE
-from farebox.sources.deliveries import Deliveries
 from farebox.sources.log import MessageLog
 from farebox.sources.table import Table, TableSpec
 from farebox.streaming.ingest import Ingest
@@ -56,7 +55,7 @@ class FreshnessWatch:
 
     def __init__(
         self,
-        log: MessageLog | Deliveries,
+        log: MessageLog,
         ingest: Ingest,
         rides: Table,
         cards: Table,
@@ -85,7 +84,7 @@ class FreshnessWatch:
             return None if logged is None else shown_at - (delivered_at or logged / SECOND)
 
         self._shown_through = max((commit.last_logged for commit in commits), default=self._shown_through)
-        waiting = self._log.read().where(F.col("logged_at") > from_micros(F.lit(self._shown_through)))
+        waiting = self._log.read_after(self._shown_through)
         backlog = waiting.agg(F.count("*").alias("messages"), micros(F.min("logged_at")).alias("oldest")).first()
 
         new_rides, overdue = sum(commit.stored for commit in commits), sum(commit.overdue for commit in commits)

@@ -16,9 +16,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from farebox.domain import FRESHNESS_SECONDS
 from farebox.functions.clock import SECOND, date_of, micros
-from farebox.operators.messages import MALFORMED, decode, is_kind, kind_counts, well_formed_rides
+from farebox.operators.messages import MALFORMED, decode, is_kind, kind_counts, malformed, well_formed_rides
 from farebox.operators.rides import table_rows
-from farebox.schemas import DATE, MESSAGE, columns
+from farebox.schemas import DATE, MESSAGE, TEXT, columns
 from farebox.sources.catalog import RIDES_TABLE, Database
 from farebox.sources.table import Table, TableSpec
 from farebox.streaming.runner import DRAIN, Run, append_to
@@ -60,8 +60,8 @@ class Commit:
 class Ingest:
     """A running ingest.
 
-    With a ``quarantine`` table, malformed messages are kept there with their bytes and log position. That
-    is a second stream over the same log, because a Spark stream has one sink; each is exactly once by
+    With a ``quarantine`` table, malformed messages are kept there with their bytes, log position and fault.
+    That is a second stream over the same log, because a Spark stream has one sink; each is exactly once by
     itself. Without one they are only counted, unless ``strict`` makes the first of them fail the ingest.
     """
 
@@ -81,7 +81,7 @@ class Ingest:
         checked = _fail_on_malformed(decoded) if strict else decoded
         self._queries = [append_to(rides, well_formed_rides(checked.observe(_TALLY, *_tally())), run)]
         if quarantine:
-            rejects = decoded.where(is_kind(MALFORMED)).withColumn("logged_date", date_of("logged_at"))
+            rejects = malformed(decoded).withColumn("logged_date", date_of("logged_at"))
             beside = replace(run, checkpoint=run.checkpoint and f"{run.checkpoint}/quarantine")
             try:
                 self._queries.append(append_to(quarantine, rejects, beside))
@@ -144,7 +144,7 @@ class Ingest:
 
 def quarantine_of(table: str = RIDES_TABLE.name) -> TableSpec:
     """The table in which the ingest into ``table`` keeps malformed messages."""
-    return TableSpec(f"{table}_quarantine", columns(MESSAGE, logged_date=DATE), "logged_date")
+    return TableSpec(f"{table}_quarantine", columns(MESSAGE, fault=TEXT, logged_date=DATE), "logged_date")
 
 
 def ingest_log(

@@ -4,15 +4,16 @@ import uuid
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from farebox.domain import COMMIT_SECONDS
-from farebox.session import settings
+from farebox.session import settings, shuffle_partitions
 from farebox.sources.table import PARQUET, SINK_LOG, Table
 
 _CHECKPOINT = "_checkpoint"
 _PAIR = "_pair-"
+_FEWEST_STATE_PARTITIONS = 8
 
 # For state that grows with the data: it lives on disk, and each batch uploads only what it changed.
 DISK_STATE = {
@@ -52,6 +53,12 @@ DRAIN = Run()
 LIVE = Run(COMMIT_SECONDS)
 
 
+def small_state(spark: SparkSession) -> dict[str, int]:
+    """Options for state that the clock and the map bound: one wave of tasks, since each costs every batch."""
+    one_wave = max(spark.sparkContext.defaultParallelism, _FEWEST_STATE_PARTITIONS)
+    return {"spark.sql.shuffle.partitions": min(shuffle_partitions(spark), one_wave)}
+
+
 def append_to(
     table: Table, rows: DataFrame, run: Run = DRAIN, options: Mapping[str, object] | None = None
 ) -> StreamingQuery:

@@ -16,7 +16,7 @@ from farebox.functions.clock import date_of, from_instant, to_instant
 from farebox.functions.geo import point
 from farebox.schemas import DATE, DOUBLE, INT, LONG, TEXT, TIME, columns
 from farebox.sources.table import Table, TableSpec
-from farebox.streaming.runner import DRAIN, Run, append_to
+from farebox.streaming.runner import DRAIN, Run, append_to, small_state
 
 CLOSED_MINUTES = TableSpec("closed_minutes", columns(minute=TIME, rides=LONG, closed_on=DATE))
 CELL_DEMAND = TableSpec(
@@ -43,7 +43,7 @@ def close_minutes(events: DataFrame, table: Table, run: Run = DRAIN, today: date
         .agg(F.count("*").alias("rides"))
         .select(from_instant("window.start").alias("minute"), "rides", closed_on.alias("closed_on"))
     )
-    return append_to(table, minutes, run)
+    return append_to(table, minutes, run, small_state(events.sparkSession))
 
 
 def map_demand(
@@ -57,7 +57,7 @@ def map_demand(
         .agg(F.count("*").alias("rides"), F.count_if(F.col("status") == CANCELLED).alias("cancelled"))
         .withColumn("window_start", from_instant("window.start"))
     )
-    return append_to(table, demand, run)
+    return append_to(table, demand, run, small_state(events.sparkSession))
 
 
 def end_shifts(events: DataFrame, table: Table, run: Run = DRAIN, pause: str = "60 minutes") -> StreamingQuery:

@@ -7,10 +7,10 @@ from tests import odd_data
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session in a zone with daylight saving, so that any dependence on the zone shows."""
+    """A session that retries a failed task, in a zone with daylight saving so that any dependence on it shows."""
     folder = tmp_path_factory.mktemp("spark")
     session = build_session(
-        "local[*]",
+        "local[*,2]",
         {
             "spark.sql.shuffle.partitions": 8,
             "spark.driver.memory": "4g",

@@ -27,7 +27,9 @@ def test_from_trips_to_the_dashboard(farebox, odd_dataset, tmp_path):
     with pytest.raises(SystemExit, match="no table"):
         farebox("cards")
 
-    farebox("publish", "--trips", table_path(odd_dataset, "raw_trips"), "--log", log, warehouse=False)
+    for _ in range(2):
+        source = ("--trips", table_path(odd_dataset, "raw_trips"), "--checkpoint", tmp_path / "published")
+        farebox("publish", *source, "--log", log, warehouse=False)
     assert farebox("peek", "--log", log, "--count", 2, warehouse=False).count('{"ride_id"') == 2
     farebox("ingest", "--log", log, "--dashboard")
     farebox("ingest", "--log", log)

@@ -27,6 +27,7 @@ from tests.support import Landing, assert_same_rows, connect, frame, local, ride
 class Log(Landing):
     def __init__(self, spark, folder):
         super().__init__(spark, folder, schemas.MESSAGE)
+        self.read_after = FolderLog(spark, str(folder)).read_after
         self._offset = 0
 
     def send(self, *values, logged_at=odd_data.ARRIVAL_DAYS[0]):

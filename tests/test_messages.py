@@ -161,6 +161,19 @@ def test_decoding_follows_the_rules(spark, values):
     assert wrong == []
 
 
+def test_a_malformed_message_is_given_its_first_fault(spark):
+    faults = {
+        b'{"ride_id":"\xff"}': "not_utf8",
+        b'{"fare_usd":"1"} x': "not_a_json_object",
+        b"[]": "not_a_json_object",
+        b'{"fare_usd":"1","started_at":"soon"}': "bad_number",
+        b'{"fare_usd":1e999}': "bad_number",
+        b'{"fare_usd":1,"started_at":"2024-02-30 00:00:00"}': "bad_time",
+    }
+    found = messages.malformed(messages.decode(log_of(spark, [*faults, b"{}", b""]))).collect()
+    assert {bytes(row.msg_value): row.fault for row in found} == faults
+
+
 def test_field_usage_counts_every_strict_object(spark):
     values = TRICKY + corrupted(1000)
     objects = filter(None, map(strict_object, values))
