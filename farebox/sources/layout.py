@@ -72,7 +72,7 @@ def packed(rows: DataFrame, group: Column, file_bytes: int = TARGET_FILE_BYTES)
         return balanced(rows, None, file_bytes)
 
     largest = max(size["count"] for size in sizes)
-    rows_per_file = max(largest, 1)
+    rows_per_file = largest
     if largest > file_bytes / _LARGE_ROW_BYTES:
         row_bytes = _measure_row_bytes(rows, sum(size["count"] for size in sizes))
         rows_per_file = max(int(_FILL * file_bytes / row_bytes), 1)
@@ -86,10 +86,12 @@ def packed(rows: DataFrame, group: Column, file_bytes: int = TARGET_FILE_BYTES)
 
     # The input partition is part of the hash so that copies of one row are spread too.
     shard = F.pmod(F.xxhash64(*rows.columns, "_source"), F.col("_files"))
+    # A row of a group that the count didn't see is still written.
+    task = F.coalesce(F.col("_first") + shard, F.lit(0)).cast("int")
     arranged = (
         rows.withColumn("_source", F.spark_partition_id())
-        .join(F.broadcast(slots), group.eqNullSafe(F.col("_group")))
-        .select(*rows.columns, (F.col("_first") + shard).cast("int").alias("_task"))
+        .join(F.broadcast(slots), group.eqNullSafe(F.col("_group")), "left")
+        .select(*rows.columns, task.alias("_task"))
         .repartitionById(tasks, "_task")
         .drop("_task")
     )

@@ -54,7 +54,7 @@ LIVE = Run(COMMIT_SECONDS)
 
 
 def small_state(spark: SparkSession) -> dict[str, int]:
-    """Options for state that the clock and the map bound: one wave of tasks, since each costs every batch."""
+    """Options for state that stays small: one wave of tasks, because each partition slows every batch."""
     one_wave = max(spark.sparkContext.defaultParallelism, _FEWEST_STATE_PARTITIONS)
     return {"spark.sql.shuffle.partitions": min(shuffle_partitions(spark), one_wave)}
 
@@ -91,10 +91,14 @@ def for_each_batch(
 
 
 def publish_to(
-    table: Table, totals: DataFrame, run: Run = DRAIN, shown: Callable[[DataFrame], DataFrame] = lambda totals: totals
+    table: Table,
+    totals: DataFrame,
+    run: Run = DRAIN,
+    shown: Callable[[DataFrame], DataFrame] = lambda totals: totals,
+    options: Mapping[str, object] | None = None,
 ) -> StreamingQuery:
     """After each batch, replace an unpartitioned table with what is ``shown`` of a running aggregate."""
-    return for_each_batch(table, totals, lambda batch, _: table.replace(shown(batch)), run, "complete")
+    return for_each_batch(table, totals, lambda batch, _: table.replace(shown(batch)), run, "complete", options)
 
 
 def finish(query: StreamingQuery) -> StreamingQuery:

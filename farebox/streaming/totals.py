@@ -12,7 +12,7 @@ from farebox.operators import dashboard, messages
 from farebox.operators.maintenance import upsert
 from farebox.schemas import CARD_VALUE, DATE, DOUBLE, INT, LONG, RIDE_EVENT, TEXT, columns
 from farebox.sources.table import Table, TableSpec
-from farebox.streaming.runner import DRAIN, Run, for_each_batch, publish_to
+from farebox.streaming.runner import DRAIN, Run, for_each_batch, publish_to, small_state
 
 LIVE_CARDS = TableSpec("live_cards", CARD_VALUE)
 
@@ -53,7 +53,7 @@ def publish_cards(events: DataFrame, table: Table, run: Run = DRAIN) -> Streamin
 
 def publish_log_inventory(log: DataFrame, table: Table, run: Run = DRAIN) -> StreamingQuery:
     """Keep an unpartitioned table at what each partition of a message log has held so far."""
-    return publish_to(table, messages.partition_inventory(log), run)
+    return publish_to(table, messages.partition_inventory(log), run, options=small_state(log.sparkSession))
 
 
 def upsert_daily_rollup(events: DataFrame, table: Table, run: Run = DRAIN) -> StreamingQuery:
