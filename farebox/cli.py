@@ -4,11 +4,13 @@ import argparse
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date
+from functools import partial
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from farebox import jobs, schemas
-from farebox.domain import COMMIT_SECONDS, REFRESH_SECONDS
+from farebox.domain import COMMIT_SECONDS, LOG_PARTITIONS, REFRESH_SECONDS
 from farebox.operators import dashboard, maintenance, messages
 from farebox.plans import all_plans
 from farebox.session import build_session
@@ -24,7 +26,7 @@ from farebox.streaming.runner import CheckpointMismatch, Run, finish
 Arguments = argparse.Namespace
 
 # Failures that the user can act on without a stack trace.
-_EXPECTED = (CheckpointMismatch, MalformedMessage, PublishError, TableError)
+_EXPECTED = (AnalysisException, CheckpointMismatch, MalformedMessage, PublishError, TableError)
 
 # Each live result's job, and the tables that it keeps.
 _LIVE_RESULTS = {
@@ -62,14 +64,20 @@ def _open_all(database: Database, rides: str) -> list[Table]:
 def _log(spark: SparkSession, args: Arguments) -> MessageLog:
     if args.kafka:
         return KafkaLog(spark, args.kafka, args.log)
-    return FolderLog(spark, args.log, max_bytes_per_batch=args.max_bytes_per_batch)
+    return FolderLog(spark, args.log, args.partitions, args.max_bytes_per_batch)
 
 
 def _run(args: Arguments) -> Run:
     return Run(args.every if args.live else None, args.checkpoint)
 
 
-def _events(spark: SparkSession, args: Arguments) -> DataFrame:
+def _events(spark: SparkSession, args: Arguments, stream: bool = False) -> DataFrame:
+    """Ride events: from Parquet files of them, or decoded from a message log."""
+    if args.log:
+        log = _log(spark, args)
+        return messages.well_formed_events(messages.decode(log.stream() if stream else log.read()), args.partitions)
+    if stream:
+        return stream_files(spark, args.events, schemas.RIDE_EVENT)
     return spark.read.schema(schemas.RIDE_EVENT).parquet(args.events)
 
 
@@ -130,7 +138,7 @@ def backfill(spark: SparkSession, args: Arguments) -> None:
 def reload(spark: SparkSession, args: Arguments) -> None:
     """Replace a range of days with ride events, or with the same days of another rides table."""
     database = _database(spark, args)
-    rides = _events(spark, args) if args.events else database.open(RIDES_TABLE.named(args.source_table)).read()
+    rides = database.open(RIDES_TABLE.named(args.source_table)).read() if args.source_table else _events(spark, args)
     maintenance.reload_days(database.rides(args.table), rides, args.first, args.last)
 
 
@@ -154,10 +162,10 @@ def unused(spark: SparkSession, args: Arguments) -> None:
 
 
 def maintain(spark: SparkSession, args: Arguments) -> None:
-    """Keep a result current from a folder of ride events, in a table of its own."""
+    """Keep a result current from a stream of ride events, in a table of its own."""
     start, *specs = _LIVE_RESULTS[args.result]
     tables = map(_database(spark, args).table, specs)
-    finish(start(stream_files(spark, args.events, schemas.RIDE_EVENT), *tables, _run(args)))
+    finish(start(_events(spark, args, stream=True), *tables, _run(args)))
 
 
 def plan(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -172,10 +180,8 @@ def _pair(text: str) -> tuple[str, str]:
     return key, value
 
 
-def _option_groups() -> dict[str, argparse.ArgumentParser]:
-    groups = {name: argparse.ArgumentParser(add_help=False) for name in ("table", "log", "stream", "events", "result")}
-
-    add = groups["table"].add_argument
+def _table_options(parser: argparse.ArgumentParser) -> None:
+    add = parser.add_argument
     add("--warehouse", required=True, help="the folder that holds the database")
     add("--database", default="taxi")
     add("--table", default=RIDES_TABLE.name)
@@ -184,56 +190,78 @@ def _option_groups() -> dict[str, argparse.ArgumentParser]:
     add("--catalog-option", type=_pair, action="append", default=[], metavar="KEY=VALUE")
     add("--format", default=PARQUET, help="the table format, if the catalog has its own")
 
-    add = groups["log"].add_argument
-    add("--log", required=True, help="the log's folder, or its topic with --kafka")
-    add("--kafka", metavar="SERVERS")
-    add("--max-bytes-per-batch", type=int, help="work through a folder's backlog in batches of this size")
 
-    add = groups["stream"].add_argument
+def _log_options(parser: argparse.ArgumentParser, **instead: str) -> None:
+    """The options of a log. ``instead`` names other sources, of which exactly one must then be given."""
+    source = parser.add_mutually_exclusive_group(required=True)
+    source.add_argument("--log", help="the log's folder, or its topic with --kafka")
+    for name, purpose in instead.items():
+        source.add_argument(f"--{name.replace('_', '-')}", help=purpose)
+    parser.add_argument("--kafka", metavar="SERVERS")
+    parser.add_argument("--partitions", type=int, default=LOG_PARTITIONS, help="how many the log has")
+    parser.add_argument("--max-bytes-per-batch", type=int, help="work through a folder's backlog in such batches")
+
+
+def _event_options(parser: argparse.ArgumentParser, **instead: str) -> None:
+    _log_options(parser, events="Parquet files of decoded ride events", **instead)
+
+
+def _stream_options(parser: argparse.ArgumentParser) -> None:
+    add = parser.add_argument
     add("--live", action="store_true", help="keep running instead of draining the backlog")
     add("--every", type=float, default=COMMIT_SECONDS, metavar="SECONDS", help="the commit interval when live")
     add("--checkpoint", help="where the stream records its progress; by default inside its table")
 
-    groups["events"].add_argument("--events", required=True, help="Parquet files of ride events")
 
-    add = groups["result"].add_argument
-    add("--output", help="write the whole result to this new Parquet folder instead of showing its start")
-    add("--rows", type=int, default=40, help="how many rows to show")
-    return groups
+def _result_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--output", help="write the whole result to this new Parquet folder instead of showing it")
+    parser.add_argument("--rows", type=int, default=40, help="how many rows to show")
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="farebox", description="Taxi-ride data jobs on Spark.")
     parser.add_argument("--master", help="by default whatever spark-submit was given")
     parser.add_argument("--conf", type=_pair, action="append", default=[], metavar="KEY=VALUE")
-    commands, groups = parser.add_subparsers(required=True, metavar="COMMAND"), _option_groups()
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def command(handler: Callable, *options: str) -> argparse.ArgumentParser:
-        parents, purpose = [groups[name] for name in options], handler.__doc__
-        added = commands.add_parser(handler.__name__, parents=parents, help=purpose, description=purpose)
+    def command(handler: Callable, *options: Callable[[argparse.ArgumentParser], None]) -> Callable:
+        """Add a command with its shared options, and return the function that adds its own."""
+        added = commands.add_parser(handler.__name__, help=handler.__doc__, description=handler.__doc__)
         added.set_defaults(handler=handler)
-        return added
+        for add_options in options:
+            add_options(added)
+        return added.add_argument
+
+    add = command(publish, _log_options, _stream_options)
+    add("--trips", required=True, help="Parquet files of raw trips")
+
+    add = command(peek, _log_options, _result_options)
+    add("--count", type=int, default=5)
 
-    command(publish, "log", "stream").add_argument("--trips", required=True, help="Parquet files of raw trips")
-    command(peek, "log", "result").add_argument("--count", type=int, default=5)
-    add = command(ingest, "log", "table", "stream").add_argument
+    add = command(ingest, _log_options, _table_options, _stream_options)
     add("--strict", action="store_true", help="fail at a malformed message instead of quarantining it")
     add("--dashboard", type=float, nargs="?", const=REFRESH_SECONDS, metavar="SECONDS", help="also refresh the cards")
-    command(sql, "table", "result").add_argument("text", nargs="?")
-    command(describe, "table", "result")
-    command(cards, "table", "result")
-    command(backfill, "table", "events")
-    reloading = command(reload, "table")
-    source = reloading.add_mutually_exclusive_group(required=True)
-    source.add_argument("--events", help="Parquet files of ride events")
-    source.add_argument("--source-table", help="another rides table in the database")
+
+    add = command(sql, _table_options, _result_options)
+    add("text", nargs="?")
+
+    command(describe, _table_options, _result_options)
+    command(cards, _table_options, _result_options)
+    command(backfill, _table_options, _event_options)
+    command(merge, _table_options, _event_options)
+    command(compact, _table_options)
+
+    add = command(reload, _table_options, partial(_event_options, source_table="another rides table in the database"))
     for bound in ("--first", "--last"):
-        reloading.add_argument(bound, type=date.fromisoformat, required=True, metavar="YYYY-MM-DD")
-    command(merge, "table", "events")
-    command(compact, "table")
-    command(unused, "table").add_argument("--grace", type=int, default=10, help="spare what so many rewrites replaced")
-    command(maintain, "table", "events", "stream").add_argument("result", choices=_LIVE_RESULTS)
-    add = command(plan, "result").add_argument
+        add(bound, type=date.fromisoformat, required=True, metavar="YYYY-MM-DD")
+
+    add = command(unused, _table_options)
+    add("--grace", type=int, default=10, help="spare whatever this many of the latest rewrites replaced")
+
+    add = command(maintain, _table_options, _event_options, _stream_options)
+    add("result", choices=_LIVE_RESULTS)
+
+    add = command(plan, _result_options)
     add("name", choices=all_plans(), metavar="NAME", help="one of %(choices)s")
     add("data_dir")
     return parser
@@ -243,8 +271,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("farebox").setLevel(logging.INFO)
+    options = {"spark.sql.warehouse.dir": args.warehouse} if getattr(args, "format", None) == PARQUET else {}
     try:
-        result = args.handler(build_session(args.master, dict(args.conf)), args)
+        result = args.handler(build_session(args.master, {**options, **dict(args.conf)}), args)
     except _EXPECTED as error:
         raise SystemExit(f"farebox: {error} {error.__cause__ or ''}".rstrip()) from error
     if result is not None and args.output:

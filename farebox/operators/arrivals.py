@@ -1,4 +1,4 @@
-"""How events arrive, to judge the stream's two settings: the allowed disorder and the commit interval."""
+"""How events arrive, for choosing the stream's two settings: the allowed disorder and the commit interval."""
 
 from collections.abc import Sequence
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farebox import schemas
-from farebox.domain import WIRE_TIME_FORMAT
+from farebox.domain import LOG_PARTITIONS, WIRE_TIME_FORMAT
 from farebox.functions import strict_json
 from farebox.functions.basics import all_of, computed_once, whole_match
 from farebox.operators.ordering import top_rows
@@ -116,6 +116,20 @@ def well_formed_rides(decoded: DataFrame) -> DataFrame:
     return table_rows(decoded.where(is_kind(WELL_FORMED)))
 
 
+def well_formed_events(decoded: DataFrame, partitions: int = LOG_PARTITIONS) -> DataFrame:
+    """The ride events that decoded messages stand for, from a log with at most that many ``partitions``.
+
+    ``arrival_no`` is unique and follows each partition's order. A resent ride has the same key, and so the
+    same partition, which puts it behind its original.
+    """
+    partition = F.col("log_partition")
+    too_many = F.raise_error(F.lit(f"The log has more than {partitions} partitions."))
+    arrival_no = F.when(partition < partitions, F.col("log_offset") * partitions + partition).otherwise(too_many)
+    return decoded.where(is_kind(WELL_FORMED)).select(
+        arrival_no.alias("arrival_no"), *RIDE_FIELDS, F.col("logged_at").alias("arrived_at")
+    )
+
+
 def kind_counts() -> list[Column]:
     """Aggregates over decoded messages: how many there are, and how many of each kind."""
     return [

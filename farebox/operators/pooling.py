@@ -73,10 +73,12 @@ def shareable_rides(
         .withColumns({"passenger": F.xxhash64("passenger_id"), "time": micros("started_at")})
         .withColumn("cell", F.struct("event_date", *(reach.cell_index(a, F.col(a)).alias(a) for a in _AXES)))
     )
+    # Copies of a trip are compared once, so they need no shards. A rough count of the rest will do.
+    distinct_trips = F.approx_count_distinct(F.xxhash64("passenger", *_AXES), rsd=0.3)
     cells = materialize(
         candidates.groupBy("cell").agg(
             *_amounts(),
-            F.ceil(F.count("*") / trips_per_shard).alias("shards"),
+            F.greatest(F.ceil(distinct_trips / trips_per_shard), F.lit(1)).alias("shards"),
             F.when(F.min("passenger") == F.max("passenger"), F.min("passenger")).alias("only_passenger"),
             *(F.min(axis).alias(f"low_{axis}") for axis in _AXES),
             *(F.max(axis).alias(f"high_{axis}") for axis in _AXES),

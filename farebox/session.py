@@ -19,6 +19,7 @@ def build_session(master: str | None = None, options: Mapping[str, object] | Non
         map={
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
+            "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             **(options or {}),
         }

@@ -22,6 +22,10 @@ _SAMPLE_ROWS = 100_000
 # Packed files aim a little below the target, because their sizes vary around the estimate.
 _FILL = 0.9
 
+# Far more shuffle buckets than days, so that a quiet day rarely shares one with a busy day and is split
+# along with it. Spark merges the empty and the small ones again.
+_BUCKETS = 1_500
+
 _ADAPTIVE = "spark.sql.adaptive.enabled"
 
 
@@ -56,7 +60,7 @@ def balanced(rows: DataFrame, partition_by: str | None, file_bytes: int = TARGET
     needed = _write_settings(file_bytes // TYPICAL_ROW_BYTES, file_bytes)
     # Spark drops the hint unless adaptive execution is on already, and a stateful stream turns that off.
     with settings(rows.sparkSession, {_ADAPTIVE: True}):
-        return Layout(rows.hint("rebalance", partition_by) if partition_by else rows, needed)
+        return Layout(rows.hint("rebalance", _BUCKETS, partition_by) if partition_by else rows, needed)
 
 
 def packed(rows: DataFrame, group: Column, file_bytes: int = TARGET_FILE_BYTES) -> Layout:

@@ -87,17 +87,18 @@ class Table:
         known = self.spark.catalog.tableExists(self.name)
         if known:
             self._check_definition()
-        else:
+        if self.format == PARQUET:
+            self.files.make_folder(self.location)
+        if not known:
             partitioning = f"PARTITIONED BY ({self.partition_by})" if self.partition_by else ""
-            # Over a sink's log Spark would register no columns, so the table is pointed there afterwards.
-            location = f"{self.location}/_unattached" if self.is_stream_sink() else self.location
+            # At a sink's own folder Spark would register no columns, so the table is pointed there afterwards.
+            location = f"{self.location}/{SINK_LOG}" if self.is_stream_sink() else self.location
             self.spark.sql(
                 f"CREATE TABLE IF NOT EXISTS {self.name} ({self.schema.toDDL()}) USING {self.format} {partitioning} "
                 f"LOCATION {sql_text(location)} "
                 f"TBLPROPERTIES ('write.target-file-size-bytes' = '{self.file_bytes}')"
             )
         if self.format == PARQUET:
-            self.files.make_folder(self.location)
             self._catch_up(everything=not known)
         return self
 

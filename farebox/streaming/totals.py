@@ -37,7 +37,7 @@ _LATEST = {
 }
 _LATEST_TYPES = {name: RIDE_EVENT[field].dataType for name, field in _LATEST.items()}
 
-# The bucket is a hash of the driver.
+# The bucket is a hash of ``driver_id``.
 DRIVER_STATE = TableSpec(
     "driver_state", columns(driver_id=TEXT, rides=LONG, revenue=DOUBLE, **_LATEST_TYPES, bucket=INT), "bucket"
 )

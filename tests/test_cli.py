@@ -1,6 +1,7 @@
 import pytest
 
 from farebox import cli
+from farebox.plans.sql_parts import LOGGED_RIDES
 from farebox.sources.dataset import table_path
 from tests.support import connect
 
@@ -59,12 +60,24 @@ def test_a_strict_ingest_names_the_faulty_message(farebox, odd_dataset):
         farebox("ingest", "--strict", "--log", table_path(odd_dataset, "ride_messages"))
 
 
+def test_faulty_sql_ends_with_a_message(farebox, odd_dataset):
+    farebox("backfill", "--events", table_path(odd_dataset, "ride_events"))
+    with pytest.raises(SystemExit, match="tip_usd"):
+        farebox("sql", "SELECT tip_usd FROM rides")
+
+
 def test_a_live_result_gets_its_own_table(farebox, odd_dataset):
     farebox("maintain", "drivers", "--events", table_path(odd_dataset, "ride_events"))
     drivers = count(odd_dataset, "SELECT count(DISTINCT driver_id) FROM ride_events")
     assert drivers in farebox("sql", "SELECT count(*) FROM driver_state")
 
 
+def test_a_live_result_can_follow_the_log(farebox, odd_dataset):
+    farebox("maintain", "first-arrivals", "--log", table_path(odd_dataset, "ride_messages"))
+    kept = count(odd_dataset, f"SELECT count(DISTINCT ride_id) + count(*) - count(ride_id) FROM {LOGGED_RIDES}")
+    assert kept in farebox("sql", "SELECT count(*) FROM first_arrivals")
+
+
 def test_a_plan_can_be_written_out(spark, farebox, odd_dataset, tmp_path):
     farebox("plan", "total_rides", odd_dataset, "--output", tmp_path / "result", warehouse=False)
     written = spark.read.parquet(str(tmp_path / "result")).first()

@@ -1,6 +1,7 @@
 """The ingest over made-up messages, some of them deliberately faulty."""
 
 import time
+from dataclasses import replace
 from datetime import UTC, date, datetime
 
 import pytest
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from farebox import jobs, schemas
 from farebox.operators import dashboard
+from farebox.operators.rides import derive_rides
 from farebox.plans import sql_parts
 from farebox.plans.ingest import dashboard_freshness, stream_progress
 from farebox.sources import dataset
@@ -17,9 +19,9 @@ from farebox.sources.deliveries import Deliveries
 from farebox.sources.log import FolderLog
 from farebox.sources.table import TableError
 from farebox.streaming import freshness
-from farebox.streaming.ingest import Ingest, MalformedMessage, ingest_log, quarantine_of
+from farebox.streaming.ingest import Ingest, MalformedMessage, ingest_log, quarantine_of, store_events
 from farebox.streaming.replay import ingest_deliveries
-from farebox.streaming.runner import DRAIN, CheckpointMismatch, Run
+from farebox.streaming.runner import DRAIN, CheckpointMismatch, Run, finish
 from tests import odd_data
 from tests.support import Landing, assert_same_rows, connect, frame, local, ride, withdraw_last_commit
 
@@ -160,6 +162,19 @@ def test_a_backlog_can_be_cut_into_batches(spark, odd_dataset, database):
     assert_same_rows(database.rides().read(), connect(odd_dataset).sql(f"FROM {sql_parts.LOGGED_RIDES}").fetchall())
 
 
+def test_a_busy_day_is_shared_among_tasks_and_a_quiet_one_gets_one_file(spark, database, tmp_path):
+    start = F.when(F.col("id") % 100 > 0, F.lit("2024-03-10 12:00:00")).otherwise(F.lit("2024-03-11 12:00:00"))
+    rides = derive_rides(spark.range(40_000, numPartitions=8).withColumn("start", start), "id", "start")
+    rides.write.parquet(str(tmp_path / "events"))
+    table = replace(database.rides(), file_bytes=1024 * 1024)
+    finish(store_events(dataset.stream_files(spark, str(tmp_path / "events"), schemas.RIDE), table))
+
+    busy, quiet = (list(folder.glob("*.parquet")) for folder in sorted(local(table.location).glob("event_date=*")))
+    assert len({path.name.split("-")[1] for path in busy}) >= 3
+    assert max(path.stat().st_size for path in busy) <= table.file_bytes
+    assert len(quiet) == 1
+
+
 def test_a_live_ingest_commits_at_its_interval(log, database):
     log.send(("a", None))
     ingest = Ingest(log.stream(), database.rides(), Run(every_seconds=3600))

@@ -8,6 +8,7 @@ from collections import Counter
 from datetime import datetime
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from farebox import schemas
@@ -174,6 +175,15 @@ def test_a_malformed_message_is_given_its_first_fault(spark):
     assert {bytes(row.msg_value): row.fault for row in found} == faults
 
 
+def test_events_from_a_log_are_numbered_in_the_order_of_each_partition(spark):
+    decoded = messages.decode(log_of(spark, [b"{}", b"junk", b"{}", b"{}", b"{}"]))
+    events = messages.well_formed_events(decoded, partitions=3)
+    assert events.dtypes == frame(spark, [], schemas.RIDE_EVENT).dtypes
+    assert sorted(row.arrival_no for row in events.collect()) == [0, 8, 9, 13]
+    with pytest.raises(SparkRuntimeException, match="more than 2 partitions"):
+        messages.well_formed_events(decoded, partitions=2).collect()
+
+
 def test_field_usage_counts_every_strict_object(spark):
     values = TRICKY + corrupted(1000)
     objects = filter(None, map(strict_object, values))

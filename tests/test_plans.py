@@ -1,5 +1,7 @@
 """Every ready-made plan, over a sample dataset, over odd rows and over empty tables."""
 
+from pathlib import Path
+
 import pytest
 
 from farebox.plans import all_plans, sql_of
@@ -15,6 +17,11 @@ def dataset(request) -> str:
     return data_dir("sf0.01") if request.param == "sample" else request.getfixturevalue(f"{request.param}_dataset")
 
 
+def test_the_readme_lists_every_plan():
+    readme = (Path(__file__).parent.parent / "README.md").read_text()
+    assert [name for name in PLANS if f"`{name}`" not in readme] == []
+
+
 @pytest.mark.parametrize("name", WITH_SQL)
 def test_plan_gives_what_its_sql_states(spark, dataset, name):
     assert_matches_sql(PLANS[name](spark, dataset), connect(dataset), sql_of(PLANS[name]))
