@@ -119,8 +119,8 @@ def well_formed_rides(decoded: DataFrame) -> DataFrame:
 def well_formed_events(decoded: DataFrame, partitions: int = LOG_PARTITIONS) -> DataFrame:
     """The ride events that decoded messages stand for, from a log with at most that many ``partitions``.
 
-    ``arrival_no`` is unique and follows each partition's order. A resent ride has the same key, and so the
-    same partition, which puts it behind its original.
+    ``arrival_no`` is unique and follows each partition's order, so a ride that is resent under the same key
+    comes behind its original. Across partitions a log has no order, and the numbers imply none.
     """
     partition = F.col("log_partition")
     too_many = F.raise_error(F.lit(f"The log has more than {partitions} partitions."))
