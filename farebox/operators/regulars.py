@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from farebox.functions.basics import present
 from farebox.operators.skew import lookup
-from farebox.session import materialize
+from farebox.session import materialize, write_and_reread
 
 
 def rider_groups(rides: DataFrame, min_rides: int = 3) -> DataFrame:
@@ -44,9 +44,9 @@ def component_roots(edges: DataFrame) -> DataFrame:
     "Connected Components in MapReduce and Beyond", 2014) alternate until every component is a star. That
     takes about the logarithm of the longest chain, and the edges never grow in number.
     """
-    edges = _tidy(edges)
+    edges = materialize(_tidy(edges))
     while not _only_stars(edges):
-        edges = _small_star(_large_star(edges))
+        edges = write_and_reread(_small_star(materialize(_large_star(edges))), "edges")
     return edges
 
 
@@ -54,7 +54,7 @@ def _tidy(edges: DataFrame) -> DataFrame:
     """Each edge once, from its greater end to its lesser one."""
     ends = ("node", "parent")
     directed = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("parent"))
-    return materialize(directed.where(F.col("node") != F.col("parent")).distinct())
+    return directed.where(F.col("node") != F.col("parent")).distinct()
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

@@ -76,6 +76,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def write_and_reread(rows: DataFrame, purpose: str) -> DataFrame:
+    """Like ``materialize``, for what one pass of a loop hands to the next.
+
+    A checkpoint inherits its plan's size estimate, which every join multiplies, so after a dozen passes Spark
+    spends longer on that number than on the rows. The size of a written table is measured.
+    """
+    folder = scratch_folder(rows.sparkSession, purpose)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few rows as a DataFrame. Passed as Arrow, they become part of the plan and start no Python worker."""
     fields = StructType.fromDDL(schema)

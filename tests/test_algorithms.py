@@ -117,6 +117,13 @@ def test_rider_groups_follow_chains_of_any_length(spark):
     assert_same_rows(regulars.rider_groups(frame(spark, rides)), groups_by_hand(rides))
 
 
+def test_a_chain_that_takes_many_passes_ends_as_one_star(spark):
+    length = 20_000
+    chain = spark.range(length).selectExpr("id + 1 AS node", "id AS parent")
+    roots = regulars.component_roots(chain).collect()
+    assert sorted(map(tuple, roots)) == [(node, 0) for node in range(1, length + 1)]
+
+
 def test_flow_rank_solves_the_walk(spark):
     chance = random.Random(13)
     places = [(chance.uniform(*LATITUDES), chance.uniform(*LONGITUDES)) for _ in range(40)]
