@@ -26,6 +26,9 @@ _FILL = 0.9
 # along with it. Spark merges the empty and the small ones again.
 _BUCKETS = 1_500
 
+# The most groups whose sizes are collected and broadcast: a few megabytes, and centuries of days.
+MOST_PACKED_GROUPS = 100_000
+
 _ADAPTIVE = "spark.sql.adaptive.enabled"
 
 
@@ -67,13 +70,15 @@ def packed(rows: DataFrame, group: Column, file_bytes: int = TARGET_FILE_BYTES)
     """Two passes, for bulk writes: each group gets as few equal files as keep each within ``file_bytes``.
 
     Every file has a task of its own, so a group with a third of all rows is written as fast as any other.
-    ``group`` is a partition value such as a day. One count per group is collected and broadcast back.
+    ``group`` is a partition value such as a day. One count per group is collected and broadcast back; with
+    more than ``MOST_PACKED_GROUPS`` of them, the rows are :func:`balanced` instead.
     """
     spark = rows.sparkSession
     counts = rows.groupBy(group.alias("_group")).count()
-    sizes = counts.collect()
-    if not sizes:
-        return balanced(rows, None, file_bytes)
+    sizes = counts.take(MOST_PACKED_GROUPS + 1)
+    if not 0 < len(sizes) <= MOST_PACKED_GROUPS:
+        layout = balanced(rows.withColumn("_group", group), "_group", file_bytes)
+        return Layout(layout.rows.drop("_group"), layout.settings)
 
     largest = max(size["count"] for size in sizes)
     rows_per_file = largest
