@@ -49,6 +49,7 @@ def empty_kilometres(rides: DataFrame, longest_pause: int = LONGEST_APPROACH) ->
 
     The ordered trips are cut into even blocks and paired within them. Only a driver's first and last trip of
     a day in a block go on to be paired across the cuts, so no task sorts all the trips of a busy account.
+    ``event_date`` says only where a trip is reported; one without it still takes its turn among the others.
     """
 
     def approach_km(previous: Column, trip: Column) -> Column:
@@ -58,28 +59,28 @@ def empty_kilometres(rides: DataFrame, longest_pause: int = LONGEST_APPROACH) ->
 
     trips = (
         rides.where((F.col("status") == COMPLETED) & present("driver_id", "started_at") & route_in_service_box())
-        .select("driver_id", "event_date", micros("started_at").alias("time"), *COORDINATES)
-        .distinct()
+        .groupBy("driver_id", micros("started_at").alias("time"), *COORDINATES)
+        .agg(F.max("event_date").alias("event_date"))
         .repartitionByRange("driver_id", "time", *COORDINATES)
         .withColumns({"block": F.spark_partition_id(), "trip": F.struct("time", *COORDINATES)})
     )
-    stretch = ["driver_id", "event_date", "block"]
     stretches = (
-        trips.withColumn("previous", F.lag("trip").over(Window.partitionBy(*stretch).orderBy("trip")))
+        trips.withColumn("previous", F.lag("trip").over(Window.partitionBy("driver_id", "block").orderBy("trip")))
         .withColumn("km", approach_km(F.col("previous"), F.col("trip")))
-        .groupBy(*stretch)
+        .groupBy("driver_id", "block", "event_date")
         .agg(
             F.count("*").alias("trips"),
             F.count("km").alias("approaches"),
             F.sum("km").alias("empty_km"),
-            F.min("trip").alias("first"),
+            F.min(F.when(F.col("previous").isNull(), F.col("trip"))).alias("unpaired"),
             F.max("trip").alias("last"),
         )
     )
+    earlier_blocks = Window.partitionBy("driver_id").orderBy("block").rangeBetween(Window.unboundedPreceding, -1)
     zero = F.lit(0.0)
     return (
-        stretches.withColumn("previous", F.lag("last").over(Window.partitionBy("driver_id").orderBy("first")))
-        .withColumn("km", approach_km(F.col("previous"), F.col("first")))
+        stretches.withColumn("previous", F.max("last").over(earlier_blocks))
+        .withColumn("km", approach_km(F.col("previous"), F.col("unpaired")))
         .groupBy("driver_id", "event_date")
         .agg(
             F.sum("trips").alias("trips"),

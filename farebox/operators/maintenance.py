@@ -30,14 +30,16 @@ def backfill(table: Table, rides: DataFrame) -> None:
     table.append(table.packed(table_rows(rides)))
 
 
-def scan_range(rides: DataFrame, start: datetime, end: datetime) -> DataFrame:
+def scan_range(rides: DataFrame, start: datetime, end: datetime, *, undated: bool = False) -> DataFrame:
     """The rides that started from ``start`` up to but not at ``end``.
 
-    Spark prunes partitions only on the partition column, so the days are stated too.
+    Spark prunes partitions only on the partition column, so the days are stated too. The jobs here date every
+    ride that has a start. For rides that another writer dated, ``undated`` also searches those left without.
     """
-    last_day = (end - timedelta(microseconds=1)).date()
+    day = F.col("event_date")
+    spanned = day.between(start.date(), (end - timedelta(microseconds=1)).date())
     return rides.where(
-        F.col("event_date").between(start.date(), last_day)
+        (spanned | day.isNull() if undated else spanned)
         & (F.col("started_at") >= time_literal(start))
         & (F.col("started_at") < time_literal(end))
     )

@@ -109,8 +109,10 @@ def driver_repositioning(spark: SparkSession, data_dir: str) -> DataFrame:
 
 DRIVER_REPOSITIONING_SQL = f"""
 WITH trips AS (
-  SELECT DISTINCT driver_id, event_date, started_at, pickup_lat, pickup_lon, dropoff_lat, dropoff_lon FROM rides
+  SELECT driver_id, started_at, pickup_lat, pickup_lon, dropoff_lat, dropoff_lon, max(event_date) AS event_date
+  FROM rides
   WHERE status = 'completed' AND driver_id IS NOT NULL AND started_at IS NOT NULL AND {sql_parts.ROUTE_IN_BOX}
+  GROUP BY ALL
 ), approaches AS (
   SELECT *, CASE WHEN started_at <= lag(started_at) OVER in_turn + INTERVAL 2 HOUR THEN
     {sql_parts.km("pickup_lat - lag(dropoff_lat) OVER in_turn", "pickup_lon - lag(dropoff_lon) OVER in_turn")} END AS km

@@ -64,9 +64,9 @@ def scan_days(
     start: datetime = datetime(2024, 2, 28, 18),
     end: datetime = datetime(2024, 3, 1, 6),
 ) -> DataFrame:
-    """Store the rides by day, and read a range of time from just the days that it spans."""
+    """Store the rides by day, and read a range of time from just the days that it spans and the undated rides."""
     table = _stored_rides(spark, data_dir, Database.scratch(spark, "scan"))
-    return maintenance.scan_range(table.read(), start, end)
+    return maintenance.scan_range(table.read(), start, end, undated=True)
 
 
 SCAN_DAYS_SQL = "FROM rides WHERE started_at >= '2024-02-28 18:00:00' AND started_at < '2024-03-01 06:00:00'"

@@ -146,13 +146,21 @@ def with_dates(rows: list[dict]) -> list[dict]:
     return [{**row, "event_date": row["started_at"] and row["started_at"].date()} for row in rows]
 
 
+def _with_gaps(stored: list[dict]) -> list[dict]:
+    """Add copies and new rides that lack their date though they have a start, and the other way round."""
+    copies = [{**ride, "event_date": None} for ride in stored[::10]]
+    others = with_dates(rides(120, seed=6))
+    gaps = [{**ride, "event_date" if index % 3 else "started_at": None} for index, ride in enumerate(others)]
+    return stored + copies + gaps
+
+
 def write_dataset(folder: Path, empty: bool = False) -> str:
     """Write every table as a folder of three files. An ``empty`` dataset keeps only its saved cards."""
     stored = with_dates(rides(600, seed=1))
     card_fields = schemas.SAVED_CARD.names[3:]
     prices = [1.5, 2.5, None, float("nan"), float("inf")]
     tables = {
-        "rides": (stored, schemas.STORED_RIDE),
+        "rides": (_with_gaps(stored), schemas.STORED_RIDE),
         "ride_events": (events(400, seed=2), schemas.RIDE_EVENT),
         "ride_messages": (_messages(stored), schemas.MESSAGE),
         "raw_trips": (_trips(stored), schemas.RAW_TRIP),
