@@ -11,6 +11,7 @@ from farebox.functions.basics import any_of, one_of, present, whole_match
 from farebox.functions.geo import route_km
 from farebox.functions.labels import UUID_PATTERN, padded_id_pattern
 from farebox.functions.tariff import metered_fare
+from farebox.operators.rides import table_rows, with_event_date
 from farebox.schemas import DATE, RIDE, RIDE_FIELDS, STORED_RIDE, TEXTS, columns
 from farebox.session import materialize, settings
 from farebox.sources.catalog import RIDES_TABLE, Database
@@ -151,23 +152,28 @@ def reconcile(logged: DataFrame, stored: DataFrame) -> DataFrame:
     """Compare the rides in the log with those in the table, day by day, copy for copy.
 
     ``altered_ids`` counts the ride ids with unmatched copies on both sides. The log holds a few days and
-    the table all history, so the table's other days are only counted.
+    the table all history, so the table's other days are only counted. A ride belongs to the day on which it
+    started, even if it is stored under another day or none.
     """
     in_log = materialize(logged.groupBy(*STORED_RIDE.names).agg(F.count("*").alias("log_rows")))
     on_logged_day = one_of("event_date", [row[0] for row in in_log.select("event_date").distinct().collect()])
-    in_table = stored.where(on_logged_day).select(*STORED_RIDE.names, F.lit(1).alias("table_rows"))
-    other_days = stored.where(~on_logged_day).groupBy("event_date").agg(F.count("*").alias("table_rows"))
+    dates = with_event_date(stored.select(F.col("event_date").alias("stored_under"), "started_at"))
+    days = materialize(dates.groupBy("stored_under", "event_date").agg(F.count("*").alias("table_rows")))
+    partitions = [row[0] for row in days.where(on_logged_day).select("stored_under").distinct().collect()]
+    compared = table_rows(stored.where(one_of("event_date", partitions))).where(on_logged_day)
+    in_table = compared.withColumn("table_rows", F.lit(1))
+    other_days = days.where(~on_logged_day).drop("stored_under")
 
     def total(name: str) -> Column:
         return F.coalesce(F.sum(name), F.lit(0)).alias(name)
 
-    log_rows, table_rows, matched = F.col("log_rows"), F.col("table_rows"), F.col("matched")
+    sent, kept, matched = F.col("log_rows"), F.col("table_rows"), F.col("matched")
     return (
         in_log.unionByName(in_table, allowMissingColumns=True)
         .unionByName(other_days, allowMissingColumns=True)
         .groupBy(*STORED_RIDE.names)
         .agg(total("log_rows"), total("table_rows"))
-        .withColumn("matched", F.least(log_rows, table_rows))
+        .withColumn("matched", F.least(sent, kept))
         .groupBy("event_date", "ride_id")
         .agg(total("log_rows"), total("table_rows"), total("matched"))
         .groupBy("event_date")
@@ -175,8 +181,8 @@ def reconcile(logged: DataFrame, stored: DataFrame) -> DataFrame:
             total("log_rows"),
             total("table_rows"),
             total("matched"),
-            F.sum(log_rows - matched).alias("only_in_log"),
-            F.sum(table_rows - matched).alias("only_in_table"),
-            F.count_if(present("ride_id") & (log_rows > matched) & (table_rows > matched)).alias("altered_ids"),
+            F.sum(sent - matched).alias("only_in_log"),
+            F.sum(kept - matched).alias("only_in_table"),
+            F.count_if(present("ride_id") & (sent > matched) & (kept > matched)).alias("altered_ids"),
         )
     )

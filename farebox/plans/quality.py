@@ -75,7 +75,8 @@ def reconcile_log_and_table(spark: SparkSession, data_dir: str) -> DataFrame:
 RECONCILE_LOG_AND_TABLE_SQL = f"""
 WITH copies AS (
   SELECT * EXCLUDE (side), count(*) FILTER (side = 'log') AS logged, count(*) FILTER (side = 'table') AS kept
-  FROM (SELECT *, 'log' AS side FROM {sql_parts.LOGGED_RIDES} UNION ALL SELECT *, 'table' FROM rides) GROUP BY ALL
+  FROM (SELECT *, 'log' AS side FROM {sql_parts.LOGGED_RIDES}
+        UNION ALL SELECT * REPLACE (started_at::DATE AS event_date), 'table' FROM rides) GROUP BY ALL
 ), ids AS (
   SELECT event_date, ride_id, sum(logged) AS logged, sum(kept) AS kept, sum(least(logged, kept)) AS same
   FROM copies GROUP BY event_date, ride_id
