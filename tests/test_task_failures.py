@@ -50,7 +50,8 @@ def test_every_message_is_stored_and_counted_once(spark, odd_dataset, flaky, dat
 def test_a_backfill_writes_every_ride_once(spark, odd_dataset, flaky, database):
     rides = dataset.read(spark, odd_dataset, "rides")
     maintenance.backfill(database.rides(), flaky(rides))
-    assert_same_rows(database.rides().read(), rides)
+    dated = connect(odd_dataset).sql("SELECT * REPLACE (started_at::DATE AS event_date) FROM rides").fetchall()
+    assert_same_rows(database.rides().read(), dated)
 
 
 def test_positions_have_no_gaps_and_no_repeats(spark, flaky):
