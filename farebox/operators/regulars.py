@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farebox.functions.basics import present
+from farebox.operators.components import component_roots
 from farebox.operators.skew import lookup
-from farebox.session import materialize, write_and_reread
+from farebox.session import materialize
 
 
 def rider_groups(rides: DataFrame, min_rides: int = 3) -> DataFrame:
@@ -35,43 +36,3 @@ def rider_groups(rides: DataFrame, min_rides: int = 3) -> DataFrame:
         F.count_if(F.col("kind") == "passenger").alias("passengers"),
     )
     return lookup(members, sizes, ["group_id"]).select("kind", "member_id", "group_id", "drivers", "passengers")
-
-
-def component_roots(edges: DataFrame) -> DataFrame:
-    """For each ``node`` but the least of its connected component, that least node as its ``parent``.
-
-    ``edges`` joins ``node`` and ``parent``, in either order. Large-star and small-star steps (Kiveris et al.,
-    "Connected Components in MapReduce and Beyond", 2014) alternate until every component is a star. That
-    takes about the logarithm of the longest chain, and the edges never grow in number.
-    """
-    edges = materialize(_tidy(edges))
-    while not _only_stars(edges):
-        edges = write_and_reread(_small_star(materialize(_large_star(edges))), "edges")
-    return edges
-
-
-def _tidy(edges: DataFrame) -> DataFrame:
-    """Each edge once, from its greater end to its lesser one."""
-    ends = ("node", "parent")
-    directed = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("parent"))
-    return directed.where(F.col("node") != F.col("parent")).distinct()
-
-
-def _large_star(edges: DataFrame) -> DataFrame:
-    """Tie each node's greater neighbours to the least of the node and its neighbours."""
-    least = edges.groupBy(F.col("node").alias("parent")).agg(F.min("parent").alias("least"))
-    return _tidy(lookup(edges, least, ["parent"]).select("node", F.coalesce("least", "parent").alias("parent")))
-
-
-def _small_star(edges: DataFrame) -> DataFrame:
-    """Tie each node and its lesser neighbours to the least of them."""
-    tied = lookup(edges, edges.groupBy("node").agg(F.min("parent").alias("least")), ["node"])
-    other_end = F.when(F.col("parent") == F.col("least"), F.col("node")).otherwise(F.col("parent"))
-    return _tidy(tied.select(other_end.alias("node"), F.col("least").alias("parent")))
-
-
-def _only_stars(edges: DataFrame) -> bool:
-    """Whether every node that has a parent has no other edge."""
-    ends = edges.select(F.posexplode(F.array("node", "parent")).alias("side", "end"))
-    degrees = ends.groupBy("end").agg(F.count_if(F.col("side") == 0).alias("parents"), F.count("*").alias("edges"))
-    return degrees.where((F.col("parents") > 0) & (F.col("edges") > 1)).isEmpty()
