@@ -55,6 +55,11 @@ def with_fields(rows: DataFrame, record: Column, names: Sequence[str]) -> DataFr
     return rows.withColumns({name: F.col(held)[name] for name in names}).drop(held)
 
 
+def rows_that_pass(documents: DataFrame, judge: Callable[[DataFrame], DataFrame], verdict: Column) -> DataFrame:
+    """The rows for which ``verdict`` holds once ``judge`` has added its columns, with their own columns as they were."""
+    return judge(documents.select(F.struct("*").alias("document"), "text")).where(verdict).select("document.*")
+
+
 def text_function(
     compute: Callable[[pa.Array], pa.Array | list], returns: str, slice_bytes: int
 ) -> Callable[[ColumnOrName], Column]:

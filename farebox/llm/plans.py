@@ -11,8 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.llm import warc
-from farebox.llm.columns import or_empty
+from farebox.llm.columns import in_fold, or_empty
+from farebox.llm.decontamination import find_leaks
+from farebox.llm.html_extraction import extract_text, train_extractor
+from farebox.llm.jaccard_join import Similarity, similar_documents
+from farebox.llm.language_id import identify_languages, train_language_model
+from farebox.llm.lm_scoring import read_vocabulary, score_texts, train_subword_model
 from farebox.llm.mixing import mix_sources
+from farebox.llm.quality_rules import MEASURES, judge_quality, learn_references
 from farebox.llm.token_counts import count_tokens
 from farebox.llm.url_filter import ALLOW, BLOCK, judge_urls, rule_table
 from farebox.session import scratch_folder
@@ -45,6 +51,13 @@ def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
     )
 
 
+def language_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's predicted language and its probability. A third is ``held_out`` of the training."""
+    documents = read(spark, data_dir, "documents").withColumn("held_out", in_fold("doc_id", 3, 1))
+    model = train_language_model(documents.where(~F.col("held_out")))
+    return identify_languages(documents, model).select("doc_id", "held_out", "lang_pred", "score")
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words a mix of 1.5 times the corpus takes from each document, using none more than twice."""
     return mix_sources(read(spark, data_dir, "documents"), SOURCE_WEIGHTS, MIX_VOLUME, MAX_EPOCHS).usage()
@@ -73,6 +86,12 @@ QUALIFY row_number() OVER (PARTITION BY n ORDER BY length(r.host || r.path) DESC
 """
 
 
+def main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each page, and its length in characters."""
+    extracted = extract_text(read(spark, data_dir, "pages"), train_extractor())
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
 def warc_revisits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive every page, storing each payload once, and report each record as it is read back."""
     folder = scratch_folder(spark, "warc")
@@ -93,3 +112,37 @@ SELECT page_id, strlen(payload) AS payload_bytes,
        if(page_id = first, 'response', 'revisit') AS record_type, if(page_id = first, NULL, first) AS refers_to
 FROM payloads
 """
+
+
+def lattice_scores(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's log10 probability by subword lattice and by word counts. A seventh is ``held_out``."""
+    documents = read(spark, data_dir, "documents").select("doc_id", "text", in_fold("doc_id", 7, 2).alias("held_out"))
+    vocabulary = read_vocabulary(_vocabulary("piece_bpe_32k.model", tokenizer_dir))
+    model = train_subword_model(documents.where(~F.col("held_out")), vocabulary)
+    train_tokens = F.lit(model.n_tokens).cast("long").alias("train_tokens")
+    scored = score_texts(documents, model)
+    return scored.select("doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score")
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document is ``contaminated`` with benchmark items, by how many, and in how many characters."""
+    searched = find_leaks(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
+    leaked = F.aggregate("leaks", F.lit(0).cast("long"), lambda total, leak: total + leak["end"] - leak["start"])
+    return searched.select(
+        "doc_id",
+        (F.size("leaks") > 0).alias("contaminated"),
+        F.size(F.array_distinct("leaks.item_id")).cast("long").alias("n_items"),
+        leaked.alias("leaked_chars"),
+    )
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's base measures, its distances to the nearest language of the corpus, and whether it is kept."""
+    documents = read(spark, data_dir, "documents")
+    judged = judge_quality(documents, learn_references(documents))
+    return judged.select("doc_id", *MEASURES, "kept", "reference_lang", "char_distance", "word_distance")
+
+
+def similar_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group and number of links, where a link is 85% Jaccard similarity of four-word shingles."""
+    return similar_documents(read(spark, data_dir, "documents"), Similarity(width=4, percent=85))
