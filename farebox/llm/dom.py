@@ -7,10 +7,10 @@ from html import unescape
 
 import numpy as np
 
-KINDS, HINTS = 17, 5
+KINDS, HINTS = 17, 6
 TEXT, ROOT, PARAGRAPH, TITLE, HEADING, ARTICLE, SECTION, BOX, LIST, ITEM = range(10)
 TABLE, CELL, CHROME, HEADER, FORM, QUOTE, INLINE = range(10, KINDS)
-NO_HINT, CONTENT_HINT, MIXED_HINT, BOILERPLATE_HINT, HIDDEN = range(HINTS)
+NO_HINT, CONTENT_HINT, HEADER_HINT, MIXED_HINT, BOILERPLATE_HINT, HIDDEN = range(HINTS)
 
 # The attribute by which a labelled page says that an element's text is content ("1") or isn't ("0").
 LABEL_ATTRIBUTE = "data-content"
@@ -72,6 +72,9 @@ _BOILERPLATE_WORDS = re.compile(
 _LAYOUT_CLASS = re.compile(r"(?<!\S)(?:has|with|no|without|tag|category)[-_]\S*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
+# The fields of a node while its page is read.
+_PARENT, _DEPTH, _, _, _LABEL, _END, _CHARS, _LINK_CHARS = range(8)
+
 
 class Forest:
     """The nodes of many pages. Node ``n`` and its descendants are ``n`` up to ``end[n]``; only leaves have text.
@@ -86,9 +89,8 @@ class Forest:
         for page in pages:
             self._parts.append([])
             self._read(page)
-        columns = np.array(self._nodes, np.int64).reshape(-1, 9).T
-        self.parent, self.depth, self.kind, self.hint, self.label, self.end = columns[:6]
-        self.chars, self.link_chars, self.last_char = columns[6:]
+        columns = np.array(self._nodes, np.int64).reshape(-1, 8).T
+        self.parent, self.depth, self.kind, self.hint, self.label, self.end, self.chars, self.link_chars = columns
         self.page = np.cumsum(self.kind == ROOT) - 1
 
     def totals(self, values: np.ndarray) -> np.ndarray:
@@ -116,7 +118,7 @@ class Forest:
             while len(stack) > depth:
                 tag, node, _ = stack.pop()
                 open_at[tag].pop()
-                nodes[node][5] = len(nodes)
+                nodes[node][_END] = len(nodes)
                 if blocks[-1] == len(stack):
                     blocks.pop()
 
@@ -125,9 +127,10 @@ class Forest:
             text = unescape(page[at : markup.start() if markup else None])
             if visible := text.strip():
                 _, holder, in_link = stack[-1]
-                if leaf is None or nodes[leaf][0] != holder or leaf != len(nodes) - 1:
+                if leaf is None or nodes[leaf][_PARENT] != holder or leaf != len(nodes) - 1:
                     leaf = self._add(holder, TEXT, NO_HINT, None)
-                nodes[leaf][6:] = nodes[leaf][6] + len(visible), nodes[leaf][7] + len(visible) * in_link, ord(visible[-1])
+                nodes[leaf][_CHARS] += len(visible)
+                nodes[leaf][_LINK_CHARS] += len(visible) * in_link
             if text:
                 parts.append((leaf if visible else -1, text))
             if not markup:
@@ -161,23 +164,24 @@ class Forest:
                 open_at[tag].append(len(stack))
                 stack.append((tag, holder, in_link or tag == "a"))
         close(1)
-        nodes[stack[0][1]][5] = len(nodes)
+        nodes[stack[0][1]][_END] = len(nodes)
 
     def _add(self, parent: int, kind: int, hint: int, label: int | None) -> int:
         nodes = self._nodes
-        depth = nodes[parent][1] + 1 if parent >= 0 else 0
-        nodes.append([parent, depth, kind, hint, nodes[parent][4] if label is None else label, len(nodes) + 1, 0, 0, 0])
+        depth = nodes[parent][_DEPTH] + 1 if parent >= 0 else 0
+        label = nodes[parent][_LABEL] if label is None else label
+        nodes.append([parent, depth, kind, hint, label, len(nodes) + 1, 0, 0])
         return len(nodes) - 1
 
     def _marks(self, attributes: str) -> tuple[int, int | None]:
         """What the attributes hint at, and the label that they give."""
         if attributes not in self._attributes:
             values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
-            names = _LAYOUT_CLASS.sub("", " ".join(values.get(name, "") for name in ("class", "id", "role", "itemprop")))
-            words = [word.lower() for word in _NAME_PART.findall(names)]
+            names = " ".join(values.get(name, "") for name in ("class", "id", "role", "itemprop"))
+            words = [word.lower() for word in _NAME_PART.findall(_LAYOUT_CLASS.sub("", names))]
             good, bad = (any(map(pattern.fullmatch, words)) for pattern in (_CONTENT_WORDS, _BOILERPLATE_WORDS))
-            hint = (MIXED_HINT if good else BOILERPLATE_HINT) if bad else CONTENT_HINT if good else NO_HINT
-            if "hidden" in values or values.get("aria-hidden") == "true" or _HIDING_STYLE.search(values.get("style", "")):
-                hint = HIDDEN
+            hidden = "hidden" in values or _HIDING_STYLE.search(values.get("style", ""))
+            cases = {HIDDEN: hidden, MIXED_HINT: good and bad, BOILERPLATE_HINT: bad, CONTENT_HINT: good}
+            hint = next((hint for hint, holds in cases.items() if holds), HEADER_HINT if "header" in words else NO_HINT)
             self._attributes[attributes] = hint, {"0": 0, "1": 1}.get(values.get(LABEL_ATTRIBUTE))
         return self._attributes[attributes]

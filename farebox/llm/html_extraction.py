@@ -21,15 +21,17 @@ from farebox.llm.tree_crf import TreeCRF
 
 FRAME, CONTENT, BOILERPLATE = range(3)
 
-_LENGTHS = (1, 8, 20, 50, 120, 300, 1000)
+_LENGTHS = (1, 12, 40, 120, 300)
 _SHARES = (0.01, 0.1, 0.3, 0.6, 0.9, 0.999)
-_SENTENCE_ENDS = [ord(char) for char in ".!?…。\"”"]
 _ABSENT, _IS, _HOLDS, _INSIDE, _BEFORE, _AFTER = range(6)
+# In the search for a page's body, text inside an article or main element counts this many times.
+_IN_ARTICLE_WEIGHT = 4
+_RULED_OUT = -1e6
 _SLICE_BYTES = 2 << 20
 
 
 def train_extractor(
-    labelled: DataFrame | None = None, max_pages: int = 2000, n_starter_pages: int = 300, steps: int = 100
+    labelled: DataFrame | None = None, max_pages: int = 2000, n_starter_pages: int = 400, steps: int = 100
 ) -> TreeCRF:
     """Fit the model to starter pages in common layouts and to up to ``max_pages`` of ``labelled``, chosen by hash.
 
@@ -44,7 +46,12 @@ def train_extractor(
         raise ValueError("The extractor needs at least one page to learn from.")
     forest = Forest(pages)
     features, n_features = _features(forest)
-    return TreeCRF.fit(forest.parent, forest.depth, features, _states(forest), (n_features, 3), steps, penalty=0.3)
+    # The first features are the kinds of node and then the hints; each node has one of either.
+    fixed = np.zeros((n_features, 3, 3))
+    fixed[: dom.KINDS, [CONTENT, BOILERPLATE, BOILERPLATE], [FRAME, FRAME, CONTENT]] = _RULED_OUT
+    fixed[[dom.TEXT, dom.PARAGRAPH, dom.TITLE, dom.HEADING], :, FRAME] = _RULED_OUT
+    fixed[dom.KINDS + dom.HIDDEN, :, [FRAME, CONTENT]] = _RULED_OUT
+    return TreeCRF.fit(forest.parent, forest.depth, features, _states(forest), fixed, steps, penalty=0.3)
 
 
 def extract_text(pages: DataFrame, model: TreeCRF) -> DataFrame:
@@ -80,20 +87,20 @@ def _features(forest: Forest) -> tuple[np.ndarray, int]:
     """A row of feature numbers for each slot, and how many features there are."""
     kind, hint, leaf = forest.kind, forest.hint, forest.kind == dom.TEXT
     chars, in_links = forest.totals(forest.chars), forest.totals(forest.link_chars)
-    marked = np.isin(kind, (dom.CHROME, dom.FORM)) | (hint >= dom.MIXED_HINT)
-    # A mark on something that holds a page's title describes the page, as does a form around all of it.
-    marked &= (forest.totals(kind == dom.TITLE) == 0) | (hint == dom.BOILERPLATE_HINT) | (kind == dom.CHROME)
+    # A form or a doubtful name around the title, or around nearly everything, describes the page and not a part.
+    wraps_page = (forest.totals(kind == dom.TITLE) > 0) | (chars > 0.9 * chars[kind == dom.ROOT][forest.page])
+    doubtful = (kind == dom.FORM) | (hint == dom.MIXED_HINT)
+    marked = (kind == dom.CHROME) | (hint >= dom.BOILERPLATE_HINT) | (doubtful & ~wraps_page)
     set_apart = forest.under(marked)
+    in_header = forest.under((kind == dom.HEADER) | (hint == dom.HEADER_HINT))
     plain = (forest.chars - forest.link_chars) * ~set_apart
-    title, body, core = _landmarks(forest, plain)
+    title, body, core = _landmarks(forest, plain, in_header)
 
     length = np.digitize(chars, _LENGTHS), len(_LENGTHS) + 1
     links = np.digitize(in_links / np.maximum(chars, 1), _SHARES), len(_SHARES) + 1
     plain_totals = forest.totals(plain)
     share = np.digitize(plain_totals / np.maximum(plain_totals[kind == dom.ROOT][forest.page], 1), _SHARES), links[1]
     run_length = np.digitize(chars / np.maximum(forest.totals(leaf), 1), _LENGTHS), length[1]
-    last_leaf = np.maximum.accumulate(np.where(leaf, np.arange(len(kind)), 0))[forest.end - 1]
-    sentence = np.isin(forest.last_char[last_leaf], _SENTENCE_ENDS), 2
     own_kind, parent_kind = (kind, dom.KINDS), (kind[forest.parent] * (forest.parent >= 0), dom.KINDS)
     to_title, to_body, to_core = ((_relation(forest, landmark), _AFTER + 1) for landmark in (title, body, core))
 
@@ -101,14 +108,16 @@ def _features(forest: Forest) -> tuple[np.ndarray, int]:
         [own_kind],
         [(hint, dom.HINTS)],
         [(marked, 2), (set_apart, 2)],
-        [(forest.totals(kind == dom.FORM) > 0, 2), share],
+        [(forest.totals(kind == dom.FORM) > 0, 2), to_core],
+        [share],
         [own_kind, parent_kind],
         [own_kind, links],
         [(leaf, 2), length],
         [links, run_length],
-        [(leaf, 2), sentence],
         [to_title, to_body],
-        [to_core],
+        [to_core, (set_apart, 2)],
+        [to_title, (in_header, 2)],
+        [to_core, (in_header, 2)],
         [to_core, own_kind],
     )
     rows, n_features = [], 0
@@ -119,14 +128,15 @@ def _features(forest: Forest) -> tuple[np.ndarray, int]:
     return np.stack(rows), n_features
 
 
-def _landmarks(forest: Forest, plain: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _landmarks(forest: Forest, plain: np.ndarray, in_header: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For each page its title, the element with the most text of its own, and the lowest that holds both; or -1."""
     nodes, kind = np.arange(len(plain)), forest.kind
     lines = np.isin(kind, (dom.PARAGRAPH, dom.TITLE, dom.HEADING, dom.QUOTE, dom.ITEM, dom.LIST))
     holder = np.maximum(forest.parent, 0)
     for _ in range(3):
         holder = np.where(lines[holder], forest.parent[holder], holder)
-    body = _best(forest, np.bincount(holder, plain, len(nodes)))
+    weight = plain * ~in_header * np.where(forest.under(kind == dom.ARTICLE), _IN_ARTICLE_WEIGHT, 1)
+    body = _best(forest, np.bincount(holder, weight, len(nodes)))
 
     titled = (kind == dom.TITLE) & (forest.totals(plain) > 0) & (nodes < forest.end[body][forest.page])
     title = _best(forest, titled * (nodes + 1))

@@ -9,7 +9,7 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farebox.functions.basics import constant_array, let, one_of
+from farebox.functions.basics import computed_once, constant_array, let, one_of
 from farebox.llm.columns import SPACE, WORD, or_empty, unused_name, with_fields, words
 from farebox.operators.ordering import top_per_group
 from farebox.session import write_and_reread
@@ -41,31 +41,28 @@ class Reference:
 
 @dataclass(frozen=True)
 class Limits:
-    """Distances are Jensen-Shannon distances in bits, from 0 to 1.
+    """``distance`` bounds the root of the summed squares of a text's two Jensen-Shannon distances.
 
-    A histogram of few items is far from its source by chance, so each is judged only from a least length on, and
-    its squared limit is raised by its ``noise`` over the number of words.
+    The histograms of a short text are far from its language by chance. So they are judged only from
+    ``min_words_to_compare`` on, and the squared bound is raised by ``noise`` over the number of words.
     """
 
     min_words: int = 10
     max_repeat_percent: int = 20
-    char_distance: float = 0.2
-    char_noise: float = 2.0
-    min_words_for_chars: int = 10
-    word_distance: float = 0.27
-    word_noise: float = 5.0
-    min_words_for_words: int = 50
+    distance: float = 0.22
+    noise: float = 5.0
+    min_words_to_compare: int = 20
 
 
 class _Steps:
-    """Working columns, each computed once for a row however often later steps use it."""
+    """Working columns, each computed once for a row. Spark would otherwise copy some into the loops that use them."""
 
     def __init__(self, rows: DataFrame):
         self.rows, self.names = rows, []
 
     def hold(self, value: Column) -> Column:
         self.names.append(unused_name(self.rows, f"step{len(self.names)}"))
-        self.rows = self.rows.withColumn(self.names[-1], value)
+        self.rows = self.rows.withColumn(self.names[-1], computed_once(value))
         return F.col(self.names[-1])
 
 
@@ -106,8 +103,8 @@ def judge_quality(documents: DataFrame, references: Sequence[Reference], limits:
     ``word_chars`` counts the characters of words, ``n_symbols`` those of ``SYMBOLS``, ``n_dup_lines`` the lines
     with a word that equal an earlier line, and ``n_repeat_words`` the words in five-word windows that occur
     twice or more. ``base_failed`` marks too few words or too many repeated ones. A text is ``kept`` if it passes
-    that and some reference is within both limits. ``reference_lang`` and the distances are those of the nearest
-    reference, with ties going to the first language.
+    that and the nearest reference is within the limit. ``reference_lang`` and the two distances, in bits from 0
+    to 1, are those of that reference; a tie goes to the first language.
 
     A null text has no words. Without words or references the distances are null, and the base rules decide.
     Each row is judged alone, so repeated rows stay.
@@ -119,9 +116,11 @@ def judge_quality(documents: DataFrame, references: Sequence[Reference], limits:
     class_counts = steps.hold(class_counts)
     n_repeated = steps.hold(_repeated_words(steps, tokens))
     lines = steps.hold(F.filter(F.split(or_empty("text"), "\n"), lambda line: line.rlike(WORD)))
-    nearest = steps.hold(_nearest(steps, tokens, class_counts, references, limits))
+    nearest = steps.hold(_nearest(steps, tokens, class_counts, references))
 
     failed = (n_words < limits.min_words) | (100 * n_repeated > limits.max_repeat_percent * n_words)
+    bound = limits.distance**2 + F.try_divide(F.lit(limits.noise), n_words)
+    too_far = (n_words >= limits.min_words_to_compare) & (nearest["squares"] > bound)
     counts = (
         n_words,
         F.length(or_empty("text")) - class_counts[0],
@@ -133,7 +132,7 @@ def judge_quality(documents: DataFrame, references: Sequence[Reference], limits:
         *(count.cast("long") for count in counts),
         failed,
         *(nearest[name] for name in ("lang", "char_distance", "word_distance")),
-        ~failed & ~F.coalesce(nearest["too_far"], F.lit(False)),
+        ~failed & ~F.coalesce(too_far, F.lit(False)),
     )
     record = F.struct(*(value.alias(name) for name, value in zip(MEASURES + VERDICT, values, strict=True)))
     return with_fields(steps.rows, record, MEASURES + VERDICT).drop(*steps.names)
@@ -187,10 +186,8 @@ def _repeated_words(steps: _Steps, tokens: Column) -> Column:
     return F.coalesce(_sum(fresh), F.lit(0)).cast("long")
 
 
-def _nearest(
-    steps: _Steps, tokens: Column, class_counts: Column, references: Sequence[Reference], limits: Limits
-) -> Column:
-    """The distances to the nearest reference that is within the limits, or failing that to the nearest of all."""
+def _nearest(steps: _Steps, tokens: Column, class_counts: Column, references: Sequence[Reference]) -> Column:
+    """The reference with the least sum of squared distances. A text's common words are counted once for all."""
     n_words = F.size(tokens)
     listed = sorted({word for reference in references for word in reference.words})
     common = steps.hold(F.filter(tokens, lambda word: word.isin(listed)))
@@ -198,15 +195,10 @@ def _nearest(
     times = F.transform(seen, lambda word: F.size(common) - F.size(F.array_remove(common, word)))
     histogram = steps.hold(F.map_from_arrays(seen, times))
 
-    def beyond(distance: Column, limit: float, noise: float, min_words: int) -> Column:
-        return (n_words >= min_words) & (distance * distance > limit**2 + noise / n_words)
-
     def outcome(reference: Column, chars: Column, wording: Column) -> Column:
-        too_far = beyond(chars, limits.char_distance, limits.char_noise, limits.min_words_for_chars)
-        too_far |= beyond(wording, limits.word_distance, limits.word_noise, limits.min_words_for_words)
-        named = {"too_far": too_far, "both": chars + wording, "lang": reference["lang"]}
-        named |= {"char_distance": chars, "word_distance": wording}
-        return F.struct(*(value.alias(name) for name, value in named.items()))
+        squares = (chars * chars + wording * wording).alias("squares")
+        distances = chars.alias("char_distance"), wording.alias("word_distance")
+        return F.struct(squares, reference["lang"].alias("lang"), *distances)
 
     def compare(reference: Column) -> Column:
         own = F.transform(reference["words"], lambda word: F.coalesce(F.try_element_at(histogram, word), F.lit(0)))
@@ -217,8 +209,7 @@ def _nearest(
 
     shape = "struct<lang:string,class_shares:array<double>,words:array<string>,word_shares:array<double>>"
     compared = F.transform(constant_array([asdict(reference) for reference in references], shape), compare)
-    # The second mention of the histogram keeps Spark from building it anew for each word of each reference.
-    return F.when((n_words > 0) & histogram.isNotNull(), F.array_min(compared))
+    return F.when(n_words > 0, F.array_min(compared))
 
 
 def _sum(values: Column) -> Column:

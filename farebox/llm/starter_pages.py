@@ -4,9 +4,12 @@ The model sees structure and lengths, never words, so the pages are filled with
 """
 
 import random
+from collections.abc import Callable
 
 from farebox.llm.dom import LABEL_ATTRIBUTE
 
+Maker = Callable[[], str]
+
 _CONTENT, _EXCEPTION = f' {LABEL_ATTRIBUTE}="1"', f' {LABEL_ATTRIBUTE}="0"'
 
 
@@ -20,12 +23,12 @@ class _Page:
     def __init__(self, chance: random.Random):
         self.chance = chance
         self.semantic, self.named = chance.random() < 0.5, chance.random() < 0.65
-        self.longest = chance.choice([6, 30, 80, 200])
+        self.longest = chance.choice([30, 80, 250, 6 if self.named or self.semantic else 50])
 
     def html(self) -> str:
         before = self.some(0.7, self.masthead, self.menu) + self.some(0.35, self.notice, self.advert)
         beside = self.some(0.4, self.sidebar, self.advert, self.comments, self.related, self.form)
-        middle = self.article() if self.maybe(0.96) else ""
+        middle = "" if self.named and self.maybe(0.05) else self.article()
         ahead = self.some(0.15, self.sidebar, self.menu)
         if self.maybe(0.12):
             middle = f"<table><tr><td>{ahead}</td><td>{middle}</td><td>{beside}</td></tr></table>"
@@ -53,7 +56,10 @@ class _Page:
         if self.maybe(0.06):
             return "<br><br>".join(self.sentences() for _ in range(self.chance.randint(1, 5)))
         parts = (self.advert, self.notice, self.form, self.related, self.sidebar, self.hidden)
-        return "".join(line + self.inserted(self.chance.choice(parts)) * self.maybe(0.1) for line in self.lines())
+        lines = self.lines()
+        for _ in range(self.chance.choice([0, 0, 1, 2, 4])):
+            lines.insert(self.chance.randint(0, len(lines)), self.inserted(self.chance.choice(parts)))
+        return "".join(lines)
 
     def lines(self) -> list[str]:
         plain = "div" if self.maybe(0.08) else "p"
@@ -65,7 +71,11 @@ class _Page:
             lambda: f"<figure><img><figcaption>{self.sentences(12)}</figcaption></figure>",
             lambda: f"<table>{self.repeated(lambda: f'<tr><td>{self.words(1, 3)}<td>{self.words(1, 6)}')}</table>",
         )
-        count = self.chance.choice([0, 0, 1, 2, 4, 8])
+        if self.maybe(0.08):
+            # Verse and dialogue: however many short lines follow, they don't make an article boilerplate.
+            most = self.chance.choice([1, 3, 8])
+            return [makers[0](), *(f"<p>{self.words(1, most)}</p>" for _ in range(self.chance.randint(5, 80)))]
+        count = self.chance.choice([0, 0, 1, 2, 2, 4, 4, 8, 20])
         return [make() for make in (makers[0], *self.chance.choices(makers, [20, 3, 2, 2, 1, 1], k=count))]
 
     def masthead(self) -> str:
@@ -80,7 +90,11 @@ class _Page:
         return self.box("div", "cookie-notice", self.blurb() + self.some(0.5, self.link, lambda: "<button>xx</button>"))
 
     def advert(self) -> str:
-        return self.box(self.chance.choice(["div", "div", "aside"]), "ad", self.chance.choice([self.blurb, self.link])())
+        if self.named and self.maybe(0.3):
+            tag = self.chance.choice(["p", "p", "span", "figure"])
+            return f'<{tag} class="ad">{self.sentences(40)}</{tag}>'
+        inner = self.link() if self.maybe(0.3) else self.blurb()
+        return self.box(self.chance.choice(["div", "div", "aside"]), "ad", inner)
 
     def sidebar(self) -> str:
         return self.box("aside", "sidebar", self.some(0.7, self.heading, self.blurb, self.links))
@@ -106,9 +120,9 @@ class _Page:
         return self.box("footer", "footer", self.blurb() + self.some(0.4, self.links))
 
     def hidden(self) -> str:
-        return f"<div hidden>{self.blurb()}</div>"
+        return self.chance.choice(["<div hidden>{}</div>", "<p hidden>{}</p>"]).format(self.sentences(40))
 
-    def inserted(self, part) -> str:
+    def inserted(self, part: Maker) -> str:
         """A part inside the article. Unless it is mostly links, only its name can tell it from the text."""
         named, self.named = self.named, self.named or part != self.related
         html, self.named = part(), named
@@ -141,17 +155,15 @@ class _Page:
 
     def sentences(self, longest: int | None = None) -> str:
         text = self.words(1, longest or self.longest)
-        if self.maybe(0.15):
-            text = f"{text} {self.link()} {self.words(1, 10)}"
-        return text + "." * self.maybe(0.85)
+        return f"{text} {self.link()} {self.words(1, 10)}" if self.maybe(0.15) else text
 
     def words(self, least: int, most: int) -> str:
         return " ".join("x" * self.chance.randint(2, 8) for _ in range(self.chance.randint(least, most)))
 
-    def repeated(self, make) -> str:
+    def repeated(self, make: Maker) -> str:
         return "".join(make() for _ in range(self.chance.randint(1, 5)))
 
-    def some(self, probability: float, *makers) -> str:
+    def some(self, probability: float, *makers: Maker) -> str:
         return "".join(make() for make in makers if self.maybe(probability))
 
     def maybe(self, probability: float) -> bool:

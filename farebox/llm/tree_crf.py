@@ -10,13 +10,15 @@ import numpy as np
 
 from farebox.llm.adam import minimize
 
+_PAIR_PENALTY = 4
+
 
 @dataclass(frozen=True)
 class TreeCRF:
     weights: np.ndarray  # feature, parent's state, own state
 
     def edge_marginals(self, parent: np.ndarray, depth: np.ndarray, features: np.ndarray) -> np.ndarray:
-        """For each node, the joint probability of its parent's state and its own. ``features`` has a row for each slot."""
+        """Each node's joint probabilities of its parent's state and its own. ``features`` has a row for each slot."""
         potentials = sum(self.weights[slot] for slot in features)
         levels = np.split(np.argsort(depth, kind="stable"), np.cumsum(np.bincount(depth))[:-1])
         n_states = self.weights.shape[-1]
@@ -46,26 +48,30 @@ class TreeCRF:
         depth: np.ndarray,
         features: np.ndarray,
         states: np.ndarray,
-        shape: tuple[int, int],
+        fixed: np.ndarray,
         steps: int,
         penalty: float,
     ) -> "TreeCRF":
         """Maximize the likelihood of ``states``, less ``penalty`` times half the squared weights.
 
-        ``shape`` has the numbers of features and of states. The gradient is expected less observed feature counts.
+        The gradient is expected less observed feature counts. A weight is the sum of a ``fixed`` part, which can
+        rule a pair of states out, a part for the node's own state, and a more heavily penalized one for the pair.
+        So what is learnt under one state of the parent carries over to the others.
         """
-        n_features, n_states = shape
-        model = cls(np.zeros((n_features, n_states, n_states)))
+        n_features, _, n_states = fixed.shape
+        own, paired = np.zeros((n_features, 1, n_states)), np.zeros((n_features, n_states, n_states))
         observed = np.zeros((len(parent), n_states, n_states))
         observed[np.arange(len(parent)), np.append(states, 0)[parent], states] = 1.0
         # Nodes that have the same features are summed before their sums are spread over the features.
         patterns, pattern_of = np.unique(features, axis=1, return_inverse=True)
 
         def gradients() -> list[np.ndarray]:
-            excess = (model.edge_marginals(parent, depth, features) - observed).reshape(len(parent), -1)
+            expected = cls(fixed + own + paired).edge_marginals(parent, depth, features)
+            excess = (expected - observed).reshape(len(parent), -1)
             by_pattern = (np.tile(np.bincount(pattern_of.ravel(), pair), len(patterns)) for pair in excess.T)
             by_feature = np.stack([np.bincount(patterns.ravel(), pair, n_features) for pair in by_pattern], axis=1)
-            return [by_feature.reshape(model.weights.shape) + penalty * model.weights]
+            by_feature = by_feature.reshape(paired.shape)
+            return [by_feature.sum(1, keepdims=True) + penalty * own, by_feature + _PAIR_PENALTY * penalty * paired]
 
-        minimize([model.weights], gradients, steps, rate=0.2)
-        return model
+        minimize([own, paired], gradients, steps, rate=0.1)
+        return cls(fixed + own + paired)
