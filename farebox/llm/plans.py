@@ -1,17 +1,19 @@
 """Ready-made runs of the text operators over a dataset folder, with the settings that we use in production.
 
 Every public function takes ``(spark, data_dir)`` and returns one row for each row of its table. Where SQL can
-state a result, the constant ``<NAME>_SQL`` does so in DuckDB's dialect; the tests compare the two.
+state a result, or some of its columns, the constant below the function does so in DuckDB's dialect, and the
+tests compare the two.
 """
 
 import os
 from datetime import UTC, datetime
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.llm import warc
-from farebox.llm.columns import in_fold, or_empty
+from farebox.llm.columns import SPACE, WORD, in_fold, or_empty
 from farebox.llm.decontamination import find_leaks
 from farebox.llm.html_extraction import extract_text, train_extractor
 from farebox.llm.jaccard_join import Similarity, similar_documents
@@ -39,6 +41,21 @@ def _vocabulary(name: str, folder: str | None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def _words(text: str) -> str:
+    return f"regexp_extract_all(coalesce({text}, ''), '{WORD}')"
+
+
+def _lower(text: str) -> str:
+    return f"translate({text}, '{ascii_uppercase}', '{ascii_lowercase}')"
+
+
+def _crc32(number: str) -> str:
+    """DuckDB has no CRC-32, so the bits of the number's digits are fed through the polynomial one by one."""
+    bits = f"flatten([[(ascii(digit) >> k & 1)::BIGINT FOR k IN range(8)] FOR digit IN split({number}::VARCHAR, '')])"
+    step = "lambda crc, bit: xor(crc >> 1, (xor(crc, bit) & 1) * 3988292384)"
+    return f"xor(list_reduce({bits}, {step}, 4294967295), 4294967295)"
+
+
 def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's bytes and tokens, whether it is over 512 tokens, and how many characters fit in 512."""
     tokenizer = _vocabulary("byte_bpe_50k.json", tokenizer_dir)
@@ -69,14 +86,13 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("page_id", "host", "path", "rule", "verdict")
 
 
-URL_VERDICTS_SQL = r"""
+URL_VERDICTS_SQL = f"""
 WITH rules(verdict, host, path) AS (
     VALUES ('allow', 'com', '/'), ('block', 'example.com', '/en/'), ('allow', 'www.example.com', '/en/'),
            ('block', 'net', '/es/'), ('block', 'net', '/fr/')
 ), parts AS (
     SELECT row_number() OVER () AS n, page_id,
-           translate(regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1),
-                     'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host,
+           {_lower("regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1)")} AS host,
            regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path
     FROM pages
 )
@@ -124,6 +140,20 @@ def lattice_scores(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     return scored.select("doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score")
 
 
+WORD_BASELINE_SQL = rf"""
+WITH texts AS (
+    SELECT row_number() OVER () AS n, doc_id, coalesce({_crc32("doc_id")} % 7 = 2, false) AS held_out,
+           {_words(_lower("text"))} || [' '] AS tokens
+    FROM documents
+), tokens AS MATERIALIZED (SELECT n, doc_id, held_out, unnest(tokens) AS token FROM texts),
+counts AS (SELECT token, count(*) AS c FROM tokens WHERE NOT held_out GROUP BY token)
+SELECT doc_id, held_out, count(*) AS n_tokens, count(c) AS n_known, total AS train_tokens,
+       sum(log10((coalesce(c, 0) + 1) / (total + kinds + 1))) AS base_score
+FROM tokens LEFT JOIN counts USING (token), (SELECT coalesce(sum(c), 0)::BIGINT AS total, count(*) AS kinds FROM counts)
+GROUP BY n, doc_id, held_out, total
+"""
+
+
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document is ``contaminated`` with benchmark items, by how many, and in how many characters."""
     searched = find_leaks(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
@@ -143,6 +173,50 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("doc_id", *MEASURES, "kept", "reference_lang", "char_distance", "word_distance")
 
 
+BASE_MEASURES_SQL = rf"""
+WITH texts AS MATERIALIZED (
+    SELECT row_number() OVER () AS n, doc_id, coalesce(text, '') AS text, {_words("text")} AS words,
+           [line FOR line IN string_split(coalesce(text, ''), chr(10)) IF regexp_matches(line, '{WORD}')] AS lines
+    FROM documents
+), placed AS (SELECT n, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts),
+windows AS (
+    SELECT n, place, list(word) OVER (PARTITION BY n ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING) AS five
+    FROM placed QUALIFY len(five) = 5
+), repeated AS (
+    SELECT n, count(DISTINCT place + step) AS covered
+    FROM (FROM windows QUALIFY count(*) OVER (PARTITION BY n, five) > 1), range(5) AS steps(step) GROUP BY n
+)
+SELECT doc_id, len(words) AS n_words, length(regexp_replace(text, '{SPACE}', '', 'g')) AS word_chars,
+       len(regexp_extract_all(text, '[#*$%&|<>]')) AS n_symbols, len(lines) - len(list_distinct(lines)) AS n_dup_lines,
+       coalesce(covered, 0) AS n_repeat_words, n_words < 10 OR 100 * n_repeat_words > 20 * n_words AS base_failed
+FROM texts LEFT JOIN repeated USING (n)
+"""
+
+
 def similar_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group and number of links, where a link is 85% Jaccard similarity of four-word shingles."""
     return similar_documents(read(spark, data_dir, "documents"), Similarity(width=4, percent=85))
+
+
+SIMILAR_GROUPS_SQL = f"""
+WITH RECURSIVE placed AS (
+    SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place, len(words) AS n_words
+    FROM (SELECT doc_id, {_words(_lower("text"))} AS words FROM documents)
+), shingles AS MATERIALIZED (
+    SELECT DISTINCT doc_id, string_agg(word, ' ') OVER (
+        PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 3 FOLLOWING) AS shingle
+    FROM placed QUALIFY place <= greatest(n_words - 3, 1)
+), sizes AS MATERIALIZED (
+    SELECT doc_id, count(shingle) AS n_shingles FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id
+), links AS MATERIALIZED (
+    SELECT one, other
+    FROM (SELECT a.doc_id AS one, b.doc_id AS other, count(*) AS shared
+          FROM shingles a JOIN shingles b ON a.shingle = b.shingle AND a.doc_id <> b.doc_id GROUP BY ALL)
+    JOIN sizes a ON a.doc_id = one JOIN sizes b ON b.doc_id = other
+    WHERE 100 * shared >= 85 * (a.n_shingles + b.n_shingles - shared)
+), reach(doc_id, reached) AS (
+    SELECT doc_id, doc_id FROM documents UNION SELECT doc_id, other FROM reach JOIN links ON one = reached
+)
+SELECT doc_id, n_shingles, min(reached) AS component_id, (SELECT count(*) FROM links WHERE one = doc_id) AS n_links
+FROM sizes JOIN reach USING (doc_id) GROUP BY doc_id, n_shingles
+"""
