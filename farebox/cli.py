@@ -8,10 +8,11 @@ from functools import partial
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from farebox import jobs, schemas
 from farebox.domain import COMMIT_SECONDS, LOG_PARTITIONS, REFRESH_SECONDS
-from farebox.operators import dashboard, maintenance, messages
+from farebox.operators import dashboard, erasure, maintenance, messages
 from farebox.plans import all_plans
 from farebox.session import build_session
 from farebox.sources.catalog import RIDES_TABLE, SESSION_CATALOG, Database, attach_catalog, describe_table
@@ -19,8 +20,9 @@ from farebox.sources.dataset import stream_files
 from farebox.sources.log import FolderLog, KafkaLog, MessageLog, PublishError
 from farebox.sources.table import PARQUET, Table, TableError
 from farebox.streaming import alerts, dedupe, totals, windows
+from farebox.streaming import redrive as redriving
 from farebox.streaming.freshness import REFRESHED_CARDS, FreshnessWatch
-from farebox.streaming.ingest import MalformedMessage, ingest_log, quarantine_of
+from farebox.streaming.ingest import MalformedMessage, add_message_fields, ingest_log, quarantine_of, repairs_of
 from farebox.streaming.runner import CheckpointMismatch, Run, finish
 
 Arguments = argparse.Namespace
@@ -53,7 +55,8 @@ def _existing(spark: SparkSession, args: Arguments) -> Table:
 
 def _open_all(database: Database, rides: str) -> list[Table]:
     """Whichever of the tables that the commands write are there."""
-    specs = [RIDES_TABLE.named(rides), quarantine_of(rides), REFRESHED_CARDS, maintenance.EVENTS_WITHOUT_ID]
+    specs = [RIDES_TABLE.named(rides), quarantine_of(rides), repairs_of(rides), erasure.RETAINED_LOG]
+    specs += [REFRESHED_CARDS, maintenance.EVENTS_WITHOUT_ID]
     specs += [spec for _, *kept in _LIVE_RESULTS.values() for spec in kept]
     tables = [database.open(spec) for spec in specs if database.has(spec)]
     if not tables:
@@ -110,6 +113,33 @@ def ingest(spark: SparkSession, args: Arguments) -> None:
         running.stop()
 
 
+def redrive(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Mend quarantined messages with quoted numbers or ISO times; the ingest's next commit stores them."""
+    database = _database(spark, args)
+    finish(redriving.redrive(database, args.table))
+    return redriving.outcomes(database, args.table).groupBy("outcome").count()
+
+
+def widen(spark: SparkSession, args: Arguments) -> None:
+    """Add columns for new message fields to the rides table, while its ingest is stopped."""
+    add_message_fields(_existing(spark, args), StructType.fromDDL(args.columns))
+
+
+def retain(spark: SparkSession, args: Arguments) -> None:
+    """Copy the messages that are new in a log to the retained log, a table from which they can be erased."""
+    erasure.retain(_log(spark, args).read(), _database(spark, args).table(erasure.RETAINED_LOG))
+
+
+def erase(spark: SparkSession, args: Arguments) -> None:
+    """Erase passengers from a rides table and the retained log, and list the folders that must then be removed."""
+    database = _database(spark, args)
+    stale = erasure.erase_rides(_existing(spark, args), args.passenger_ids).stale_folders
+    if database.has(erasure.RETAINED_LOG):
+        stale += erasure.erase_messages(database.open(erasure.RETAINED_LOG), args.passenger_ids).stale_folders
+    for folder in stale:
+        print(folder)
+
+
 def sql(spark: SparkSession, args: Arguments) -> DataFrame:
     """Run SQL against the database's tables; without any, show the status summary."""
     database = _database(spark, args)
@@ -242,6 +272,15 @@ def _parser() -> argparse.ArgumentParser:
     add("--strict", action="store_true", help="fail at a malformed message instead of quarantining it")
     add("--dashboard", type=float, nargs="?", const=REFRESH_SECONDS, metavar="SECONDS", help="also refresh the cards")
 
+    command(redrive, _table_options, _result_options)
+    command(retain, _log_options, _table_options)
+
+    add = command(widen, _table_options)
+    add("columns", help='names and types, such as "app_version string, tip_usd double"')
+
+    add = command(erase, _table_options)
+    add("passenger_ids", nargs="+", metavar="PASSENGER_ID")
+
     add = command(sql, _table_options, _result_options)
     add("text", nargs="?")
 

@@ -4,8 +4,11 @@
 and once a field is read as text it no longer tells ``7`` from ``"7"``.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from farebox.functions.basics import let, whole_match
 
@@ -16,6 +19,8 @@ STRICT = {
     "columnNameOfCorruptRecord": ERROR_FIELD,
 }
 
+NUMBER = r"-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?"
+
 _STRING_TOKEN = r'"((?:[^"\\]++|\\.)*+"?)'
 _STRING_MARK = "s"
 _TYPE_BY_FIRST_CHARACTER = {_STRING_MARK: "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean"}
@@ -30,6 +35,17 @@ def ends_at_first_brace(text: Column) -> Column:
     return F.octet_length(F.substring_index(text, "}", 1)) == F.octet_length(text) - 1
 
 
+def field_texts(text: Column, names: Sequence[str]) -> Column:
+    """A struct of the named top-level fields of a JSON object: a string as it reads, any other value as JSON."""
+    return F.from_json(text, StructType([StructField(name, StringType()) for name in names]), STRICT)
+
+
+def field_literals(text: Column, names: Sequence[str]) -> Column:
+    """Like ``field_texts``, but a string starts with a letter, so that it can't pass for a number or a boolean."""
+    shape = StructType([StructField(name, StringType()) for name in names])
+    return field_texts(_marked(text), [_STRING_MARK + name for name in names]).cast(shape)
+
+
 def top_level_fields(text: Column) -> Column:
     """The ``(field, json_type)`` pairs of a JSON object; of a repeated name the last counts.
 
@@ -39,9 +55,8 @@ def top_level_fields(text: Column) -> Column:
     text is then parsed as the first of two array elements. The second has an unmarked name, which the text
     cannot forge, and is found in its place only if nothing trails the object.
     """
-    marked = F.regexp_replace(text, _STRING_TOKEN, f'"{_STRING_MARK}$1')
     parsed = F.from_json(
-        F.concat(F.lit('{"objects":['), marked, F.lit(',{"end":null}]}')),
+        F.concat(F.lit('{"objects":['), _marked(text), F.lit(',{"end":null}]}')),
         f"objects array<map<string, string>>, {ERROR_FIELD} string",
         STRICT,
     )
@@ -55,6 +70,10 @@ def top_level_fields(text: Column) -> Column:
     return let(parsed, fields)
 
 
+def _marked(text: Column) -> Column:
+    return F.regexp_replace(text, _STRING_TOKEN, f'"{_STRING_MARK}$1')
+
+
 def _last_of_each_name(entries: Column) -> Column:
     count = F.size(entries)
     latest = let(

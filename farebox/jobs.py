@@ -9,7 +9,8 @@ from farebox.operators.rides import rides_from_trips
 from farebox.sources.catalog import RIDES_TABLE, Database
 from farebox.sources.log import MessageLog
 from farebox.streaming.ingest import ingest_log
-from farebox.streaming.runner import Run
+from farebox.streaming.redrive import redrive
+from farebox.streaming.runner import Run, finish
 
 
 class RidesLost(RuntimeError):
@@ -39,6 +40,12 @@ def log_to_dashboard(messages: DataFrame, database: Database, table: str = RIDES
     return dashboard.refresh(database.spark, database.full_name(table))
 
 
+def redrive_quarantine(messages: DataFrame, database: Database, table: str = RIDES_TABLE.name) -> None:
+    """With the ingest stopped: mend what can be mended in its quarantine, and run it to store those rides."""
+    finish(redrive(database, table))
+    ingest_log(messages, database, table).wait()
+
+
 def status_summary(database: Database, table: str = RIDES_TABLE.name) -> DataFrame:
     """The quick check on a stored table: rides and the mean fare, in whole cents, for each status."""
     return database.sql(dashboard.status_summary_text(database.full_name(table)))

@@ -1,12 +1,15 @@
 """The wire format, and questions about a raw message log. Encoding and decoding also take a stream."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from farebox import schemas
 from farebox.domain import LOG_PARTITIONS, WIRE_TIME_FORMAT
 from farebox.functions import strict_json
-from farebox.functions.basics import all_of, computed_once, whole_match
+from farebox.functions.basics import all_of, computed_once, let, whole_match
 from farebox.operators.ordering import top_rows
 from farebox.operators.rides import table_rows
 from farebox.schemas import RIDE_FIELDS
@@ -15,8 +18,11 @@ WELL_FORMED, BLANK, MALFORMED = "well_formed", "blank", "malformed"
 
 _NUMBERS = schemas.names_of_type(schemas.RIDE, schemas.DOUBLE)
 _WIRE_TIME = r"(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d(\.\d{1,9})?"
+_ISO_TIME = r"\A((?!0000)\d{4}-\d\d-\d\d)T(\d\d:\d\d:\d\d)(\.\d{1,9})?(?:Z|([+-])((?:0\d|1[0-7]):[0-5]\d|18:00))?\z"
 _TO_MILLISECONDS = len(f"{WIRE_TIME_FORMAT}.SSS")
 
+_LITERALS = {"double": strict_json.NUMBER, "bigint": r"-?\d+", "boolean": "true|false"}
+
 # The time is read as text and checked here, because Spark's parser accepts many other spellings.
 _PARSED = schemas.columns(
     **{field.name: schemas.DOUBLE if field.name in _NUMBERS else schemas.TEXT for field in schemas.RIDE},
@@ -107,6 +113,57 @@ def malformed(decoded: DataFrame) -> DataFrame:
     )
 
 
+def repaired(quarantined: DataFrame) -> DataFrame:
+    """Those malformed messages that are well-formed once their known faults are mended, decoded.
+
+    In a strict JSON object, a number in quotes becomes that number, and an ISO 8601 start, with or without a
+    zone, becomes its UTC time. Of a repeated name the last counts, so the mended fields are added at the end
+    of ``msg_value``, which still shows what was sent.
+    """
+    text, sent = F.col("_text"), F.col("_sent")
+    mended = [
+        *(
+            F.when(whole_match(sent[name], strict_json.NUMBER), F.concat(F.lit(f',"{name}":'), sent[name]))
+            for name in _NUMBERS
+        ),
+        F.concat(F.lit(',"started_at":"'), _iso_to_wire(sent["started_at"]), F.lit('"')),
+    ]
+    value = F.concat_ws("", F.regexp_replace(text, r"\}[ \t\r\n]*+\z", ""), *mended, F.lit("}"))
+    objects = (
+        quarantined.withColumn("_text", _text())
+        .where(strict_json.top_level_fields(text).isNotNull())
+        .withColumn("_sent", strict_json.field_texts(text, [*_NUMBERS, "started_at"]))
+        .withColumn("msg_value", computed_once(value.cast("binary")))
+    )
+    return decode(objects.select(*schemas.MESSAGE.names)).where(is_kind(WELL_FORMED)).drop("kind")
+
+
+def _iso_to_wire(time: Column) -> Column:
+    """Null unless ``time`` is a real ISO time with a ``T``, whose zone is at most 18 hours from UTC."""
+    day, clock, fraction, sign, zone = (F.regexp_extract(time, _ISO_TIME, group) for group in range(1, 6))
+    ahead = F.coalesce(F.concat(sign, zone).try_cast("interval hour to minute"), F.make_dt_interval())
+    return F.concat((F.concat_ws(" ", day, clock).try_cast("timestamp_ntz") - ahead).cast("string"), fraction)
+
+
+def extra_fields(fields: Iterable[StructField]) -> dict[str, Column]:
+    """Top-level fields of ``msg_value`` that a ride doesn't declare, each null unless it has the wanted type.
+
+    A string is decoded like a ride's text fields. A double, bigint or boolean must be unquoted and must fit.
+    """
+    kinds = {field.name: field.dataType.simpleString() for field in fields}
+    if unsupported := sorted(set(kinds.values()) - {"string", *_LITERALS}):
+        raise ValueError(f"A message's fields can't be decoded as {', '.join(unsupported)}.")
+
+    def typed(name: str, kind: str) -> Column:
+        if kind == "string":
+            return strict_json.field_texts(_text(), [name])[name]
+        literal = strict_json.field_literals(_text(), [name])[name]
+        value = let(literal, lambda sent: F.when(whole_match(sent, _LITERALS[kind]), sent).try_cast(kind))
+        return let(value, lambda number: F.when(F.abs(number) < float("inf"), number)) if kind == "double" else value
+
+    return {name: typed(name, kind) for name, kind in kinds.items()}
+
+
 def is_kind(kind: str) -> Column:
     return F.col("kind") == kind
 

@@ -10,8 +10,9 @@ from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from farebox import jobs
+from farebox import jobs, schemas
 from farebox.functions.clock import date_of
 from farebox.operators import dashboard
 from farebox.operators.messages import decode, fault_report, kind_counts
@@ -23,8 +24,16 @@ from farebox.sources.catalog import Database
 from farebox.sources.deliveries import EARLIER, Deliveries
 from farebox.sources.log import FolderLog
 from farebox.sources.table import Table
+from farebox.streaming import redrive
 from farebox.streaming.freshness import REFRESHED_CARDS, FreshnessWatch
-from farebox.streaming.ingest import Ingest, MalformedMessage, ingest_log, quarantine_of, store_events
+from farebox.streaming.ingest import (
+    Ingest,
+    MalformedMessage,
+    add_message_fields,
+    ingest_log,
+    quarantine_of,
+    store_events,
+)
 from farebox.streaming.replay import ingest_deliveries
 from farebox.streaming.runner import DRAIN, Run, finish
 
@@ -33,6 +42,9 @@ logger = logging.getLogger(__name__)
 # The first day of the second delivery, in the runs that cut a capture in two.
 MIDWEEK = date(2024, 3, 13)
 
+# Fields that senders began to use, and the day from which the table has columns for them.
+NEW_FIELDS, NEW_FIELDS_FROM = schemas.columns(app_version=schemas.TEXT, tip_usd=schemas.DOUBLE), date(2024, 3, 14)
+
 
 def _stacked(parts: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
@@ -76,6 +88,53 @@ FROM faults
 QUALIFY row_number() OVER (PARTITION BY logged_date, fault ORDER BY logged_at, log_partition, log_offset) = 1"""
 
 
+def quarantine_redrive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest the log, redrive its quarantine twice, and say what became of each malformed message.
+
+    The second redrive finds nothing to do. ``table_rows`` is what the rides table holds in the end.
+    """
+    database = Database.scratch(spark, "redrive")
+    log = dataset.read_stream(spark, data_dir, "ride_messages")
+    ingest_log(log, database).wait()
+    for _ in range(2):
+        jobs.redrive_quarantine(log, database)
+    return redrive.outcomes(database).withColumn("table_rows", F.lit(database.rides().read().count()).cast("long"))
+
+
+QUARANTINE_REDRIVE_SQL = f"""
+WITH decoded AS (FROM {sql_parts.DECODED}), mended AS (FROM {sql_parts.REPAIRED} WHERE kind = 'well_formed'),
+outcomes AS (
+  SELECT log_partition, log_offset, if(mended.kind IS NULL, 'quarantined', 'repaired') AS outcome,
+         {", ".join(f"mended.{name}" for name in schemas.RIDE_FIELDS)}, mended.started_at::DATE AS event_date
+  FROM decoded LEFT JOIN mended USING (log_partition, log_offset) WHERE decoded.kind = 'malformed'
+)
+SELECT *, (SELECT count(*) FROM mended) AS table_rows FROM outcomes"""
+
+
+def ingest_add_columns(
+    spark: SparkSession, data_dir: str, fields: StructType = NEW_FIELDS, cut: date = NEW_FIELDS_FROM
+) -> DataFrame:
+    """Ingest the messages before ``cut``, add columns for new ``fields``, resume, and return the whole table."""
+    database = Database.scratch(spark, "add_columns")
+    deliveries = Deliveries.cut_at(dataset.read(spark, data_dir, "ride_messages"), "logged_at", cut)
+    deliveries.deliver(EARLIER)
+    Ingest(deliveries.stream(), database.rides()).wait()
+    rides = add_message_fields(database.rides(), fields)
+    deliveries.deliver(cut)
+    Ingest(deliveries.stream(), rides).wait()
+    return rides.read().select(*schemas.STORED_RIDE.names, *fields.names)
+
+
+INGEST_ADD_COLUMNS_SQL = f"""
+SELECT {sql_parts.FIELDS}, started_at::DATE AS event_date, app_version, tip_usd
+FROM {sql_parts.DECODED} LEFT JOIN (
+  SELECT log_partition, log_offset, max(value) FILTER (field = 'app_version') AS app_version,
+         max(try_cast(value AS DOUBLE)) FILTER (field = 'tip_usd' AND {sql_parts.IS_NUMBER}) AS tip_usd
+  FROM {sql_parts.JSON_FIELDS} WHERE logged_at >= '{NEW_FIELDS_FROM}' GROUP BY ALL
+) USING (log_partition, log_offset)
+WHERE kind = 'well_formed'"""
+
+
 def messages_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """From the raw log through a new table to the six cards."""
     log = dataset.read_stream(spark, data_dir, "ride_messages")

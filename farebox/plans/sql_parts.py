@@ -68,7 +68,9 @@ def _typed(name: str) -> str:
     return f"try_cast({text} AS DOUBLE) AS {name}" if name in NUMBERS else f"{text} AS {name}"
 
 
-DECODED = rf"""(
+def _decoded(fields: str) -> str:
+    """Each message's kind and ride, given the top-level fields of those that are JSON objects."""
+    return rf"""(
   WITH pivoted AS (
     SELECT log_partition, log_offset, {", ".join(map(_typed, RIDE_FIELDS))},
            bool_and(CASE
@@ -77,7 +79,7 @@ DECODED = rf"""(
              WHEN field = 'started_at' THEN try_cast(value[1:23] AS TIMESTAMP) IS NOT NULL AND value[1:4] <> '0000'
                AND regexp_full_match(value, '\d{{4}}-\d\d-\d\d ([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{{1,9}})?')
              ELSE true END) AS typed
-    FROM {JSON_FIELDS}
+    FROM {fields}
     GROUP BY log_partition, log_offset
   ), sorted AS (
     SELECT *, CASE WHEN msg_value IS NULL OR regexp_full_match(text, '[ \t\r\n]*') THEN 'blank'
@@ -90,6 +92,27 @@ DECODED = rf"""(
   FROM sorted
 )"""
 
+
+DECODED = _decoded(JSON_FIELDS)
+
+# The same once quoted numbers and ISO times are mended.
+REPAIRED = _decoded(rf"""(
+  WITH parts AS (
+    SELECT *, field IN {NUMBERS} AND regexp_full_match(value, '-?(0|[1-9]\d*)(\.\d+)?([eE][+-]?\d+)?') AS quoted,
+           unnest(regexp_extract(value,
+             '^(\d{{4}}-\d\d-\d\d)T((?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d)(\.\d+)?(?:Z|([+-])(\d\d):([0-5]\d))?$',
+             ['day', 'clock', 'fraction', 'sign', 'hours', 'minutes']))
+    FROM {JSON_FIELDS}
+  ), zoned AS (
+    SELECT *, coalesce(60 * try_cast(hours AS INT) + try_cast(minutes AS INT), 0) AS ahead FROM parts
+  )
+  SELECT log_partition, log_offset, field, if(quoted, 'number', json_type) AS json_type,
+         coalesce(CASE WHEN field = 'started_at' AND day >= '0001' AND ahead <= 18 * 60 THEN
+           (try_cast(day || ' ' || clock AS TIMESTAMP) - to_minutes(if(sign = '-', -ahead, ahead)))::VARCHAR || fraction
+         END, value) AS value
+  FROM zoned
+)""")
+
 LOGGED_RIDES = f"(SELECT {FIELDS}, started_at::DATE AS event_date FROM {DECODED} WHERE kind = 'well_formed')"
 
 

@@ -1,5 +1,6 @@
 """Creating, loading and maintaining a day-partitioned rides table."""
 
+from collections.abc import Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 
 from farebox import schemas
 from farebox.functions.clock import time_bucket
-from farebox.operators import maintenance
+from farebox.operators import erasure, maintenance
 from farebox.operators.rides import with_event_date
 from farebox.operators.summarize import REVENUE, RIDES
 from farebox.plans import sql_parts
@@ -17,6 +18,8 @@ from farebox.sources.catalog import Database
 from farebox.sources.layout import packed
 from farebox.sources.table import Table
 
+LEAVING_PASSENGERS = ("passenger_0002", "passenger_0042", "passenger_0137")
+
 
 def _stored_rides(spark: SparkSession, data_dir: str, database: Database) -> Table:
     table = database.rides()
@@ -127,3 +130,37 @@ def dedupe_rides(spark: SparkSession, data_dir: str) -> DataFrame:
 DEDUPE_RIDES_SQL = """
 SELECT *, CASE WHEN ride_id IS NOT NULL THEN count(*) OVER (PARTITION BY ride_id) END AS versions
 FROM (SELECT *, count(*) AS copies FROM rides GROUP BY ALL)"""
+
+
+def erase_passengers(
+    spark: SparkSession, data_dir: str, passenger_ids: Sequence[str] = LEAVING_PASSENGERS
+) -> DataFrame:
+    """Store the rides and the log, erase passengers from both, and count what each day lost and still has.
+
+    Both stores are this run's own, so it also removes the files that held the erased rows.
+    """
+    database = Database.scratch(spark, "erase")
+    rides, log = _stored_rides(spark, data_dir, database), database.table(erasure.RETAINED_LOG)
+    erasure.retain(dataset.read(spark, data_dir, "ride_messages"), log)
+
+    report = []
+    for store, table, erase in (("table", rides, erasure.erase_rides), ("log", log, erasure.erase_messages)):
+        done = erase(table, passenger_ids)
+        for folder in done.stale_folders:
+            table.files.remove_scratch(folder)
+        kept = dict(table.read().groupBy(table.partition_by).count().collect())
+        report += [(store, day, erased, kept.get(day, 0)) for day, erased in done.erased.items()]
+    return small_frame(spark, report, "store string, day date, erased bigint, kept bigint")
+
+
+_LEAVING_IN_HEX = "|".join(passenger_id.encode().hex().upper() for passenger_id in LEAVING_PASSENGERS)
+ERASE_PASSENGERS_SQL = f"""
+SELECT store, day, count(*) FILTER (theirs) AS erased, count(*) FILTER (theirs IS NOT TRUE) AS kept
+FROM (
+  SELECT 'table' AS store, event_date AS day, passenger_id IN {LEAVING_PASSENGERS} AS theirs FROM rides
+  UNION ALL
+  SELECT 'log', logged_at::DATE, passenger_id IN {LEAVING_PASSENGERS} OR kind = 'malformed' AND regexp_matches(
+           hex(msg_value), '^(..)*({_LEAVING_IN_HEX})($|[^3]|3[A-F])')
+  FROM {sql_parts.DECODED} JOIN ride_messages USING (log_partition, log_offset, logged_at)
+)
+GROUP BY ALL"""

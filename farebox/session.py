@@ -12,6 +12,8 @@ from pyspark.sql.types import StructType
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scratch_folders: dict[str, str] = {}
+
 
 def build_session(master: str | None = None, options: Mapping[str, object] | None = None) -> SparkSession:
     """A session for the command line and for tests. The library itself works with any session."""
@@ -64,7 +66,14 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A path under the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/farebox/{purpose}_{uuid.uuid4().hex}"
+    name = f"{purpose}_{uuid.uuid4().hex}"
+    _scratch_folders[name] = f"{shared_folder(spark)}/farebox/{name}"
+    return _scratch_folders[name]
+
+
+def own_scratch_folders(path: str) -> list[str]:
+    """The scratch folders of this process whose names occur in ``path``."""
+    return [_scratch_folders[name] for name in path.split("/") if name in _scratch_folders]
 
 
 def materialize(rows: DataFrame) -> DataFrame:

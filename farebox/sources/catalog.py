@@ -89,7 +89,8 @@ class Database:
 
     def _handle(self, spec: TableSpec, folder: str | None = None) -> Table:
         location = f"{self.folder}/{folder or spec.name}"
-        return Table(self.spark, self.full_name(spec.name), location, spec.schema, spec.partition_by, self.format)
+        table = Table(self.spark, self.full_name(spec.name), location, spec.schema, spec.partition_by, self.format)
+        return table.with_added_columns()
 
     def sql(self, text: str) -> DataFrame:
         """Run a user's SQL, in which this database's tables go by their bare names and are up to date."""

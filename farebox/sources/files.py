@@ -1,7 +1,12 @@
-"""The few file operations that jobs need, on any file system that Spark can reach. Nothing here deletes."""
+"""The few file operations that jobs need, on any file system that Spark can reach.
+
+Nothing can be deleted here but what lies in a scratch folder of this very process.
+"""
 
 from pyspark.sql import SparkSession
 
+from farebox.session import own_scratch_folders
+
 
 class Files:
     def __init__(self, spark: SparkSession):
@@ -51,6 +56,15 @@ class Files:
         if not system.rename(handle, self._path(target)):
             raise OSError(f"Could not move {source} to {target}.")
 
+    def remove_scratch(self, path: str) -> None:
+        """Delete a folder that this process made inside one of its own scratch folders; refuse any other."""
+        target = self.qualified(path)
+        if not any(target.startswith(f"{self.qualified(folder)}/") for folder in own_scratch_folders(target)):
+            raise PermissionError(f"{path} wasn't made by this run, so it is left for its owner to remove.")
+        system, handle = self._open(target)
+        if not system.delete(handle, True):
+            raise OSError(f"Could not remove {path}.")
+
     def touch(self, path: str) -> None:
         """Create an empty marker file; fail if it exists."""
         system, handle = self._open(path)

@@ -6,15 +6,16 @@ or the new partition, never half of one, and no file is changed or deleted. Read
 than by its folder, and give it one writer at a time.
 """
 
+import re
 from collections.abc import Callable, Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 from functools import cached_property
 from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from farebox.domain import TARGET_FILE_BYTES
 from farebox.functions.basics import one_of
@@ -27,6 +28,7 @@ Partition = date | int | None
 
 PARQUET = "parquet"
 SINK_LOG = "_spark_metadata"
+ADDED_COLUMNS = "_columns"
 _REVISIONS = "_revisions"
 _BATCH = "-batch"
 _COMMITTED = "_COMMITTED"
@@ -77,6 +79,8 @@ class Table:
     partition_by: str | None = None
     format: str = PARQUET
     file_bytes: int = TARGET_FILE_BYTES
+    added: tuple[StructField, ...] = ()
+    """The columns of ``schema`` that were added after the table was made."""
 
     @cached_property
     def files(self) -> Files:
@@ -102,6 +106,36 @@ class Table:
             self._catch_up(everything=not known)
         return self
 
+    def with_added_columns(self) -> "Table":
+        """This table with the columns that its folder records as added. They stand before the partition column."""
+        marks = self.files.names(f"{self.location}/{ADDED_COLUMNS}") if self.format == PARQUET else []
+        if len(marks) == len(self.added):
+            return self
+        recorded = (mark.split(".") for mark in marks)
+        added = tuple(StructType.fromDDL(", ".join(f"`{name}` {kind}" for _, name, kind in recorded)))
+        fields = [field for field in self.schema if field not in self.added] + list(added)
+        fields.sort(key=lambda field: field.name == self.partition_by)
+        return replace(self, schema=StructType(fields), added=added)
+
+    def add_columns(self, columns: StructType) -> "Table":
+        """Add those of ``columns`` that the table lacks, and return it with them. Stop its writer first.
+
+        No data file changes, and rows stored earlier read as null. Each column is first recorded in the
+        table's folder, so that a catalog that missed the change, or is new to the table, catches up.
+        """
+        if self.format != PARQUET:
+            raise TableError(f"Alter {self.name} with the commands of its own format, {self.format}.")
+        table = self.with_added_columns()
+        for column in columns:
+            name, kind = column.name, column.dataType.simpleString()
+            known = next((field for field in table.schema if field.name.lower() == name.lower()), None)
+            if known is None and re.fullmatch(r"[A-Za-z]\w* [a-z_]+", f"{name} {kind}", re.ASCII):
+                table.files.touch(f"{self.location}/{ADDED_COLUMNS}/{len(table.added):04d}.{name}.{kind}")
+                table = table.with_added_columns()
+            elif known is None or (known.name, known.dataType) != (name, column.dataType):
+                raise TableError(f"Table {self.name} can't gain a column {name} of type {kind}.")
+        return table.create()
+
     def read(self) -> DataFrame:
         return find_table(self.spark, self.name, self.schema.names)
 
@@ -123,16 +157,16 @@ class Table:
         return self.format == PARQUET and self.files.exists(f"{self.location}/{SINK_LOG}")
 
     def balanced(self, rows: DataFrame) -> Layout:
-        return balanced(rows.select(*self.schema.names), self.partition_by, self.file_bytes)
+        return balanced(self._conformed(rows), self.partition_by, self.file_bytes)
 
     def packed(self, rows: DataFrame) -> Layout:
-        return packed(rows.select(*self.schema.names), F.col(self.partition_by), self.file_bytes)
+        return packed(self._conformed(rows), F.col(self.partition_by), self.file_bytes)
 
     def append(self, rows: DataFrame | Layout) -> None:
         self._refuse_stream_sink()
         layout = rows if isinstance(rows, Layout) else self.balanced(rows)
         with settings(layout.rows.sparkSession, layout.settings):
-            layout.rows.select(*self.schema.names).write.insertInto(self.name)
+            self._conformed(layout.rows).write.insertInto(self.name)
 
     def replace(
         self,
@@ -188,7 +222,16 @@ class Table:
             unused += [f"{folder}/{name}" for name in replaced]
         return unused
 
+    def _conformed(self, rows: DataFrame) -> DataFrame:
+        """The table's columns. A writer that doesn't know of an added one leaves it null."""
+        for field in self.added:
+            if field.name not in rows.columns:
+                rows = rows.withColumn(field.name, F.lit(None).cast(field.dataType))
+        return rows.select(*self.schema.names)
+
     def _check_definition(self) -> None:
+        if missed := [field for field in self.added if field.name not in self.spark.table(self.name).columns]:
+            self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({StructType(missed).toDDL()})")
         facts = {row[0]: row[1] for row in self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name}").collect()}
         columns = self.spark.table(self.name).dtypes
         if columns != [(field.name, field.dataType.simpleString()) for field in self.schema]:

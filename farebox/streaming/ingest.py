@@ -1,7 +1,8 @@
 """The ingest: raw messages into the day-partitioned rides table, exactly once.
 
 The ingest keeps no state and has no watermark. A late ride is stored under its own date, and a ride that
-the log holds twice is stored twice.
+the log holds twice is stored twice. It also fills any columns that were added to the table, from the
+messages' fields of the same names.
 """
 
 import logging
@@ -13,15 +14,17 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from farebox.domain import FRESHNESS_SECONDS
 from farebox.functions.clock import SECOND, date_of, micros
-from farebox.operators.messages import MALFORMED, decode, is_kind, kind_counts, malformed, well_formed_rides
-from farebox.operators.rides import table_rows
-from farebox.schemas import DATE, MESSAGE, TEXT, columns
+from farebox.operators.messages import MALFORMED, WELL_FORMED, decode, extra_fields, is_kind, kind_counts, malformed
+from farebox.operators.rides import table_rows, with_event_date
+from farebox.schemas import DATE, MESSAGE, RIDE, TEXT, columns
 from farebox.sources.catalog import RIDES_TABLE, Database
-from farebox.sources.table import Table, TableSpec
-from farebox.streaming.runner import DRAIN, Run, append_to
+from farebox.sources.dataset import stream_files
+from farebox.sources.table import PARQUET, Table, TableSpec
+from farebox.streaming.runner import DRAIN, Run, append_to, last_begun_batch
 
 logger = logging.getLogger(__name__)
 
@@ -63,6 +66,9 @@ class Ingest:
     With a ``quarantine`` table, malformed messages are kept there with their bytes, log position and fault.
     That is a second stream over the same log, because a Spark stream has one sink; each is exactly once by
     itself. Without one they are only counted, unless ``strict`` makes the first of them fail the ingest.
+
+    Only its stream can add to the table, so messages that were mended later come in through a second source,
+    the table of ``repairs``. A checkpoint fixes whether there is one. Commits report on the log alone.
     """
 
     def __init__(
@@ -72,6 +78,7 @@ class Ingest:
         run: Run = DRAIN,
         *,
         quarantine: Table | None = None,
+        repairs: Table | None = None,
         strict: bool = False,
     ):
         if strict and quarantine:
@@ -79,7 +86,12 @@ class Ingest:
         self.commits: list[Commit] = []
         decoded = decode(messages)
         checked = _fail_on_malformed(decoded) if strict else decoded
-        self._queries = [append_to(rides, well_formed_rides(checked.observe(_TALLY, *_tally())), run)]
+        accepted = checked.observe(_TALLY, *_tally()).where(is_kind(WELL_FORMED))
+        if repairs:
+            accepted = accepted.select(*repairs.schema.names).union(stream_table(repairs))
+        if rides.added:
+            accepted = accepted.withColumns(extra_fields(rides.added))
+        self._queries = [append_to(rides, with_event_date(accepted), run)]
         if quarantine:
             rejects = malformed(decoded).withColumn("logged_date", date_of("logged_at"))
             beside = replace(run, checkpoint=run.checkpoint and f"{run.checkpoint}/quarantine")
@@ -147,12 +159,38 @@ def quarantine_of(table: str = RIDES_TABLE.name) -> TableSpec:
     return TableSpec(f"{table}_quarantine", columns(MESSAGE, fault=TEXT, logged_date=DATE), "logged_date")
 
 
+def repairs_of(table: str = RIDES_TABLE.name) -> TableSpec:
+    """The table of quarantined messages that were mended for ``table``, each with the ride that it stands for."""
+    return TableSpec(f"{table}_repairs", columns(MESSAGE, RIDE))
+
+
+def stream_table(table: Table) -> DataFrame:
+    """What another stream commits to a table, as a stream."""
+    if table.format == PARQUET:
+        return stream_files(table.spark, table.location, table.schema)
+    return table.spark.readStream.table(table.name)
+
+
 def ingest_log(
     messages: DataFrame, database: Database, table: str = RIDES_TABLE.name, run: Run = DRAIN, strict: bool = False
 ) -> Ingest:
     """Start the ingest of a stream of messages, creating the database and the tables if they are absent."""
     quarantine = None if strict else database.table(quarantine_of(table))
-    return Ingest(messages, database.rides(table), run, quarantine=quarantine, strict=strict)
+    rides = database.rides(table)
+    takes_repairs = database.has(repairs_of(table)) or last_begun_batch(rides, run) < 0
+    repairs = database.table(repairs_of(table)) if takes_repairs else None
+    return Ingest(messages, rides, run, quarantine=quarantine, repairs=repairs, strict=strict)
+
+
+def add_message_fields(rides: Table, fields: StructType) -> Table:
+    """Give the table a column for each of the ``fields`` that senders have begun to use, unless it has it.
+
+    Stop the ingest first. It resumes from its checkpoint and fills them from then on; earlier rows have null.
+    """
+    if reserved := {name.lower() for name in fields.names} & {*MESSAGE.names, "kind"}:
+        raise ValueError(f"The ingest has its own use for the names {sorted(reserved)}.")
+    extra_fields(fields)
+    return rides.add_columns(fields)
 
 
 def store_events(events: DataFrame, rides: Table, run: Run = DRAIN) -> StreamingQuery:

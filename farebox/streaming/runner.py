@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from farebox.domain import COMMIT_SECONDS
 from farebox.session import settings, shuffle_partitions
-from farebox.sources.table import PARQUET, SINK_LOG, Table
+from farebox.sources.table import ADDED_COLUMNS, PARQUET, SINK_LOG, Table
 
 _CHECKPOINT = "_checkpoint"
 _PAIR = "_pair-"
@@ -135,7 +135,7 @@ def _pair(table: Table, checkpoint: str) -> None:
     if table_marks and table_marks == checkpoint_marks:
         _check_progress(table, checkpoint)
         return
-    if set(in_table) - {_CHECKPOINT} or _last_batch(table, f"{checkpoint}/offsets") >= 0:
+    if set(in_table) - {_CHECKPOINT, ADDED_COLUMNS} or _last_batch(table, f"{checkpoint}/offsets") >= 0:
         raise CheckpointMismatch(f"The checkpoint {checkpoint} doesn't belong to the table {table.name}.")
     mark = checkpoint_marks[0] if checkpoint_marks else f"{_PAIR}{uuid.uuid4()}"
     if not checkpoint_marks:
