@@ -56,7 +56,7 @@ def with_fields(rows: DataFrame, record: Column, names: Sequence[str]) -> DataFr
 
 
 def rows_that_pass(documents: DataFrame, judge: Callable[[DataFrame], DataFrame], verdict: Column) -> DataFrame:
-    """The rows for which ``verdict`` holds once ``judge`` has added its columns, with their own columns as they were."""
+    """The rows, unchanged, for which ``verdict`` holds once ``judge`` has added its columns to their ``text``."""
     return judge(documents.select(F.struct("*").alias("document"), "text")).where(verdict).select("document.*")
 
 

@@ -11,6 +11,10 @@ from farebox.session import small_frame
 
 DOCUMENT = "doc_id long, text string, lang string, source string"
 PAGE = "page_id long, url string, html string"
+ITEM = "item_id long, text string"
+
+# Two languages made up for the tests: their common words, and the letters of their other words.
+LANGUAGES = {"north": (["ka", "lo", "mi"], "abcdefg"), "south": (["é", "zu"], "stuvwxé")}
 
 
 def tokenizer_path(name: str) -> str:
@@ -41,3 +45,9 @@ def lower_words_of(text: str | None) -> list[str]:
 def prose(chance: random.Random, n_words: int, letters: str = "abcdefghijklmnopqrstuvwxyz") -> str:
     """Words that are made up for the tests."""
     return " ".join("".join(chance.choices(letters, k=chance.randint(2, 8))) for _ in range(n_words))
+
+
+def written(chance: random.Random, language: str, n_words: int) -> str:
+    common, letters = LANGUAGES[language]
+    words = (chance.choice(common) if chance.random() < 0.4 else prose(chance, 1, letters) for _ in range(n_words))
+    return " ".join(words)

@@ -6,8 +6,7 @@ from pyspark.sql.types import StructType
 
 import corpus_pipeline
 from farebox.session import write_and_reread
-from tests.llm.support import DOCUMENT, prose, table, words_of
-from tests.llm.test_quality_rules import LANGUAGES, written
+from tests.llm.support import DOCUMENT, ITEM, LANGUAGES, prose, table, words_of, written
 from tests.support import write_table
 
 # Columns whose names the stages use for their own results.
@@ -22,7 +21,7 @@ def passage():
 @pytest.fixture(scope="module")
 def folder(spark, tmp_path_factory, passage):
     folder = tmp_path_factory.mktemp("corpus")
-    write_table(folder / "benchmark.parquet", [{"item_id": 1, "text": passage}], StructType.fromDDL("item_id long, text string"))
+    write_table(folder / "benchmark.parquet", [{"item_id": 1, "text": passage}], StructType.fromDDL(ITEM))
     write_table(folder / "documents.parquet", [], StructType.fromDDL(DOCUMENT))
     return str(folder)
 

@@ -6,11 +6,9 @@ import pytest
 from farebox.llm import plans, qgram_filter
 from farebox.llm.decontamination import find_leaks
 from farebox.llm.qgram_filter import PassageIndex, Sensitivity
-from tests.llm.support import by_id, numbered, prose, table
+from tests.llm.support import ITEM, by_id, numbered, prose, table
 from tests.support import connect, data_dir
 
-ITEM = "item_id long, text string"
-
 
 def folded(text):
     return re.sub(r"[\W_]+", " ", text.lower())

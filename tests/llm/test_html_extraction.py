@@ -25,7 +25,8 @@ LAYOUTS = {
     "classes": f"<div id=cookieBar>We use cookies. {CHAT}<button>OK</button></div><div class='wrap has-sidebar'>"
     f"<div class=entry-content>{STORY}</div><div class=sidebar><p>{CHAT}</p></div></div>"
     f"<div id=comments><h2>Comments</h2>{f'<div class=c><p>{CHAT * 4}</p></div>' * 5}</div>",
-    "nameless": f"<div><ul>{LINKS}</ul></div><div><div>{STORY}</div><div><ul>{LINKS}</ul></div></div><div>© Daily</div>",
+    "nameless": f"<div><ul>{LINKS}</ul></div><div><div>{STORY}</div><div><ul>{LINKS}</ul></div></div>"
+    "<div>© Daily</div>",
     "nameless comments": f"<div><div>{STORY}</div><div>{f'<div><a href=/u>ann</a><p>{CHAT}</p></div>' * 4}</div></div>",
     "table": f"<table><tr><td><ul>{LINKS}</ul><td>{STORY}<tr><td colspan=2>© Daily</table>",
     "interrupted": "<article>"

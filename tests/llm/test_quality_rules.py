@@ -7,17 +7,9 @@ import pytest
 
 from farebox.llm import plans
 from farebox.llm.quality_rules import judge_quality, learn_references
-from tests.llm.support import by_id, numbered, prose, table, words_of
+from tests.llm.support import LANGUAGES, by_id, numbered, prose, table, words_of, written
 from tests.support import connect, data_dir, plan_of
 
-# Two languages made up for the tests: their common words, and the letters of their other words.
-LANGUAGES = {"north": (["ka", "lo", "mi"], "abcdefg"), "south": (["é", "zu"], "stuvwxé")}
-
-
-def written(chance, language, n_words):
-    common, letters = LANGUAGES[language]
-    return " ".join(chance.choice(common) if chance.random() < 0.4 else prose(chance, 1, letters) for _ in range(n_words))
-
 
 def distance(counts, shares):
     pairs = [(count / sum(counts), share) for count, share in zip(counts, shares, strict=True)]
@@ -65,7 +57,8 @@ def test_distances_agree_with_the_formula(spark, references):
     spaces = text.count(" ") + 1
     common = [words[word] for word in north.words]
     assert row.reference_lang == "north"
-    assert row.char_distance == pytest.approx(distance([spaces, len(text) - spaces - 8, 2, 2, 3, 1], north.class_shares))
+    classes = [spaces, len(text) - spaces - 8, 2, 2, 3, 1]
+    assert row.char_distance == pytest.approx(distance(classes, north.class_shares))
     assert row.word_distance == pytest.approx(distance([*common, words.total() - sum(common)], north.word_shares))
 
 

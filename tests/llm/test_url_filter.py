@@ -40,7 +40,8 @@ def test_odd_urls(spark):
         *(None, "", "example.com/en/", "://", "http://com", "http://com/", "http://a.com?x=/en/", "http://a.com:80/"),
         *("HTTP://WWW.Example.COM/en/x", "http://a.www.example.com/en/", "http://awww.example.com/en/#/"),
         *("http://example.com/EN/", "http://example.com/en", "http://notexample.com/en/", "http://É.net/es/\nx"),
-        *("http://a.org/?u=http://b.net/es/", "http://a.net./fr/", "http://" + "a." * 50_000 + "net/fr/" + "x" * 100_000),
+        *("http://a.org/?u=http://b.net/es/", "http://a.net./fr/"),
+        "http://" + "a." * 50_000 + "net/fr/" + "x" * 100_000,
     ]
     assert verdicts(spark, urls, URL_RULES) == [brute_force(url, URL_RULES) for url in urls]
 
@@ -71,7 +72,7 @@ def test_odd_rules(spark):
 def test_repeated_rows_clashing_columns_and_empty_tables(spark):
     rows = table(spark, [("http://a.net/fr/", 1, 2, 3)] * 2, "url string, host int, key int, _best int")
     judged = judge_urls(rows, rule_table(spark, URL_RULES))
-    assert [tuple(row) for row in judged.collect()] == [("http://a.net/fr/", "a.net", 2, 3, "/fr/", "net/fr/", "block")] * 2
+    assert [row[1:] for row in judged.collect()] == [("a.net", 2, 3, "/fr/", "net/fr/", "block")] * 2
     assert judge_urls(rows.limit(0), rule_table(spark, URL_RULES)).collect() == []
 
 

@@ -45,7 +45,8 @@ def archived(spark, folder, records):
 
 
 def report(records):
-    return warc.resolve_revisits(records).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+    resolved = warc.resolve_revisits(records)
+    return resolved.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
 @pytest.mark.parametrize(("min_bytes", "broadcast_bytes"), [(0, skew.BROADCAST_BYTES), (6, 0)])
@@ -94,7 +95,8 @@ def test_foreign_records_orphans_and_damage(spark, tmp_path):
     def record(kind, block, extra=""):
         return f"WARC/1.0\r\nwarc-type: {kind}\r\n{extra}Content-Length: {len(block)}\r\n\r\n{block}\r\n\r\n".encode()
 
-    whole = record("warcinfo", "") + record("response", "raw") + record("revisit", "", "WARC-Payload-Digest: sha1:X\r\n")
+    orphan = record("revisit", "", "WARC-Payload-Digest: sha1:X\r\n")
+    whole = record("warcinfo", "") + record("response", "raw") + orphan
     (tmp_path / "a.warc.gz").write_bytes(gzip.compress(whole))
     found = [(None, 3, digest("raw"), "response", None), (None, None, "X", "revisit", None)]
     assert_same_rows(report(warc.read_archives(spark, str(tmp_path))), found)
