@@ -1,14 +1,14 @@
-"""How events arrive, for choosing the stream's two settings: the allowed disorder and the commit interval."""
+"""How events arrive and when they show, for choosing the allowed disorder and the commit interval."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farebox.domain import COMMIT_SECONDS, DISORDER_SECONDS
+from farebox.domain import COMMIT_SECONDS, DISORDER_SECONDS, FRESHNESS_SECONDS
 from farebox.functions.basics import present
-from farebox.functions.clock import SECOND, date_of, floor_to, from_micros, micros
-from farebox.operators.ordering import with_earlier_maximum
+from farebox.functions.clock import SECOND, date_of, floor_to, from_micros, micros, time_bucket
+from farebox.operators.ordering import with_earlier_maximum, with_later_minimum
 from farebox.operators.quantiles import exact_quantiles
 
 ALLOWANCES = (0, DISORDER_SECONDS, 30, 300, 3600, 86400)
@@ -50,3 +50,40 @@ def commit_report(events: DataFrame, seconds: int = COMMIT_SECONDS) -> DataFrame
     return commits.join(medians, "commit", "left").select(
         from_micros("commit").alias("commit_at"), "rides", "partitions", "median_wait", "max_wait"
     )
+
+
+def visibility(messages: DataFrame, commits: DataFrame, refreshes: DataFrame) -> DataFrame:
+    """Each message's log position, with when it was first ``committed_at`` and first ``shown_at``; null if never.
+
+    Any successful commit of its partition up to its offset or beyond stores it, in whatever order commits were
+    recorded. Any refresh that began at or after that shows it, so a quick refresh can overtake a slow one.
+    """
+
+    def as_of(asking: DataFrame, answers: DataFrame, groups: list[str], at: str, values: list[str]) -> DataFrame:
+        both = asking.withColumn("answer", F.lit(False)).unionByName(answers.withColumn("answer", F.lit(True)), True)
+        return with_later_minimum(both, groups, [at, "answer"], values).where(~F.col("answer")).drop("answer")
+
+    stored = commits.where(present("committed_at")).select(
+        "log_partition", F.col("last_offset").alias("log_offset"), "committed_at"
+    )
+    began = refreshes.select(F.col("began_at").alias("committed_at"), "shown_at")
+    shown = as_of(stored, began, [], "committed_at", ["shown_at"])
+    logged = messages.select("log_partition", "log_offset", "logged_at")
+    return as_of(logged, shown, ["log_partition"], "log_offset", ["committed_at", "shown_at"])
+
+
+def freshness_report(visible: DataFrame, limit_seconds: float = FRESHNESS_SECONDS) -> DataFrame:
+    """For each hour and log partition, how many messages never showed or showed late, and which step held them up."""
+
+    def seconds(start: str, end: str) -> Column:
+        return (micros(end) - micros(start)) / SECOND
+
+    return visible.groupBy(time_bucket("logged_at", "hour").alias("hour"), "log_partition").agg(
+        F.count("*").alias("messages"),
+        F.count_if(F.isnull("committed_at")).alias("uncommitted"),
+        F.count_if(F.isnull("shown_at")).alias("unshown"),
+        F.count_if(seconds("logged_at", "shown_at") > limit_seconds).alias("late"),
+        F.avg(seconds("logged_at", "shown_at")).alias("mean_delay"),
+        F.max(seconds("logged_at", "committed_at")).alias("max_commit_wait"),
+        F.max(seconds("committed_at", "shown_at")).alias("max_refresh_wait"),
+    )

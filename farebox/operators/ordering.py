@@ -63,6 +63,24 @@ def with_earlier_maximum(rows: DataFrame, order: str, value: str, name: str) ->
     return blocks.select(*rows.columns, earlier.alias(name))
 
 
+def with_later_minimum(
+    rows: DataFrame, groups: Sequence[str], order: Sequence[str], values: Sequence[str]
+) -> DataFrame:
+    """Replace each of ``values`` by its least from this row on, in ``order`` within the row's group.
+
+    Over the union of two tables this is an as-of join, in which a group may hold any share of the rows. The
+    groups must not be null.
+    """
+    blocks, keys = _sorted_blocks(rows, [F.asc(name) for name in (*groups, *order)]), ["_block", *groups]
+    minima = blocks.groupBy(keys).agg(*(F.min(value).alias(value) for value in values))
+    later_blocks = Window.partitionBy(*groups).orderBy(F.desc("_block")).rowsBetween(Window.unboundedPreceding, -1)
+    carried = minima.select(*keys, *(F.min(value).over(later_blocks).alias(f"_later_{value}") for value in values))
+
+    later = Window.partitionBy(keys).orderBy(F.desc("_place")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    least = {value: F.least(F.min(value).over(later), f"_later_{value}") for value in values}
+    return blocks.join(carried, keys).withColumns(least).select(rows.columns)
+
+
 def _sorted_blocks(rows: DataFrame, order: Sequence[Column]) -> DataFrame:
     """Cut the rows into consecutive, evenly sized blocks, and note each row's ``_block`` and ``_place``.
 

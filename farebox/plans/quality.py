@@ -114,3 +114,30 @@ SELECT commit_at, count(*) AS rides, count(DISTINCT [started_at::DATE]) AS parti
 FROM (SELECT started_at, time_bucket(INTERVAL 30 SECOND, arrived_at) + INTERVAL 30 SECOND AS commit_at,
              (epoch_us(commit_at) - epoch_us(started_at)) / 1e6 AS wait FROM ride_events)
 GROUP BY commit_at"""
+
+
+def freshness_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From the recorded commits and refreshes: how long each hour's messages took to reach the dashboard."""
+    names = ("ride_messages", "ingest_commits", "dashboard_refreshes")
+    return arrivals.freshness_report(arrivals.visibility(*(dataset.read(spark, data_dir, name) for name in names)))
+
+
+FRESHNESS_AUDIT_SQL = """
+WITH commits AS (
+  SELECT DISTINCT log_partition, last_offset,
+         min(committed_at) OVER (PARTITION BY log_partition ORDER BY last_offset DESC) AS committed_at
+  FROM ingest_commits
+), refreshes AS (
+  SELECT DISTINCT began_at, min(shown_at) OVER (ORDER BY began_at DESC) AS shown_at FROM dashboard_refreshes
+), waits AS (
+  SELECT m.log_partition, logged_at, (epoch_us(committed_at) - epoch_us(logged_at)) / 1e6 AS commit_wait,
+         (epoch_us(shown_at) - epoch_us(committed_at)) / 1e6 AS refresh_wait,
+         (epoch_us(shown_at) - epoch_us(logged_at)) / 1e6 AS delay
+  FROM ride_messages m ASOF LEFT JOIN commits c ON m.log_partition = c.log_partition AND log_offset <= last_offset
+  ASOF LEFT JOIN refreshes ON committed_at <= began_at
+)
+SELECT date_trunc('hour', logged_at) AS hour, log_partition, count(*) AS messages,
+       count(*) - count(commit_wait) AS uncommitted, count(*) - count(delay) AS unshown,
+       count(*) FILTER (delay > 60) AS late, avg(delay) AS mean_delay, max(commit_wait) AS max_commit_wait,
+       max(refresh_wait) AS max_refresh_wait
+FROM waits GROUP BY ALL"""

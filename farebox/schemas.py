@@ -55,6 +55,12 @@ RIDE_EVENT = columns(columns(arrival_no=LONG), RIDE, arrived_at=TIME)
 # A raw message with its position in the log.
 MESSAGE = columns(msg_key=BYTES, msg_value=BYTES, log_partition=LONG, log_offset=LONG, logged_at=TIME)
 
+# An attempt of the ingest to commit a log partition up to an offset; without a time if it failed.
+INGEST_COMMIT = columns(commit_no=LONG, log_partition=LONG, last_offset=LONG, committed_at=TIME)
+
+# A refresh of the dashboard, which reads what was committed when it began; never shown if it failed.
+DASHBOARD_REFRESH = columns(refresh_no=LONG, began_at=TIME, shown_at=TIME)
+
 # A trip before it is priced and labelled.
 RAW_TRIP = columns(
     trip_id=LONG,

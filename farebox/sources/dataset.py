@@ -17,6 +17,8 @@ DECLARED = {
     "ride_messages": schemas.MESSAGE,
     "raw_trips": schemas.RAW_TRIP,
     "dashboard_cards": schemas.SAVED_CARD,
+    "ingest_commits": schemas.INGEST_COMMIT,
+    "dashboard_refreshes": schemas.DASHBOARD_REFRESH,
 }
 
 

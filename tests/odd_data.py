@@ -142,6 +142,24 @@ def _trips(stored: list[dict]) -> list[dict]:
     ]
 
 
+def _commits_and_refreshes() -> tuple[list[dict], list[dict]]:
+    """Out of order, with failures and ties; the log's last offsets are never committed."""
+    chance = random.Random(7)
+
+    def moment() -> datetime:
+        return chance.choice(ARRIVAL_DAYS) + timedelta(seconds=chance.choice([0, 30, 60, 60.001, 90, 7200]))
+
+    commits = [
+        {"commit_no": n, "log_partition": n % 3, "last_offset": chance.randrange(280), "committed_at": time}
+        for n, time in enumerate(_pick(chance, [moment()]) for _ in range(40))
+    ]
+    refreshes = [
+        {"refresh_no": n, "began_at": time, "shown_at": _pick(chance, [time, time + timedelta(seconds=45)])}
+        for n, time in enumerate(moment() for _ in range(12))
+    ]
+    return commits, refreshes
+
+
 def with_dates(rows: list[dict]) -> list[dict]:
     return [{**row, "event_date": row["started_at"] and row["started_at"].date()} for row in rows]
 
@@ -159,7 +177,10 @@ def write_dataset(folder: Path, empty: bool = False) -> str:
     stored = with_dates(rides(600, seed=1))
     card_fields = schemas.SAVED_CARD.names[3:]
     prices = [1.5, 2.5, None, float("nan"), float("inf")]
+    commits, refreshes = _commits_and_refreshes()
     tables = {
+        "ingest_commits": (commits, schemas.INGEST_COMMIT),
+        "dashboard_refreshes": (refreshes, schemas.DASHBOARD_REFRESH),
         "rides": (_with_gaps(stored), schemas.STORED_RIDE),
         "ride_events": (events(400, seed=2), schemas.RIDE_EVENT),
         "ride_messages": (_messages(stored), schemas.MESSAGE),

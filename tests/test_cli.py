@@ -3,7 +3,7 @@ import pytest
 from farebox import cli
 from farebox.plans.sql_parts import LOGGED_RIDES
 from farebox.sources.dataset import table_path
-from tests.support import connect
+from tests.support import connect, local
 
 
 @pytest.fixture
@@ -55,6 +55,25 @@ def test_maintaining_a_batch_table(farebox, odd_dataset):
     assert count(odd_dataset, "SELECT 2 * count(*) FROM ride_events") in farebox("sql", "SELECT count(*) FROM rides")
 
 
+def test_new_columns_and_a_redrive(farebox, odd_dataset):
+    log = table_path(odd_dataset, "ride_messages")
+    farebox("ingest", "--log", log)
+    farebox("widen", "tip_usd double")
+    assert "|repaired   |1 " in farebox("redrive")
+    farebox("ingest", "--log", log)
+    rides = count(odd_dataset, f"SELECT count(*) + 1 FROM {LOGGED_RIDES}")
+    assert rides in farebox("sql", "SELECT count(*) FROM rides WHERE tip_usd IS NULL")
+
+
+def test_an_erasure_lists_the_folders_that_it_leaves_in_place(farebox, odd_dataset):
+    log = table_path(odd_dataset, "ride_messages")
+    for command in ("backfill", "retain"):
+        farebox(command, "--log", log)
+    stale = farebox("erase", "passenger_0001").splitlines()
+    assert {local(folder).parent.name for folder in stale if local(folder).exists()} == {"rides", "retained_log"}
+    assert "|0 " in farebox("sql", "SELECT count(*) FROM rides WHERE passenger_id = 'passenger_0001'")
+
+
 def test_a_strict_ingest_names_the_faulty_message(farebox, odd_dataset):
     with pytest.raises(SystemExit, match=r"Malformed message at partition \d, offset \d+"):
         farebox("ingest", "--strict", "--log", table_path(odd_dataset, "ride_messages"))

@@ -97,7 +97,8 @@ def test_only_known_faults_are_repaired(spark):
         *(sent(fare_usd=text) for text in (" 1", "01", "1.", "+1", "NaN", "1e999", "", "1\n", True)),
         *(sent(started_at=f"2024-03-10T08:00:00{zone}") for zone in ("+18:01", "+01:60", "+0100", "z", "Z\n")),
         *(sent(started_at=time) for time in ("2024-02-30T08:00:00", "2024-03-10 08:00:00Z", "2024-03-10T24:00:00")),
-        *(sent(fare_usd="1")[:-1], sent(fare_usd="1") + b"{}", sent(fare_usd="1", started_at=5), b'{"fare_usd":"1\xff"}'),
+        *(sent(fare_usd="1")[:-1], sent(fare_usd="1") + b"{}", sent(fare_usd="1", started_at=5)),
+        b'{"fare_usd":"1\xff"}',
     ]
     mended = repaired(messages(spark, [*cases, *hopeless])).select("log_offset", "fare_usd", "started_at")
     assert_same_rows(mended, [(offset, *ride) for offset, ride in enumerate(cases.values())])
@@ -161,7 +162,7 @@ def test_erasing_rides_rewrites_only_their_days_and_survives_a_stop(spark, datab
 
 
 def test_erasing_messages_also_finds_the_id_in_malformed_ones(spark, database):
-    theirs = [sent(passenger_id="p.1"), b'{"passenger_id":"\\u0070.1"}', b"\xffp.1", b'{"passenger_id":"p.10","x":"p.1"']
+    theirs = [sent(passenger_id="p.1"), b'{"passenger_id":"\\u0070.1"}', b"\xffp.1", b'{"id":"p.10","x":"p.1"']
     others = [sent(passenger_id="p.10"), sent(driver_id="p.1"), b"\xffp.10", b"px1", None, b" "]
     log = database.table(erasure.RETAINED_LOG)
     for _ in range(2):
