@@ -51,7 +51,7 @@ class Lattice:
         least = min(weights.values(), default=1.0)
         weights = {bytes([byte]): least for byte in range(256)} | dict(weights)
         self.pieces = [piece for piece in weights if piece and b" " not in piece[1:]]
-        self.prior = np.array([weights[piece] for piece in self.pieces])
+        self.prior = np.array([weights[piece] for piece in self.pieces], float)
         self.prior /= self.prior.sum()
 
         nodes = {b"": 0}
