@@ -25,12 +25,13 @@ class Sensitivity:
 
     A window matches with up to ``edit_percent`` edits for each hundred characters, or fewer where that would
     leave no q-gram whole. A shorter item is one window, and one under ``min_chars`` is no evidence of anything.
+    The default window is about thirteen words, which unrelated texts rarely share.
     """
 
-    window: int = 100
-    stride: int = 20
-    edit_percent: int = 8
-    q: int = 10
+    window: int = 80
+    stride: int = 10
+    edit_percent: int = 10
+    q: int = 8
     min_chars: int = 30
 
     def __post_init__(self):

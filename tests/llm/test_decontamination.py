@@ -76,6 +76,13 @@ def test_leaks_are_found_with_their_places(spark, chars_per_pass):
     assert [texts[3][leak.start : leak.end] for leak in leaks[3]] == [shouted, second]
 
 
+def test_nearly_all_sample_items_are_found_with_every_twelfth_word_replaced():
+    items = [text for (text,) in connect(data_dir("sf0.1")).sql("SELECT text FROM benchmark").fetchall()]
+    reworded = [" ".join("other" if n % 12 == 6 else word for n, word in enumerate(item.split())) for item in items]
+    found = {text for text, item, *_ in PassageIndex(items, Sensitivity()).search(reworded) if text == item}
+    assert len(found) >= 0.99 * len(items)
+
+
 def test_repeated_rows_clashing_columns_and_empty_tables(spark):
     passage = prose(random.Random(2), 20)
     rows = table(spark, [(passage, 1, 2)] * 2, "text string, leaks int, _leaks int")
