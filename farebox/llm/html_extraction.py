@@ -25,8 +25,8 @@ _LENGTHS = (1, 12, 40, 120, 300)
 _SHARES = (0.01, 0.1, 0.3, 0.6, 0.9, 0.999)
 _ABSENT, _IS, _HOLDS, _INSIDE, _BEFORE, _AFTER = range(6)
 # In the search for a page's body, text inside an article or main element counts this many times.
-_IN_ARTICLE_WEIGHT = 4
-_RULED_OUT = -1e6
+_IN_ARTICLE_WEIGHT = 10
+_RULED_OUT, _UNLIKELY = -1e6, -6.0
 _SLICE_BYTES = 2 << 20
 
 
@@ -46,11 +46,12 @@ def train_extractor(
         raise ValueError("The extractor needs at least one page to learn from.")
     forest = Forest(pages)
     features, n_features = _features(forest)
-    # The first features are the kinds of node and then the hints; each node has one of either.
+    # The first features are the kinds of node, then the hints, then whether markup sets a node apart.
     fixed = np.zeros((n_features, 3, 3))
     fixed[: dom.KINDS, [CONTENT, BOILERPLATE, BOILERPLATE], [FRAME, FRAME, CONTENT]] = _RULED_OUT
     fixed[[dom.TEXT, dom.PARAGRAPH, dom.TITLE, dom.HEADING], :, FRAME] = _RULED_OUT
     fixed[dom.KINDS + dom.HIDDEN, :, [FRAME, CONTENT]] = _RULED_OUT
+    fixed[dom.KINDS + dom.HINTS + 1, :, CONTENT] = _UNLIKELY
     return TreeCRF.fit(forest.parent, forest.depth, features, _states(forest), fixed, steps, penalty=0.3)
 
 
@@ -95,6 +96,10 @@ def _features(forest: Forest) -> tuple[np.ndarray, int]:
     in_header = forest.under((kind == dom.HEADER) | (hint == dom.HEADER_HINT))
     plain = (forest.chars - forest.link_chars) * ~set_apart
     title, body, core = _landmarks(forest, plain, in_header)
+    declared = forest.under(((kind == dom.ARTICLE) | (hint == dom.CONTENT_HINT)) & ~set_apart)
+    # 0 if the page's markup names no article, else 1 outside and 2 inside what it names.
+    in_article = (forest.totals(declared)[kind == dom.ROOT][forest.page] > 0) + declared.astype(int), 3
+    teasers = forest.totals((kind == dom.HEADING) & (in_links == chars)) > 0, 2
 
     length = np.digitize(chars, _LENGTHS), len(_LENGTHS) + 1
     links = np.digitize(in_links / np.maximum(chars, 1), _SHARES), len(_SHARES) + 1
@@ -107,9 +112,12 @@ def _features(forest: Forest) -> tuple[np.ndarray, int]:
     slots = (
         [own_kind],
         [(hint, dom.HINTS)],
-        [(marked, 2), (set_apart, 2)],
+        [(marked, 2)],
         [(forest.totals(kind == dom.FORM) > 0, 2), to_core],
         [share],
+        [teasers, to_core],
+        [in_article, to_core, (set_apart, 2)],
+        [in_article, links],
         [own_kind, parent_kind],
         [own_kind, links],
         [(leaf, 2), length],

@@ -67,7 +67,10 @@ class _Steps:
 
 
 def learn_references(documents: DataFrame, common_words: int = 16, min_documents: int = 5) -> list[Reference]:
-    """A reference for each value of ``lang``, null included, that ``min_documents`` texts with words have.
+    """A reference for each ``lang`` that ``min_documents`` texts with words have.
+
+    Texts with a null language may be in any, so they make a reference only where there is no other, and it has
+    no common words.
 
     All documents count. Class shares are medians over the documents, so junk among them does little harm; word
     shares are pooled, and of equally frequent words the first in code point order is the more common.
@@ -79,17 +82,18 @@ def learn_references(documents: DataFrame, common_words: int = 16, min_documents
     classes = classes.where(F.col("documents") >= min_documents).limit(MAX_LANGUAGES + 1).collect()
     if len(classes) > MAX_LANGUAGES:
         raise ValueError(f"References can be learnt for up to {MAX_LANGUAGES} languages.")
+    classes = sorted(row for row in classes if row.lang is not None) or classes
 
     tokens = documents.select("lang", F.explode(words("text")).alias("word"))
     short = F.when(F.octet_length("word") <= COMMON_WORD_BYTES, F.col("word")).alias("word")
     counted = write_and_reread(tokens.groupBy("lang", short).count(), "word_counts")
     counted = counted.where(one_of("lang", [row.lang for row in classes]))
     totals = dict(counted.groupBy("lang").sum("count").collect())
-    candidates = counted.where(F.col("word").rlike(r"\A\p{L}+\z"))
+    candidates = counted.where(F.isnotnull("lang") & F.col("word").rlike(r"\A\p{L}+\z"))
     common = top_per_group(candidates, ["lang"], [F.desc("count"), F.asc("word")], common_words).collect()
 
     references = []
-    for lang, shares, _ in sorted(classes, key=lambda row: (row.lang is None, row.lang)):
+    for lang, shares, _ in classes:
         own = sorted((row.word, row["count"]) for row in common if row.lang == lang)
         word_counts = [count for _, count in own]
         word_shares = _shares([*word_counts, totals[lang] - sum(word_counts)])

@@ -62,6 +62,14 @@ def test_distances_agree_with_the_formula(spark, references):
     assert row.word_distance == pytest.approx(distance([*common, words.total() - sum(common)], north.word_shares))
 
 
+def test_without_languages_only_the_characters_are_compared(spark):
+    chance = random.Random(5)
+    texts = [*(written(chance, "north", 300) for _ in range(9)), written(chance, "south", 300)]
+    documents = numbered(spark, [*texts, texts[0].upper()])
+    judged = by_id(judge_quality(documents, learn_references(documents)))
+    assert [judged[n].kept for n in range(11)] == [True] * 10 + [False]
+
+
 def test_repeated_rows_clashing_columns_and_empty_tables(spark):
     text = prose(random.Random(4), 30)
     rows = table(spark, [(text, None, "old", 7)] * 2, "text string, lang string, kept string, _step0 int")
