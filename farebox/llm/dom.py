@@ -3,7 +3,10 @@
 import re
 from collections import defaultdict
 from collections.abc import Iterable
+from dataclasses import dataclass
 from html import unescape
+from operator import attrgetter
+from typing import NamedTuple
 
 import numpy as np
 
@@ -71,9 +74,28 @@ _BOILERPLATE_WORDS = re.compile(
 # After one of these words, a class name describes the layout around the element, as in "has-sidebar".
 _LAYOUT_CLASS = re.compile(r"(?<!\S)(?:has|with|no|without|tag|category)[-_]\S*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# Python refuses to convert numbers with thousands of digits; eight are past the last code point already.
+_LONG_REFERENCE = re.compile(r"&#(?=\d{9})0*(\d{1,8})\d*")
 
-# The fields of a node while its page is read.
-_PARENT, _DEPTH, _, _, _LABEL, _END, _CHARS, _LINK_CHARS = range(8)
+
+@dataclass(slots=True)
+class _Node:
+    parent: int
+    depth: int
+    kind: int
+    hint: int
+    label: int
+    end: int
+    chars: int = 0
+    link_chars: int = 0
+
+
+class _Open(NamedTuple):
+    """An element that hasn't ended, with its node or, if it is none, the node that it lies in."""
+
+    tag: str
+    node: int
+    in_link: bool
 
 
 class Forest:
@@ -83,13 +105,10 @@ class Forest:
     """
 
     def __init__(self, pages: Iterable[str]):
-        self._nodes: list[list[int]] = []
-        self._parts: list[list[tuple[int, str]]] = []
-        self._attributes: dict[str, tuple[int, int | None]] = {"": (NO_HINT, None)}
-        for page in pages:
-            self._parts.append([])
-            self._read(page)
-        columns = np.array(self._nodes, np.int64).reshape(-1, 8).T
+        nodes: list[_Node] = []
+        marks: dict[str, tuple[int, int | None]] = {}
+        self._parts = [_Reader(nodes, marks).read(page) for page in pages]
+        columns = np.array(list(map(attrgetter(*_Node.__slots__), nodes)), np.int64).reshape(-1, len(_Node.__slots__)).T
         self.parent, self.depth, self.kind, self.hint, self.label, self.end, self.chars, self.link_chars = columns
         self.page = np.cumsum(self.kind == ROOT) - 1
 
@@ -104,84 +123,115 @@ class Forest:
 
     def texts(self, chosen: np.ndarray) -> list[str]:
         """For each page, the text of the chosen leaves, with one space for all white space and between blocks."""
-        chosen = [*chosen.tolist(), True]
-        return [" ".join("".join(text for leaf, text in parts if chosen[leaf]).split()) for parts in self._parts]
-
-    def _read(self, page: str) -> None:
-        nodes, parts = self._nodes, self._parts[-1]
-        # For each open element: its tag, its node or the one that it lies in, and whether it is inside a link.
-        stack = [("", self._add(-1, ROOT, NO_HINT, 0), False)]
-        open_at: dict[str, list[int]] = defaultdict(lambda: [0])
-        blocks, leaf, at = [0], None, 0
-
-        def close(depth: int) -> None:
-            while len(stack) > depth:
-                tag, node, _ = stack.pop()
-                open_at[tag].pop()
-                nodes[node][_END] = len(nodes)
-                if blocks[-1] == len(stack):
-                    blocks.pop()
-
-        while at < len(page):
-            markup = _MARKUP.search(page, at)
-            text = unescape(page[at : markup.start() if markup else None])
-            if visible := text.strip():
-                _, holder, in_link = stack[-1]
-                if leaf is None or nodes[leaf][_PARENT] != holder or leaf != len(nodes) - 1:
-                    leaf = self._add(holder, TEXT, NO_HINT, None)
-                nodes[leaf][_CHARS] += len(visible)
-                nodes[leaf][_LINK_CHARS] += len(visible) * in_link
-            if text:
-                parts.append((leaf if visible else -1, text))
-            if not markup:
-                break
+        chosen = chosen.tolist()
+        kept = ("".join(text for leaf, text in parts if leaf is None or chosen[leaf]) for parts in self._parts)
+        return [" ".join(text.split()) for text in kept]
+
+
+class _Reader:
+    """Appends one page to ``nodes``, in time proportional to its length however broken it is."""
+
+    def __init__(self, nodes: list[_Node], marks: dict[str, tuple[int, int | None]]):
+        self._nodes, self._marks = nodes, marks
+        nodes.append(_Node(-1, 0, ROOT, NO_HINT, 0, len(nodes) + 1))
+        self._stack = [_Open("", len(nodes) - 1, False)]
+        # Places in the stack: of the open elements with each tag, and of the open blocks. The root's comes first.
+        self._places: dict[str, list[int]] = defaultdict(lambda: [0])
+        self._blocks = [0]
+        self._parts: list[tuple[int | None, str]] = []
+        self._run: int | None = None
+
+    def read(self, page: str) -> list[tuple[int | None, str]]:
+        """The page's texts in order, each with its leaf. White space between them has none."""
+        page, at, endless = _LONG_REFERENCE.sub(r"&#\1", page), 0, set()
+        while markup := _MARKUP.search(page, at):
+            self._text(page[at : markup.start()])
             at, (closing, tag, attributes) = markup.end(), markup.groups()
-            if not tag:
-                continue
-            tag = tag.lower()
-            kind = _KIND.get(tag, BOX if "-" in tag else INLINE)
-            if kind != INLINE or tag in _BREAKS:
-                parts.append((-1, " "))
-                leaf = None if kind != INLINE else leaf
-
-            if closing:
-                if open_at[tag][-1] > (blocks[-1] if kind == INLINE else 0):
-                    close(open_at[tag][-1])
-            elif tag in _UNREAD:
-                end = None if tag == "svg" and attributes.endswith("/") else _UNREAD[tag].search(page, at)
+            tag = (tag or "").lower()
+            if tag and tag not in _UNREAD:
+                self._tag(tag, attributes, bool(closing))
+            elif tag and not closing and tag not in endless and not (tag == "svg" and attributes.endswith("/")):
+                end = _UNREAD[tag].search(page, at)
+                if not end:
+                    endless.add(tag)
                 at = end.end() if end else len(page) if tag in ("script", "style") else at
-            elif tag not in _VOID:
-                if (kind not in (INLINE, FORM) or tag == "form") and stack[blocks[-1]][0] in _LINES:
-                    close(blocks[-1])
-                closes, within = _CLOSES.get(tag, ((), ()))
-                if closes and (same := max(open_at[t][-1] for t in closes)) > max(open_at[t][-1] for t in within):
-                    close(same)
-                (hint, label), (_, holder, in_link) = self._marks(attributes), stack[-1]
-                if kind != INLINE or hint >= BOILERPLATE_HINT or label is not None:
-                    holder = self._add(holder, kind, hint, label)
-                if kind != INLINE:
-                    blocks.append(len(stack))
-                open_at[tag].append(len(stack))
-                stack.append((tag, holder, in_link or tag == "a"))
-        close(1)
-        nodes[stack[0][1]][_END] = len(nodes)
-
-    def _add(self, parent: int, kind: int, hint: int, label: int | None) -> int:
-        nodes = self._nodes
-        depth = nodes[parent][_DEPTH] + 1 if parent >= 0 else 0
-        label = nodes[parent][_LABEL] if label is None else label
-        nodes.append([parent, depth, kind, hint, label, len(nodes) + 1, 0, 0])
-        return len(nodes) - 1
-
-    def _marks(self, attributes: str) -> tuple[int, int | None]:
-        """What the attributes hint at, and the label that they give."""
-        if attributes not in self._attributes:
-            values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
-            names = " ".join(values.get(name, "") for name in ("class", "id", "role", "itemprop"))
-            words = [word.lower() for word in _NAME_PART.findall(_LAYOUT_CLASS.sub("", names))]
-            good, bad = (any(map(pattern.fullmatch, words)) for pattern in (_CONTENT_WORDS, _BOILERPLATE_WORDS))
-            hidden = "hidden" in values or _HIDING_STYLE.search(values.get("style", ""))
-            cases = {HIDDEN: hidden, MIXED_HINT: good and bad, BOILERPLATE_HINT: bad, CONTENT_HINT: good}
-            hint = next((hint for hint, holds in cases.items() if holds), HEADER_HINT if "header" in words else NO_HINT)
-            self._attributes[attributes] = hint, {"0": 0, "1": 1}.get(values.get(LABEL_ATTRIBUTE))
-        return self._attributes[attributes]
+        self._text(page[at:])
+        self._close(1)
+        self._nodes[self._stack[0].node].end = len(self._nodes)
+        return self._parts
+
+    def _text(self, escaped: str) -> None:
+        text, holder = unescape(escaped), self._stack[-1]
+        if visible := len(text.strip()):
+            if self._run != len(self._nodes) - 1 or self._nodes[-1].parent != holder.node:
+                self._run = self._add(TEXT, NO_HINT, None)
+            self._nodes[-1].chars += visible
+            self._nodes[-1].link_chars += visible * holder.in_link
+        if text:
+            self._parts.append((self._run if visible else None, text))
+
+    def _tag(self, tag: str, attributes: str, closing: bool) -> None:
+        kind = _KIND.get(tag, BOX if "-" in tag else INLINE)
+        if kind != INLINE or tag in _BREAKS:
+            self._parts.append((None, " "))
+        if kind != INLINE:
+            self._run = None
+        if closing:
+            # An inline end tag closes nothing beyond the block that it stands in.
+            if self._places[tag][-1] > (self._blocks[-1] if kind == INLINE else 0):
+                self._close(self._places[tag][-1])
+        elif tag not in _VOID:
+            self._close_implied(tag, kind)
+            self._open(tag, kind, attributes)
+
+    def _open(self, tag: str, kind: int, attributes: str) -> None:
+        if attributes not in self._marks:
+            self._marks[attributes] = _read_marks(attributes)
+        (hint, label), holder = self._marks[attributes], self._stack[-1]
+        is_node = kind != INLINE or hint >= BOILERPLATE_HINT or label is not None
+        node = self._add(kind, hint, label) if is_node else holder.node
+        if kind != INLINE:
+            self._blocks.append(len(self._stack))
+        self._places[tag].append(len(self._stack))
+        self._stack.append(_Open(tag, node, holder.in_link or tag == "a"))
+
+    def _close_implied(self, tag: str, kind: int) -> None:
+        if (kind not in (INLINE, FORM) or tag == "form") and self._stack[self._blocks[-1]].tag in _LINES:
+            self._close(self._blocks[-1])
+        if tag in _CLOSES:
+            sibling, boundary = (max(self._places[other][-1] for other in tags) for tags in _CLOSES[tag])
+            if sibling > boundary:
+                self._close(sibling)
+
+    def _close(self, place: int) -> None:
+        """End the element at this place in the stack, and all within it."""
+        while len(self._stack) > place:
+            element = self._stack.pop()
+            self._places[element.tag].pop()
+            self._nodes[element.node].end = len(self._nodes)
+            if self._blocks[-1] == len(self._stack):
+                self._blocks.pop()
+
+    def _add(self, kind: int, hint: int, label: int | None) -> int:
+        parent = self._stack[-1].node
+        above, number = self._nodes[parent], len(self._nodes)
+        label = above.label if label is None else label
+        self._nodes.append(_Node(parent, above.depth + 1, kind, hint, label, number + 1))
+        return number
+
+
+def _read_marks(attributes: str) -> tuple[int, int | None]:
+    """What an element's attributes hint at, and the label that they give."""
+    values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
+    names = " ".join(values.get(name, "") for name in ("class", "id", "role", "itemprop"))
+    words = [word.lower() for word in _NAME_PART.findall(_LAYOUT_CLASS.sub("", names))]
+    good, bad = (any(map(pattern.fullmatch, words)) for pattern in (_CONTENT_WORDS, _BOILERPLATE_WORDS))
+    cases = {
+        HIDDEN: "hidden" in values or _HIDING_STYLE.search(values.get("style", "")),
+        MIXED_HINT: good and bad,
+        BOILERPLATE_HINT: bad,
+        CONTENT_HINT: good,
+        HEADER_HINT: "header" in words,
+    }
+    hint = next((hint for hint, holds in cases.items() if holds), NO_HINT)
+    return hint, {"0": 0, "1": 1}.get(values.get(LABEL_ATTRIBUTE))

@@ -61,6 +61,7 @@ def test_message_passing_equals_summing_over_all_states():
         ("<a title='1 > 0' href=x>1 < 2 &lt;p&gt; &#233;&eacute;&nbsp;&amp;amp;</a>", "1 < 2 <p> éé &amp;"),
         ("<ul><li>a<li>b</ul></div></p><td>c<svg/>d<script>never closed", "a b cd"),
         ("<b><p>a</b>b</p><p", "ab"),
+        pytest.param(f"&#{'9' * 5_000};&#{'0' * 5_000}65;{'<iframe>' * 50_000}b", "\ufffdAb", id="hostile"),
     ],
 )
 def test_markup_is_read_forgivingly(page, text):
