@@ -1,11 +1,13 @@
 import math
 import random
 from collections import Counter
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
+from farebox.llm import lm_scoring
 from farebox.llm.lattice import Lattice
 from farebox.llm.lm_scoring import read_vocabulary, score_texts, train_subword_model
 from farebox.sources.dataset import read
@@ -45,6 +47,18 @@ def test_a_very_long_word_does_not_underflow():
     assert score == pytest.approx(30_001 * math.log(SMALL.prior[ord("z")]))
 
 
+@pytest.mark.parametrize(("scores", "ratio"), [([-0.5, -2.5, -1.0], math.exp(2)), ([-7.0, -90.0, -8.0], 2)])
+def test_scores_are_read_as_log_probabilities_or_as_ranks(monkeypatch, scores, ratio):
+    # A vocabulary made up for the test; lower-cased text can't hold its last piece.
+    pieces = ["▁ab", "cd", "Ef"]
+    model = Mock(get_piece_size=lambda: 3, id_to_piece=pieces.__getitem__, get_score=scores.__getitem__)
+    model.is_control = model.is_unknown = model.is_byte = model.is_unused = lambda _: False
+    monkeypatch.setattr(lm_scoring, "SentencePieceProcessor", lambda model_file: model)
+    vocabulary = read_vocabulary("unused")
+    assert vocabulary.pieces[256:] == [b" ab", b"cd"]
+    assert vocabulary.prior[256] / vocabulary.prior[257] == pytest.approx(ratio)
+
+
 @pytest.mark.parametrize("head_bytes", [0, 1_000, 1 << 26])
 def test_scores_agree_with_brute_force_wherever_the_counts_are_looked_up(spark, head_bytes):
     chance = random.Random(2)
