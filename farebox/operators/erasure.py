@@ -18,12 +18,14 @@ from farebox.operators.maintenance import VerificationError
 from farebox.operators.messages import MALFORMED, decode, is_kind
 from farebox.operators.skew import lookup
 from farebox.schemas import DATE, MESSAGE, columns
+from farebox.session import small_frame
 from farebox.sources.table import Partition, Table, TableSpec
 
 # A log kept for replays, by the day on which it took each message.
 RETAINED_LOG = TableSpec("retained_log", columns(MESSAGE, logged_date=DATE), "logged_date")
 
 _DOOMED = "_doomed"
+_REACHED = "_reached"
 
 
 @dataclass(frozen=True)
@@ -36,11 +38,8 @@ class Erasure:
 
 
 def retain(messages: DataFrame, log: Table) -> None:
-    """Append the messages beyond the last offset that the retained log has of their partition.
-
-    If an erasure took that last message and the source still has it, it comes back; erase again afterwards.
-    """
-    last = log.read().groupBy("log_partition").agg(F.max("log_offset").alias("last"))
+    """Append the messages beyond the last offset that the retained log ever had of their partition."""
+    last = small_frame(log.spark, _last_offsets(log).items(), "log_partition bigint, last bigint")
     fresh = lookup(messages, last, ["log_partition"]).where(F.isnull("last") | (F.col("log_offset") > F.col("last")))
     log.append(fresh.withColumn("logged_date", date_of("logged_at")))
 
@@ -55,13 +54,23 @@ def erase_messages(log: Table, passenger_ids: Sequence[str]) -> Erasure:
     """Erase the well-formed messages of these passengers, and the malformed ones that name them anywhere.
 
     A malformed message names an id if it has the id's bytes with no digit right after them, which would make it
-    another passenger's. The other messages keep their offsets.
+    another passenger's. The other messages keep their offsets. Each partition's last offset is noted first, so
+    that :func:`retain` can't bring an erased message back.
     """
     ids = _checked(passenger_ids)
+    for partition, offset in _last_offsets(log.create()).items():
+        if not log.files.exists(mark := f"{log.location}/{_REACHED}/{partition}_{offset}"):
+            log.files.touch(mark)
     theirs = one_of("passenger_id", ids) | (is_kind(MALFORMED) & _names_any(ids))
     return _erase(log, lambda rows: decode(rows).withColumn(_DOOMED, theirs))
 
 
+def _last_offsets(log: Table) -> dict[int, int]:
+    stored = log.read().groupBy("log_partition").agg(F.max("log_offset")).collect()
+    noted = (map(int, mark.split("_")) for mark in log.files.names(f"{log.location}/{_REACHED}"))
+    return dict(sorted(map(tuple, (*stored, *noted))))
+
+
 def _checked(passenger_ids: Sequence[str]) -> list[str]:
     if isinstance(passenger_ids, str) or not passenger_ids or not all(passenger_ids):
         raise ValueError("An erasure needs a list of passenger ids, none of them empty.")

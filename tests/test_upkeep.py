@@ -165,10 +165,10 @@ def test_erasing_messages_also_finds_the_id_in_malformed_ones(spark, database):
     theirs = [sent(passenger_id="p.1"), b'{"passenger_id":"\\u0070.1"}', b"\xffp.1", b'{"id":"p.10","x":"p.1"']
     others = [sent(passenger_id="p.10"), sent(driver_id="p.1"), b"\xffp.10", b"px1", None, b" "]
     log = database.table(erasure.RETAINED_LOG)
-    for _ in range(2):
-        erasure.retain(messages(spark, theirs + others), log)
+    erasure.retain(messages(spark, others + theirs), log)
     assert sum(erasure.erase_messages(log, ["p.1"]).erased.values()) == len(theirs)
-    assert_same_rows(log.read().select("log_offset", "msg_value"), enumerate(others, len(theirs)))
+    erasure.retain(messages(spark, [*others, *theirs, b"new"]), log)
+    assert_same_rows(log.read().select("log_offset", "msg_value"), [*enumerate(others), (10, b"new")])
 
 
 def test_nothing_is_removed_outside_this_run_s_scratch_folders(spark, database, tmp_path):
