@@ -15,7 +15,7 @@ from farebox.functions.basics import constant_array, let
 from farebox.functions.draws import DEFAULT_SEED
 from farebox.llm.columns import SPACE, WORD, words
 from farebox.llm.splitting_tree import deal_blocks
-from farebox.session import write_and_reread
+from farebox.session import shuffle_partitions, write_and_reread
 
 # Weights are settings, one for each source. The table of sources is broadcast, and refused beyond this size.
 MAX_SOURCES = 10_000
@@ -45,7 +45,10 @@ class Mix:
         """
         placing = ["shard", "position", "offset", "epoch", "first_word", "n_words"]
         wanted = self.pieces.groupBy("identity").agg(F.collect_list(F.struct(*placing)).alias("pieces"))
-        texts = self.documents.select(_identity().alias("identity"), "source", "text").dropDuplicates(["identity"])
+        # With the very type of the stored key, the join reuses the shuffle that drops repeated rows.
+        identity = _identity().cast(self.layout.schema["identity"].dataType)
+        texts = self.documents.select(identity.alias("identity"), "source", "text").dropDuplicates(["identity"])
+        tasks = shuffle_partitions(self.documents.sparkSession)
 
         def cut(spaced: Column) -> Column:
             def with_text(piece: Column) -> Column:
@@ -58,7 +61,7 @@ class Mix:
         return (
             texts.join(wanted, "identity")
             .select("identity.doc_id", "source", F.inline(let(spaced_words, cut)))
-            .repartition("shard")
+            .repartitionById(tasks, (F.col("shard") % tasks).cast("int"))
             .sortWithinPartitions("shard", "position", "offset")
         )
 

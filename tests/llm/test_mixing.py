@@ -104,6 +104,11 @@ def test_shards_hold_the_very_words_in_full_blocks(spark, documents):
     assert taken == +Counter(dict(mix.usage().groupBy("doc_id").sum("taken").collect()))
 
 
+def test_texts_are_shuffled_once_to_meet_their_pieces_and_once_to_their_shard(spark, documents):
+    plan = plan_of(mix_sources(table(spark, documents), (1,)).shards())
+    assert "cast(identity" not in plan and plan.count("shufflepartitionidpassthrough") == 1
+
+
 def test_named_weights_clashing_columns_and_empty_tables(spark):
     rows = [(1, "a b c d", "x", 9, 9), (2, "a b c d", None, 9, 9), (3, "a b c d", "unlisted", 9, 9)]
     documents = table(spark, rows, "doc_id long, text string, source string, size int, identity int")
