@@ -24,7 +24,12 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     the table is extended with just the salts that occur, so a rare key isn't copied. Exact copies of a row
     share a salt: count or drop them first.
     """
-    table, keys = materialize(table), list(keys)
+    return lookup_stored(rows, materialize(table), keys, how)
+
+
+def lookup_stored(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """``lookup`` in a table that is cheap to read again, such as one just written, and so needs no second copy."""
+    keys = list(keys)
     size = table.agg(F.sum(_bytes(F.struct("*"), table.schema))).first()[0]
     if (size or 0) <= BROADCAST_BYTES:
         return rows.join(F.broadcast(table), keys, how)
