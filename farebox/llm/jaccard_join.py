@@ -25,7 +25,7 @@ from farebox.llm.columns import text_function, unused_name
 from farebox.llm.set_trie import SetTrie
 from farebox.llm.shingles import ShingleSets
 from farebox.operators.components import component_roots
-from farebox.operators.skew import lookup
+from farebox.operators.skew import lookup, lookup_stored
 from farebox.session import shuffle_partitions, write_and_reread
 
 # A block at an anchor has about this many sets or shingles at most, and a task holds two blocks.
@@ -71,7 +71,7 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
     fates = linked.groupBy(F.col("row_key").alias(key)).agg(F.bool_or("is_first").alias(stays), F.count("*").alias("n"))
     fates = write_and_reread(fates.where(~F.col(stays) | (F.col("n") > 1)).drop("n"), "fates")
 
-    rows = lookup(documents.withColumn(key, _row_key()), fates, [key])
+    rows = lookup_stored(documents.withColumn(key, _row_key()), fates, [key])
     kept = rows.where(F.col(stays).isNull())
     if not fates.where(F.col(stays)).isEmpty():
         kept = kept.union(rows.where(F.col(stays)).dropDuplicates([key]))
@@ -91,14 +91,15 @@ def _classify(documents: DataFrame, similarity: Similarity) -> DataFrame:
 
     summary = text_function(summarize, "set_key long, n_shingles long", _SLICE_BYTES)("text")
     rows = documents.select("doc_id", "row_key", summary.alias("set")).select("doc_id", "row_key", "set.*")
-    rows = write_and_reread(rows, "shingle_sets")
+    # Each task of a scan or of the join leaves a few narrow rows, which are gathered into files of a useful size.
+    rows = write_and_reread(rows.hint("rebalance"), "shingle_sets")
 
     rank = F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "row_key")
     sets = rows.where(F.col("n_shingles") > 0).groupBy("set_key", "n_shingles")
     sets = write_and_reread(sets.agg(F.count("*").alias("copies"), F.min(rank).alias("first")), "distinct_sets")
 
     ordered = _ordered_sets(documents, _sieve(documents, sets, similarity), similarity)
-    links = write_and_reread(_join_at_anchors(ordered, similarity), "set_links")
+    links = write_and_reread(_join_at_anchors(ordered, similarity).hint("rebalance"), "set_links")
     roots = component_roots(links.select(F.col("set_key").alias("node"), F.col("root").alias("parent")))
 
     classes = (
@@ -111,7 +112,7 @@ def _classify(documents: DataFrame, similarity: Similarity) -> DataFrame:
     classes = write_and_reread(classes, "set_classes")
     leaders = classes.groupBy("component").agg(F.min("first").alias("leader"))
     classes = lookup(classes, leaders, ["component"]).select("set_key", "n_links", "leader")
-    return lookup(rows, classes, ["set_key"]).withColumns(
+    return lookup_stored(rows, classes, ["set_key"]).withColumns(
         {
             "component_id": F.coalesce("leader.doc_id", "doc_id"),
             "n_links": F.coalesce("n_links", F.lit(0)),
@@ -145,7 +146,7 @@ def _ordered_sets(documents: DataFrame, hopeful: DataFrame, similarity: Similari
     The prefix is as long as a partner can't miss. Shingles that a set has alone come first and use it up.
     """
     shingle = text_function(lambda texts: ShingleSets.of(texts, similarity.width).lists(), "array<long>", _SLICE_BYTES)
-    texts = lookup(documents, hopeful.select("row_key", "set_key"), ["row_key"], "inner")
+    texts = lookup_stored(documents, hopeful.select("row_key", "set_key"), ["row_key"], "inner")
     whole = texts.select("set_key", shingle("text").alias("shingles")).dropDuplicates(["set_key"])
     members = write_and_reread(whole, "shingles").select("set_key", F.explode("shingles").alias("shingle"))
 
