@@ -5,13 +5,16 @@
    of their shingles and go no further.
 3. The shingles of the other sets are ordered by how many sets have them. Two similar sets share one of the
    rarest few of each, so each set goes to the *anchors* of those few: the least set that has the shingle.
-4. The sets at an anchor are joined through a prefix tree, in blocks of bounded size. A task returns each set's
+4. *Twins*, sets of one size that differ only in shingles which no other set has, are equally similar to every
+   other set. One stands in for all, so a million pages of one template are compared as one.
+5. The sets at an anchor are joined through a prefix tree, in blocks of bounded size. A task returns each set's
    number of links and a spanning forest, never the pairs.
-5. The forests are merged into connected components.
+6. The forests are merged into connected components.
 
 Shingles and whole sets are compared by 64-bit hashes.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -20,21 +23,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farebox.llm.arrays import offsets_of
+from farebox.llm.anchor_join import count_links, spanning_links
 from farebox.llm.columns import text_function, unused_name
-from farebox.llm.set_trie import SetTrie
 from farebox.llm.shingles import ShingleSets
-from farebox.operators.components import component_roots
 from farebox.operators.skew import lookup, lookup_stored
-from farebox.session import shuffle_partitions, write_and_reread
-
-# A block at an anchor has about this many sets or shingles at most, and a task holds two blocks.
-BLOCK_SETS, BLOCK_SHINGLES = 512, 1 << 19
+from farebox.session import write_and_reread
 
 # The sieve looks at this many times the share of its shingles that a set may have to itself and still link.
 _SIEVE_MARGIN = 1.6
 _SLICE_BYTES = 4 << 20
 
+_Join = Callable[[DataFrame, Fraction], DataFrame]
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -58,15 +58,17 @@ def similar_documents(documents: DataFrame, similarity: Similarity = Similarity(
     ``n_links`` counts the other rows that it links with. A null text, or one without words, has an empty set and
     no links. Repeated rows are copies like any other. A null ``doc_id`` counts last. Other columns are ignored.
     """
-    return _classify(documents, similarity).select("doc_id", "n_shingles", "component_id", "n_links")
+    return _classify(documents, similarity, count_links).select("doc_id", "n_shingles", "component_id", "n_links")
 
 
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One document of each component, that with the least ``doc_id``, with its columns as they were.
 
-    Of rows that repeat both id and text one stays. Rows without words link with nothing and all stay.
+    Of rows that repeat both id and text one stays. Rows without words link with nothing and all stay. The
+    components are those of ``similar_documents``. As no links are counted, a large family of near copies takes
+    work in proportion to its size.
     """
-    linked = _classify(documents, similarity).where(F.col("n_links") > 0)
+    linked = _classify(documents, similarity, spanning_links).where(F.col("n_links") > 0)
     key, stays = unused_name(documents, "row_key"), unused_name(documents, "stays")
     fates = linked.groupBy(F.col("row_key").alias(key)).agg(F.bool_or("is_first").alias(stays), F.count("*").alias("n"))
     fates = write_and_reread(fates.where(~F.col(stays) | (F.col("n") > 1)).drop("n"), "fates")
@@ -82,7 +84,7 @@ def _row_key() -> Column:
     return F.xxhash64("doc_id", "text")
 
 
-def _classify(documents: DataFrame, similarity: Similarity) -> DataFrame:
+def _classify(documents: DataFrame, similarity: Similarity, join: _Join) -> DataFrame:
     documents = documents.select("doc_id", "text", _row_key().alias("row_key"))
 
     def summarize(texts: pa.Array) -> pa.Array:
@@ -91,7 +93,7 @@ def _classify(documents: DataFrame, similarity: Similarity) -> DataFrame:
 
     summary = text_function(summarize, "set_key long, n_shingles long", _SLICE_BYTES)("text")
     rows = documents.select("doc_id", "row_key", summary.alias("set")).select("doc_id", "row_key", "set.*")
-    # Each task of a scan or of the join leaves a few narrow rows, which are gathered into files of a useful size.
+    # Each task of the scan leaves a few narrow rows, which are gathered into files of a useful size.
     rows = write_and_reread(rows.hint("rebalance"), "shingle_sets")
 
     rank = F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "row_key")
@@ -99,15 +101,11 @@ def _classify(documents: DataFrame, similarity: Similarity) -> DataFrame:
     sets = write_and_reread(sets.agg(F.count("*").alias("copies"), F.min(rank).alias("first")), "distinct_sets")
 
     ordered = _ordered_sets(documents, _sieve(documents, sets, similarity), similarity)
-    links = write_and_reread(_join_at_anchors(ordered, similarity).hint("rebalance"), "set_links")
-    roots = component_roots(links.select(F.col("set_key").alias("node"), F.col("root").alias("parent")))
-
     classes = (
-        sets.join(links.groupBy("set_key").agg(F.sum("links").alias("links")), "set_key", "left")
-        .join(roots.withColumnRenamed("node", "set_key"), "set_key", "left")
+        sets.join(_links(ordered, similarity, join), "set_key", "left")
         .withColumn("n_links", F.col("copies") - 1 + F.coalesce("links", F.lit(0)))
         .where(F.col("n_links") > 0)
-        .select("set_key", "n_links", "first", F.coalesce("parent", "set_key").alias("component"))
+        .select("set_key", "n_links", "first", F.coalesce("component", "set_key").alias("component"))
     )
     classes = write_and_reread(classes, "set_classes")
     leaders = classes.groupBy("component").agg(F.min("first").alias("leader"))
@@ -144,6 +142,7 @@ def _ordered_sets(documents: DataFrame, hopeful: DataFrame, similarity: Similari
     """Each set with the shingles that it ``shared``, rarest first, and the ``anchors`` of its prefix.
 
     The prefix is as long as a partner can't miss. Shingles that a set has alone come first and use it up.
+    Twins are of one ``kind``, and any two of them have ``overlap`` shingles in common.
     """
     shingle = text_function(lambda texts: ShingleSets.of(texts, similarity.width).lists(), "array<long>", _SLICE_BYTES)
     texts = lookup_stored(documents, hopeful.select("row_key", "set_key"), ["row_key"], "inner")
@@ -162,68 +161,28 @@ def _ordered_sets(documents: DataFrame, hopeful: DataFrame, similarity: Similari
         F.col("shared.holders").alias("holders"),
         F.col("shared.shingle").alias("shared"),
         F.array_distinct(F.slice("shared.anchor", 1, prefix)).alias("anchors"),
+        F.xxhash64("n_shingles", "shared.shingle").alias("kind"),
+        F.size("shared").cast("long").alias("overlap"),
     )
     return write_and_reread(ordered, "ordered_sets")
 
 
-def _join_at_anchors(ordered: DataFrame, similarity: Similarity) -> DataFrame:
-    """Cut each anchor's sets into blocks by hash, and join each block with itself and with every later one."""
-    placed = ordered.withColumn("anchor", F.explode("anchors"))
-    load = F.greatest(F.count("*") / BLOCK_SETS, F.sum(F.size("shared")) / BLOCK_SHINGLES)
-    blocks = placed.groupBy("anchor").agg(F.least(F.ceil(load), F.count("*")).alias("blocks"), F.count("*").alias("n"))
-    placed = lookup(placed, blocks.where(F.col("n") > 1).drop("n"), ["anchor"], "inner")
-
-    block, other = F.pmod(F.xxhash64("set_key"), F.col("blocks")), F.col("other")
-    cell = F.struct("anchor", F.least(block, other).alias("low"), F.greatest(block, other).alias("high"))
-    cells = placed.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))).select(
-        cell.alias("cell"), (block <= other).alias("stored"), (block >= other).alias("probes"), *ordered.columns
+def _links(ordered: DataFrame, similarity: Similarity, join: _Join) -> DataFrame:
+    """Each linked set's ``component``, and its ``links`` to the documents of other sets. Of twins, one is joined."""
+    kinds = ordered.groupBy("kind").agg(
+        F.min("set_key").alias("stand_in"), F.sum("copies").alias("kind_copies"), F.count("*").alias("twins")
     )
-    threshold = Fraction(similarity.percent, 100)
-    # The work in a cell grows faster than its bytes, so small partitions must not be merged.
-    cells = cells.repartition(shuffle_partitions(ordered.sparkSession), "cell").groupBy("cell")
-    return cells.applyInArrow(lambda cell: _join_cell(cell, threshold), "set_key long, links long, root long")
-
-
-def _join_cell(cell: pa.Table, threshold: Fraction) -> pa.Table:
-    """Each linked set with its number of linked documents here, and the root of its tree in a spanning forest.
-
-    A pair that shares several anchors belongs to the least of them.
-    """
-    keys, sizes, copies, stored, probing = (
-        cell[name].to_numpy() for name in ("set_key", "n_shingles", "copies", "stored", "probes")
+    sets = lookup(ordered, kinds.where(F.col("twins") > 1), ["kind"]).withColumns(
+        {"stand_in": F.coalesce("stand_in", "set_key"), "kind_copies": F.coalesce("kind_copies", "copies")}
+    )
+    stand_ins = sets.where(F.col("stand_in") == F.col("set_key")).withColumn("copies", F.col("kind_copies"))
+    found = join(stand_ins.select(ordered.columns).drop("kind", "overlap"), Fraction(similarity.percent, 100))
+
+    alike = 100 * F.col("overlap") >= similarity.percent * (2 * F.col("n_shingles") - F.col("overlap"))
+    to_twins = F.when(alike, F.col("kind_copies") - F.col("copies")).otherwise(0)
+    sets = sets.select("set_key", "stand_in", to_twins.alias("to_twins"))
+    sets = lookup(sets, found.withColumnRenamed("set_key", "stand_in"), ["stand_in"])
+    links = F.col("to_twins") + F.coalesce("links", F.lit(0))
+    return sets.where(links > 0).select(
+        "set_key", links.alias("links"), F.coalesce("component", "stand_in").alias("component")
     )
-    sets, n_elements = _ranked(cell)
-    anchor = cell["cell"][0]["anchor"].as_py()
-    earlier = [{other for other in anchors if other < anchor} for anchors in cell["anchors"].to_pylist()]
-    also_at: dict[int, np.ndarray] = {}
-    for member, anchors in enumerate(earlier):
-        for other in anchors:
-            also_at.setdefault(other, np.zeros(len(keys), bool))[member] = True
-
-    links, roots = np.zeros(len(keys), np.int64), np.arange(len(keys))
-    members, probes = np.flatnonzero(stored), np.flatnonzero(probing)
-    trie = SetTrie([sets[n] for n in members], sizes[members])
-    for member, found in trie.similar([sets[n] for n in probes], sizes[probes], n_elements, threshold):
-        member, found = members[member], probes[found]
-        found = found[(found > member) | ~stored[found]]
-        for other in earlier[member]:
-            found = found[~also_at[other][found]]
-        links[member] += copies[found].sum()
-        links[found] += copies[member]
-        if (roots[found] != roots[member]).any():
-            roots[np.isin(roots, roots[found])] = roots[member]
-
-    # With the least key as the root, the forests of different cells mostly agree.
-    least = np.full(len(keys), np.iinfo(np.int64).max)
-    np.minimum.at(least, roots, keys)
-    return pa.table({"set_key": keys, "links": links, "root": least[roots]}).filter(links > 0)
-
-
-def _ranked(cell: pa.Table) -> tuple[list[np.ndarray], int]:
-    """The sets as ranks in the corpus-wide order, most frequent first, so that near copies share long paths."""
-    shared, holders = cell["shared"].combine_chunks(), cell["holders"].combine_chunks().flatten().to_numpy()
-    distinct, first, index = np.unique(shared.flatten().to_numpy(), return_index=True, return_inverse=True)
-    rank = np.empty(len(distinct), np.int64)
-    rank[np.argsort(holders[first], kind="stable")] = np.arange(len(distinct))[::-1]
-    ends = offsets_of(shared.value_lengths().to_numpy())[1:-1]
-    return [ranks[::-1] for ranks in np.split(rank[index], ends)], len(distinct)

@@ -5,7 +5,7 @@ from fractions import Fraction
 import numpy as np
 import pytest
 
-from farebox.llm import jaccard_join, set_trie
+from farebox.llm import anchor_join, set_trie
 from farebox.llm.jaccard_join import Similarity, drop_near_duplicates, similar_documents
 from farebox.llm.set_trie import SetTrie
 from tests.llm.support import DOCUMENT, lower_words_of, prose, table
@@ -68,10 +68,52 @@ def test_the_trie_finds_exactly_the_similar_sets(monkeypatch, table_cells):
 
 @pytest.mark.parametrize(("similarity", "block_sets"), [(Similarity(4, 85), 512), (Similarity(2, 60), 16)])
 def test_components_and_links_agree_with_brute_force(spark, monkeypatch, corpus, similarity, block_sets):
-    monkeypatch.setattr(jaccard_join, "BLOCK_SETS", block_sets)
+    monkeypatch.setattr(anchor_join, "BLOCK_SETS", block_sets)
     assert_same_rows(similar_documents(table(spark, corpus), similarity), brute_force(corpus, similarity))
 
 
+@pytest.fixture
+def rows_in_cells(monkeypatch):
+    """How many rows each round of the join sends to its cells."""
+    counts, join_cells = [], anchor_join._join_cells
+
+    def counted(cells, threshold):
+        counts.append(cells.count())
+        return join_cells(cells, threshold)
+
+    monkeypatch.setattr(anchor_join, "_join_cells", counted)
+    return counts
+
+
+def test_pages_of_one_template_are_compared_as_one(spark, rows_in_cells):
+    chance = random.Random(3)
+    form, note, slip = prose(chance, 60), prose(chance, 24), prose(chance, 24)
+    texts = [form, *(f"{form} no{n}" for n in range(150)), f"{form} no0"]
+    # With three words of their own, these are too far from each other. Only the notes link, through the bare one.
+    texts += [note, *(f"{text} {prose(chance, 3)}" for text in (note, slip) for _ in range(30))]
+    rows = list(enumerate(texts))
+    assert_same_rows(similar_documents(table(spark, rows)), brute_force(rows, Similarity()))
+    assert sum(rows_in_cells) <= 4
+
+
+def test_settling_a_crowd_loses_no_link(spark, monkeypatch, corpus, rows_in_cells):
+    monkeypatch.setattr(anchor_join, "BLOCK_SETS", 4)
+    rows, similarity = list(enumerate(text for _, text in corpus)), Similarity(4, 80)
+    kept = drop_near_duplicates(table(spark, rows), similarity)
+    assert sorted(row.doc_id for row in kept.collect()) == sorted({row[2] for row in brute_force(rows, similarity)})
+    assert len(rows_in_cells) == 2 and all(rows_in_cells)
+
+
+def test_a_family_of_near_copies_is_not_joined_block_by_block(spark, monkeypatch, rows_in_cells):
+    monkeypatch.setattr(anchor_join, "BLOCK_SETS", 16)
+    chance = random.Random(4)
+    text = prose(chance, 300)
+    family = [edited(chance, text, 2) for _ in range(800)]
+    assert [row.doc_id for row in drop_near_duplicates(table(spark, enumerate(family))).collect()] == [0]
+    # Fifty blocks at one anchor alone would send each set to fifty cells.
+    assert sum(rows_in_cells) < 25 * len(family)
+
+
 def test_one_of_each_group_stays_with_its_columns(spark):
     chance = random.Random(2)
     text, other = prose(chance, 24), prose(chance, 30)
