@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType, VariantType
 
 from farebox.session import materialize, shuffle_partitions
 
@@ -22,7 +22,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     The table is computed now and measured. Up to ``BROADCAST_BYTES`` it is broadcast, and the rows don't
     move. Beyond that each row gets a salt, from a hash of all its columns that a retried task repeats, and
     the table is extended with just the salts that occur, so a rare key isn't copied. Exact copies of a row
-    share a salt: count or drop them first.
+    share a salt: count or drop them first. Maps and variants have no hash, and are left out of it.
     """
     return lookup_stored(rows, materialize(table), keys, how)
 
@@ -34,10 +34,21 @@ def lookup_stored(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: s
     if (size or 0) <= BROADCAST_BYTES:
         return rows.join(F.broadcast(table), keys, how)
 
-    salts = _SALTS_PER_TASK * shuffle_partitions(rows.sparkSession)
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), salts))
-    wanted = salted.select(*keys, "_salt").distinct().join(table, keys)
-    return salted.join(wanted, [*keys, "_salt"], how).drop("_salt")
+    taken, salt = {name.lower() for name in (*rows.columns, *table.columns)}, "_salt"
+    while salt in taken:
+        salt += "_"
+    hashed = [f"`{field.name.replace('`', '``')}`" for field in rows.schema if _is_hashable(field.dataType)]
+    salted = rows.withColumn(salt, F.pmod(F.xxhash64(*hashed), _SALTS_PER_TASK * shuffle_partitions(rows.sparkSession)))
+    wanted = salted.select(*keys, salt).distinct().join(table, keys)
+    return salted.join(wanted, [*keys, salt], how).drop(salt)
+
+
+def _is_hashable(kind: DataType) -> bool:
+    if isinstance(kind, StructType):
+        return all(_is_hashable(field.dataType) for field in kind)
+    if isinstance(kind, ArrayType):
+        return _is_hashable(kind.elementType)
+    return not isinstance(kind, MapType | VariantType)
 
 
 def _bytes(value: Column, kind: DataType) -> Column:

@@ -65,6 +65,16 @@ def test_a_lookup_broadcasts_only_what_is_small_and_otherwise_spreads_a_hot_key(
                 assert max(tasks.values()) < 4000 / 3
 
 
+def test_a_salted_lookup_keeps_columns_of_any_name_and_type(spark, monkeypatch):
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", -1)
+    extras = ["7 AS _SALT", "8 AS `a.b`", "array(named_struct('tags', map('k', id))) AS nested"]
+    rows = spark.range(3).selectExpr("id AS key", *extras, "parse_json('1') AS loose")
+    joined = skew.lookup(rows, spark.range(2).selectExpr("id AS key", "9 AS _salt_"), ["key"])
+    assert joined.columns == [*rows.columns, "_salt_"]
+    found = sorted((row.key, row[1], row[2], row.nested[0].tags, row[-1]) for row in joined.collect())
+    assert found == [(0, 7, 8, {"k": 0}, 9), (1, 7, 8, {"k": 1}, 9), (2, 7, 8, {"k": 2}, None)]
+
+
 @pytest.mark.parametrize("name", ["dedupe_rides", "shareable_rides", "stream_double_bookings"])
 def test_results_are_the_same_when_nothing_may_be_broadcast(spark, odd_dataset, monkeypatch, name):
     monkeypatch.setattr(skew, "BROADCAST_BYTES", -1)
