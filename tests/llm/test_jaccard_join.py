@@ -8,6 +8,7 @@ import pytest
 from farebox.llm import anchor_join, set_trie
 from farebox.llm.jaccard_join import Similarity, drop_near_duplicates, similar_documents
 from farebox.llm.set_trie import SetTrie
+from farebox.operators import skew
 from tests.llm.support import DOCUMENT, lower_words_of, prose, table
 from tests.support import assert_same_rows
 
@@ -96,8 +97,10 @@ def test_pages_of_one_template_are_compared_as_one(spark, rows_in_cells):
     assert sum(rows_in_cells) <= 4
 
 
-def test_settling_a_crowd_loses_no_link(spark, monkeypatch, corpus, rows_in_cells):
+@pytest.mark.parametrize("broadcast_bytes", [skew.BROADCAST_BYTES, -1])
+def test_settling_a_crowd_loses_no_link(spark, monkeypatch, corpus, rows_in_cells, broadcast_bytes):
     monkeypatch.setattr(anchor_join, "BLOCK_SETS", 4)
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", broadcast_bytes)
     rows, similarity = list(enumerate(text for _, text in corpus)), Similarity(4, 80)
     kept = drop_near_duplicates(table(spark, rows), similarity)
     assert sorted(row.doc_id for row in kept.collect()) == sorted({row[2] for row in brute_force(rows, similarity)})
