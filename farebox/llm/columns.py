@@ -39,6 +39,12 @@ def uniform(*keys: Column) -> Column:
     return F.shiftrightunsigned(F.xxhash64(*keys), 11) / float(1 << 53)
 
 
+def id_draws(seed: int, key: ColumnOrName, count: int) -> list[Column]:
+    """Up to eight unsigned 32-bit draws that any tool can repeat: the SHA-256 of ``<seed>:<key>``, null as empty."""
+    digest = F.sha2(F.concat(F.lit(f"{seed}:"), or_empty(column(key).cast("string"))), 256)
+    return [F.conv(F.substring(digest, 8 * number + 1, 8), 16, 10).cast("long") for number in range(count)]
+
+
 def unused_name(rows: DataFrame, hint: str) -> str:
     """A name for a working column that no column of ``rows`` has."""
     taken = {name.lower() for name in rows.columns}

@@ -15,13 +15,16 @@ from pyspark.sql import functions as F
 from farebox.llm import warc
 from farebox.llm.columns import SPACE, WORD, in_fold, or_empty
 from farebox.llm.decontamination import find_leaks
+from farebox.llm.fill_in_middle import WORDS, rearrange, restored
 from farebox.llm.html_extraction import extract_text, train_extractor
+from farebox.llm.importance import HashedNgrams, fit_importance, resample, weigh
 from farebox.llm.jaccard_join import Similarity, similar_documents
 from farebox.llm.language_id import identify_languages, train_language_model
 from farebox.llm.lm_scoring import read_vocabulary, score_texts, train_subword_model
 from farebox.llm.mixing import mix_sources
 from farebox.llm.quality_rules import MEASURES, judge_quality, learn_references
 from farebox.llm.token_counts import count_tokens
+from farebox.llm.token_files import read_token_files, write_token_files
 from farebox.llm.url_filter import ALLOW, BLOCK, judge_urls, rule_table
 from farebox.session import scratch_folder
 from farebox.sources.dataset import read
@@ -220,3 +223,57 @@ WITH RECURSIVE placed AS (
 SELECT doc_id, n_shingles, min(reached) AS component_id, (SELECT count(*) FROM links WHERE one = doc_id) AS n_links
 FROM sizes JOIN reach USING (doc_id) GROUP BY doc_id, n_shingles
 """
+
+
+def importance_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's likeness to the benchmark, and its rank in a weighted draw of a quarter of those of 20 words."""
+    documents = read(spark, data_dir, "documents")
+    model = fit_importance(documents, read(spark, data_dir, "benchmark"), HashedNgrams(order=2, buckets=10_000))
+    weighed = weigh(documents.select("doc_id", "text"), model).drop("text")
+    drawn = resample(weighed, percent=25, min_words=20, seed=7)
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank", "n_words")
+
+
+def infill_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Half of the documents cut between words for infilling, with digests of each output and of its restored text."""
+    examples = rearrange(read(spark, data_dir, "documents"), percent=50, spm_percent=80, unit=WORDS, seed=42)
+    return examples.select(
+        *("doc_id", F.col("n_units").alias("n"), "form", "prefix_chars", "middle_chars"),
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restored(), 256).alias("restored_sha256"),
+    )
+
+
+INFILL_EXAMPLES_SQL = f"""
+WITH drawn AS (
+    SELECT doc_id, coalesce(text, '') AS text, regexp_extract_all(coalesce(text, ''), '{WORDS}') AS units,
+           [('0x' || sha256(concat('42:', doc_id))[8 * k + 1:8 * k + 8])::BIGINT FOR k IN range(4)] AS h
+    FROM documents
+), cut AS (
+    SELECT *, len(units) AS n, least(h[1] % (n + 1), h[2] % (n + 1)) AS low,
+           greatest(h[1] % (n + 1), h[2] % (n + 1)) AS high,
+           CASE WHEN text = '' OR regexp_matches(text, '<[PSM]>') OR h[3] % 100 >= 50 THEN 'plain'
+                WHEN h[4] % 100 < 80 THEN 'spm' ELSE 'psm' END AS form
+    FROM drawn
+), parts AS (
+    SELECT *, array_to_string([''] || units[:low], '') AS prefix,
+           array_to_string([''] || units[low + 1:high], '') AS middle,
+           array_to_string([''] || units[high + 1:], '') AS suffix
+    FROM cut
+)
+SELECT doc_id, n, form, if(form = 'plain', NULL, length(prefix)) AS prefix_chars,
+       if(form = 'plain', NULL, length(middle)) AS middle_chars,
+       sha256(CASE form WHEN 'psm' THEN '<P>' || prefix || '<S>' || suffix || '<M>' || middle
+                        WHEN 'spm' THEN '<S>' || suffix || '<P>' || prefix || '<M>' || middle
+                        ELSE text END) AS output_sha256,
+       sha256(text) AS restored_sha256
+FROM parts
+"""
+
+
+def token_files(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Write every document's token ids to binary files, and report its place and checksum as it is read back."""
+    folder, tokenizer = scratch_folder(spark, "tokens"), _vocabulary("byte_bpe_50k.json", tokenizer_dir)
+    write_token_files(read(spark, data_dir, "documents"), folder, tokenizer, end_id=0)
+    stored = read_token_files(spark, folder, packed=True)
+    return stored.select("doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))

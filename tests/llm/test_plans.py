@@ -15,6 +15,7 @@ STATED = {
     plans.lattice_scores: plans.WORD_BASELINE_SQL,
     plans.quality_verdicts: plans.BASE_MEASURES_SQL,
     plans.similar_groups: plans.SIMILAR_GROUPS_SQL,
+    plans.infill_examples: plans.INFILL_EXAMPLES_SQL,
 }
 
 
