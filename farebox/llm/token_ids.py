@@ -2,33 +2,44 @@
 
 import json
 import os
+from array import array
 from functools import cached_property
-from itertools import batched, chain
+from itertools import pairwise
 from pathlib import Path
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
+from tokenizers.models import Model
+from tokenizers.pre_tokenizers import ByteLevel
 
-from farebox.llm.arrays import byte_view, decoded, from_bytes, offsets_of, ranges
+from farebox.llm.arrays import byte_view, from_bytes, offsets_of, ranges
+
+# A task remembers the ids of this many short words, in under 100 MB, and then starts again.
+_MEMO_WORDS, _MEMO_WORD_BYTES = 1 << 19, 32
 
-_SPACE = ord(" ")
 # The bytes that can begin a white-space character in UTF-8.
-_MAY_BEGIN_SPACE = np.isin(np.arange(256), [*range(_SPACE + 1), 0xC2, 0xE1, 0xE2, 0xE3])
-_WORDS_AT_ONCE = 4096
+_MAY_BEGIN_SPACE = (*range(ord(" ") + 1), 0xC2, 0xE1, 0xE2, 0xE3)
+_BEFORE, _BETWEEN = 1, 2
+# Up to the end of Cyrillic, all versions of Unicode in use agree on what is a letter.
+_AGREED_LETTERS_END = "\u0530"
 
 
 class BatchEncoder:
     """A tokenizer file's encoding, without added special tokens, truncation or padding. It can be sent to tasks.
 
-    A byte-level pre-tokenizer starts a new piece at every space that no other white space follows. Its texts are
-    cut there, and the library sees each different word of a batch once. Any other tokenizer is given whole texts,
-    which is several times slower.
+    A byte-level pre-tokenizer starts a new piece after a run of letters, and at the last character of a run of white
+    space. Its texts are cut into words there, and the library sees each different word once. Any other tokenizer
+    is given whole texts, which is several times slower.
     """
 
     def __init__(self, tokenizer_path: str):
         self._definition = Path(tokenizer_path).read_text(encoding="utf-8")
-        self.by_words = _can_be_cut_at_spaces(json.loads(self._definition))
+        self._cuts = _safe_cuts(json.loads(self._definition))
+        self._alphabet = _byte_alphabet()
+        self._memo: dict[bytes, bytes] = {}
+        self.by_words = bool(self._cuts.any())
         self.vocabulary_size = max(Tokenizer.from_str(self._definition).get_vocab().values()) + 1
 
     @cached_property
@@ -40,40 +51,68 @@ class BatchEncoder:
         tokenizer.no_padding()
         return tokenizer
 
+    @cached_property
+    def _model(self) -> Model:
+        return self._tokenizer.model
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offsets at which they start and end. Null is empty."""
         data, text_offsets = byte_view(texts)
         is_cut = np.zeros(len(data) + 1, bool)
+        allowed = self._cuts.take(data[:-1].astype(np.uint16) << 8 | data[1:])
+        is_cut[1:-1] = allowed & _BETWEEN
+        is_cut[:-2] |= (allowed & _BEFORE).view(bool)
         is_cut[text_offsets] = True
-        if self.by_words:
-            spaces = np.flatnonzero(data[:-1] == _SPACE)
-            is_cut[spaces[~_MAY_BEGIN_SPACE[data[spaces + 1]]]] = True
         cuts = np.flatnonzero(is_cut)
 
         words = from_bytes(data, cuts).dictionary_encode()
-        ids, counts = self._each(decoded(words.dictionary))
-        which = words.indices.to_numpy()
-        in_order = ids[ranges(offsets_of(counts)[which], counts[which])]
-        return in_order, offsets_of(counts[which])[np.searchsorted(cuts, text_offsets)]
-
-    def _each(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all words end to end, and how many each has."""
-        ids, counts = [np.zeros(0, np.uint32)], []
-        for some in batched(words, _WORDS_AT_ONCE):
-            encoded = [word.ids for word in self._tokenizer.encode_batch_fast(list(some), add_special_tokens=False)]
-            ids.append(np.fromiter(chain.from_iterable(encoded), np.uint32))
-            counts += map(len, encoded)
-        return np.concatenate(ids), np.array(counts, np.int64)
-
-
-def _can_be_cut_at_spaces(definition: dict) -> bool:
-    splitter = definition.get("pre_tokenizer") or {}
-    added = definition.get("added_tokens", [])
-    return (
-        splitter.get("type") == "ByteLevel"
-        and splitter.get("use_regex", True)
-        and not splitter["add_prefix_space"]
-        and not definition.get("normalizer")
-        and not definition["model"].get("dropout")
-        and not any(" " in token["content"] or token["lstrip"] or token["rstrip"] for token in added)
+        packed = [self._memo.get(word) or self._packed_ids(word) for word in words.dictionary.to_numpy(False)]
+        ids, offsets = byte_view(pa.array(packed, pa.large_binary()))
+        ids, offsets, which = ids.view(np.uint32), offsets // 4, words.indices.to_numpy()
+        counts = np.diff(offsets)[which]
+        return ids[ranges(offsets[which], counts)], offsets_of(counts)[np.searchsorted(cuts, text_offsets)]
+
+    def _packed_ids(self, word: bytes) -> bytes:
+        """A run of letters is a single piece, so it goes straight to the library's model, at a third of the cost."""
+        text = word.decode(errors="replace")
+        if self.by_words and text.removeprefix(" ").isalpha() and (text.isascii() or max(text) < _AGREED_LETTERS_END):
+            piece = word.decode("latin-1").translate(self._alphabet)
+            ids = [token.id for token in self._model.tokenize(piece)]
+        else:
+            ids = self._tokenizer.encode(text, add_special_tokens=False).ids
+        packed = array("I", ids).tobytes()
+        if len(self._memo) == _MEMO_WORDS:
+            self._memo.clear()
+        if len(word) <= _MEMO_WORD_BYTES:
+            self._memo[word] = packed
+        return packed
+
+
+def _safe_cuts(definition: dict) -> np.ndarray:
+    """For each pair of bytes, whether a text can be cut before or between them without changing its ids."""
+    splitter, added = definition.get("pre_tokenizer") or {}, definition.get("added_tokens", [])
+    obstacles = (
+        splitter.get("type") != "ByteLevel",
+        splitter.get("add_prefix_space"),
+        not splitter.get("use_regex", True),
+        definition.get("normalizer"),
+        definition["model"].get("dropout"),
+        *(token[option] for token in added for option in ("single_word", "lstrip", "rstrip")),
+        *({" ", "\n"} & set(token["content"]) or token["content"].isalpha() for token in added),
     )
+    cuts = np.zeros((256, 256), np.uint8)
+    if not any(obstacles):
+        letters, specials = list(ascii_letters.encode()), [token["content"].encode() for token in added]
+        solid = np.setdiff1d(range(256), [*_MAY_BEGIN_SPACE, *(special[0] for special in specials)])
+        cuts[np.ix_(letters, np.setdiff1d(range(128), letters))] = _BETWEEN
+        cuts[ord(" "), solid], cuts[ord("\n"), solid] = _BEFORE, _BEFORE | _BETWEEN
+        for pair in (pair for special in specials for pair in pairwise(special)):
+            cuts[pair] = 0
+    return cuts
+
+
+def _byte_alphabet() -> list[str]:
+    """The character that a byte-level vocabulary writes for each byte: itself if it can, or the next spare one."""
+    alphabet = sorted(ByteLevel.alphabet())
+    spare = (char for char in alphabet if ord(char) >= 256)
+    return [chr(byte) if chr(byte) in alphabet else next(spare) for byte in range(256)]

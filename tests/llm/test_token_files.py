@@ -54,8 +54,11 @@ def test_the_coding_has_control_bytes_and_then_the_fewest_data_bytes(count):
 
 
 @pytest.mark.parametrize(("name", "by_words"), [(BYTE_LEVEL, True), ("word_bpe_49k.json", False)])
-def test_a_batch_gets_the_ids_that_the_library_gives_each_text(name, by_words):
-    texts, encoder = odd_texts(5000), BatchEncoder(tokenizer_path(name))
+def test_a_batch_gets_the_ids_that_the_library_gives_each_text(monkeypatch, name, by_words):
+    texts = odd_texts(5000) + [f" a{char}b {char}  {char}x" for char in map(chr, range(0x600))]
+    texts += ["a  <|endoftext|>  b", "a\n\n<|endoftext|>it's\n\nso"]
+    encoder = BatchEncoder(tokenizer_path(name))
+    monkeypatch.setattr("farebox.llm.token_ids._MEMO_WORDS", 1000)
     ids, offsets = encoder.encode(pa.array(texts))
     assert encoder.by_words == by_words
     assert [ids[start:end].tolist() for start, end in pairwise(offsets)] == library_ids(texts, name)
