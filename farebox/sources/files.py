@@ -3,6 +3,8 @@
 Nothing can be deleted here but what lies in a scratch folder of this very process.
 """
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 from farebox.session import own_scratch_folders
@@ -69,3 +71,26 @@ class Files:
         """Create an empty marker file; fail if it exists."""
         system, handle = self._open(path)
         system.create(handle, False).close()
+
+    def write_text(self, path: str, text: str) -> None:
+        """Create a small file that readers find whole or not at all."""
+        folder, _, name = path.rpartition("/")
+        system, handle = self._open(hidden := f"{folder}/.{name}.{uuid.uuid4().hex}")
+        stream = system.create(handle, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        self.rename(hidden, path)
+
+    def read_text(self, path: str) -> str:
+        system, handle = self._open(path)
+        stream = system.open(handle)
+        try:
+            return stream.readAllBytes().decode()
+        finally:
+            stream.close()
+
+    def numbers(self, folder: str) -> list[int]:
+        """The names in a folder that are numbers, in rising order."""
+        return sorted(map(int, filter(str.isdigit, self.names(folder))))

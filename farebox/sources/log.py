@@ -1,7 +1,9 @@
 """Message logs. Each gives rows of :data:`farebox.schemas.MESSAGE`, as a batch or as a stream."""
 
+import json
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass, field, replace
 
 from py4j.protocol import Py4JJavaError
@@ -11,9 +13,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from farebox.domain import LOG_PARTITIONS
+from farebox.functions.basics import any_of, constant_array
 from farebox.functions.clock import MILLISECOND, from_instant, from_micros
 from farebox.schemas import MESSAGE
-from farebox.session import settings
+from farebox.session import materialize, settings
 from farebox.sources.dataset import stream_files
 from farebox.sources.files import Files
 from farebox.sources.layout import own_staging_folder
@@ -23,6 +26,11 @@ logger = logging.getLogger(__name__)
 # Spark puts a column that it reads from folder names last.
 _FOLDER_SCHEMA = StructType(sorted(MESSAGE, key=lambda column: column.name == "log_partition"))
 
+# A numbered file for each publish, with the offset at which each partition goes on after it.
+_ENDS = "_ends"
+# To Kafka, the offset that stands for a partition's oldest message.
+_EARLIEST = -2
+
 
 class PublishError(RuntimeError):
     """Messages could not be written to the log."""
@@ -32,8 +40,8 @@ class PublishError(RuntimeError):
 class FolderLog:
     """A log kept as Parquet files, with one subfolder for each partition.
 
-    A message's partition depends only on its key. Offsets rise from one append to the next but have gaps,
-    which lets every task write to every partition without a shuffle. Give it one publisher at a time.
+    A message's partition depends only on its key, and each partition's offsets count up from 0. Every task
+    writes its own range of every partition, so nothing is shuffled. Give it one publisher at a time.
 
     It also reads a captured log whose files hold all five columns; ``nested`` if they lie in subfolders.
     """
@@ -60,9 +68,15 @@ class FolderLog:
         return reader.parquet(self.folder).select(*MESSAGE.names)
 
     def read_after(self, logged: int) -> DataFrame:
-        """The messages logged after a time in microseconds since 1970. Older files cost only their footers."""
+        """The messages logged after a time in microseconds since 1970."""
         return logged_after(self.read(), logged)
 
+    def read_from(self, offsets: Mapping[int, int]) -> DataFrame:
+        """Each listed partition from its offset on, and the others whole. Older files cost only their footers."""
+        partition, offset = F.col("log_partition"), F.col("log_offset")
+        ahead = ((partition == number) & (offset >= first) for number, first in offsets.items())
+        return self.read().where(any_of([~partition.isin(list(offsets)), *ahead]))
+
     def stream(self) -> DataFrame:
         messages = stream_files(
             self.spark, self.folder, _FOLDER_SCHEMA, nested=self.nested, max_bytes=self.max_bytes_per_batch
@@ -70,19 +84,44 @@ class FolderLog:
         return messages.select(*MESSAGE.names)
 
     def publish(self, messages: DataFrame) -> int:
-        """Append the binary ``msg_key`` and ``msg_value`` of each row, and return how many were sent."""
+        """Append the binary ``msg_key`` and ``msg_value`` of each row, and return how many were sent.
+
+        No earlier message is read. The offsets are reserved before the write, so one that fails leaves a gap.
+        """
         self.create()
-        earlier = self.read()
-        last_offset = earlier.agg(F.max("log_offset")).first()[0] if earlier.inputFiles() else None
-        placed = messages.select(
-            "msg_key",
-            "msg_value",
-            (F.monotonically_increasing_id() + (0 if last_offset is None else last_offset + 1)).alias("log_offset"),
-            from_instant(F.current_timestamp()).alias("logged_at"),
-            F.pmod(F.xxhash64("msg_key"), self.partitions).alias("log_partition"),
+        partition, task, place = F.col("log_partition"), F.col("task"), F.col("place")
+        dealt = messages.select("msg_key", "msg_value").withColumn(
+            "log_partition", F.pmod(F.xxhash64("msg_key"), self.partitions)
         )
-        with settings(messages.sparkSession, own_staging_folder()):
-            return _send(placed, self.folder, lambda rows: rows.write.parquet(self.folder, "append", "log_partition"))
+        numbering = {"task": F.spark_partition_id(), "place": F.monotonically_increasing_id()}
+        with _publishing_to(self.folder), settings(messages.sparkSession, own_staging_folder()):
+            placed = materialize(dealt.sortWithinPartitions(partition).withColumns(numbering))
+            # There is one run for each file that is about to be written.
+            runs = sorted(placed.groupBy(task, partition).agg(F.min(place), F.count("*")).collect())
+            if runs:
+                shifts, run = constant_array(self._reserve(runs), "long"), task * self.partitions + partition
+                offset = place + F.get(shifts, run.cast("int"))
+                stamps = {"log_offset": offset, "logged_at": from_instant(F.current_timestamp())}
+                placed.withColumns(stamps).select(MESSAGE.names).write.parquet(self.folder, "append", "log_partition")
+        return _reported(sum(count for *_, count in runs), self.folder)
+
+    def _reserve(self, runs: list[tuple[int, int, int, int]]) -> list[int]:
+        """Give each task's run in each partition the next offsets; for each, what to add to a message's place."""
+        files = Files(self.spark)
+        number = max(files.numbers(f"{self.folder}/{_ENDS}"), default=-1)
+        ends = json.loads(files.read_text(f"{self.folder}/{_ENDS}/{number}")) if number >= 0 else self._ends_by_scan()
+        shifts = [0] * (runs[-1][0] + 1) * self.partitions
+        for task, partition, first_place, count in runs:
+            shifts[task * self.partitions + partition] = ends[partition] - first_place
+            ends[partition] += count
+        files.write_text(f"{self.folder}/{_ENDS}/{number + 1}", json.dumps(ends))
+        return shifts
+
+    def _ends_by_scan(self) -> list[int]:
+        """Needed once, for a log that was filled without a record of its ends."""
+        earlier = self.read()
+        last = dict(earlier.groupBy("log_partition").max("log_offset").collect()) if earlier.inputFiles() else {}
+        return [last.get(partition, -1) + 1 for partition in range(self.partitions)]
 
 
 @dataclass(frozen=True)
@@ -93,6 +132,7 @@ class KafkaLog:
     servers: str
     topic: str
     options: Mapping[str, str] = field(default_factory=dict)
+    partitions: int = LOG_PARTITIONS
 
     def read_options(self) -> dict[str, str]:
         """A new reader starts with the oldest retained message; a resumed one follows its checkpoint."""
@@ -110,13 +150,25 @@ class KafkaLog:
         start = {"startingTimestamp": str(logged // MILLISECOND), "startingOffsetsByTimestampStrategy": "latest"}
         return logged_after(replace(self, options={**self.options, **start}).read(), logged)
 
+    def read_from(self, offsets: Mapping[int, int]) -> DataFrame:
+        """Each listed partition from its offset on, and the others whole."""
+        return self.starting_at(offsets).read()
+
+    def starting_at(self, offsets: Mapping[int, int]) -> "KafkaLog":
+        starts = {**dict.fromkeys(range(self.partitions), _EARLIEST), **offsets}
+        start = {"startingOffsets": json.dumps({self.topic: starts}), "failOnDataLoss": "false"}
+        return replace(self, options={**self.options, **start})
+
     def stream(self) -> DataFrame:
         return from_kafka_records(self.spark.readStream.load(format="kafka", **self.read_options()))
 
     def publish(self, messages: DataFrame) -> int:
         """Send each row at least once, and return how many were sent."""
         records = messages.select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
-        return _send(records, self.topic, lambda rows: rows.write.save(format="kafka", **self.write_options()))
+        tally = Observation()
+        with _publishing_to(self.topic):
+            records.observe(tally, F.count("*").alias("sent")).write.save(format="kafka", **self.write_options())
+        return _reported(tally.get["sent"], self.topic)
 
 
 MessageLog = FolderLog | KafkaLog
@@ -136,12 +188,14 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
     )
 
 
-def _send(rows: DataFrame, destination: str, write: Callable[[DataFrame], None]) -> int:
-    tally = Observation()
+@contextmanager
+def _publishing_to(destination: str) -> Iterator[None]:
     try:
-        write(rows.observe(tally, F.count("*").alias("sent")))
+        yield
     except (PySparkException, Py4JJavaError) as error:
         raise PublishError(f"Publishing to {destination} failed.") from error
-    sent = tally.get["sent"]
+
+
+def _reported(sent: int, destination: str) -> int:
     logger.info("Sent %d messages to %s.", sent, destination)
     return sent

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from farebox import schemas
 from farebox.operators import messages
-from farebox.plans.messages import json_encode, price_and_publish_trips
+from farebox.plans.messages import json_encode, message_publish, price_and_publish_trips
 from farebox.plans.rides import PRICE_TRIPS_SQL, TRIP_LABELS_SQL
 from farebox.schemas import RIDE_FIELDS
 from farebox.sources import dataset
@@ -225,12 +225,40 @@ def test_publishing_again_appends_behind_the_earlier_messages(spark, tmp_path):
     second = [row for row in log.read().collect() if row not in first]
 
     assert len(first) == len(second) == 400
-    assert len({row.log_offset for row in first + second}) == 800
-    assert max(row.log_offset for row in first) < min(row.log_offset for row in second)
+    for partition in range(4):
+        old, new = (sorted(r.log_offset for r in rows if r.log_partition == partition) for rows in (first, second))
+        assert old + new == list(range(2 * len(old)))
     assert len({(bytes(row.msg_key), row.log_partition) for row in first + second}) == 400
     assert all(70 <= count <= 130 for count in Counter(row.log_partition for row in first).values())
 
 
+def test_a_publish_reads_no_earlier_message(spark, tmp_path):
+    log, batch = FolderLog(spark, str(tmp_path)), spark.range(3).selectExpr("X'00' AS msg_key", "X'01' AS msg_value")
+    log.publish(batch)
+    earlier = {path: path.read_bytes() for path in tmp_path.rglob("*.parquet")}
+    for path in earlier:
+        path.write_bytes(b"deliberately corrupted")
+    log.publish(batch)
+    for path, content in earlier.items():
+        path.write_bytes(content)
+    assert_same_rows(log.read().select("log_offset"), [(offset,) for offset in range(6)])
+
+
+def test_a_log_without_a_record_of_its_ends_is_continued(spark, tmp_path):
+    log = FolderLog(spark, str(tmp_path), partitions=1)
+    frame(spark, [odd_data.message(99, b"old")], schemas.MESSAGE).write.parquet(log.folder, "append", "log_partition")
+    log.publish(spark.sql("SELECT X'00' AS msg_key, X'01' AS msg_value"))
+    assert_same_rows(log.read().select("log_offset"), [(99,), (100,)])
+
+
+def test_publishing_the_events_reports_every_one(spark, odd_dataset):
+    report = message_publish(spark, odd_dataset).collect()
+    counts = connect(odd_dataset).sql("SELECT count(*), count(*) - count(ride_id) FROM ride_events").fetchall()[0]
+    sizes = [len(row.msg_value) for row in messages.encode(dataset.read(spark, odd_dataset, "ride_events")).collect()]
+    assert sorted(row.log_partition for row in report) == [0, 1, 2, 3]
+    assert [sum(row[column] for row in report) for column in (1, 2, 3)] == [*counts, sum(sizes)]
+
+
 def test_a_failed_publish_is_reported_and_leaves_no_message(spark, tmp_path):
     log = FolderLog(spark, str(tmp_path / "log"))
     value = F.when(F.col("id") == 99, F.raise_error(F.lit("disk full"))).otherwise(F.lit(b"{}"))
@@ -258,6 +286,8 @@ def test_a_kafka_topic_is_read_from_its_oldest_message(spark):
     log = KafkaLog(spark, "broker:9092", "rides", {"kafka.security.protocol": "SSL"})
     shared = {"kafka.bootstrap.servers": "broker:9092", "kafka.security.protocol": "SSL"}
     assert log.read_options() == {**shared, "subscribe": "rides", "startingOffsets": "earliest"}
+    starts = json.loads(log.starting_at({2: 70}).read_options()["startingOffsets"])
+    assert starts == {"rides": {"0": -2, "1": -2, "2": 70, "3": -2}}
     assert log.write_options() == {**shared, "topic": "rides"}
 
     records = spark.sql("SELECT X'01', X'02', 3, 4L, TIMESTAMP '2024-03-10 02:30:00Z'")
