@@ -15,6 +15,7 @@ MILLISECOND = 1_000
 SECOND = 1_000 * MILLISECOND
 MINUTE = 60 * SECOND
 HOUR = 60 * MINUTE
+DAY = 24 * HOUR
 
 CLOCK_UNITS = {"millisecond": MILLISECOND, "second": SECOND, "minute": MINUTE, "hour": HOUR}
 CALENDAR_UNITS = ("day", "week", "month", "quarter", "year")

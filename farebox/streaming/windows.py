@@ -1,18 +1,18 @@
 """Results in event time, each written once when the watermark has passed it and then dropped from state.
 
 The watermark moves between batches, so nothing in one backlog is late whatever its order. In a later batch
-an event whose window has closed is dropped. Spark's watermark starts at 1970, so earlier events always are.
+an event whose window has closed is dropped; :mod:`farebox.streaming.paced` closes minutes more patiently.
 """
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from farebox.domain import CANCELLED, DISORDER_SECONDS
 from farebox.functions.basics import present
-from farebox.functions.clock import date_of, from_instant, to_instant
+from farebox.functions.clock import DAY, date_of, from_instant, from_micros, micros
 from farebox.functions.geo import point
 from farebox.schemas import DATE, DOUBLE, INT, LONG, TEXT, TIME, columns
 from farebox.sources.table import Table, TableSpec
@@ -24,13 +24,23 @@ CELL_DEMAND = TableSpec(
 )
 SHIFTS = TableSpec("shifts", columns(driver_id=TEXT, shift_start=TIME, last_start=TIME, rides=LONG, revenue=DOUBLE))
 
+# Spark's watermark starts at 1970 and would drop all that is earlier, so event time runs 2000 years ahead. That is
+# a whole number of weeks, which keeps windows aligned.
+_HEAD_START = 730_485 * DAY
+
 
 def with_event_time(events: DataFrame, disorder_seconds: int = DISORDER_SECONDS) -> DataFrame:
     """The events that have a start, with it as ``event_time`` under a watermark that allows some disorder."""
-    timed = events.where(present("started_at")).withColumn("event_time", to_instant("started_at"))
+    event_time = F.timestamp_micros(micros("started_at") + _HEAD_START)
+    timed = events.where(present("started_at")).withColumn("event_time", event_time)
     return timed.withWatermark("event_time", f"{disorder_seconds} seconds")
 
 
+def window_start() -> Column:
+    """The wall-clock start of a ``window`` over ``event_time``."""
+    return from_micros(F.unix_micros("window.start") - _HEAD_START)
+
+
 def close_minutes(events: DataFrame, table: Table, run: Run = DRAIN, today: date | None = None) -> StreamingQuery:
     """Append each minute's number of rides, stamped with the day on which it closed.
 
@@ -41,7 +51,7 @@ def close_minutes(events: DataFrame, table: Table, run: Run = DRAIN, today: date
         with_event_time(events)
         .groupBy(F.window("event_time", "1 minute"))
         .agg(F.count("*").alias("rides"))
-        .select(from_instant("window.start").alias("minute"), "rides", closed_on.alias("closed_on"))
+        .select(window_start().alias("minute"), "rides", closed_on.alias("closed_on"))
     )
     return append_to(table, minutes, run, small_state(events.sparkSession))
 
@@ -55,7 +65,7 @@ def map_demand(
         with_event_time(events.where(pickup.in_service_box()))
         .groupBy(F.window("event_time", length, step), *pickup.cell())
         .agg(F.count("*").alias("rides"), F.count_if(F.col("status") == CANCELLED).alias("cancelled"))
-        .withColumn("window_start", from_instant("window.start"))
+        .withColumn("window_start", window_start())
     )
     return append_to(table, demand, run, small_state(events.sparkSession))
 
