@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from farebox.functions.basics import present
 from farebox.operators.rides import with_event_date
 from farebox.schemas import LONG, RIDE_FIELDS, STORED_RIDE, columns
 from farebox.session import cached
@@ -19,24 +20,36 @@ def store_first_arrivals(events: DataFrame, table: Table, run: Run = DRAIN) -> S
     Ids are remembered for good, in the state store, so a batch costs no scan of the table. This is an
     aggregate rather than ``dropDuplicates``, which keeps an arbitrary event of a batch and sends every copy
     of a ride to one task.
+
+    Batches may come in any order. One that brings an earlier arrival of a stored ride replaces that ride, at the
+    price of a search of the table and a rewrite of the days concerned.
     """
     # Within a batch the current time is fixed, and it stays so when the batch is redone.
-    sightings = events.withColumn("batch_time", F.current_timestamp())
-    without_id = F.when(F.col("ride_id").isNull(), F.col("arrival_no")).alias("without_id")
-    rides = sightings.groupBy("ride_id", without_id).agg(
-        F.min_by(F.struct("arrival_no", *RIDE_FIELDS), "arrival_no").alias("event"),
-        (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
+    sightings = events.where(present("ride_id")).withColumn("batch_time", F.current_timestamp())
+    event, now = F.struct("arrival_no", *RIDE_FIELDS), F.max("batch_time")
+    rides = sightings.groupBy("ride_id").agg(
+        F.min_by(event, "arrival_no").alias("event"),
+        (F.min_by("batch_time", "arrival_no") == now).alias("is_new"),
+        (F.min("batch_time") < now).alias("was_seen"),
     )
+    without_id = events.where(F.isnull("ride_id")).select("ride_id", event, F.lit(True), F.lit(False))
     unfinished = last_begun_batch(table, run)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        new = with_event_date(batch.where("is_new").select("event.*"))
-        if batch_id != unfinished:
-            table.append(new)
-            return
-        # The stopped attempt may have stored any part of this batch.
-        with cached(new):
-            stored = table.create().read_partitions(table.partitions_of(new))
-            table.append(new.join(stored, "arrival_no", "left_anti"))
-
-    return for_each_batch(table, rides, write, run, "update", DISK_STATE)
+        with cached(with_event_date(batch.where("is_new").select("event.*", "was_seen"))) as new:
+            if batch_id == unfinished:
+                # The stopped attempt may have stored any part of this batch.
+                stored = table.create().read_partitions(table.partitions_of(new))
+                table.append(new.where("NOT was_seen").join(stored, "arrival_no", "left_anti"))
+            else:
+                table.append(new.where("NOT was_seen"))
+            _replace_rides(table, new.where("was_seen").drop("was_seen"))
+
+    return for_each_batch(table, rides.union(without_id), write, run, "update", DISK_STATE)
+
+
+def _replace_rides(table: Table, earlier: DataFrame) -> None:
+    if days := table.partitions_of(earlier):
+        days = {*days, *table.partitions_of(table.read().join(earlier, "ride_id", "left_semi"))}
+        others = table.read_partitions(days).join(earlier, "ride_id", "left_anti")
+        table.replace(others.unionByName(earlier), clear=days)
