@@ -23,6 +23,9 @@ PASSENGER_LABEL = ("passenger_", 4)
 DRIVERS = 200
 PASSENGERS = 500
 
+# The kinds of message in the log.
+WELL_FORMED, BLANK, MALFORMED = "well_formed", "blank", "malformed"
+
 # The pipeline's settings.
 WIRE_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 LOG_PARTITIONS = 4
@@ -30,5 +33,6 @@ DISORDER_SECONDS = 5
 COMMIT_SECONDS = 30
 REFRESH_SECONDS = 30
 FRESHNESS_SECONDS = COMMIT_SECONDS + REFRESH_SECONDS
+STALL_SECONDS = 2 * COMMIT_SECONDS
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 TOP_DRIVERS = 10

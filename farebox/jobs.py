@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from farebox.operators import dashboard
+from farebox.operators import dashboard, upkeep
 from farebox.operators.messages import encode
 from farebox.operators.rides import rides_from_trips
 from farebox.sources.catalog import RIDES_TABLE, Database
+from farebox.sources.live_table import LiveTable
 from farebox.sources.log import MessageLog
-from farebox.streaming.ingest import ingest_log
+from farebox.streaming.ingest import start_ingest
 from farebox.streaming.redrive import redrive
 from farebox.streaming.runner import Run, finish
 
@@ -36,14 +37,20 @@ def keep_publishing(trips: DataFrame, log: MessageLog, run: Run) -> StreamingQue
 
 def log_to_dashboard(messages: DataFrame, database: Database, table: str = RIDES_TABLE.name) -> DataFrame:
     """Ingest whatever is new in a stream of messages, and return the cards over the whole table."""
-    ingest_log(messages, database, table).wait()
+    start_ingest(messages, database, table).wait()
     return dashboard.refresh(database.spark, database.full_name(table))
 
 
 def redrive_quarantine(messages: DataFrame, database: Database, table: str = RIDES_TABLE.name) -> None:
-    """With the ingest stopped: mend what can be mended in its quarantine, and run it to store those rides."""
-    finish(redrive(database, table))
-    ingest_log(messages, database, table).wait()
+    """Mend what can be mended in the quarantine, and store those rides.
+
+    A live table's ingest may be running. That of any other table must be stopped, because it is run here.
+    """
+    if (live := LiveTable(database, table)).exists():
+        upkeep.redrive(live)
+    else:
+        finish(redrive(database, table))
+        start_ingest(messages, database, table).wait()
 
 
 def status_summary(database: Database, table: str = RIDES_TABLE.name) -> DataFrame:
@@ -54,7 +61,7 @@ def status_summary(database: Database, table: str = RIDES_TABLE.name) -> DataFra
 def trips_to_summary(trips: DataFrame, log: MessageLog, database: Database, table: str = RIDES_TABLE.name) -> DataFrame:
     """Publish trips, ingest them, make sure that none was lost, and return the status summary."""
     sent = publish_trips(trips, log)
-    stored = sum(commit.stored for commit in ingest_log(log.stream(), database, table).wait())
+    stored = sum(commit.stored for commit in start_ingest(log.stream(), database, table).wait())
     if stored < sent:
         raise RidesLost(f"{sent} rides were sent, but only {stored} reached {database.full_name(table)}.")
     return status_summary(database, table)

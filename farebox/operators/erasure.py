@@ -1,9 +1,9 @@
 """Erasing passengers from stored rides and stored messages.
 
-Only the days that hold something of theirs are rewritten, and each table switches to its new days in one commit.
-So an interrupted erasure loses and doubles nothing, and is finished by running it again. The earlier files of
-those days still hold the erased rows; :class:`Erasure` names their folders, and the erasure is complete only
-once these are removed.
+Only the days that hold something of theirs are rewritten. They are committed together, and readers then see them
+switch one by one. So an interrupted erasure loses and doubles nothing, and is finished by running it again. The
+earlier files of those days still hold the erased rows; :class:`Erasure` names their folders, and the erasure is
+complete only once these are removed.
 """
 
 from collections.abc import Callable, Sequence
@@ -65,6 +65,12 @@ def erase_messages(log: Table, passenger_ids: Sequence[str]) -> Erasure:
     return _erase(log, lambda rows: decode(rows).withColumn(_DOOMED, theirs))
 
 
+def erase_quarantined(quarantine: Table, passenger_ids: Sequence[str]) -> Erasure:
+    """Erase the malformed messages that name one of these passengers, as :func:`erase_messages` would."""
+    theirs = _names_any(_checked(passenger_ids))
+    return _erase(quarantine, lambda rows: rows.withColumn(_DOOMED, theirs))
+
+
 def _last_offsets(log: Table) -> dict[int, int]:
     stored = log.read().groupBy("log_partition").agg(F.max("log_offset")).collect()
     noted = (map(int, mark.split("_")) for mark in log.files.names(f"{log.location}/{_REACHED}"))

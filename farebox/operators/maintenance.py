@@ -77,19 +77,19 @@ def day_report(table: Table) -> DataFrame:
     )
 
 
-def compact(table: Table) -> dict[Partition, int]:
+def compact(table: Table, before: date | None = None) -> dict[Partition, int]:
     """Rewrite the partitions whose files are on average under half the target size, changing no row.
 
-    The new files are checked against the table before anything is published. Returns how many files each
-    partition had before.
+    With ``before``, only earlier days are. The new files are checked against the table before anything is
+    published. Returns how many files each partition had.
     """
     counts = file_counts(table).collect()
     fragmented = [row[0] for row in counts if row.files > 1 + row.bytes / (table.file_bytes / 2)]
+    if before:
+        fragmented = [day for day in fragmented if day and day < before]
 
     def verify(written: DataFrame) -> None:
-        differing = _differing_partitions(table.read_partitions(fragmented), written, table.partition_by)
-        if differing:
-            raise VerificationError(f"Compacting {table.name} would change the rows of {differing}.")
+        verify_same_rows(table.read_partitions(fragmented), written, table)
 
     if fragmented:
         table.replace(table.packed(table.read_partitions(fragmented)), verify=verify)
@@ -97,6 +97,11 @@ def compact(table: Table) -> dict[Partition, int]:
     return {row[0]: row.files for row in counts}
 
 
+def verify_same_rows(originals: DataFrame, copies: DataFrame, table: Table) -> None:
+    if differing := _differing_partitions(originals, copies, table.partition_by):
+        raise VerificationError(f"Rewriting {table.name} would change the rows of {differing}.")
+
+
 def _differing_partitions(before: DataFrame, after: DataFrame, partition_by: str) -> list[Partition]:
     """Compare row counts and sums of row hashes, which needs no shuffle of the rows themselves."""
     # A hash skips nulls, so it is told where they are. It is summed in pieces, which can't overflow.

@@ -7,15 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from farebox import schemas
-from farebox.domain import LOG_PARTITIONS, WIRE_TIME_FORMAT
+from farebox.domain import BLANK, LOG_PARTITIONS, MALFORMED, WELL_FORMED, WIRE_TIME_FORMAT
 from farebox.functions import strict_json
 from farebox.functions.basics import all_of, computed_once, let, whole_match
 from farebox.operators.ordering import top_rows
 from farebox.operators.rides import table_rows
 from farebox.schemas import RIDE_FIELDS
 
-WELL_FORMED, BLANK, MALFORMED = "well_formed", "blank", "malformed"
-
 _NUMBERS = schemas.names_of_type(schemas.RIDE, schemas.DOUBLE)
 _WIRE_TIME = r"(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d(\.\d{1,9})?"
 _ISO_TIME = r"\A((?!0000)\d{4}-\d\d-\d\d)T(\d\d:\d\d:\d\d)(\.\d{1,9})?(?:Z|([+-])((?:0\d|1[0-7]):[0-5]\d|18:00))?\z"
@@ -93,7 +91,12 @@ def _numbers_are_unquoted(text: Column) -> Column:
 
 
 def malformed(decoded: DataFrame) -> DataFrame:
-    """The malformed messages as they were in the log, each with its first ``fault``.
+    """The malformed messages as they were in the log, each with its ``fault``."""
+    return with_fault(decoded.where(is_kind(MALFORMED))).select(*schemas.MESSAGE.names, "fault")
+
+
+def with_fault(decoded: DataFrame) -> DataFrame:
+    """Add the first ``fault`` of each malformed message. The others get null, and aren't parsed again.
 
     That is ``not_utf8``, ``not_a_json_object``, ``bad_number`` or ``bad_time``.
     """
@@ -105,11 +108,10 @@ def malformed(decoded: DataFrame) -> DataFrame:
         .otherwise("bad_time")
     )
     return (
-        decoded.where(is_kind(MALFORMED))
-        .withColumn("_text", _text())
+        decoded.withColumn("_text", F.when(is_kind(MALFORMED), _text()))
         .withColumn("_ride", F.from_json(text, _PARSED, strict_json.STRICT))
-        .withColumn("_unquoted", _numbers_are_unquoted(text))
-        .select(*schemas.MESSAGE.names, fault.alias("fault"))
+        .withColumn("_unquoted", F.when(text.isNotNull(), _numbers_are_unquoted(text)))
+        .select(*decoded.columns, F.when(is_kind(MALFORMED), fault).alias("fault"))
     )
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql.types import (
     ArrayType,
     BinaryType,
+    BooleanType,
     DataType,
     DateType,
     DoubleType,
@@ -14,7 +15,7 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
-BYTES, DATE, DOUBLE, INT = BinaryType(), DateType(), DoubleType(), IntegerType()
+BOOLEAN, BYTES, DATE, DOUBLE, INT = BooleanType(), BinaryType(), DateType(), DoubleType(), IntegerType()
 LONG, TEXT, TIME = LongType(), StringType(), TimestampNTZType()
 TEXTS = ArrayType(TEXT)
 
@@ -55,6 +56,9 @@ RIDE_EVENT = columns(columns(arrival_no=LONG), RIDE, arrived_at=TIME)
 # A raw message with its position in the log.
 MESSAGE = columns(msg_key=BYTES, msg_value=BYTES, log_partition=LONG, log_offset=LONG, logged_at=TIME)
 
+# A malformed message that the ingest has set aside, by the day on which the log took it.
+QUARANTINED = columns(MESSAGE, fault=TEXT, logged_date=DATE)
+
 # An attempt of the ingest to commit a log partition up to an offset; without a time if it failed.
 INGEST_COMMIT = columns(commit_no=LONG, log_partition=LONG, last_offset=LONG, committed_at=TIME)
 

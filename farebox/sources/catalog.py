@@ -1,20 +1,24 @@
 """Catalogs and databases: where the writer and the readers of a table find it by name."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.schemas import STORED_RIDE
+from farebox.schemas import DATE, LONG, RIDE, STORED_RIDE, columns
 from farebox.session import scratch_folder
 from farebox.sources.files import Files
+from farebox.sources.layout import Clustering
 from farebox.sources.table import PARQUET, Table, TableError, TableSpec, find_table, sql_text
 
 SESSION_CATALOG = "spark_catalog"
 RIDES_TABLE = TableSpec("rides", STORED_RIDE, "event_date")
 
+FOR_LOOKUPS = Clustering("started_at", "start_micros", ("ride_id", "passenger_id"))
+CLUSTERED_RIDES = TableSpec("rides", columns(RIDE, start_micros=LONG, event_date=DATE), "event_date", FOR_LOOKUPS)
+
 
 def attach_catalog(
     spark: SparkSession, name: str, implementation: str, warehouse: str, options: Mapping[str, str] | None = None
@@ -90,7 +94,7 @@ class Database:
     def _handle(self, spec: TableSpec, folder: str | None = None) -> Table:
         location = f"{self.folder}/{folder or spec.name}"
         table = Table(self.spark, self.full_name(spec.name), location, spec.schema, spec.partition_by, self.format)
-        return table.with_added_columns()
+        return replace(table, clustering=spec.clustering, optional=spec.optional).with_added_columns()
 
     def sql(self, text: str) -> DataFrame:
         """Run a user's SQL, in which this database's tables go by their bare names and are up to date."""

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farebox.domain import TARGET_FILE_BYTES
+from farebox.functions.clock import micros
 from farebox.session import scratch_folder, settings, small_frame
 from farebox.sources.files import Files
 
@@ -40,6 +41,37 @@ class Layout:
     settings: dict[str, object]
 
 
+@dataclass(frozen=True)
+class Clustering:
+    """An arrangement inside each file that lets a lookup skip most of it, whatever values are looked up.
+
+    Rows are sorted by a ``time``, so a range of it lies in a few pages, and every row group has a Bloom filter for
+    each of the ``keys``. Sorting within the write tasks needs no further shuffle, and a frequent value no more
+    than its share of any task.
+
+    Spark lists a filter on a zone-free time as pushed, but never gives it to Parquet. So the table has the same
+    time once more, as whole microseconds in the column ``time_key``.
+    """
+
+    time: str
+    time_key: str
+    keys: tuple[str, ...]
+    rows_per_group: int = 25_000
+    rows_per_page: int = 2_000
+
+    def with_time_key(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(self.time_key, micros(self.time))
+
+    def applied(self, layout: Layout, partition_by: str) -> Layout:
+        parquet = {
+            "parquet.block.row.count.limit": self.rows_per_group,
+            "parquet.page.row.count.limit": self.rows_per_page,
+            **{f"parquet.bloom.filter.enabled#{key}": True for key in self.keys},
+            **{f"parquet.bloom.filter.expected.ndv#{key}": self.rows_per_group for key in self.keys},
+        }
+        return Layout(layout.rows.sortWithinPartitions(partition_by, self.time_key), layout.settings | parquet)
+
+
 def _write_settings(rows_per_file: int, file_bytes: int) -> dict[str, object]:
     return {
         "spark.sql.files.maxRecordsPerFile": rows_per_file,
@@ -108,7 +140,10 @@ def packed(rows: DataFrame, group: Column, file_bytes: int = TARGET_FILE_BYTES)
 
 
 def _measure_row_bytes(rows: DataFrame, total: int) -> float:
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, "row_size")
+    """The sample doesn't outlive the measurement, because no erasure would know of it."""
+    spark, files = rows.sparkSession, Files(rows.sparkSession)
+    folder = f"{scratch_folder(spark, 'row_size')}/sample"
     rows.sample(min(1.0, _SAMPLE_ROWS / total), seed=0).repartition(1).write.parquet(folder)
-    return Files(spark).size(folder) / max(spark.read.parquet(folder).count(), 1)
+    row_bytes = files.size(folder) / max(spark.read.parquet(folder).count(), 1)
+    files.remove_scratch(folder)
+    return row_bytes

@@ -22,17 +22,18 @@ from farebox.functions.basics import one_of
 from farebox.schemas import DATE
 from farebox.session import settings
 from farebox.sources.files import Files
-from farebox.sources.layout import Layout, balanced, packed
+from farebox.sources.layout import Clustering, Layout, balanced, packed
+from farebox.sources.snapshot import Snapshot
 
 Partition = date | int | None
 
 PARQUET = "parquet"
 SINK_LOG = "_spark_metadata"
 ADDED_COLUMNS = "_columns"
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _REVISIONS = "_revisions"
 _BATCH = "-batch"
 _COMMITTED = "_COMMITTED"
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 class TableError(RuntimeError):
@@ -63,9 +64,14 @@ class TableSpec:
     name: str
     schema: StructType
     partition_by: str | None = None
+    clustering: Clustering | None = None
+    """How batch writes arrange the rows inside each file."""
+
+    optional: tuple[StructField, ...] = ()
+    """The columns of ``schema`` that a writer may leave out."""
 
     def named(self, name: str) -> "TableSpec":
-        return TableSpec(name, self.schema, self.partition_by)
+        return replace(self, name=name)
 
 
 @dataclass(frozen=True)
@@ -82,6 +88,9 @@ class Table:
     added: tuple[StructField, ...] = ()
     """The columns of ``schema`` that were added after the table was made."""
 
+    clustering: Clustering | None = None
+    optional: tuple[StructField, ...] = ()
+
     @cached_property
     def files(self) -> Files:
         return Files(self.spark)
@@ -142,11 +151,14 @@ class Table:
     def read_partitions(self, partitions: Iterable[Partition]) -> DataFrame:
         return self.read().where(one_of(self.partition_by, list(partitions)))
 
+    def snapshot(self) -> Snapshot:
+        return Snapshot(self.read())
+
     def partitions(self) -> list[Partition]:
         """The partition values that the catalog knows."""
         parse = date.fromisoformat if self.schema[self.partition_by].dataType == DATE else int
         values = (folder.partition("=")[2] for folder in self._registered())
-        return [None if value == _NULL_PARTITION else parse(value) for value in values]
+        return [None if value == NULL_PARTITION else parse(value) for value in values]
 
     def partitions_of(self, rows: DataFrame) -> list[Partition]:
         """The partitions that ``rows`` belong to."""
@@ -157,10 +169,10 @@ class Table:
         return self.format == PARQUET and self.files.exists(f"{self.location}/{SINK_LOG}")
 
     def balanced(self, rows: DataFrame) -> Layout:
-        return balanced(self._conformed(rows), self.partition_by, self.file_bytes)
+        return self._clustered(balanced(self._conformed(rows), self.partition_by, self.file_bytes))
 
     def packed(self, rows: DataFrame) -> Layout:
-        return packed(self._conformed(rows), F.col(self.partition_by), self.file_bytes)
+        return self._clustered(packed(self._conformed(rows), F.col(self.partition_by), self.file_bytes))
 
     def append(self, rows: DataFrame | Layout) -> None:
         self._refuse_stream_sink()
@@ -190,7 +202,7 @@ class Table:
         with settings(layout.rows.sparkSession, layout.settings):
             layout.rows.write.parquet(folder, partitionBy=self.partition_by)
         for value in clear:
-            self.files.make_folder(f"{folder}/{self.partition_by}={_NULL_PARTITION if value is None else value}")
+            self.files.make_folder(f"{folder}/{self.partition_by}={NULL_PARTITION if value is None else value}")
         if verify:
             verify(self.spark.read.schema(self.schema).parquet(folder))
         self.files.touch(f"{folder}/{_COMMITTED}")
@@ -222,9 +234,20 @@ class Table:
             unused += [f"{folder}/{name}" for name in replaced]
         return unused
 
+    def abandoned(self) -> list[str]:
+        """The staging folders of appends that were killed. Ask only while no writer is at work."""
+        names = self.files.names(self.location)
+        return [f"{self.location}/{name}" for name in names if name.startswith(("_temporary", ".spark-staging"))]
+
+    def _clustered(self, layout: Layout) -> Layout:
+        can_sort = self.clustering and not layout.rows.isStreaming
+        return self.clustering.applied(layout, self.partition_by) if can_sort else layout
+
     def _conformed(self, rows: DataFrame) -> DataFrame:
-        """The table's columns. A writer that doesn't know of an added one leaves it null."""
-        for field in self.added:
+        """The table's columns. A writer that doesn't know of an added or optional one leaves it null."""
+        if self.clustering and self.clustering.time_key not in rows.columns:
+            rows = self.clustering.with_time_key(rows)
+        for field in (*self.added, *self.optional):
             if field.name not in rows.columns:
                 rows = rows.withColumn(field.name, F.lit(None).cast(field.dataType))
         return rows.select(*self.schema.names)
@@ -233,6 +256,8 @@ class Table:
         if missed := [field for field in self.added if field.name not in self.spark.table(self.name).columns]:
             self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({StructType(missed).toDDL()})")
         facts = {row[0]: row[1] for row in self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name}").collect()}
+        if facts.get("Type") == "VIEW":
+            raise TableError(f"{self.name} is a view. If it is that of a live table, open it as one.")
         columns = self.spark.table(self.name).dtypes
         if columns != [(field.name, field.dataType.simpleString()) for field in self.schema]:
             raise TableError(f"Table {self.name} exists with other columns: {columns}.")
@@ -287,7 +312,7 @@ class Table:
         registered, additions = set(self._registered()), []
         for name, folder in self._newest_partitions(revisions).items():
             value = name.partition("=")[2]
-            partition = f"PARTITION ({self.partition_by} = {'NULL' if value == _NULL_PARTITION else sql_text(value)})"
+            partition = f"PARTITION ({self.partition_by} = {'NULL' if value == NULL_PARTITION else sql_text(value)})"
             location = f"LOCATION {sql_text(f'{folder}/{name}')}"
             if name in registered:
                 self.spark.sql(f"ALTER TABLE {self.name} {partition} SET {location}")

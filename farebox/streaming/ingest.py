@@ -16,15 +16,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from farebox.domain import FRESHNESS_SECONDS
+from farebox.domain import FRESHNESS_SECONDS, MALFORMED, WELL_FORMED
 from farebox.functions.clock import SECOND, date_of, micros
-from farebox.operators.messages import MALFORMED, WELL_FORMED, decode, extra_fields, is_kind, kind_counts, malformed
+from farebox.operators.messages import decode, extra_fields, is_kind, kind_counts, malformed, with_fault
 from farebox.operators.rides import table_rows, with_event_date
-from farebox.schemas import DATE, MESSAGE, RIDE, TEXT, columns
+from farebox.schemas import MESSAGE, QUARANTINED, RIDE, columns
 from farebox.sources.catalog import RIDES_TABLE, Database
 from farebox.sources.dataset import stream_files
+from farebox.sources.live_table import LiveTable
 from farebox.sources.table import PARQUET, Table, TableSpec
-from farebox.streaming.runner import DRAIN, Run, append_to, last_begun_batch
+from farebox.streaming.runner import DRAIN, Run, append_to, for_each_batch, last_begun_batch
 
 logger = logging.getLogger(__name__)
 
@@ -61,20 +62,21 @@ class Commit:
 
 
 class Ingest:
-    """A running ingest.
+    """A running ingest. With ``strict``, the first malformed message fails it.
 
-    With a ``quarantine`` table, malformed messages are kept there with their bytes, log position and fault.
-    That is a second stream over the same log, because a Spark stream has one sink; each is exactly once by
-    itself. Without one they are only counted, unless ``strict`` makes the first of them fail the ingest.
+    Into a :class:`LiveTable` it is one stream, which reads and decodes each message once and commits rides,
+    quarantine and log offsets together.
 
-    Only its stream can add to the table, so messages that were mended later come in through a second source,
+    Into any other table it goes through that format's own sink, and malformed messages are only counted unless
+    there is a ``quarantine`` table. That takes a second stream over the same log; each is exactly once by itself.
+    Only its stream can add to a file sink, so messages that were mended later come in through a second source,
     the table of ``repairs``. A checkpoint fixes whether there is one. Commits report on the log alone.
     """
 
     def __init__(
         self,
         messages: DataFrame,
-        rides: Table,
+        rides: Table | LiveTable,
         run: Run = DRAIN,
         *,
         quarantine: Table | None = None,
@@ -83,15 +85,25 @@ class Ingest:
     ):
         if strict and quarantine:
             raise ValueError("A strict ingest fails at a malformed message, so it has nothing to quarantine.")
+        if isinstance(rides, LiveTable) and (quarantine or repairs):
+            raise ValueError("A live table has its own quarantine and repairs.")
+        self.rides = rides
         self.commits: list[Commit] = []
         decoded = decode(messages)
-        checked = _fail_on_malformed(decoded) if strict else decoded
-        accepted = checked.observe(_TALLY, *_tally()).where(is_kind(WELL_FORMED))
+        counted = (_fail_on_malformed(decoded) if strict else decoded).observe(_TALLY, *_tally())
+        if isinstance(rides, LiveTable):
+            self._queries = [for_each_batch(rides, _by_kind(counted, rides), rides.commit, run)]
+        else:
+            self._start_sinks(decoded, counted.where(is_kind(WELL_FORMED)), run, quarantine, repairs)
+
+    def _start_sinks(
+        self, decoded: DataFrame, accepted: DataFrame, run: Run, quarantine: Table | None, repairs: Table | None
+    ) -> None:
         if repairs:
             accepted = accepted.select(*repairs.schema.names).union(stream_table(repairs))
-        if rides.added:
-            accepted = accepted.withColumns(extra_fields(rides.added))
-        self._queries = [append_to(rides, with_event_date(accepted), run)]
+        if self.rides.added:
+            accepted = accepted.withColumns(extra_fields(self.rides.added))
+        self._queries = [append_to(self.rides, with_event_date(accepted), run)]
         if quarantine:
             rejects = malformed(decoded).withColumn("logged_date", date_of("logged_at"))
             beside = replace(run, checkpoint=run.checkpoint and f"{run.checkpoint}/quarantine")
@@ -101,6 +113,12 @@ class Ingest:
                 self.stop()
                 raise
 
+    def __enter__(self) -> "Ingest":
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self.stop()
+
     @property
     def is_active(self) -> bool:
         return any(query.isActive for query in self._queries)
@@ -156,7 +174,7 @@ class Ingest:
 
 def quarantine_of(table: str = RIDES_TABLE.name) -> TableSpec:
     """The table in which the ingest into ``table`` keeps malformed messages."""
-    return TableSpec(f"{table}_quarantine", columns(MESSAGE, fault=TEXT, logged_date=DATE), "logged_date")
+    return TableSpec(f"{table}_quarantine", QUARANTINED, "logged_date")
 
 
 def repairs_of(table: str = RIDES_TABLE.name) -> TableSpec:
@@ -171,10 +189,24 @@ def stream_table(table: Table) -> DataFrame:
     return table.spark.readStream.table(table.name)
 
 
+def start_ingest(
+    messages: DataFrame, database: Database, table: str = RIDES_TABLE.name, run: Run = DRAIN, strict: bool = False
+) -> Ingest:
+    """Start the ingest of a stream of messages, creating the database and the table if they are absent.
+
+    A new Parquet table is a :class:`LiveTable`. Another format brings its own maintenance, and a table that began
+    as a file sink stays one.
+    """
+    live = LiveTable(database, table)
+    if live.exists() or (database.format == PARQUET and not database.has(RIDES_TABLE.named(table))):
+        return Ingest(messages, live.create(), run, strict=strict)
+    return ingest_log(messages, database, table, run, strict)
+
+
 def ingest_log(
     messages: DataFrame, database: Database, table: str = RIDES_TABLE.name, run: Run = DRAIN, strict: bool = False
 ) -> Ingest:
-    """Start the ingest of a stream of messages, creating the database and the tables if they are absent."""
+    """Start an ingest through the format's own sink, creating the database and the tables if they are absent."""
     quarantine = None if strict else database.table(quarantine_of(table))
     rides = database.rides(table)
     takes_repairs = database.has(repairs_of(table)) or last_begun_batch(rides, run) < 0
@@ -182,12 +214,12 @@ def ingest_log(
     return Ingest(messages, rides, run, quarantine=quarantine, repairs=repairs, strict=strict)
 
 
-def add_message_fields(rides: Table, fields: StructType) -> Table:
+def add_message_fields(rides: Table | LiveTable, fields: StructType) -> Table | LiveTable:
     """Give the table a column for each of the ``fields`` that senders have begun to use, unless it has it.
 
     Stop the ingest first. It resumes from its checkpoint and fills them from then on; earlier rows have null.
     """
-    if reserved := {name.lower() for name in fields.names} & {*MESSAGE.names, "kind"}:
+    if reserved := {name.lower() for name in fields.names} & {*QUARANTINED.names, "batch", "kind"}:
         raise ValueError(f"The ingest has its own use for the names {sorted(reserved)}.")
     extra_fields(fields)
     return rides.add_columns(fields)
@@ -198,6 +230,18 @@ def store_events(events: DataFrame, rides: Table, run: Run = DRAIN) -> Streaming
     return append_to(rides, table_rows(events), run)
 
 
+def _by_kind(decoded: DataFrame, table: LiveTable) -> DataFrame:
+    """Each message with what its kind needs. Only a malformed one keeps its bytes; it is dated by the log."""
+    is_ride, is_malformed = is_kind(WELL_FORMED), is_kind(MALFORMED)
+    return with_fault(decoded).withColumns(
+        {
+            **{name: F.when(is_ride, value) for name, value in extra_fields(table.added).items()},
+            **{name: F.when(is_malformed, F.col(name)) for name in ("msg_key", "msg_value", "logged_at")},
+            "event_date": F.when(is_ride, date_of("started_at")).otherwise(date_of("logged_at")),
+        }
+    )
+
+
 def _tally() -> list[Column]:
     logged = micros("logged_at")
     return [

@@ -1,18 +1,21 @@
 """A second chance for quarantined messages whose fault is known.
 
-The redrive is a stream from the quarantine to the table of repairs, which the ingest reads beside its log. Each
-of the two hops is exactly once by its own checkpoint, so either can be stopped anywhere and run again. The
-quarantine itself never changes: the repairs say which of its messages have been dealt with.
+For a file sink, the redrive is a stream from the quarantine to the table of repairs, which the ingest reads beside
+its log. Each of the two hops is exactly once by its own checkpoint, so either can be stopped anywhere and run
+again. A live table needs no stream; see :func:`farebox.operators.upkeep.redrive`. In both, the quarantine stays
+as it is: the repairs say which of its messages have been dealt with.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from farebox.operators import upkeep
 from farebox.operators.messages import repaired
 from farebox.operators.rides import with_event_date
 from farebox.schemas import RIDE_FIELDS
 from farebox.sources.catalog import RIDES_TABLE, Database
+from farebox.sources.live_table import LiveTable
 from farebox.sources.table import TableError
 from farebox.streaming.ingest import quarantine_of, repairs_of, stream_table
 from farebox.streaming.runner import DRAIN, Run, append_to
@@ -32,7 +35,10 @@ def redrive(database: Database, table: str = RIDES_TABLE.name, run: Run = DRAIN)
 
 def outcomes(database: Database, table: str = RIDES_TABLE.name) -> DataFrame:
     """Each message that was ever quarantined, by log position, with its ``outcome`` and its ride if it has one."""
-    repairs = database.open(repairs_of(table)).read().withColumn("outcome", F.lit(REPAIRED))
-    joined = database.open(quarantine_of(table)).read().select(*_POSITION).join(repairs, _POSITION, "left")
+    if (live := LiveTable(database, table)).exists():
+        quarantined, repairs = live.create().quarantine(), upkeep.repairs(live)
+    else:
+        quarantined, repairs = database.open(quarantine_of(table)).read(), database.open(repairs_of(table)).read()
+    joined = quarantined.select(*_POSITION).join(repairs.withColumn("outcome", F.lit(REPAIRED)), _POSITION, "left")
     outcome = F.coalesce("outcome", F.lit(QUARANTINED)).alias("outcome")
     return with_event_date(joined.select(*_POSITION, outcome, *RIDE_FIELDS))

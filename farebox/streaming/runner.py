@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from farebox.domain import COMMIT_SECONDS
 from farebox.session import settings, shuffle_partitions
+from farebox.sources.live_table import LiveTable
 from farebox.sources.table import ADDED_COLUMNS, PARQUET, SINK_LOG, Table
 
 _CHECKPOINT = "_checkpoint"
@@ -40,7 +41,7 @@ class Run:
     every_seconds: float | None = None
     checkpoint: str | None = None
 
-    def checkpoint_for(self, table: Table) -> str:
+    def checkpoint_for(self, table: Table | LiveTable) -> str:
         return self.checkpoint or f"{table.location}/{_CHECKPOINT}"
 
     def trigger(self) -> dict:
@@ -77,7 +78,7 @@ def append_to(
 
 
 def for_each_batch(
-    table: Table,
+    table: Table | LiveTable,
     rows: DataFrame,
     write: Callable[[DataFrame, int], None],
     run: Run = DRAIN,
@@ -115,14 +116,14 @@ def last_begun_batch(table: Table, run: Run) -> int:
     return _last_batch(table, f"{run.checkpoint_for(table)}/offsets")
 
 
-def _writer(rows: DataFrame, table: Table, run: Run) -> DataStreamWriter:
+def _writer(rows: DataFrame, table: Table | LiveTable, run: Run) -> DataStreamWriter:
     checkpoint = run.checkpoint_for(table)
     if table.format == PARQUET:
         _pair(table, checkpoint)
     return rows.writeStream.option("checkpointLocation", checkpoint).trigger(**run.trigger())
 
 
-def _pair(table: Table, checkpoint: str) -> None:
+def _pair(table: Table | LiveTable, checkpoint: str) -> None:
     """Mark a new checkpoint and an empty table as a pair, and refuse any other combination.
 
     Batches are recognised by number. With another checkpoint a table would take new batches for ones that
@@ -143,10 +144,11 @@ def _pair(table: Table, checkpoint: str) -> None:
     files.touch(f"{table.location}/{mark}")
 
 
-def _check_progress(table: Table, checkpoint: str) -> None:
+def _check_progress(table: Table | LiveTable, checkpoint: str) -> None:
     """Catch a pair of which one half was restored from an older copy."""
-    if table.is_stream_sink():
-        stored = _last_batch(table, f"{table.location}/{SINK_LOG}")
+    is_live = isinstance(table, LiveTable)
+    if is_live or table.is_stream_sink():
+        stored = table.last_batch() if is_live else _last_batch(table, f"{table.location}/{SINK_LOG}")
         finished, begun = (_last_batch(table, f"{checkpoint}/{log}") for log in ("commits", "offsets"))
         if not finished <= stored <= begun:
             raise CheckpointMismatch(
@@ -154,6 +156,6 @@ def _check_progress(table: Table, checkpoint: str) -> None:
             )
 
 
-def _last_batch(table: Table, log: str) -> int:
+def _last_batch(table: Table | LiveTable, log: str) -> int:
     numbers = (name.removesuffix(".compact") for name in table.files.names(log))
     return max((int(number) for number in numbers if number.isdigit()), default=-1)

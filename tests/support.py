@@ -2,6 +2,7 @@
 
 import math
 import os
+import uuid
 from collections.abc import Iterable
 from datetime import datetime
 from pathlib import Path
@@ -15,6 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from farebox import schemas
+from farebox.sources.catalog import Database
 from farebox.sources.dataset import stream_files
 
 _SPARK_TYPES = {
@@ -54,6 +56,11 @@ def local(uri: str) -> Path:
     return Path(unquote(urlparse(uri).path))
 
 
+def on_disk(folder: str) -> list[dict]:
+    """The rows of every Parquet file under a folder, whether or not a table shows them."""
+    return [row for path in local(folder).rglob("*.parquet") for row in pq.ParquetFile(path).read().to_pylist()]
+
+
 class Landing:
     """A folder that a stream watches and a test delivers files to."""
 
@@ -73,6 +80,11 @@ class Landing:
         return self._spark.read.schema(self._schema).parquet(str(self._folder))
 
 
+def elsewhere(database: Database) -> Database:
+    """The same folder as another process would find it: under a catalog that knows none of its tables."""
+    return Database(database.spark, f"other_{uuid.uuid4().hex}", database.location)
+
+
 def withdraw_last_commit(checkpoint: str) -> Path:
     """Leave a checkpoint as if its stream had crashed just before recording its last batch."""
     commit = max((local(checkpoint) / "commits").glob("[0-9]*"), key=lambda path: int(path.name))

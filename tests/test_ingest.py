@@ -30,6 +30,7 @@ class Log(Landing):
     def __init__(self, spark, folder):
         super().__init__(spark, folder, schemas.MESSAGE)
         self.read_after = FolderLog(spark, str(folder)).read_after
+        self.read_from = FolderLog(spark, str(folder)).read_from
         self._offset = 0
 
     def send(self, *values, logged_at=odd_data.ARRIVAL_DAYS[0]):

@@ -6,11 +6,13 @@ from pyspark.sql import functions as F
 
 from farebox import jobs
 from farebox.operators import maintenance, ordering
+from farebox.operators.messages import partition_inventory
 from farebox.plans import sql_parts
 from farebox.session import settings
 from farebox.sources import dataset
+from farebox.sources.live_table import open_rides
 from farebox.sources.log import FolderLog
-from farebox.streaming.ingest import ingest_log
+from farebox.streaming.ingest import ingest_log, start_ingest
 from tests.support import assert_same_rows, connect
 
 
@@ -36,14 +38,16 @@ def flaky(spark, tmp_path):
 def test_every_trip_is_published_and_counted_once(spark, odd_dataset, flaky, tmp_path):
     trips, log = dataset.read(spark, odd_dataset, "raw_trips"), FolderLog(spark, str(tmp_path / "log"))
     assert jobs.publish_trips(flaky(trips), log) == trips.count()
-    distinct = log.read().agg(F.count("*"), F.count_distinct("msg_key"), F.count_distinct("log_offset")).first()
-    assert set(distinct) == {trips.count()}
+    positions = F.count_distinct("log_partition", "log_offset")
+    assert set(log.read().agg(F.count("*"), F.count_distinct("msg_key"), positions).first()) == {trips.count()}
+    assert {row.missing_offsets for row in partition_inventory(log.read()).collect()} == {0}
 
 
-def test_every_message_is_stored_and_counted_once(spark, odd_dataset, flaky, database):
-    (commit,) = ingest_log(flaky(dataset.read_stream(spark, odd_dataset, "ride_messages")), database).wait()
+@pytest.mark.parametrize("start", [ingest_log, start_ingest])
+def test_every_message_is_stored_and_counted_once(spark, odd_dataset, flaky, database, start):
+    (commit,) = start(flaky(dataset.read_stream(spark, odd_dataset, "ride_messages")), database).wait()
     expected = connect(odd_dataset).sql(f"FROM {sql_parts.LOGGED_RIDES}").fetchall()
-    assert_same_rows(database.rides().read(), expected)
+    assert_same_rows(open_rides(database).read(), expected)
     assert commit.stored == len(expected)
 
 
