@@ -3,6 +3,8 @@
 Every row counts, whatever its status and however often it repeats, so revenue includes cancelled rides.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,9 @@ CARD_COLUMNS = ("driver_id", "distance_km", "fare_usd", "status", "started_at")
 
 TOTAL_RIDES = "total_rides"
 AVG_TRIP_DISTANCE = "avg_trip_distance"
+RIDES_BY_STATUS = "rides_by_status"
+AVG_FARE_BY_STATUS = "avg_fare_by_status"
+RIDES_PER_MINUTE = "rides_per_minute"
 TOP_DRIVERS_BY_REVENUE = "top_drivers_by_revenue"
 
 
@@ -45,12 +50,13 @@ def drivers_by_revenue(rides: DataFrame, limit: int = TOP_DRIVERS) -> DataFrame:
     return summarize(rides, [REVENUE], [Key("driver_id")], sort_by="revenue", limit=limit)
 
 
-def card_totals(rides: DataFrame) -> DataFrame:
-    """Counts and sums by status, by minute and by driver: all that the cards need. It also takes a stream."""
+def card_totals(rides: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """Counts and sums by status, by minute and by driver, each ``within`` other columns: all that the cards need."""
+    keys = ("status", "minute", "driver_id")
     dimension = F.when(F.grouping("status") == 0, "status").when(F.grouping("minute") == 0, "minute")
     return (
         rides.withColumn("minute", floor_to(micros("started_at"), MINUTE))
-        .groupingSets([["status"], ["minute"], ["driver_id"]], "status", "minute", "driver_id")
+        .groupingSets([[*within, key] for key in keys], *within, *keys)
         .agg(
             dimension.otherwise("driver").alias("dimension"),
             F.count("*").alias("rides"),
@@ -78,10 +84,10 @@ def cards_from_totals(totals: DataFrame) -> DataFrame:
     by_status = F.array(
         _share(TOTAL_RIDES, None, rides),
         _share(AVG_TRIP_DISTANCE, None, F.col("distance_sum"), F.col("distances")),
-        _share("rides_by_status", status, rides),
-        _share("avg_fare_by_status", status, F.col("fare_sum"), F.col("fares")),
+        _share(RIDES_BY_STATUS, status, rides),
+        _share(AVG_FARE_BY_STATUS, status, F.col("fare_sum"), F.col("fares")),
     )
-    by_minute = F.array(_share("rides_per_minute", minute_text(from_micros("minute")), rides))
+    by_minute = F.array(_share(RIDES_PER_MINUTE, minute_text(from_micros("minute")), rides))
     by_driver = F.array(_share(TOP_DRIVERS_BY_REVENUE, F.col("driver_id"), F.col("fare_sum")))
     shares = F.when(dimension == "status", by_status).when(dimension == "minute", by_minute).otherwise(by_driver)
     no_rides = F.array(_share(TOTAL_RIDES, None, F.lit(0)), _share(AVG_TRIP_DISTANCE, None, F.lit(None)))

@@ -27,7 +27,10 @@ class Measure:
             raise ValueError(f"Unknown measure {self.function!r}; choose from {list(AGGREGATES)}.")
         if self.function != "count" and self.column is None:
             raise ValueError(f"The {self.function} called {self.name!r} needs a column.")
-        return AGGREGATES[self.function](self.column or "*").alias(self.name)
+        return self.aggregate().alias(self.name)
+
+    def aggregate(self) -> Column:
+        return AGGREGATES[self.function](self.column or "*")
 
 
 @dataclass(frozen=True)
