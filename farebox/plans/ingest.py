@@ -22,18 +22,12 @@ from farebox.session import materialize, small_frame
 from farebox.sources import dataset
 from farebox.sources.catalog import Database
 from farebox.sources.deliveries import EARLIER, Deliveries
+from farebox.sources.live_table import LiveTable
 from farebox.sources.log import FolderLog
 from farebox.sources.table import Table
 from farebox.streaming import redrive
 from farebox.streaming.freshness import REFRESHED_CARDS, FreshnessWatch
-from farebox.streaming.ingest import (
-    Ingest,
-    MalformedMessage,
-    add_message_fields,
-    ingest_log,
-    quarantine_of,
-    store_events,
-)
+from farebox.streaming.ingest import Ingest, MalformedMessage, add_message_fields, start_ingest, store_events
 from farebox.streaming.replay import ingest_deliveries
 from farebox.streaming.runner import DRAIN, Run, finish
 
@@ -54,11 +48,15 @@ def _daily_totals(rides: Table) -> DataFrame:
     return summarize(rides.read(), [RIDES, REVENUE], [Key("event_date")])
 
 
+def _ingested(log: DataFrame) -> LiveTable:
+    ingest = start_ingest(log, Database.scratch(log.sparkSession, "ingest"))
+    ingest.wait()
+    return ingest.rides
+
+
 def ride_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the log into a new table, with malformed messages quarantined, and return the table."""
-    database = Database.scratch(spark, "ingest")
-    ingest_log(dataset.read_stream(spark, data_dir, "ride_messages"), database).wait()
-    return database.rides().read()
+    return _ingested(dataset.read_stream(spark, data_dir, "ride_messages")).read()
 
 
 RIDE_STREAM_INGEST_SQL = f"FROM {sql_parts.LOGGED_RIDES}"
@@ -66,9 +64,7 @@ RIDE_STREAM_INGEST_SQL = f"FROM {sql_parts.LOGGED_RIDES}"
 
 def quarantine_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the log, and report what is wrong with the messages that it set aside, day by day."""
-    database = Database.scratch(spark, "ingest")
-    ingest_log(dataset.read_stream(spark, data_dir, "ride_messages"), database).wait()
-    return fault_report(database.open(quarantine_of()).read())
+    return fault_report(_ingested(dataset.read_stream(spark, data_dir, "ride_messages")).quarantine())
 
 
 QUARANTINE_REPORT_SQL = f"""
@@ -93,12 +89,11 @@ def quarantine_redrive(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The second redrive finds nothing to do. ``table_rows`` is what the rides table holds in the end.
     """
-    database = Database.scratch(spark, "redrive")
     log = dataset.read_stream(spark, data_dir, "ride_messages")
-    ingest_log(log, database).wait()
+    rides = _ingested(log)
     for _ in range(2):
-        jobs.redrive_quarantine(log, database)
-    return redrive.outcomes(database).withColumn("table_rows", F.lit(database.rides().read().count()).cast("long"))
+        jobs.redrive_quarantine(log, rides.database)
+    return redrive.outcomes(rides.database).withColumn("table_rows", F.lit(rides.read().count()).cast("long"))
 
 
 QUARANTINE_REDRIVE_SQL = f"""
@@ -280,7 +275,7 @@ def dashboard_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     the limit is the room for the commit and refresh intervals.
     """
     database = Database.scratch(spark, "freshness")
-    rides, cards = database.rides(), database.table(REFRESHED_CARDS)
+    rides, cards = LiveTable(database).create(), database.table(REFRESHED_CARDS)
     deliveries = Deliveries.daily(dataset.read(spark, data_dir, "ride_messages"), "logged_at")
     log = FolderLog(spark, deliveries.landing, nested=True)
     ingest = Ingest(log.stream(), rides, Run(every_seconds=0))
@@ -297,5 +292,5 @@ def dashboard_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
         spark,
         findings,
         "logged_date date, total_rides bigint, new_rides bigint, overdue_rides bigint, delay_seconds double, "
-        "waiting_messages bigint, waiting_seconds double, alert string",
+        "waiting_messages bigint, waiting_seconds double, alert string, stalled_partitions array<bigint>",
     )

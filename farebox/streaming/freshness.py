@@ -4,12 +4,16 @@ import logging
 import time
 from dataclasses import dataclass
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farebox.domain import FRESHNESS_SECONDS, REFRESH_SECONDS
 from farebox.functions.clock import SECOND, micros
 from farebox.operators import dashboard
+from farebox.operators.day_totals import DayTotals
+from farebox.operators.lag import lag_now
 from farebox.schemas import CARD_VALUE
+from farebox.sources.live_table import LiveTable, Reached
 from farebox.sources.log import MessageLog
 from farebox.sources.table import Table, TableSpec
 from farebox.streaming.ingest import Ingest
@@ -46,22 +50,29 @@ class Freshness:
     alert: str | None
     """``stalled``, ``slow`` or ``late_at_source``, whichever applies first."""
 
+    stalled_partitions: list[int]
+    """The log partitions whose commits have stood still for longer than the limit. Only a live table can tell."""
+
 
 class FreshnessWatch:
     """Publishes the cards of the ``rides`` table to ``cards``, and measures how far they trail the ``log``.
 
-    The log is checked as well as the ingest's commits, because an ingest that hangs commits nothing.
+    The log is checked as well as the ingest's commits, because an ingest that hangs commits nothing. A live table
+    knows its offset in every partition; any other table is compared with the log by time. With a table of day
+    ``totals``, a refresh reads only the days that changed.
     """
 
     def __init__(
         self,
         log: MessageLog,
         ingest: Ingest,
-        rides: Table,
+        rides: Table | LiveTable,
         cards: Table,
         limit_seconds: float = FRESHNESS_SECONDS,
         overdue_share: float = 0.05,
+        totals: Table | None = None,
     ):
+        self._totals = totals and DayTotals(rides, totals)
         self._log, self._ingest, self._rides, self._cards = log, ingest, rides, cards
         self._limit, self._overdue_share = limit_seconds, overdue_share
         self._commits_shown = 0
@@ -77,18 +88,18 @@ class FreshnessWatch:
         self._ingest.poll()
         commits = self._ingest.commits[self._commits_shown :]
         self._commits_shown += len(commits)
-        self._cards.replace(dashboard.refresh(self._rides.spark, self._rides.name))
+        offsets = self._rides.offsets() if isinstance(self._rides, LiveTable) else None
+        self._cards.replace(self._current_cards())
         shown_at = time.time()
 
         def age(logged: int | None) -> float | None:
             return None if logged is None else shown_at - (delivered_at or logged / SECOND)
 
         self._shown_through = max((commit.last_logged for commit in commits), default=self._shown_through)
-        waiting = self._log.read_after(self._shown_through)
-        backlog = waiting.agg(F.count("*").alias("messages"), micros(F.min("logged_at")).alias("oldest")).first()
+        waiting, oldest, stalled = self._backlog(offsets, shown_at)
 
         new_rides, overdue = sum(commit.stored for commit in commits), sum(commit.overdue for commit in commits)
-        delay, wait = age(min((commit.first_logged for commit in commits), default=None)), age(backlog.oldest)
+        delay, wait = age(min((commit.first_logged for commit in commits), default=None)), age(oldest)
         alerts = {
             STALLED: (wait or 0) > self._limit,
             SLOW: (delay or 0) > self._limit,
@@ -96,7 +107,7 @@ class FreshnessWatch:
         }
         total = self._cards.read().where(F.col("card") == dashboard.TOTAL_RIDES).first().value
         alert = next((name for name, raised in alerts.items() if raised), None)
-        found = Freshness(int(total), new_rides, overdue, delay, backlog.messages, wait, alert)
+        found = Freshness(int(total), new_rides, overdue, delay, waiting, wait, alert, stalled)
         logger.log(logging.WARNING if alert else logging.INFO, "Dashboard refreshed: %s", found)
         return found
 
@@ -108,3 +119,19 @@ class FreshnessWatch:
             while self._ingest.is_active and time.monotonic() < due:
                 self._ingest.pause()
         return self.refresh()
+
+    def _current_cards(self) -> DataFrame:
+        if not self._totals:
+            return dashboard.refresh(self._rides.spark, self._rides.name)
+        self._totals.refresh()
+        return self._totals.cards()
+
+    def _backlog(self, offsets: dict[int, Reached] | None, now: float) -> tuple[int, int | None, list[int]]:
+        """How many messages aren't shown yet, when the oldest of them was logged, and the stalled partitions."""
+        if offsets is None:
+            waiting = self._log.read_after(self._shown_through)
+            return *waiting.agg(F.count("*"), micros(F.min("logged_at"))).first(), []
+        behind = lag_now(self._log, offsets, self._limit, now).where("waiting > 0").collect()
+        oldest = min((round((now - partition.oldest_wait) * SECOND) for partition in behind), default=None)
+        stalled = sorted(partition.log_partition for partition in behind if partition.stalled)
+        return sum(partition.waiting for partition in behind), oldest, stalled
