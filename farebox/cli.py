@@ -2,8 +2,9 @@
 
 import argparse
 import logging
+import time
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, datetime
 from functools import partial
 
 from pyspark.errors import AnalysisException
@@ -11,18 +12,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from farebox import jobs, schemas
-from farebox.domain import COMMIT_SECONDS, LOG_PARTITIONS, REFRESH_SECONDS
-from farebox.operators import dashboard, erasure, maintenance, messages
+from farebox.domain import COMMIT_SECONDS, DISORDER_SECONDS, LOG_PARTITIONS, REFRESH_SECONDS, STALL_SECONDS
+from farebox.operators import dashboard, erasure, lookups, maintenance, messages, upkeep
+from farebox.operators.day_totals import DayTotals, day_totals_of
+from farebox.operators.lag import lag_now
 from farebox.plans import all_plans
 from farebox.session import build_session
 from farebox.sources.catalog import RIDES_TABLE, SESSION_CATALOG, Database, attach_catalog, describe_table
 from farebox.sources.dataset import stream_files
+from farebox.sources.live_table import LiveTable, open_rides
 from farebox.sources.log import FolderLog, KafkaLog, MessageLog, PublishError
 from farebox.sources.table import PARQUET, Table, TableError
 from farebox.streaming import alerts, dedupe, totals, windows
 from farebox.streaming import redrive as redriving
+from farebox.streaming.cards import LiveCards
 from farebox.streaming.freshness import REFRESHED_CARDS, FreshnessWatch
-from farebox.streaming.ingest import MalformedMessage, add_message_fields, ingest_log, quarantine_of, repairs_of
+from farebox.streaming.ingest import MalformedMessage, add_message_fields, quarantine_of, repairs_of, start_ingest
+from farebox.streaming.paced import OPEN_MINUTES, PACED_MINUTES, PacedMinutes
 from farebox.streaming.runner import CheckpointMismatch, Run, finish
 
 Arguments = argparse.Namespace
@@ -30,9 +36,8 @@ Arguments = argparse.Namespace
 # Failures that the user can act on without a stack trace.
 _EXPECTED = (AnalysisException, CheckpointMismatch, MalformedMessage, PublishError, TableError)
 
-# Each live result's job, and the tables that it keeps.
+# The job of each live result but the cards, and the tables that it keeps.
 _LIVE_RESULTS = {
-    "cards": (totals.publish_cards, totals.LIVE_CARDS),
     "minutes": (windows.close_minutes, windows.CLOSED_MINUTES),
     "demand": (windows.map_demand, windows.CELL_DEMAND),
     "shifts": (windows.end_shifts, windows.SHIFTS),
@@ -49,16 +54,26 @@ def _database(spark: SparkSession, args: Arguments) -> Database:
     return Database(spark, args.database, f"{args.warehouse}/{args.database}", args.catalog, args.format)
 
 
-def _existing(spark: SparkSession, args: Arguments) -> Table:
-    return _database(spark, args).open(RIDES_TABLE.named(args.table))
+def _existing(spark: SparkSession, args: Arguments) -> Table | LiveTable:
+    return open_rides(_database(spark, args), args.table)
 
 
-def _open_all(database: Database, rides: str) -> list[Table]:
+def _for_batches(spark: SparkSession, args: Arguments) -> Table:
+    """The rides as a table that takes batch writes: a live table's settled part, with all commits so far in it."""
+    live = LiveTable(_database(spark, args), args.table)
+    return upkeep.settle(live) if live.exists() else live.database.rides(args.table)
+
+
+def _open_all(database: Database, rides: str) -> list[Table | LiveTable]:
     """Whichever of the tables that the commands write are there."""
-    specs = [RIDES_TABLE.named(rides), quarantine_of(rides), repairs_of(rides), erasure.RETAINED_LOG]
-    specs += [REFRESHED_CARDS, maintenance.EVENTS_WITHOUT_ID]
+    specs = [RIDES_TABLE.named(rides), quarantine_of(rides), repairs_of(rides), day_totals_of(rides)]
+    specs += [erasure.RETAINED_LOG, REFRESHED_CARDS, maintenance.EVENTS_WITHOUT_ID, PACED_MINUTES, OPEN_MINUTES]
     specs += [spec for _, *kept in _LIVE_RESULTS.values() for spec in kept]
     tables = [database.open(spec) for spec in specs if database.has(spec)]
+    if (live := LiveTable(database, rides)).exists():
+        tables.append(live.create())
+    if database.has((live_cards := LiveCards(database)).spec):
+        tables.append(live_cards.create().figures)
     if not tables:
         raise TableError(f"There is no table under {database.folder}.")
     return tables
@@ -66,10 +81,15 @@ def _open_all(database: Database, rides: str) -> list[Table]:
 
 def _log(spark: SparkSession, args: Arguments) -> MessageLog:
     if args.kafka:
-        return KafkaLog(spark, args.kafka, args.log)
+        return KafkaLog(spark, args.kafka, args.log, partitions=args.partitions)
     return FolderLog(spark, args.log, args.partitions, args.max_bytes_per_batch)
 
 
+def _day_totals(database: Database, args: Arguments) -> Table | None:
+    """Changed days are found by their Parquet files."""
+    return database.table(day_totals_of(args.table)) if database.format == PARQUET else None
+
+
 def _run(args: Arguments) -> Run:
     return Run(args.every if args.live else None, args.checkpoint)
 
@@ -103,20 +123,28 @@ def peek(spark: SparkSession, args: Arguments) -> DataFrame:
 def ingest(spark: SparkSession, args: Arguments) -> None:
     """Stream a message log into the rides table, exactly once."""
     log, database = _log(spark, args), _database(spark, args)
-    running = ingest_log(log.stream(), database, args.table, _run(args), args.strict)
-    try:
+    with start_ingest(log.stream(), database, args.table, _run(args), args.strict) as running:
         if args.dashboard:
-            watch = FreshnessWatch(log, running, _existing(spark, args), database.table(REFRESHED_CARDS))
-            watch.watch(args.dashboard)
+            shown, day_totals = database.table(REFRESHED_CARDS), _day_totals(database, args)
+            FreshnessWatch(log, running, running.rides, shown, totals=day_totals).watch(args.dashboard)
         running.wait()
-    finally:
-        running.stop()
+
+
+def lag(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Show how far the ingest is behind in each partition of its log, and whether one is stalled."""
+    rides = _existing(spark, args)
+    if not isinstance(rides, LiveTable):
+        raise TableError(f"{rides.name} keeps no log offsets, because it isn't a live table.")
+    return lag_now(_log(spark, args), rides.offsets(), args.limit).orderBy("log_partition")
 
 
 def redrive(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Mend quarantined messages with quoted numbers or ISO times; the ingest's next commit stores them."""
-    database = _database(spark, args)
-    finish(redriving.redrive(database, args.table))
+    """Mend quarantined messages with quoted numbers or ISO times, for the rides table."""
+    database, rides = _database(spark, args), _existing(spark, args)
+    if isinstance(rides, LiveTable):
+        upkeep.redrive(rides)
+    else:
+        finish(redriving.redrive(database, args.table))
     return redriving.outcomes(database, args.table).groupBy("outcome").count()
 
 
@@ -132,8 +160,9 @@ def retain(spark: SparkSession, args: Arguments) -> None:
 
 def erase(spark: SparkSession, args: Arguments) -> None:
     """Erase passengers from a rides table and the retained log, and list the folders that must then be removed."""
-    database = _database(spark, args)
-    stale = erasure.erase_rides(_existing(spark, args), args.passenger_ids).stale_folders
+    database, rides = _database(spark, args), _existing(spark, args)
+    erase_from = upkeep.erase if isinstance(rides, LiveTable) else erasure.erase_rides
+    stale = erase_from(rides, args.passenger_ids).stale_folders
     if database.has(erasure.RETAINED_LOG):
         stale += erasure.erase_messages(database.open(erasure.RETAINED_LOG), args.passenger_ids).stale_folders
     for folder in stale:
@@ -157,31 +186,45 @@ def describe(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def cards(spark: SparkSession, args: Arguments) -> DataFrame:
     """Compute the six dashboard cards from the rides table."""
-    return dashboard.refresh(spark, _existing(spark, args).name).orderBy("card", "label")
+    rides = _existing(spark, args)
+    if stored := args.changed_days and _day_totals(_database(spark, args), args):
+        day_totals = DayTotals(rides, stored)
+        day_totals.refresh()
+        return day_totals.cards().orderBy("card", "label")
+    return dashboard.refresh(spark, rides.name).orderBy("card", "label")
+
+
+def find(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Look rides up by their id, by their passenger or by the time of their start."""
+    rides = _existing(spark, args)
+    if args.between:
+        return lookups.by_start(rides, *args.between).rides
+    return (lookups.by_ride(rides, args.ride) if args.ride else lookups.by_passenger(rides, args.passenger)).rides
 
 
 def backfill(spark: SparkSession, args: Arguments) -> None:
     """Append ride events to a rides table in one batch."""
-    maintenance.backfill(_database(spark, args).rides(args.table), _events(spark, args))
+    maintenance.backfill(_for_batches(spark, args), _events(spark, args))
 
 
 def reload(spark: SparkSession, args: Arguments) -> None:
     """Replace a range of days with ride events, or with the same days of another rides table."""
     database = _database(spark, args)
-    rides = database.open(RIDES_TABLE.named(args.source_table)).read() if args.source_table else _events(spark, args)
-    maintenance.reload_days(database.rides(args.table), rides, args.first, args.last)
+    rides = open_rides(database, args.source_table).read() if args.source_table else _events(spark, args)
+    maintenance.reload_days(_for_batches(spark, args), rides, args.first, args.last)
 
 
 def merge(spark: SparkSession, args: Arguments) -> None:
     """Insert the ride events whose ids a rides table lacks."""
-    table = _existing(spark, args).create()
+    _existing(spark, args)
     unmatched = _database(spark, args).table(maintenance.EVENTS_WITHOUT_ID)
-    maintenance.merge_new_rides(table, _events(spark, args), unmatched)
+    maintenance.merge_new_rides(_for_batches(spark, args), _events(spark, args), unmatched)
 
 
 def compact(spark: SparkSession, args: Arguments) -> None:
     """Rewrite the days of a rides table that have many small files."""
-    maintenance.compact(_existing(spark, args).create())
+    rides = _existing(spark, args)
+    (upkeep.compact if isinstance(rides, LiveTable) else maintenance.compact)(rides.create(), args.before)
 
 
 def unused(spark: SparkSession, args: Arguments) -> None:
@@ -193,9 +236,20 @@ def unused(spark: SparkSession, args: Arguments) -> None:
 
 def maintain(spark: SparkSession, args: Arguments) -> None:
     """Keep a result current from a stream of ride events, in a table of its own."""
-    start, *specs = _LIVE_RESULTS[args.result]
-    tables = map(_database(spark, args).table, specs)
-    finish(start(_events(spark, args, stream=True), *tables, _run(args)))
+    database, events = _database(spark, args), _events(spark, args, stream=True)
+    start, *specs = _LIVE_RESULTS.get(args.result, [LiveCards(database).publish])
+    finish(start(events, *map(database.table, specs), _run(args)))
+
+
+def pace(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Close the minutes of a log at the pace of its slowest partition, and show where each partition stands."""
+    database, rides = _database(spark, args), messages.decode(_log(spark, args).stream())
+    minutes = PacedMinutes(database.table(PACED_MINUTES), database.table(OPEN_MINUTES), args.disorder, args.checkpoint)
+    minutes.advance(rides)
+    while args.live:
+        time.sleep(args.every)
+        minutes.advance(rides)
+    return minutes.partitions().orderBy("log_partition")
 
 
 def plan(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -243,6 +297,13 @@ def _stream_options(parser: argparse.ArgumentParser) -> None:
     add("--checkpoint", help="where the stream records its progress; by default inside its table")
 
 
+def _lookup_options(parser: argparse.ArgumentParser) -> None:
+    add = parser.add_mutually_exclusive_group(required=True).add_argument
+    add("--ride", nargs="+", metavar="RIDE_ID")
+    add("--passenger", nargs="+", metavar="PASSENGER_ID")
+    add("--between", nargs=2, type=datetime.fromisoformat, metavar=("START", "END"), help="in UTC, without the end")
+
+
 def _result_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--output", help="write the whole result to this new Parquet folder instead of showing it")
     parser.add_argument("--rows", type=int, default=40, help="how many rows to show")
@@ -272,6 +333,9 @@ def _parser() -> argparse.ArgumentParser:
     add("--strict", action="store_true", help="fail at a malformed message instead of quarantining it")
     add("--dashboard", type=float, nargs="?", const=REFRESH_SECONDS, metavar="SECONDS", help="also refresh the cards")
 
+    add = command(lag, _log_options, _table_options, _result_options)
+    add("--limit", type=float, default=STALL_SECONDS, metavar="SECONDS", help="after which a partition is stalled")
+
     command(redrive, _table_options, _result_options)
     command(retain, _log_options, _table_options)
 
@@ -285,10 +349,16 @@ def _parser() -> argparse.ArgumentParser:
     add("text", nargs="?")
 
     command(describe, _table_options, _result_options)
-    command(cards, _table_options, _result_options)
     command(backfill, _table_options, _event_options)
     command(merge, _table_options, _event_options)
-    command(compact, _table_options)
+
+    add = command(cards, _table_options, _result_options)
+    add("--changed-days", action="store_true", help="keep totals for each day, and read only the days that changed")
+
+    command(find, _table_options, _lookup_options, _result_options)
+
+    add = command(compact, _table_options)
+    add("--before", type=date.fromisoformat, metavar="YYYY-MM-DD", help="leave this and later days as they are")
 
     add = command(reload, _table_options, partial(_event_options, source_table="another rides table in the database"))
     for bound in ("--first", "--last"):
@@ -298,7 +368,10 @@ def _parser() -> argparse.ArgumentParser:
     add("--grace", type=int, default=10, help="spare whatever this many of the latest rewrites replaced")
 
     add = command(maintain, _table_options, _event_options, _stream_options)
-    add("result", choices=_LIVE_RESULTS)
+    add("result", choices=["cards", *_LIVE_RESULTS])
+
+    add = command(pace, _log_options, _table_options, _stream_options, _result_options)
+    add("--disorder", type=float, default=DISORDER_SECONDS, metavar="SECONDS", help="allowed within a partition")
 
     add = command(plan, _result_options)
     add("name", choices=all_plans(), metavar="NAME", help="one of %(choices)s")

@@ -2,11 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from farebox.operators.messages import decode
 from farebox.plans import sql_parts
 from farebox.sources import dataset
 from farebox.sources.catalog import Database
 from farebox.sources.deliveries import Deliveries
+from farebox.sources.log import FolderLog
 from farebox.streaming import alerts, dedupe, totals, windows
+from farebox.streaming.cards import LiveCards
+from farebox.streaming.paced import OPEN_MINUTES, PACED_MINUTES, PacedMinutes
 from farebox.streaming.runner import finish
 
 
@@ -20,8 +24,8 @@ def _daily_events(spark: SparkSession, data_dir: str) -> Deliveries:
 
 def stream_live_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The six cards as last published by a stream that never reads an event twice."""
-    cards = Database.scratch(spark, "live_cards").table(totals.LIVE_CARDS)
-    finish(totals.publish_cards(_events(spark, data_dir), cards))
+    cards = LiveCards(Database.scratch(spark, "live_cards"))
+    finish(cards.publish(_events(spark, data_dir)))
     return cards.read()
 
 
@@ -64,6 +68,22 @@ FROM ride_events JOIN closings ON date_trunc('minute', started_at) = minute AND
 GROUP BY minute, closed_on"""
 
 
+def stream_backlog_minutes(spark: SparkSession, data_dir: str, max_bytes_per_batch: int = 1 << 30) -> DataFrame:
+    """The closed minutes of a log that is caught up in batches of bounded size, in which no ride becomes late."""
+    database = Database.scratch(spark, "backlog")
+    minutes = PacedMinutes(database.table(PACED_MINUTES), database.table(OPEN_MINUTES))
+    log = FolderLog(spark, dataset.table_path(data_dir, "ride_messages"), max_bytes_per_batch=max_bytes_per_batch)
+    minutes.advance(decode(log.stream()))
+    return minutes.closed.read().select("minute", "rides")
+
+
+STREAM_BACKLOG_MINUTES_SQL = f"""
+WITH starts AS MATERIALIZED (FROM {sql_parts.DECODED} WHERE started_at IS NOT NULL),
+partitions AS (SELECT max(started_at) - INTERVAL 5 SECOND AS watermark FROM starts GROUP BY log_partition)
+SELECT date_trunc('minute', started_at) AS minute, count(*) AS rides FROM starts GROUP BY 1
+HAVING minute + INTERVAL 1 MINUTE <= (SELECT min(watermark) FROM partitions)"""
+
+
 def stream_sliding_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rides and cancellations for each pickup cell, in closed 15-minute windows that start every five."""
     demand = Database.scratch(spark, "demand").table(windows.CELL_DEMAND)

@@ -8,14 +8,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from farebox.functions.basics import present
 from farebox.functions.clock import date_of
-from farebox.operators import dashboard, messages
+from farebox.operators import messages
 from farebox.operators.maintenance import upsert
-from farebox.schemas import CARD_VALUE, DATE, DOUBLE, INT, LONG, RIDE_EVENT, TEXT, columns
+from farebox.schemas import DATE, DOUBLE, INT, LONG, RIDE_EVENT, TEXT, columns
 from farebox.sources.table import Table, TableSpec
 from farebox.streaming.runner import DRAIN, Run, for_each_batch, publish_to, small_state
 
-LIVE_CARDS = TableSpec("live_cards", CARD_VALUE)
-
 _INVENTORY = ("log_partition", "messages", "first_offset", "last_offset", "missing_offsets", "null_keys", "value_bytes")
 LOG_INVENTORY = TableSpec("log_inventory", columns(**dict.fromkeys(_INVENTORY, LONG)))
 
@@ -43,14 +41,6 @@ DRIVER_STATE = TableSpec(
 )
 
 
-def publish_cards(events: DataFrame, table: Table, run: Run = DRAIN) -> StreamingQuery:
-    """Keep an unpartitioned table at the six dashboard cards. They change together, after each batch.
-
-    Earlier events live on only as counts and sums: one row of state for each status, driver and minute.
-    """
-    return publish_to(table, dashboard.card_totals(events), run, dashboard.cards_from_totals)
-
-
 def publish_log_inventory(log: DataFrame, table: Table, run: Run = DRAIN) -> StreamingQuery:
     """Keep an unpartitioned table at what each partition of a message log has held so far."""
     return publish_to(table, messages.partition_inventory(log), run, options=small_state(log.sparkSession))

@@ -12,7 +12,7 @@ def farebox(spark, tmp_path, capsys):
 
     def run(*words, warehouse: bool = True) -> str:
         for table in spark.catalog.listTables("taxi") if spark.catalog.databaseExists("taxi") else []:
-            spark.sql(f"DROP TABLE taxi.{table.name}")
+            spark.sql(f"DROP {'VIEW' if table.tableType == 'VIEW' else 'TABLE'} taxi.{table.name}")
         cli.main([*map(str, words), *(["--warehouse", str(tmp_path / "warehouse")] if warehouse else [])])
         return capsys.readouterr().out
 
@@ -74,6 +74,29 @@ def test_an_erasure_lists_the_folders_that_it_leaves_in_place(farebox, odd_datas
     assert "|0 " in farebox("sql", "SELECT count(*) FROM rides WHERE passenger_id = 'passenger_0001'")
 
 
+def test_the_ingest_s_own_table_can_be_watched_searched_and_maintained(farebox, odd_dataset):
+    log, theirs = table_path(odd_dataset, "ride_messages"), ("--passenger", "passenger_0001", "--rows", 1000)
+    farebox("ingest", "--log", log, "--max-bytes-per-batch", 1)
+    assert farebox("lag", "--log", log).count("|0      |NULL       |false") == 3
+    farebox("compact", "--before", "2024-03-11")
+    found = farebox("find", *theirs).count("passenger_0001")
+    assert f"|{found}" == count(odd_dataset, f"SELECT countif(passenger_id = 'passenger_0001') FROM {LOGGED_RIDES}")
+
+    assert "rides_recent/0000000002-" in farebox("erase", "passenger_0001")
+    assert "passenger_0001" not in farebox("find", *theirs)
+    others = count(odd_dataset, f"SELECT count(*) - {found} FROM {LOGGED_RIDES}")
+    assert f"{others}.0" in farebox("cards", "--changed-days", "--rows", 1000)
+
+
+def test_live_cards_and_paced_minutes_are_found_by_name(farebox, odd_dataset):
+    log = table_path(odd_dataset, "ride_messages")
+    farebox("maintain", "cards", "--log", log)
+    assert "late_rides" in farebox("pace", "--log", log)
+    rides = count(odd_dataset, f"SELECT count(*) FROM {LOGGED_RIDES}")
+    assert f"{rides}.0" in farebox("sql", "SELECT value FROM live_cards WHERE card = 'total_rides'")
+    assert "2023-11-05" in farebox("sql", "SELECT min(minute) FROM paced_minutes")
+
+
 def test_a_strict_ingest_names_the_faulty_message(farebox, odd_dataset):
     with pytest.raises(SystemExit, match=r"Malformed message at partition \d, offset \d+"):
         farebox("ingest", "--strict", "--log", table_path(odd_dataset, "ride_messages"))

@@ -8,11 +8,13 @@ import pytest
 
 from farebox import schemas
 from farebox.plans import live
-from farebox.sources.table import Table
+from farebox.sources.table import NULL_PARTITION, Table
 from farebox.streaming import alerts, dedupe, totals, windows
+from farebox.streaming import cards as live_cards
+from farebox.streaming.cards import LiveCards
 from farebox.streaming.runner import DRAIN, finish
 from tests import odd_data
-from tests.support import Landing, arrow_table, assert_same_rows, local, ride, withdraw_last_commit
+from tests.support import Landing, arrow_table, assert_same_rows, elsewhere, local, ride, withdraw_last_commit
 
 EVENTS = odd_data.events(300, seed=21)
 
@@ -42,11 +44,55 @@ def shuffled() -> list[dict]:
 
 
 def test_live_cards_equal_the_batch_cards(landing, database):
-    table = database.table(totals.LIVE_CARDS)
-    run_with_crash(landing, table, lambda: totals.publish_cards(landing.stream(), table), shuffled())
-    assert_same_rows(table.read(), expected(live.STREAM_LIVE_CARDS_SQL))
-    database.spark.sql(f"DROP TABLE {table.name}")
-    assert_same_rows(table.create().read(), expected(live.STREAM_LIVE_CARDS_SQL))
+    cards = LiveCards(database).create()
+    assert_same_rows(cards.read(), expected(live.STREAM_LIVE_CARDS_SQL, []))
+    run_with_crash(landing, cards.figures, lambda: cards.publish(landing.stream()), shuffled())
+    assert_same_rows(cards.read(), expected(live.STREAM_LIVE_CARDS_SQL))
+    assert_same_rows(LiveCards(elsewhere(database)).create().read(), expected(live.STREAM_LIVE_CARDS_SQL))
+
+
+def test_one_event_changes_six_figures_and_leaves_the_cards_of_other_days_alone(landing, database):
+    cards, late = LiveCards(database), ride(started_at="2024-03-11 00:00", driver_id="new", fare_usd=1.0)
+    landing.deliver(EVENTS)
+    finish(cards.publish(landing.stream()))
+    before = set(cards.read().inputFiles())
+    landing.deliver([late])
+    query = finish(cards.publish(landing.stream()))
+    assert query.lastProgress.stateOperators[0].numRowsUpdated == 6
+    replaced = {local(path).parent.name for path in before ^ set(cards.read().inputFiles())}
+    assert replaced == {"day=2024-03-11", f"day={NULL_PARTITION}"}
+    assert_same_rows(cards.read(), expected(live.STREAM_LIVE_CARDS_SQL, [*EVENTS, late]))
+
+
+def test_the_top_ten_stays_right_when_refunds_use_up_its_reserve(landing, database, monkeypatch):
+    cards, sent, rescans = LiveCards(database, reserve=2), [], []
+    all_drivers = live_cards._all_drivers
+    monkeypatch.setattr(live_cards, "_all_drivers", lambda *given: rescans.append(given[-1]) or all_drivers(*given))
+    fares = [
+        {**{f"d{n:02d}": 100.0 - n // 2 for n in range(30)}, None: 91.0, "unpriced": None},
+        {"d00": -99.0, "d29": 50.0, "d12": -0.001},
+        {f"d{n:02d}": -200.0 for n in range(1, 12)},
+        {"d01": 500.0},
+    ]
+    for batch in fares:
+        landing.deliver(events := [ride(driver_id=driver, fare_usd=fare) for driver, fare in batch.items()])
+        sent += events
+        finish(cards.publish(landing.stream()))
+        assert_same_rows(cards.read(), expected(live.STREAM_LIVE_CARDS_SQL, sent))
+    assert rescans == [1]
+
+
+def test_cards_that_are_half_published_are_not_shown(landing, database, monkeypatch):
+    cards = LiveCards(database)
+    landing.deliver(EVENTS[::2])
+    finish(cards.publish(landing.stream()))
+    landing.deliver(EVENTS[1::2])
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="ZeroDivisionError"):
+        patch.setattr(LiveCards, "_show", lambda *_: 1 / 0)
+        finish(cards.publish(landing.stream()))
+    assert_same_rows(cards.read(), expected(live.STREAM_LIVE_CARDS_SQL, EVENTS[::2]))
+    finish(cards.publish(landing.stream()))
+    assert_same_rows(cards.read(), expected(live.STREAM_LIVE_CARDS_SQL))
 
 
 def test_the_daily_rollup_counts_each_delivery_once(landing, database):
@@ -88,6 +134,12 @@ def test_seen_ride_ids_are_remembered_across_restarts(landing, database):
     assert_same_rows(table.read(), expected(live.STREAM_DEDUPE_RIDES_SQL))
 
 
+def test_first_arrivals_are_the_same_in_any_order_of_delivery(landing, database):
+    table = database.table(dedupe.FIRST_ARRIVALS)
+    run_with_crash(landing, table, lambda: dedupe.store_first_arrivals(landing.stream(), table), shuffled())
+    assert_same_rows(table.read(), expected(live.STREAM_DEDUPE_RIDES_SQL))
+
+
 def test_a_half_stored_batch_of_first_arrivals_is_completed(landing, database):
     table = database.table(dedupe.FIRST_ARRIVALS)
     landing.deliver(EVENTS)
@@ -125,6 +177,22 @@ def test_a_closed_minute_is_never_changed_or_emitted_again(landing, database):
     assert query.lastProgress.stateOperators[0].numRowsTotal == 1
 
 
+@pytest.mark.parametrize(
+    ("start", "spec", "sql"),
+    [
+        (windows.close_minutes, windows.CLOSED_MINUTES, live.STREAM_CLOSED_MINUTES_SQL),
+        (windows.map_demand, windows.CELL_DEMAND, live.STREAM_SLIDING_DEMAND_SQL),
+        (windows.end_shifts, windows.SHIFTS, live.STREAM_DRIVER_SHIFTS_SQL),
+    ],
+    ids=["minutes", "demand", "shifts"],
+)
+def test_starts_of_any_year_count(landing, database, start, spec, sql):
+    times = "0001-01-02 00:00", "1969-12-31 23:58:30", "1970-01-01 00:00", "2024-03-10 02:30", "9999-12-30 00:00"
+    landing.deliver(events := events_at(*times, driver_id="a", pickup_lat=40.7, pickup_lon=-74.0))
+    finish(start(landing.stream(), table := database.table(spec)))
+    assert_same_rows(table.read().drop("closed_on"), expected(sql, events))
+
+
 def test_a_shift_goes_on_across_batches_and_a_pause_of_exactly_an_hour(landing, database):
     table = database.table(windows.SHIFTS)
     for times in (["2024-03-10 01:30"], ["2024-03-10 02:30"], ["2024-03-10 03:30:00.001", "2024-03-10 03:30:05"]):
