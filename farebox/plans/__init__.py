@@ -12,7 +12,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farebox.plans import dashboard, ingest, live, messages, models, quality, reports, rides, tables
+from farebox.plans import dashboard, ingest, live, messages, models, quality, reports, rides, tables, upkeep
 
 Plan = Callable[[SparkSession, str], DataFrame]
 
@@ -21,7 +21,7 @@ def all_plans() -> dict[str, Plan]:
     """Every plan by its name."""
     return {
         name: function
-        for module in (dashboard, rides, messages, tables, ingest, live, quality, reports, models)
+        for module in (dashboard, rides, messages, tables, ingest, upkeep, live, quality, reports, models)
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__ and not name.startswith("_")
     }

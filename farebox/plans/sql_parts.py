@@ -1,5 +1,7 @@
 """Pieces of DuckDB SQL that several of the ``*_SQL`` statements share."""
 
+from collections.abc import Iterable
+
 from farebox.schemas import COORDINATES, RIDE_FIELDS
 
 FIELDS = ", ".join(RIDE_FIELDS)
@@ -29,6 +31,12 @@ def surrogate_id(digest: str) -> str:
     return f"printf('%s-%s-4%s-8%s-%s', {groups})"
 
 
+def names_any(passenger_ids: Iterable[str]) -> str:
+    """Whether a message has the bytes of one of these ids, with no digit right after them."""
+    in_hex = "|".join(passenger_id.encode().hex().upper() for passenger_id in passenger_ids)
+    return f"regexp_matches(hex(msg_value), '^(..)*({in_hex})($|[^3]|3[A-F])')"
+
+
 ROUTE_KM = km("dropoff_lat - pickup_lat", "dropoff_lon - pickup_lon")
 
 EVENT_RIDES = f"(SELECT {FIELDS}, started_at::DATE AS event_date FROM ride_events)"

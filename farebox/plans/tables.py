@@ -153,14 +153,13 @@ def erase_passengers(
     return small_frame(spark, report, "store string, day date, erased bigint, kept bigint")
 
 
-_LEAVING_IN_HEX = "|".join(passenger_id.encode().hex().upper() for passenger_id in LEAVING_PASSENGERS)
 ERASE_PASSENGERS_SQL = f"""
 SELECT store, day, count(*) FILTER (theirs) AS erased, count(*) FILTER (theirs IS NOT TRUE) AS kept
 FROM (
   SELECT 'table' AS store, event_date AS day, passenger_id IN {LEAVING_PASSENGERS} AS theirs FROM rides
   UNION ALL
-  SELECT 'log', logged_at::DATE, passenger_id IN {LEAVING_PASSENGERS} OR kind = 'malformed' AND regexp_matches(
-           hex(msg_value), '^(..)*({_LEAVING_IN_HEX})($|[^3]|3[A-F])')
+  SELECT 'log', logged_at::DATE,
+         passenger_id IN {LEAVING_PASSENGERS} OR kind = 'malformed' AND {sql_parts.names_any(LEAVING_PASSENGERS)}
   FROM {sql_parts.DECODED} JOIN ride_messages USING (log_partition, log_offset, logged_at)
 )
 GROUP BY ALL"""
