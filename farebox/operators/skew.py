@@ -30,8 +30,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
 def lookup_stored(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """``lookup`` in a table that is cheap to read again, such as one just written, and so needs no second copy."""
     keys = list(keys)
-    size = table.agg(F.sum(_bytes(F.struct("*"), table.schema))).first()[0]
-    if (size or 0) <= BROADCAST_BYTES:
+    if can_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
 
     taken, salt = {name.lower() for name in (*rows.columns, *table.columns)}, "_salt"
@@ -43,6 +42,11 @@ def lookup_stored(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: s
     return salted.join(wanted, [*keys, salt], how).drop(salt)
 
 
+def can_broadcast(table: DataFrame) -> bool:
+    """Measure a table now, and say whether it is within ``BROADCAST_BYTES``."""
+    return (table.agg(F.sum(_bytes(F.struct("*"), table.schema))).first()[0] or 0) <= BROADCAST_BYTES
+
+
 def _is_hashable(kind: DataType) -> bool:
     if isinstance(kind, StructType):
         return all(_is_hashable(field.dataType) for field in kind)
