@@ -61,9 +61,11 @@ def with_fields(rows: DataFrame, record: Column, names: Sequence[str]) -> DataFr
     return rows.withColumns({name: F.col(held)[name] for name in names}).drop(held)
 
 
-def rows_that_pass(documents: DataFrame, judge: Callable[[DataFrame], DataFrame], verdict: Column) -> DataFrame:
-    """The rows, unchanged, for which ``verdict`` holds once ``judge`` has added its columns to their ``text``."""
-    return judge(documents.select(F.struct("*").alias("document"), "text")).where(verdict).select("document.*")
+def rows_that_pass(
+    documents: DataFrame, judge: Callable[[DataFrame], DataFrame], verdict: Column, judged: Sequence[str] = ("text",)
+) -> DataFrame:
+    """The rows, unchanged, for which ``verdict`` holds once ``judge`` has added its columns to the ``judged`` ones."""
+    return judge(documents.select(F.struct("*").alias("document"), *judged)).where(verdict).select("document.*")
 
 
 def text_function(

@@ -9,21 +9,21 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farebox.functions.basics import computed_once, constant_array, let, one_of
+from farebox.functions.basics import computed_once, constant_array, let
 from farebox.llm.columns import SPACE, WORD, or_empty, unused_name, with_fields, words
 from farebox.operators.ordering import top_per_group
 from farebox.session import write_and_reread
 
 MAX_LANGUAGES = 250
-# A common word is one of a language's most frequent words of letters alone, with at most this many bytes.
-COMMON_WORD_BYTES = 6
+# A common word is one of a language's most frequent words of letters alone, with at most this many characters.
+COMMON_WORD_CHARS = 6
 REPEAT_WINDOW = 5
 SYMBOLS = "[#*$%&|<>]"
 
 # The classes of character besides white space, small or caseless letters, and the rest, which are symbols.
 _CLASSES = (r"[\p{Lu}\p{Lt}]", r"\p{N}", r"""[.,;:'"()?\-\p{Pi}\p{Pf}\p{Pd}。、，]""")
 _SPACES_AND_SMALL_LETTERS = r"[a-z \p{Ll}\p{Lo}\p{Lm}\p{M}]+"
-_N_CLASSES = len(_CLASSES) + 3
+_N_CLASSES, _SMALL_LETTERS = len(_CLASSES) + 3, 1
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
 VERDICT = ("reference_lang", "char_distance", "word_distance", "kept")
@@ -38,6 +38,9 @@ class Reference:
     words: list[str]
     word_shares: list[float]
 
+    shared: bool = True
+    """Whether a text with another label may pass as this language."""
+
 
 @dataclass(frozen=True)
 class Limits:
@@ -66,52 +69,59 @@ class _Steps:
         return F.col(self.names[-1])
 
 
-def learn_references(documents: DataFrame, common_words: int = 16, min_documents: int = 5) -> list[Reference]:
-    """A reference for each ``lang`` that ``min_documents`` texts with words have.
+def learn_references(documents: DataFrame, common_words: int = 16, shared_from: int = 5) -> list[Reference]:
+    """A reference for each ``lang`` whose typical text is mostly small letters, however few texts it has.
 
-    Texts with a null language may be in any, so they make a reference only where there is no other, and it has
-    no common words.
+    A language with ``shared_from`` texts may also vouch for texts of other labels. Texts with a null language may
+    be in any, so their reference has no common words, and it vouches only for texts that have none of their own.
 
-    All documents count. Class shares are medians over the documents, so junk among them does little harm; word
-    shares are pooled, and of equally frequent words the first in code point order is the more common.
+    All documents with a word count, in one pass. Class shares are medians over the documents, so junk among them
+    does little harm; word shares are pooled, and of equally frequent words the first in code point order is the
+    more common. An empty table gives no references.
     """
     steps = _Steps(documents.select("lang", "text").where(F.col("text").rlike(WORD)))
     counts = steps.hold(_class_counts(steps)[0])
-    medians = [F.median(F.round(counts[n] / F.length("text"), 3)) for n in range(_N_CLASSES)]
-    classes = steps.rows.groupBy("lang").agg(F.array(*medians).alias("shares"), F.count("*").alias("documents"))
-    classes = classes.where(F.col("documents") >= min_documents).limit(MAX_LANGUAGES + 1).collect()
-    if len(classes) > MAX_LANGUAGES:
-        raise ValueError(f"References can be learnt for up to {MAX_LANGUAGES} languages.")
-    classes = sorted(row for row in classes if row.lang is not None) or classes
-
-    tokens = documents.select("lang", F.explode(words("text")).alias("word"))
-    short = F.when(F.octet_length("word") <= COMMON_WORD_BYTES, F.col("word")).alias("word")
+    # A text's share of a class is counted like a word, as a space, the class's digit and the share in thousandths.
+    shares = [F.round(1000 * counts[n].cast("long") / F.length("text")).cast("int") for n in range(_N_CLASSES)]
+    shares = F.array(*(F.concat(F.lit(f" {n}"), share.cast("string")) for n, share in enumerate(shares)))
+    tokens = steps.rows.select("lang", F.explode(F.concat(words("text"), shares)).alias("word"))
+    short = F.when(F.length("word") <= COMMON_WORD_CHARS, F.col("word")).alias("word")
     counted = write_and_reread(tokens.groupBy("lang", short).count(), "word_counts")
-    counted = counted.where(one_of("lang", [row.lang for row in classes]))
-    totals = dict(counted.groupBy("lang").sum("count").collect())
-    candidates = counted.where(F.isnotnull("lang") & F.col("word").rlike(r"\A\p{L}+\z"))
+
+    word, is_share = F.col("word"), F.col("word").startswith(" ")
+    in_class = (F.when(word.startswith(f" {n}"), word.substr(3, 4).try_cast("int")) for n in range(_N_CLASSES))
+    languages = counted.groupBy("lang").agg(
+        F.array(*(F.percentile(share, 0.5, F.col("count")) for share in in_class)),
+        F.sum(F.when(is_share, F.col("count"))) / _N_CLASSES,
+        F.sum(F.when(is_share, 0).otherwise(F.col("count"))),
+    )
+    if len(languages := languages.take(MAX_LANGUAGES + 1)) > MAX_LANGUAGES:
+        raise ValueError(f"References can be learnt for up to {MAX_LANGUAGES} languages.")
+    candidates = counted.where(F.isnotnull("lang") & word.rlike(r"\A[\p{L}\p{M}]+\z"))
     common = top_per_group(candidates, ["lang"], [F.desc("count"), F.asc("word")], common_words).collect()
 
     references = []
-    for lang, shares, _ in classes:
-        own = sorted((row.word, row["count"]) for row in common if row.lang == lang)
-        word_counts = [count for _, count in own]
-        word_shares = _shares([*word_counts, totals[lang] - sum(word_counts)])
-        references.append(Reference(lang, _shares(shares), [word for word, _ in own], word_shares))
+    for lang, medians, n_texts, n_words in sorted(languages, key=lambda row: (row.lang is None, row.lang)):
+        if _shares(medians)[_SMALL_LETTERS] > 0.5:
+            own = dict(sorted((row.word, row["count"]) for row in common if row.lang == lang))
+            word_shares = _shares([*own.values(), n_words - sum(own.values())])
+            shared = lang is not None and n_texts >= shared_from
+            references.append(Reference(lang, _shares(medians), list(own), word_shares, shared))
     return references
 
 
 def judge_quality(documents: DataFrame, references: Sequence[Reference], limits: Limits = Limits()) -> DataFrame:
-    """Add the columns of ``MEASURES`` and ``VERDICT``, from the whole of ``text``; only that column is read.
+    """Add the columns of ``MEASURES`` and ``VERDICT``, from the whole of ``text``, and ``lang`` if there is one.
 
     ``word_chars`` counts the characters of words, ``n_symbols`` those of ``SYMBOLS``, ``n_dup_lines`` the lines
     with a word that equal an earlier line, and ``n_repeat_words`` the words in five-word windows that occur
     twice or more. ``base_failed`` marks too few words or too many repeated ones. A text is ``kept`` if it passes
-    that and the nearest reference is within the limit. ``reference_lang`` and the two distances, in bits from 0
-    to 1, are those of that reference; a tie goes to the first language.
+    that and a reference is within the limit: that of its own language or, as labels can be wrong, the nearest
+    shared one. ``reference_lang`` and the two distances, in bits from 0 to 1, are those of that reference; a tie
+    goes to the first language.
 
     A null text has no words. Without words or references the distances are null, and the base rules decide.
-    Each row is judged alone, so repeated rows stay.
+    Each row is judged alone, so repeated rows stay, and an empty table stays empty.
     """
     steps = _Steps(documents)
     tokens = steps.hold(words("text"))
@@ -120,10 +130,10 @@ def judge_quality(documents: DataFrame, references: Sequence[Reference], limits:
     class_counts = steps.hold(class_counts)
     n_repeated = steps.hold(_repeated_words(steps, tokens))
     lines = steps.hold(F.filter(F.split(or_empty("text"), "\n"), lambda line: line.rlike(WORD)))
-    nearest = steps.hold(_nearest(steps, tokens, class_counts, references))
+    bound = limits.distance**2 + F.try_divide(F.lit(limits.noise), n_words)
+    nearest = steps.hold(_nearest(steps, tokens, class_counts, references, bound))
 
     failed = (n_words < limits.min_words) | (100 * n_repeated > limits.max_repeat_percent * n_words)
-    bound = limits.distance**2 + F.try_divide(F.lit(limits.noise), n_words)
     too_far = (n_words >= limits.min_words_to_compare) & (nearest["squares"] > bound)
     counts = (
         n_words,
@@ -190,8 +200,10 @@ def _repeated_words(steps: _Steps, tokens: Column) -> Column:
     return F.coalesce(_sum(fresh), F.lit(0)).cast("long")
 
 
-def _nearest(steps: _Steps, tokens: Column, class_counts: Column, references: Sequence[Reference]) -> Column:
-    """The reference with the least sum of squared distances. A text's common words are counted once for all."""
+def _nearest(
+    steps: _Steps, tokens: Column, class_counts: Column, references: Sequence[Reference], bound: Column
+) -> Column:
+    """A text's own reference if its squared distances are within ``bound``, or else the nearest that it may use."""
     n_words = F.size(tokens)
     listed = sorted({word for reference in references for word in reference.words})
     common = steps.hold(F.filter(tokens, lambda word: word.isin(listed)))
@@ -211,9 +223,14 @@ def _nearest(steps: _Steps, tokens: Column, class_counts: Column, references: Se
         distances = F.array(jensen_shannon(class_counts, reference["class_shares"]), wording)
         return let(distances, lambda pair: outcome(reference, pair[0], pair[1]))
 
-    shape = "struct<lang:string,class_shares:array<double>,words:array<string>,word_shares:array<double>>"
-    compared = F.transform(constant_array([asdict(reference) for reference in references], shape), compare)
-    return F.when(n_words > 0, F.array_min(compared))
+    fields = "lang:string,class_shares:array<double>,words:array<string>,word_shares:array<double>,shared:boolean"
+    known = constant_array([asdict(reference) for reference in references], f"struct<{fields}>")
+    label = F.col("lang") if "lang" in steps.rows.columns else F.lit(None).cast("string")
+    label = F.when(label.isin([reference.lang for reference in references]), label)
+    own = F.filter(known, lambda one: one["lang"].eqNullSafe(label))
+    own = steps.hold(F.when(n_words > 0, F.transform(own, compare)))
+    others = F.transform(F.filter(known, lambda one: one["shared"] & ~one["lang"].eqNullSafe(label)), compare)
+    return F.when(F.get(own, 0)["squares"] <= bound, own[0]).when(n_words > 0, F.array_min(F.concat(own, others)))
 
 
 def _sum(values: Column) -> Column:

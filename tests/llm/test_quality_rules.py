@@ -1,7 +1,9 @@
 import math
 import random
 import re
+import statistics
 from collections import Counter
+from dataclasses import replace
 
 import pytest
 
@@ -20,12 +22,12 @@ def distance(counts, shares):
 def references(spark):
     chance = random.Random(1)
     rows = [(n, written(chance, language, 200), language) for n in range(12) for language in LANGUAGES]
-    junk = [(50, "$$$ ### " * 40, "north")] * 4 + [(51, None, None), (52, "too few to learn from", "rare")]
+    junk = [(50, "$$$ ### " * 40, "north")] * 4 + [(51, None, None), (52, "too few to vouch for others", "rare")]
     return learn_references(table(spark, rows + junk), common_words=3)
 
 
 def test_references_hold_each_language_s_common_words_and_ignore_junk(references):
-    assert [reference.lang for reference in references] == ["north", "south"]
+    assert [(one.lang, one.shared) for one in references] == [("north", True), ("rare", False), ("south", True)]
     assert references[0].words == ["ka", "lo", "mi"] and references[0].class_shares[-1] == 0
 
 
@@ -70,6 +72,67 @@ def test_without_languages_only_the_characters_are_compared(spark):
     assert [judged[n].kept for n in range(11)] == [True] * 10 + [False]
 
 
+def kept_by_label(spark, rows) -> dict:
+    documents = table(spark, [(n, text, lang) for n, (text, lang) in enumerate(rows)])
+    judged = judge_quality(documents, learn_references(documents)).collect()
+    return {lang: {row.kept for row in judged if row.lang == lang} for _, lang in rows}
+
+
+def test_a_small_language_and_unlabelled_texts_are_kept_but_labelled_junk_is_no_reference(spark):
+    chance = random.Random(6)
+    rows = [(written(chance, "north", 300), "north") for _ in range(30)]
+    rows += [(written(chance, "south", 300), label) for label in ["south"] * 4 + [None] * 30]
+    rows += [(prose(chance, 300, "0123456789#$%"), label) for label in ["und"] * 5 + ["xx"]]
+    expected = {"north": {True}, "south": {True}, None: {True}, "und": {False}, "xx": {False}}
+    assert kept_by_label(spark, rows) == expected
+
+
+def test_common_words_are_bounded_in_characters_in_any_script(spark):
+    (reference,) = learn_references(table(spark, [(1, "потому किया because потому किया because", "mixed")]))
+    assert reference.words == ["потому", "किया"]
+
+
+def test_a_tie_between_references_goes_to_the_first_language(spark, references):
+    twins = [replace(references[0], lang=lang) for lang in "ba"]
+    rows = table(spark, [(n, written(random.Random(7), "north", 50), lang) for n, lang in enumerate([None, "b"])])
+    assert [row.reference_lang for row in sorted(judge_quality(rows, twins).collect())] == ["a", "b"]
+
+
+def test_references_and_verdicts_over_a_table_equal_a_plain_computation(spark):
+    def classes(text):
+        kinds = (" ", "[a-zé]", "[A-ZÉ]", "[0-9]", "[.,]", "[#%]")
+        return [len(re.findall(kind, text)) for kind in kinds]
+
+    def spoilt(text, share):
+        """Deliberately corrupted, so that the texts lie on both sides of the limit."""
+        junk = (chance.choice([word.upper(), "12#%", "a.,"]) for word in text.split())
+        return " ".join(bad if chance.random() < share else word for word, bad in zip(text.split(), junk))
+
+    def binned(counts, common):
+        return [*(counts[word] for word in common), counts.total() - sum(counts[word] for word in common)]
+
+    def squares(text, lang):
+        texts = [text for _, text, label in rows if label == lang]
+        shares = ([int(1000 * count / len(one) + 0.5) for count in classes(one)] for one in texts)
+        medians, pooled = [statistics.median(column) for column in zip(*shares)], Counter(" ".join(texts).split())
+        short = (word for word in pooled if word.isalpha() and len(word) <= 6 and lang)
+        common = sorted(short, key=lambda word: (-pooled[word], word))[:16]
+        pairs = (classes(text), medians), (binned(Counter(text.split()), common), binned(pooled, common))
+        return sum(distance(counts, [n / sum(other) for n in other]) ** 2 for counts, other in pairs)
+
+    chance = random.Random(8)
+    labels = [("north", "north")] * 25 + [("south", "south")] * 15 + [("south", None), ("south", "north")] * 3
+    rows = [
+        (n, spoilt(written(chance, language, chance.choice([15, 40, 200])), chance.choice([0, 0, 0, 0.15, 0.4])), label)
+        for n, (language, label) in enumerate(labels)
+    ]
+    judged = by_id(judge_quality(table(spark, rows), learn_references(table(spark, rows))))
+    for n, text, label in rows:
+        n_words, nearest = len(text.split()), min(squares(text, lang) for lang in {label, *LANGUAGES})
+        assert judged[n].kept == (not judged[n].base_failed and (n_words < 20 or nearest <= 0.22**2 + 5 / n_words))
+    assert 3 < sum(not row.kept for row in judged.values()) < 23
+
+
 def test_repeated_rows_clashing_columns_and_empty_tables(spark):
     text = prose(random.Random(4), 30)
     rows = table(spark, [(text, None, "old", 7)] * 2, "text string, lang string, kept string, _step0 int")
