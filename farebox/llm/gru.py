@@ -1,6 +1,9 @@
 """A bidirectional gated recurrent network that labels every byte, and its training by backpropagation through time.
 
 A *grid* holds one window of bytes in each column, so that a step in time is one array operation for all windows.
+A window's *entries* are the two states with which the directions come into it from its neighbours.
+
+The gates squash with softsign, which costs a fraction of a hyperbolic tangent.
 """
 
 from dataclasses import dataclass
@@ -11,9 +14,11 @@ from farebox.llm.adam import minimize
 
 # The symbol that fills a short window. Its update gate is shut, so the state passes over it unchanged.
 PAD = 256
-_SHUT = -60.0
+_SHUT = -1e30
 _UPDATE, _RESET, _CANDIDATE = range(3)
 _DIRECTIONS = (slice(None), slice(None, None, -1))
+# The states of this many steps stay in the processor's cache.
+_STEPS_AT_ONCE = 8
 
 
 @dataclass(frozen=True)
@@ -27,7 +32,7 @@ class BiGRU:
     def random(cls, labels: int, units: int, rng: np.random.Generator, dtype: type = np.float32) -> "BiGRU":
         inputs = rng.normal(0, 0.1, (2, 3, PAD + 1, units))
         # The units start out with short to long memories.
-        inputs[:, _UPDATE] -= np.linspace(0, 3, units)
+        inputs[:, _UPDATE] -= np.linspace(0, 8, units)
         inputs[:, _UPDATE, PAD] = _SHUT
         recurrent = rng.normal(0, units**-0.5, (2, 3, units, units))
         outputs = rng.normal(0, units**-0.5, (2, labels, units))
@@ -39,13 +44,38 @@ class BiGRU:
 
     def probabilities(self, grid: np.ndarray) -> np.ndarray:
         """By label, time and window; zero at padding."""
-        return self._softmax(grid, [self._states(way, grid[order]) for way, order in enumerate(_DIRECTIONS)])
+        return self.read(grid, self.no_entries(grid.shape[1]))[0]
+
+    def no_entries(self, windows: int) -> np.ndarray:
+        return np.zeros((2, windows, self.inputs.shape[-1]), self.inputs.dtype)
 
-    def gradients(self, grid: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Of the mean cross-entropy over all bytes, each of which has its window's label."""
-        traces = [], []
-        states = [self._states(way, grid[order], traces[way]) for way, order in enumerate(_DIRECTIONS)]
-        errors = self._softmax(grid, states)
+    def read(self, grid: np.ndarray, entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The probabilities, and the states with which the directions leave each window."""
+        scores, exits = np.zeros((len(self.bias), *grid.shape), self.bias.dtype), entries.copy()
+        for way, order in enumerate(_DIRECTIONS):
+            for start in range(0, len(grid), _STEPS_AT_ONCE):
+                steps = slice(start, start + _STEPS_AT_ONCE)
+                states = self._states(way, grid[order][steps], exits[way])
+                scores[:, order][:, steps] += self._scores(way, states)
+                exits[way] = states[-1]
+        return self._softmax(grid, scores), exits
+
+    def guess_exits(self, grid: np.ndarray, steps: int) -> np.ndarray:
+        """About the states of ``read``, from each direction's last ``steps`` alone."""
+        start = self.no_entries(grid.shape[1])[0]
+        return np.stack([self._states(way, grid[order][-steps:], start)[-1] for way, order in enumerate(_DIRECTIONS)])
+
+    def gradients(
+        self, grid: np.ndarray, labels: np.ndarray, carried: np.ndarray | None = None
+    ) -> tuple[np.ndarray, ...]:
+        """Of the mean cross-entropy over all bytes, each of which has its window's label.
+
+        ``carried`` gives the entries, and is overwritten with the states that the windows are left with.
+        """
+        traces, carried = ([], []), self.no_entries(len(labels)) if carried is None else carried
+        states = [self._states(way, grid[order], carried[way], traces[way]) for way, order in enumerate(_DIRECTIONS)]
+        carried[:] = [own[-1] for own in states]
+        errors = self._softmax(grid, self._scores(0, states[0]) + self._scores(1, states[1])[:, ::-1])
         errors[labels, :, np.arange(len(labels))] -= (grid != PAD).T
         errors /= np.count_nonzero(grid != PAD)
 
@@ -56,25 +86,34 @@ class BiGRU:
             inputs[way], recurrent[way] = self._backward(way, grid[order], states[way], traces[way], at_states)
         return inputs, recurrent, outputs, errors.sum((1, 2))
 
-    def _states(self, way: int, grid: np.ndarray, trace: list | None = None) -> np.ndarray:
+    def _states(self, way: int, grid: np.ndarray, entry: np.ndarray, trace: list | None = None) -> np.ndarray:
         """The state before the first step and after each."""
         inputs, recurrent = self.inputs[way], self.recurrent[way]
-        states = np.zeros((len(grid) + 1, grid.shape[1], inputs.shape[-1]), inputs.dtype)
+        states = np.empty((len(grid) + 1, *entry.shape), inputs.dtype)
+        states[0] = entry
         for time, symbols in enumerate(grid):
-            state = states[time]
+            state, following = states[time], states[time + 1]
             fed, carried = inputs.take(symbols, axis=1), state @ recurrent
-            update, reset = np.tanh((fed[:_CANDIDATE] + carried[:_CANDIDATE]) * 0.5) * 0.5 + 0.5
-            candidate = np.tanh(fed[_CANDIDATE] + reset * carried[_CANDIDATE])
-            np.add(state, update * (candidate - state), out=states[time + 1])
+            gates, (update, reset, candidate) = fed[:_CANDIDATE], fed
+            gates += carried[:_CANDIDATE]
+            _squash(gates)
+            gates *= 0.5
+            gates += 0.5
+            candidate += reset * carried[_CANDIDATE]
+            _squash(candidate)
+            np.subtract(candidate, state, out=following)
+            following *= update
+            following += state
             if trace is not None:
                 trace.append((update, reset, candidate, carried[_CANDIDATE]))
         return states
 
-    def _softmax(self, grid: np.ndarray, states: list[np.ndarray]) -> np.ndarray:
-        scores = self.bias[:, None, None]
-        for way, order in enumerate(_DIRECTIONS):
-            flat = states[way][1:].reshape(grid.size, -1)
-            scores = scores + (self.outputs[way] @ flat.T).reshape(-1, *grid.shape)[:, order]
+    def _scores(self, way: int, states: np.ndarray) -> np.ndarray:
+        flat = states[1:].reshape(-1, states.shape[-1])
+        return (self.outputs[way] @ flat.T).reshape(-1, len(states) - 1, states.shape[1])
+
+    def _softmax(self, grid: np.ndarray, scores: np.ndarray) -> np.ndarray:
+        scores += self.bias[:, None, None]
         scores -= scores.max(0)
         np.exp(scores, out=scores)
         scores *= (grid != PAD) / scores.sum(0)
@@ -91,9 +130,9 @@ class BiGRU:
             (update, reset, candidate, carried), state = trace[time], states[time]
             at_state = at_states[time] + later
             moved = at_state * update
-            at_fed[time, _CANDIDATE] = moved * (1 - candidate * candidate)
-            at_fed[time, _UPDATE] = moved * (candidate - state) * (1 - update)
-            at_fed[time, _RESET] = at_fed[time, _CANDIDATE] * carried * reset * (1 - reset)
+            at_fed[time, _CANDIDATE] = moved * _slope(candidate)
+            at_fed[time, _UPDATE] = at_state * (candidate - state) * _slope(2 * update - 1) / 2
+            at_fed[time, _RESET] = at_fed[time, _CANDIDATE] * carried * _slope(2 * reset - 1) / 2
             at_carried = at_fed[time].copy()
             at_carried[_CANDIDATE] *= reset
             at_recurrent += state.T @ at_carried
@@ -104,10 +143,25 @@ class BiGRU:
         return np.bincount(cells.ravel(), at_fed.ravel(), np.prod(shape)).reshape(shape), at_recurrent
 
 
-def train(examples: list[list[bytes]], units: int, window: int, steps: int, seed: int, batch: int = 64) -> BiGRU:
-    """A network for ``examples[label]``. Labels are drawn equally often, and a quarter of the windows is cut short."""
+def _squash(values: np.ndarray) -> None:
+    """Softsign, in place."""
+    scale = np.abs(values)
+    scale += 1
+    values /= scale
+
+
+def _slope(squashed: np.ndarray) -> np.ndarray:
+    return np.square(1 - np.abs(squashed))
+
+
+def train(examples: list[list[bytes]], units: int, window: int, steps: int, batch: int, seed: int) -> BiGRU:
+    """A network for ``examples[label]``. Labels are drawn equally often, and a quarter of the windows is cut short.
+
+    Half of the windows go on from the states that an unrelated one left, which teaches a change of language.
+    """
     rng = np.random.default_rng(seed)
     network = BiGRU.random(len(examples), units, rng)
+    carried = network.no_entries(batch)
 
     def next_gradients() -> tuple[np.ndarray, ...]:
         grid, labels = np.full((window, batch), PAD), rng.integers(len(examples), size=batch)
@@ -117,7 +171,8 @@ def train(examples: list[list[bytes]], units: int, window: int, steps: int, seed
             start = rng.integers(max(len(text) - length, 0) + 1)
             crop = np.frombuffer(text[start : start + length], np.uint8)
             grid[: len(crop), lane] = crop
-        return network.gradients(grid, labels)
+        carried[rng.random((2, batch)) < 0.5] = 0
+        return network.gradients(grid, labels, carried)
 
     minimize(network.weights, next_gradients, steps, rate=0.05)
     return network

@@ -1,7 +1,9 @@
 """The language of every byte of a text, from a recurrent network, and of the text as a whole."""
 
+import math
+from collections import defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -19,12 +21,14 @@ from farebox.session import small_frame
 UNDETERMINED = "und"
 MAX_LANGUAGES = 250
 
-# The network reads texts in consecutive windows of this many bytes, in training as in use.
-WINDOW = 128
-EXCERPT_CHARS = 512
+# A text is laid out in windows of this many bytes, which the network reads side by side.
+_WINDOW, _GUESS_BYTES = 2048, 192
+# The most by which a unit's state, which lies between -1 and 1, may jump at the border between two windows.
+STATE_TOLERANCE = 0.01
 
-_SLICE_BYTES = 2 << 20
-_WINDOWS_AT_ONCE = 1024
+_SLICE_BYTES = 8 << 20
+_WINDOWS_AT_ONCE, _SCORES_AT_ONCE = 512, 1 << 25
+_BATCH = 64
 
 
 @dataclass(frozen=True)
@@ -32,77 +36,131 @@ class LanguageModel:
     languages: list[str]
     network: BiGRU | None
 
+    usual_scores: list[float]
+    """The mean probability that each language gets on its own training bytes. It falls as languages get many."""
+
     def label(self, texts: pa.Array, with_spans: bool) -> list[tuple]:
         """Each text's likeliest language by the mean of its bytes' probabilities, and its runs of one label."""
         data, offsets = byte_view(texts)
         lengths = np.diff(offsets)
-        first = offsets_of(-(-lengths // WINDOW))
-        windows = np.full((first[-1], WINDOW), PAD, np.int16)
-        windows.ravel()[ranges(first[:-1] * WINDOW, lengths)] = data
-
-        sums, labels = np.zeros((len(windows), len(self.languages))), np.zeros(windows.shape, np.uint8)
-        for start in range(0, len(windows), _WINDOWS_AT_ONCE):
-            part = slice(start, start + _WINDOWS_AT_ONCE)
-            probabilities = self.network.probabilities(np.ascontiguousarray(windows[part].T))
-            sums[part] = probabilities.sum(1).T
-            if with_spans:
-                labels[part] = probabilities.argmax(0).T
+        first = offsets_of(-(-lengths // _WINDOW))
+        windows = np.full((first[-1], _WINDOW), PAD, np.int16)
+        unplaced = np.repeat(lengths, np.diff(first)) - _WINDOW * ranges(0, np.diff(first))
+        windows[np.arange(_WINDOW) < unplaced[:, None]] = data
+        sums, labels = self._read(windows, np.setdiff1d(np.arange(len(windows)), first), with_spans)
 
         results = []
         for start, end, length in zip(first, first[1:], lengths):
             pooled = sums[start:end].sum(0) / max(length, 1)
-            spans = self._runs(labels[start:end].ravel()[:length]) if with_spans else None
-            results.append((self.languages[pooled.argmax()], min(pooled.max(), 1.0), spans))
+            best, spans = pooled.argmax(), self._runs(labels[start:end].ravel()[:length]) if with_spans else None
+            score = min(pooled[best], 1.0)
+            results.append((self.languages[best], score, score / self.usual_scores[best], spans))
         return results
 
+    def _read(self, windows: np.ndarray, followers: np.ndarray, with_labels: bool) -> tuple[np.ndarray, np.ndarray]:
+        """Each window's summed probabilities and its bytes' labels, with both states running through whole texts.
+
+        ``followers`` are the windows that continue a text. What a neighbour hands on is first guessed from its
+        nearest bytes. A window is read again until that agrees with what the neighbour really ends in.
+        """
+        sums, labels = np.zeros((len(windows), len(self.languages))), np.zeros(windows.shape, np.uint8)
+        entries, exits, handed_on = (self.network.no_entries(len(windows)) for _ in range(3))
+        at_once = min(_WINDOWS_AT_ONCE, _SCORES_AT_ONCE // (_WINDOW * len(self.languages)))
+        filled = np.count_nonzero(windows != PAD, axis=1)
+
+        def grids(chosen: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+            """Windows of like length go together, so that little padding is read."""
+            chosen = chosen[np.argsort(-filled[chosen], kind="stable")]
+            for start in range(0, len(chosen), at_once):
+                part = chosen[start : start + at_once]
+                yield part, np.ascontiguousarray(windows[part, : filled[part[0]]].T)
+
+        for part, grid in grids(np.union1d(followers, followers - 1)):
+            exits[:, part] = self.network.guess_exits(grid, _GUESS_BYTES)
+        entries.fill(np.inf)
+        while True:
+            handed_on[0, followers], handed_on[1, followers - 1] = exits[0, followers - 1], exits[1, followers]
+            stale = np.flatnonzero((np.abs(handed_on - entries) > STATE_TOLERANCE).any((0, 2)))
+            if not len(stale):
+                return sums, labels
+            entries[:, stale] = handed_on[:, stale]
+            for part, grid in grids(stale):
+                probabilities, exits[:, part] = self.network.read(grid, entries[:, part])
+                sums[part] = probabilities.sum(1).T
+                if with_labels:
+                    labels[part, : len(grid)] = probabilities.argmax(0).T
+
     def _runs(self, labels: np.ndarray) -> list[tuple[str, int, int]]:
         edges = np.flatnonzero(np.diff(labels.astype(int), prepend=-1, append=-1)).tolist()
         return [(self.languages[labels[start]], start, end) for start, end in zip(edges, edges[1:])]
 
 
 def train_language_model(
-    documents: DataFrame, texts_per_language: int = 1000, units: int = 12, steps: int = 250, seed: int = DEFAULT_SEED
+    documents: DataFrame,
+    texts_per_language: int = 1000,
+    units: int | None = None,
+    steps: int | None = None,
+    unroll_bytes: int = 128,
+    seed: int = DEFAULT_SEED,
 ) -> LanguageModel:
     """Learn ``lang`` from ``text``. Rows without a language or without a letter teach nothing.
 
-    The sample is bounded: for each language, one excerpt of ``EXCERPT_CHARS`` from each of up to
-    ``texts_per_language`` distinct texts, all chosen by hash. The same rows give the same model. ``units`` is
-    the size of the state in each direction; raise it and ``steps`` for more than a handful of languages.
+    The sample is bounded: up to ``texts_per_language`` distinct texts of each language, chosen by hash. Training
+    takes ``steps`` batches of stretches of ``unroll_bytes``, drawn from anywhere in these texts, and only those
+    stretches leave the executors. ``units`` is the size of the state in each direction. By default it and the
+    steps grow with the number of languages. The same rows give the same model.
     """
-    labelled = documents.where(F.col("lang").isNotNull() & _has_letter()).select("lang", "text")
+    labelled = documents.where(F.col("lang").isNotNull() & _has_letter()).select("lang", F.col("text").cast("binary"))
     sizes = labelled.groupBy("lang").agg(F.approx_count_distinct(F.xxhash64("text"))).limit(MAX_LANGUAGES + 1).collect()
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"A model can tell up to {MAX_LANGUAGES} languages apart.")
     if not sizes:
-        return LanguageModel([], None)
+        return LanguageModel([], None, [])
+    units, steps = units or max(12, round(4 * math.log2(len(sizes)))), steps or max(250, 6 * len(sizes))
 
     # Twice the wanted share passes the scan, so that the shuffle doesn't grow with the corpus.
-    shares = [(lang, 2 * texts_per_language / max(size, 1)) for lang, size in sizes]
-    shares = F.broadcast(small_frame(documents.sparkSession, shares, "lang string, share double"))
-    draw = uniform(F.lit(seed), F.col("text"))
-    start = F.pmod(F.xxhash64("text"), F.greatest(F.length("text") - EXCERPT_CHARS, F.lit(0)) + 1).cast("int") + 1
-    excerpts = labelled.join(shares, "lang").where(draw < F.col("share"))
-    excerpts = excerpts.select("lang", draw.alias("draw"), F.substring("text", start, EXCERPT_CHARS).cast("binary"))
-    sample = top_per_group(excerpts.distinct(), ["lang"], [F.asc("draw")], texts_per_language).collect()
+    wanted = steps * _BATCH / len(sizes)
+    plan = [(lang, 2 * texts_per_language / n, math.ceil(wanted / min(n, texts_per_language))) for lang, n in sizes]
+    plan = F.broadcast(small_frame(documents.sparkSession, plan, "lang string, share double, per_text int"))
+    chosen = labelled.join(plan, "lang").withColumn("draw", uniform(F.lit(seed), F.col("text"))).where("draw < share")
 
-    examples = {lang: [bytes(row[2]) for row in rows] for lang, rows in groupby(sorted(sample), lambda row: row.lang)}
-    return LanguageModel(list(examples), gru.train(list(examples.values()), units, WINDOW, steps, seed))
+    def stretch(number: Column) -> Column:
+        start = F.pmod(F.xxhash64("draw", number), F.greatest(F.length("text") - unroll_bytes, F.lit(0)) + 1)
+        return F.substring("text", start.cast("int") + 1, unroll_bytes)
+
+    drawn = chosen.select("lang", "draw", F.transform(F.sequence(F.lit(1), "per_text"), stretch).alias("stretches"))
+    examples = defaultdict(list)
+    for row in sorted(top_per_group(drawn.distinct(), ["lang"], [F.asc("draw")], texts_per_language).collect()):
+        examples[row.lang] += map(bytes, row.stretches)
+
+    network = gru.train(list(examples.values()), units, unroll_bytes, steps, _BATCH, seed)
+    usual = [_mean_probability(network, label, b"".join(own)) for label, own in enumerate(examples.values())]
+    return LanguageModel(list(examples), network, usual)
+
+
+def _mean_probability(network: BiGRU, label: int, text: bytes) -> float:
+    symbols = np.pad(np.frombuffer(text, np.uint8).astype(np.int16), (0, -len(text) % _WINDOW), constant_values=PAD)
+    return float(network.probabilities(symbols.reshape(-1, _WINDOW).T)[label].sum(dtype=float)) / len(text)
 
 
 def identify_languages(documents: DataFrame, model: LanguageModel, with_spans: bool = False) -> DataFrame:
     """Add ``lang_pred`` and its probability ``score``, pooled over every byte of ``text``; only that column is read.
 
-    ``with_spans`` also adds ``lang_spans``, the runs of bytes that have one label. A text that is null or has no
-    letter is ``und`` with score 0 and no spans, as is every text if the model learnt nothing. A tie goes to the
-    first language in code point order. Each row is labelled alone, so repeated rows stay, and nothing is shuffled.
+    ``typicality`` is that score over the language's usual one: about 1 for a text that is all in one language,
+    however many the model knows. ``with_spans`` also adds ``lang_spans``, the runs of bytes that have one label.
+
+    A text that is null or has no letter is ``und`` with zeros and no spans, as is every text if the model learnt
+    nothing. A tie goes to the first language in code point order. Each row is labelled alone, so repeated rows
+    stay, an empty table stays empty, and nothing is shuffled.
     """
     spans = "array<struct<lang:string,start:int,end:int>>"
-    outcome = F.struct(F.lit(UNDETERMINED), F.lit(0.0), F.array().cast(spans))
-    returns = f"struct<lang_pred:string,score:double,lang_spans:{spans}>"
+    outcome = F.struct(F.lit(UNDETERMINED), F.lit(0.0), F.lit(0.0), F.array().cast(spans))
+    returns = f"struct<lang_pred:string,score:double,typicality:double,lang_spans:{spans}>"
     if model.languages:
         label = text_function(lambda texts: model.label(texts, with_spans), returns, _SLICE_BYTES)
         outcome = F.when(_has_letter(), label("text")).otherwise(outcome.cast(returns))
-    return with_fields(documents, outcome.cast(returns), ["lang_pred", "score", *["lang_spans"] * with_spans])
+    names = ["lang_pred", "score", "typicality", *["lang_spans"] * with_spans]
+    return with_fields(documents, outcome.cast(returns), names)
 
 
 def _has_letter() -> Column:

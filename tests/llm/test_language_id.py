@@ -1,11 +1,12 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from farebox.llm import plans
 from farebox.llm.gru import PAD, BiGRU
-from farebox.llm.language_id import identify_languages, train_language_model
+from farebox.llm.language_id import LanguageModel, identify_languages, train_language_model
 from tests.llm.support import by_id, numbered, prose, table
 from tests.support import connect, data_dir
 
@@ -53,6 +54,46 @@ def test_padding_changes_no_probability():
     assert np.allclose(network.probabilities(padded)[:, :5], network.probabilities(grid))
 
 
+def softsign(values):
+    return values / (1 + abs(values))
+
+
+def pooled_by_hand(network, text):
+    """One byte after another, through the whole text in each direction."""
+    data, scores = list(text.encode()), network.bias
+    for way, order in enumerate((1, -1)):
+        state, outputs = np.zeros(network.inputs.shape[-1]), []
+        for byte in data[::order]:
+            fed, carried = network.inputs[way, :, byte], state @ network.recurrent[way]
+            update, reset = (1 + softsign(fed[:2] + carried[:2])) / 2
+            state = (1 - update) * state + update * softsign(fed[2] + reset * carried[2])
+            outputs.append(network.outputs[way] @ state)
+        scores = scores + np.array(outputs[::order])
+    return (np.exp(scores) / np.exp(scores).sum(1, keepdims=True)).mean(0)
+
+
+@pytest.mark.parametrize("forgetful", [True, False])
+def test_labels_equal_a_plain_pass_through_each_whole_text(model, forgetful):
+    chance, network = random.Random(3), model.network
+    if not forgetful:
+        # These gates keep a state for thousands of bytes, so it must cross many windows.
+        network = BiGRU.random(2, 4, np.random.default_rng(1))
+        network.inputs[:, 0] -= 500
+        network.inputs[:, 2] *= 30
+    texts = [spoken(chance, "rising", n) + " " + spoken(chance, "falling", n // 3) for n in (1, 30, 110, 800)]
+    labelled = LanguageModel(model.languages, network, [0.5, 0.5]).label(pa.array(texts), with_spans=False)
+    for text, (language, score, typicality, _) in zip(texts, labelled):
+        pooled = pooled_by_hand(network, text)
+        assert (language, score) == (model.languages[pooled.argmax()], pytest.approx(pooled.max(), abs=2e-3))
+        assert typicality == pytest.approx(2 * score)
+
+
+def test_a_tie_goes_to_the_first_language():
+    network = BiGRU.random(2, 4, np.random.default_rng(0))
+    network.outputs[:] = 0
+    assert LanguageModel(["a", "b"], network, [1, 1]).label(pa.array(["text"]), False) == [("a", 0.5, 0.5, None)]
+
+
 def test_the_whole_text_decides_and_every_byte_is_labelled(spark, model):
     chance = random.Random(2)
     opening, rest = spoken(chance, "rising", 10_000), " " + spoken(chance, "falling", 30_000)
@@ -68,7 +109,7 @@ def test_the_whole_text_decides_and_every_byte_is_labelled(spark, model):
 def test_texts_without_letters_are_undetermined(spark, model):
     labelled = by_id(identify_languages(numbered(spark, [None, "", " 12 !😀", "语", "abcdef"]), model))
     assert model.languages == ["falling", "rising"]
-    assert [labelled[n][4:] for n in range(3)] == [("und", 0.0)] * 3
+    assert [labelled[n][4:] for n in range(3)] == [("und", 0.0, 0.0)] * 3
     assert labelled[3].lang_pred in model.languages and labelled[4].lang_pred == "rising"
 
 
