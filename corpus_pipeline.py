@@ -5,7 +5,9 @@ last returns the columns of the documents as they were. Each result is written a
 and read again, so a lost executor costs no more than the stage that is running.
 
 Null, empty and wordless texts go in the first stage, and of repeated rows one passes the third. A null id,
-language or source is no reason to drop a document. No rows in gives no rows out.
+language or source is no reason to drop a document, nor is a language that few documents have. Texts of any length
+are read whole. Further columns pass through unchanged, also under names that the operators use for their own
+results. No rows in gives no rows out.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,14 +23,14 @@ from farebox.llm.quality_rules import judge_quality, learn_references
 from farebox.session import write_and_reread
 from farebox.sources.dataset import read
 
-# A text is in a language if that language is likelier than all others together.
-MIN_LANGUAGE_SCORE = 0.5
+# A text is mainly in a language if it scores more than half of what that language's own texts do.
+MIN_TYPICALITY = 0.5
 
 
 def keep_prose(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what is too short, repetitive, or unlike every language of the corpus in its characters and words."""
     references = learn_references(docs)
-    return rows_that_pass(docs, lambda texts: judge_quality(texts, references), F.col("kept"))
+    return rows_that_pass(docs, lambda texts: judge_quality(texts, references), F.col("kept"), ["text", "lang"])
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,7 +38,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     model = train_language_model(docs)
     if not model.languages:
         return docs
-    known = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") > MIN_LANGUAGE_SCORE)
+    known = (F.col("lang_pred") != UNDETERMINED) & (F.col("typicality") > MIN_TYPICALITY)
     return rows_that_pass(docs, lambda texts: identify_languages(texts, model), known)
 
 
