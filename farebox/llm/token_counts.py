@@ -25,7 +25,8 @@ def count_tokens(
 
     ``tokenizer_path`` is a local byte-level BPE file of the ``tokenizers`` library, and the counts are that
     library's: no begin or end token is added, and a special string in a text is one token. A null text is
-    empty. Each row is counted alone, so repeated rows stay, and nothing is shuffled.
+    empty. Each row is counted alone, so repeated rows stay, an empty table stays empty, and nothing is shuffled.
+    A single word of many thousands of letters is counted exactly, but slowly: about 30 seconds a megabyte.
     """
     if min(budgets, default=0) < 0:
         raise ValueError("A token budget can't be negative.")

@@ -43,7 +43,7 @@ def judge_urls(
     A rule (``verdict``, ``host``, ``path``) fits its host and all subdomains when the URL's path starts with
     its own. The longest rule wins, and of equally long ones a block. ``rule`` is its host and path as one text;
     if none fits it is null and the verdict is ``default``, as for a null URL. Each row is judged alone, so
-    repeated rows stay, and the pages are never shuffled.
+    repeated rows stay, an empty table stays empty, and the pages are never shuffled.
 
     A rule's null path is empty, and any verdict but ``allow`` blocks. A rule listed both ways blocks. One
     without a host, or with a path that doesn't start with ``/``, fits nothing.

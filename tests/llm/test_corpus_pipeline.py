@@ -52,5 +52,14 @@ def test_each_stage_drops_what_it_should_and_nothing_else(spark, folder, passage
     assert words == pytest.approx(1.5 * sum(len(words_of(row[1])) for row in clean), abs=2)
 
 
+@pytest.mark.parametrize("n_languages", [30, 100])
+def test_clean_documents_pass_the_language_stage_however_many_languages_there_are(spark, folder, n_languages):
+    chance = random.Random(n_languages)
+    # Languages made up for the test, all in one alphabet.
+    syllables = {f"l{n}": [word[:3] for word in prose(chance, 40).split()] for n in range(n_languages)}
+    rows = [(n, prose(chance, 60, syllables[lang]), lang) for n, lang in enumerate([*syllables] * 10)]
+    assert corpus_pipeline.keep_known_languages(spark, table(spark, rows), folder).count() >= 0.99 * len(rows)
+
+
 def test_no_documents_give_no_shards(spark, folder):
     assert corpus_pipeline.run(spark, folder).collect() == []
