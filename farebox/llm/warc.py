@@ -1,7 +1,9 @@
 """WARC archives (ISO 28500) that store each payload once, and say so in revisit records for the other captures.
 
 A *record* is a row with the columns of ``RECORD``. Finding repeats and resolving revisits shuffles headers by
-payload digest; payloads stay in the tasks that read them while the table of repeated digests can be broadcast.
+payload digest. All payloads stay in the tasks that read them while the table of repeated digests can be broadcast,
+and beyond that nearly all that aren't repeated. No records in gives no records out.
+
 Archives go through Spark's own readers and committers, so they can be on any file system and a retried task
 leaves nothing behind.
 """
@@ -17,6 +19,7 @@ from pyspark.sql import functions as F
 
 from farebox.functions.basics import ColumnOrName, let
 from farebox.llm.columns import or_empty, text_function
+from farebox.llm.sparse_lookup import sparse_lookup
 from farebox.operators.skew import lookup
 from farebox.session import write_and_reread
 from farebox.sources.files import Files
@@ -100,7 +103,8 @@ def deduplicate(records: DataFrame, min_bytes: int = 0) -> DataFrame:
         "payload": F.lit(b""),
     }
     changed = {name: F.when(repeats, value).otherwise(F.col(name)) for name, value in changes.items()}
-    return lookup(records, _first_responses(headers), ["payload_digest"]).withColumns(changed).drop("first")
+    repeated = write_and_reread(_first_responses(headers), "warc_repeats")
+    return sparse_lookup(records, repeated, "payload_digest").withColumns(changed).drop("first")
 
 
 def resolve_revisits(records: DataFrame) -> DataFrame:

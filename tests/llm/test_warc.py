@@ -7,7 +7,7 @@ from datetime import UTC, datetime
 import pytest
 from pyspark.sql import functions as F
 
-from farebox.llm import warc
+from farebox.llm import sparse_lookup, warc
 from farebox.operators import skew
 from tests.llm.support import PAGE, table
 from tests.support import assert_same_rows
@@ -59,6 +59,15 @@ def test_round_trip_with_revisits(spark, tmp_path, monkeypatch, min_bytes, broad
     assert_same_rows(payloads, [(n, hashlib.sha1((html or "").encode()).hexdigest()) for n, _, html in PAGES])
 
 
+def test_without_a_broadcast_only_repeated_payloads_are_shuffled(spark, monkeypatch):
+    shuffled = []
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(sparse_lookup, "lookup_stored", lambda *to: shuffled.append(to[0]) or skew.lookup_stored(*to))
+    pages = [(n, "u", f"page {n if n >= 40 else n // 2}") for n in range(300)]
+    assert_same_rows(report(warc.deduplicate(warc.responses(table(spark, pages, PAGE), NOON))), expected(pages))
+    assert 40 <= shuffled[0].count() <= 42
+
+
 def test_files_hold_one_gzip_member_for_each_record(spark, tmp_path):
     pages = [(1, "http://a.example/", "same"), (2, "http://b.example/a b", "same")]
     warc.write_archives(warc.deduplicate(warc.responses(table(spark, pages, PAGE, 1), NOON)), str(tmp_path / "crawl"))
