@@ -1,6 +1,8 @@
 """Find passages of benchmark items in documents, also where they were lightly edited."""
 
+import logging
 import math
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -9,8 +11,11 @@ from pyspark.sql import functions as F
 from farebox.llm.arrays import decoded
 from farebox.llm.columns import text_function, unused_name, with_fields
 from farebox.llm.qgram_filter import PassageIndex, Sensitivity
+from farebox.llm.sparse_lookup import sparse_lookup
 from farebox.session import write_and_reread
 
+logger = logging.getLogger(__name__)
+
 # The index of this many characters of items takes about 100 MB in each task. More items take several passes.
 CHARS_PER_PASS = 2_000_000
 
@@ -29,25 +34,38 @@ def find_leaks(
     Each has the ``item_id``, a ``start`` and ``end`` in characters, and the ``edits`` of its best window.
     Overlapping matches of one item are one leak. ``Sensitivity`` says what matches.
 
-    A null or empty text has no leaks and, as an item, matches nothing. Repeated items count once, and an item's
-    id may be null. Each document is searched alone, whole, so repeated rows stay, and none is shuffled.
+    A null or empty text has no leaks. An item that is too short to be evidence matches nothing, and is named in a
+    warning. Repeated items count once, and an item's id may be null. Each document is searched alone, whole, so
+    repeated rows stay, and an empty table stays empty. If the items take several passes, each stores only its hits.
     """
     items = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("binary")).dropna(subset="text")
     passes = math.ceil((items.agg(F.sum(F.length("text") + 1)).first()[0] or 0) / chars_per_pass)
 
-    found = unused_name(documents, "leaks")
-    searched = documents.withColumn(found, F.array().cast(_LEAKS))
-    for number in range(passes):
-        if number:
-            searched = write_and_reread(searched, "leaks")
-        part = items.where(F.pmod(F.xxhash64("item_id", "text"), passes) == number).distinct().toArrow()
-        searched = searched.withColumn(found, F.concat(found, _leaks(part, sensitivity)))
-    return with_fields(searched, F.struct(F.sort_array(found).alias("leaks")), ["leaks"]).drop(found)
+    def leaks_in_pass(number: int) -> Column:
+        part = items.where(F.pmod(F.xxhash64("item_id", "text"), passes) == number)
+        return _leaks(part.distinct().toArrow(), sensitivity)
+
+    found, none = unused_name(documents, "leaks"), F.array().cast(_LEAKS)
+    if passes <= 1:
+        searched = documents.withColumn(found, leaks_in_pass(0) if passes else none)
+    else:
+        key, digest = unused_name(documents, "digest"), F.unhex(F.sha2("text", 256))
+        hits = []
+        for number in range(passes):
+            own = with_fields(documents.select("text"), F.struct(leaks_in_pass(number).alias(found)), [found])
+            own = own.select(F.explode(found).alias("leak"), "text").select(digest.alias(key), "leak")
+            hits.append(write_and_reread(own.distinct(), "hits"))
+        by_text = reduce(DataFrame.union, hits).groupBy(key).agg(F.collect_list("leak").alias(found))
+        joined = sparse_lookup(documents.withColumn(key, digest), write_and_reread(by_text, "leaks"), key)
+        searched = joined.drop(key).withColumn(found, F.coalesce(found, none))
+    return with_fields(searched, F.struct(F.sort_array(F.array_distinct(found)).alias("leaks")), ["leaks"]).drop(found)
 
 
 def _leaks(items: pa.Table, sensitivity: Sensitivity) -> Column:
     index = PassageIndex(decoded(items["text"].combine_chunks()), sensitivity)
     item_ids = items["item_id"].to_pylist()
+    if too_short := [item_ids[item] for item in index.too_short]:
+        logger.warning("Items of under %d characters aren't searched for: %s", sensitivity.q, too_short)
 
     def search(texts: pa.Array) -> list[list[tuple]]:
         leaks, previous = [[] for _ in range(len(texts))], None

@@ -24,22 +24,23 @@ class Sensitivity:
     """An item is cut into windows of ``window`` characters, ``stride`` apart, the last at its end.
 
     A window matches with up to ``edit_percent`` edits for each hundred characters, or fewer where that would
-    leave no q-gram whole. A shorter item is one window, and one under ``min_chars`` is no evidence of anything.
-    The default window is about thirteen words, which unrelated texts rarely share.
+    leave no q-gram whole. A shorter item is one window, and one under ``exact_below`` must match without an edit.
+    Only one that is shorter than a q-gram, such as "Yes", is no evidence of anything. The default window is about
+    thirteen words, which unrelated texts rarely share.
     """
 
     window: int = 80
     stride: int = 10
     edit_percent: int = 10
     q: int = 8
-    min_chars: int = 30
+    exact_below: int = 30
 
     def __post_init__(self):
-        if not (0 < self.q <= self.min_chars <= self.window and self.stride > 0 and self.edit_percent >= 0):
-            raise ValueError("Need 0 < q <= min_chars <= window, a positive stride and no negative edits.")
+        if not (0 < self.q <= self.window and self.stride > 0 and self.edit_percent >= 0):
+            raise ValueError("Need 0 < q <= window, a positive stride and no negative edits.")
 
     def edits(self, length: np.ndarray | int) -> np.ndarray:
-        return np.minimum(length * self.edit_percent // 100, length // self.q - 1)
+        return np.minimum(length * self.edit_percent // 100, length // self.q - 1) * (length >= self.exact_below)
 
 
 class PassageIndex:
@@ -58,7 +59,8 @@ class PassageIndex:
         usable = np.flatnonzero(np.diff(bounds))
         starts = filled[bounds[usable]]
         lengths = filled[bounds[usable + 1] - 1] + 1 - starts
-        usable, starts, lengths = (values[lengths >= sensitivity.min_chars] for values in (usable, starts, lengths))
+        usable, starts, lengths = (values[lengths >= self._q] for values in (usable, starts, lengths))
+        self.too_short = np.setdiff1d(np.arange(len(items)), usable).tolist()
 
         widths = np.minimum(lengths, self._window)
         n_windows = -(-(lengths - widths) // sensitivity.stride) + 1

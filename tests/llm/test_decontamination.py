@@ -2,12 +2,15 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
-from farebox.llm import plans, qgram_filter
+from farebox.llm import decontamination, plans, qgram_filter
 from farebox.llm.decontamination import find_leaks
 from farebox.llm.qgram_filter import PassageIndex, Sensitivity
+from farebox.operators import skew
+from farebox.session import write_and_reread
 from tests.llm.support import ITEM, by_id, numbered, prose, table
-from tests.support import connect, data_dir
+from tests.support import assert_same_rows, connect, data_dir
 
 
 def folded(text):
@@ -29,7 +32,7 @@ def brute_force(texts, items, limits):
     for item, passage in enumerate(folded(item).strip() for item in items):
         width = min(len(passage), limits.window)
         starts = {*range(0, len(passage) - width, limits.stride), len(passage) - width}
-        for number, text in enumerate(texts if len(passage) >= limits.min_chars else []):
+        for number, text in enumerate(texts if len(passage) >= limits.q else []):
             edits = min(fewest_edits(passage[start : start + width], folded(text)) for start in starts)
             if edits <= limits.edits(width):
                 found[number, item] = edits
@@ -47,7 +50,7 @@ def mangled(chance, text, edits):
 @pytest.mark.parametrize("hits_at_once", [1 << 20, 40])
 def test_the_filter_loses_no_match_of_the_full_alignment(monkeypatch, hits_at_once):
     monkeypatch.setattr(qgram_filter, "_HITS_AT_ONCE", hits_at_once)
-    chance, limits = random.Random(hits_at_once), Sensitivity(window=24, stride=7, edit_percent=15, q=4, min_chars=9)
+    chance, limits = random.Random(hits_at_once), Sensitivity(window=24, stride=7, edit_percent=15, q=4, exact_below=9)
     items = ["", "...", "a" * 30, *(prose(chance, chance.randint(1, 8), "abcé") for _ in range(8))]
     texts = ["", "a" * 22]
     for _ in range(70):
@@ -71,11 +74,31 @@ def test_leaks_are_found_with_their_places(spark, chars_per_pass):
     items = [(1, first), (1, first), (None, second), (3, None), (4, ""), (5, "short item")]
     found = by_id(find_leaks(numbered(spark, texts), table(spark, items, ITEM), chars_per_pass=chars_per_pass))
     leaks = [found[n].leaks for n in range(len(texts))]
-    assert [[leak.item_id for leak in own] for own in leaks] == [[], [], [1], [None, None], [1], [1], [], [], []]
+    assert [[leak.item_id for leak in own] for own in leaks] == [[], [], [1], [None, None], [1], [1], [], [], [5]]
     assert leaks[2][0][1:] == (len(filler) + 1, len(texts[2]), 0)
     assert [texts[3][leak.start : leak.end] for leak in leaks[3]] == [shouted, second]
 
 
+def test_short_items_match_exactly_and_tiny_ones_are_reported(spark, caplog):
+    items = ["Who wrote the novel Dracula?", "请问世界上最高的山峰是哪一座，它的海拔高度大约是多少米", "Yes."]
+    texts = [f"Quiz: {items[0]} Yes.", f"第一题{items[1]}答案", "Who wrote the novel Drakula? Yes."]
+    found = by_id(find_leaks(numbered(spark, texts), table(spark, enumerate(items), ITEM)))
+    assert [[leak.item_id for leak in found[n].leaks] for n in range(3)] == [[0], [1], []]
+    assert "aren't searched for: [2]" in caplog.text
+
+
+@pytest.mark.parametrize("broadcast_bytes", [skew.BROADCAST_BYTES, 0])
+def test_several_passes_store_no_text_and_change_no_result(spark, monkeypatch, broadcast_bytes):
+    chance, stored = random.Random(3), []
+    passages = [prose(chance, 20) for _ in range(3)]
+    documents = numbered(spark, [None, "clean", *passages, *[" ".join(passages)] * 2]).withColumn("_digest", F.lit(1))
+    items = table(spark, enumerate(passages), ITEM)
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", broadcast_bytes)
+    monkeypatch.setattr(decontamination, "write_and_reread", lambda *to: stored.append(to[0]) or write_and_reread(*to))
+    assert_same_rows(find_leaks(documents, items, chars_per_pass=200), find_leaks(documents, items))
+    assert stored and not any("string" in rows.schema.simpleString() for rows in stored)
+
+
 def test_nearly_all_sample_items_are_found_with_every_twelfth_word_replaced():
     items = [text for (text,) in connect(data_dir("sf0.1")).sql("SELECT text FROM benchmark").fetchall()]
     reworded = [" ".join("other" if n % 12 == 6 else word for n, word in enumerate(item.split())) for item in items]
