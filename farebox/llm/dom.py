@@ -2,8 +2,9 @@
 
 import re
 from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
+from functools import cache
 from html import unescape
 from operator import attrgetter
 from typing import NamedTuple
@@ -18,7 +19,8 @@ NO_HINT, CONTENT_HINT, HEADER_HINT, MIXED_HINT, BOILERPLATE_HINT, HIDDEN = range
 # The attribute by which a labelled page says that an element's text is content ("1") or isn't ("0").
 LABEL_ATTRIBUTE = "data-content"
 
-# The block elements of HTML by kind. Any other element is inline, unless its name has a hyphen.
+# The block elements of HTML by kind. Any other element is inline, unless its name has a hyphen and it stands
+# between blocks.
 _BLOCKS = {
     PARAGRAPH: "p",
     TITLE: "h1",
@@ -62,15 +64,6 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-# Words in class, id and role that speak for an article, and against it.
-_CONTENT_WORDS = re.compile(r"article(body)?|blog|body|content|entry|headline|main|post|prose|story|text")
-_BOILERPLATE_WORDS = re.compile(
-    r"ads?|adv|advert\w*|adsbygoogle|alert\w*|aside|banner|breadcrumbs?|comments?|comment(list|box|form)|complementary"
-    r"|consent|contentinfo|cookies?|copyright|dialog|disclaimer|discussion|disqus|foot|footer|gdpr|legal|login|masthead"
-    r"|menu\w*|modal|nav|navbar|navigation|newsletter|notice|pager|pagination|popup|promo\w*|recommended|related"
-    r"|repl(y|ies)|respond|responses|search|share|sharing|side|sidebar|signup|skip|social|sponsor\w*|subscribe|tags"
-    r"|teaser|toolbar|topbar|trending|widgets?"
-)
 # After one of these words, a class name describes the layout around the element, as in "has-sidebar".
 _LAYOUT_CLASS = re.compile(r"(?<!\S)(?:has|with|no|without|tag|category)[-_]\S*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -84,12 +77,25 @@ class _Node:
     depth: int
     kind: int
     hint: int
+    name: int
     label: int
     end: int
     chars: int = 0
     link_chars: int = 0
 
 
+class Name(NamedTuple):
+    """What an element's attributes say: the ``words`` of its class, id and role, and what they hint at."""
+
+    words: tuple[str, ...] = ()
+    hint: int = NO_HINT
+
+    only_id: bool = False
+    """Whether nothing but the id speaks against the element. An id is often just the title of a section."""
+
+    label: int | None = None
+
+
 class _Open(NamedTuple):
     """An element that hasn't ended, with its node or, if it is none, the node that it lies in."""
 
@@ -104,12 +110,20 @@ class Forest:
     Inline elements are no nodes, unless an attribute marks them as something other than text.
     """
 
-    def __init__(self, pages: Iterable[str]):
+    def __init__(self, pages: Iterable[str], lexicon: Mapping[str, int] | None = None):
+        """``lexicon`` gives the hint of each known word of a name."""
         nodes: list[_Node] = []
-        marks: dict[str, tuple[int, int | None]] = {}
-        self._parts = [_Reader(nodes, marks).read(page) for page in pages]
+        self.names = [Name()]
+
+        @cache
+        def named(attributes: str) -> tuple[int, Name]:
+            self.names.append(_read_name(attributes, lexicon or {}))
+            return len(self.names) - 1, self.names[-1]
+
+        self._parts = [_Reader(nodes, named).read(page) for page in pages]
         columns = np.array(list(map(attrgetter(*_Node.__slots__), nodes)), np.int64).reshape(-1, len(_Node.__slots__)).T
-        self.parent, self.depth, self.kind, self.hint, self.label, self.end, self.chars, self.link_chars = columns
+        self.parent, self.depth, self.kind, self.hint, self.name, self.label, self.end = columns[:-2]
+        self.chars, self.link_chars = columns[-2:]
         self.page = np.cumsum(self.kind == ROOT) - 1
 
     def totals(self, values: np.ndarray) -> np.ndarray:
@@ -131,9 +145,9 @@ class Forest:
 class _Reader:
     """Appends one page to ``nodes``, in time proportional to its length however broken it is."""
 
-    def __init__(self, nodes: list[_Node], marks: dict[str, tuple[int, int | None]]):
-        self._nodes, self._marks = nodes, marks
-        nodes.append(_Node(-1, 0, ROOT, NO_HINT, 0, len(nodes) + 1))
+    def __init__(self, nodes: list[_Node], named: Callable[[str], tuple[int, Name]]):
+        self._nodes, self._named = nodes, named
+        nodes.append(_Node(-1, 0, ROOT, NO_HINT, 0, 0, len(nodes) + 1))
         self._stack = [_Open("", len(nodes) - 1, False)]
         # Places in the stack: of the open elements with each tag, and of the open blocks. The root's comes first.
         self._places: dict[str, list[int]] = defaultdict(lambda: [0])
@@ -164,14 +178,14 @@ class _Reader:
         text, holder = unescape(escaped), self._stack[-1]
         if visible := len(text.strip()):
             if self._run != len(self._nodes) - 1 or self._nodes[-1].parent != holder.node:
-                self._run = self._add(TEXT, NO_HINT, None)
+                self._run = self._add(TEXT)
             self._nodes[-1].chars += visible
             self._nodes[-1].link_chars += visible * holder.in_link
         if text:
             self._parts.append((self._run if visible else None, text))
 
     def _tag(self, tag: str, attributes: str, closing: bool) -> None:
-        kind = _KIND.get(tag, BOX if "-" in tag else INLINE)
+        kind = _KIND.get(tag, BOX if "-" in tag and self._is_between_blocks(tag, closing) else INLINE)
         if kind != INLINE or tag in _BREAKS:
             self._parts.append((None, " "))
         if kind != INLINE:
@@ -184,12 +198,17 @@ class _Reader:
             self._close_implied(tag, kind)
             self._open(tag, kind, attributes)
 
+    def _is_between_blocks(self, tag: str, closing: bool) -> bool:
+        if closing:
+            return self._places[tag][-1] <= self._blocks[-1]
+        return self._run is None and self._stack[self._blocks[-1]].tag not in _LINES
+
     def _open(self, tag: str, kind: int, attributes: str) -> None:
-        if attributes not in self._marks:
-            self._marks[attributes] = _read_marks(attributes)
-        (hint, label), holder = self._marks[attributes], self._stack[-1]
-        is_node = kind != INLINE or hint >= BOILERPLATE_HINT or label is not None
-        node = self._add(kind, hint, label) if is_node else holder.node
+        (number, name), holder = self._named(attributes), self._stack[-1]
+        # Inside source code, classes name the parts of its syntax.
+        hint = NO_HINT if name.hint != HIDDEN and (self._places["pre"][-1] or self._places["code"][-1]) else name.hint
+        is_node = kind != INLINE or hint >= BOILERPLATE_HINT or name.label is not None
+        node = self._add(kind, hint, number, name.label) if is_node else holder.node
         if kind != INLINE:
             self._blocks.append(len(self._stack))
         self._places[tag].append(len(self._stack))
@@ -212,26 +231,31 @@ class _Reader:
             if self._blocks[-1] == len(self._stack):
                 self._blocks.pop()
 
-    def _add(self, kind: int, hint: int, label: int | None) -> int:
+    def _add(self, kind: int, hint: int = NO_HINT, name: int = 0, label: int | None = None) -> int:
         parent = self._stack[-1].node
         above, number = self._nodes[parent], len(self._nodes)
         label = above.label if label is None else label
-        self._nodes.append(_Node(parent, above.depth + 1, kind, hint, label, number + 1))
+        self._nodes.append(_Node(parent, above.depth + 1, kind, hint, name, label, number + 1))
         return number
 
 
-def _read_marks(attributes: str) -> tuple[int, int | None]:
-    """What an element's attributes hint at, and the label that they give."""
+def _read_name(attributes: str, lexicon: Mapping[str, int]) -> Name:
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
-    names = " ".join(values.get(name, "") for name in ("class", "id", "role", "itemprop"))
-    words = [word.lower() for word in _NAME_PART.findall(_LAYOUT_CLASS.sub("", names))]
-    good, bad = (any(map(pattern.fullmatch, words)) for pattern in (_CONTENT_WORDS, _BOILERPLATE_WORDS))
+
+    def words_in(*names: str) -> list[str]:
+        spelled = _LAYOUT_CLASS.sub("", " ".join(values.get(name, "") for name in names))
+        return [word.lower() for word in _NAME_PART.findall(spelled)]
+
+    in_classes = words_in("class", "role", "itemprop")
+    words = (*in_classes, *words_in("id"))
+    hints = set(map(lexicon.get, words))
     cases = {
         HIDDEN: "hidden" in values or _HIDING_STYLE.search(values.get("style", "")),
-        MIXED_HINT: good and bad,
-        BOILERPLATE_HINT: bad,
-        CONTENT_HINT: good,
+        BOILERPLATE_HINT: BOILERPLATE_HINT in hints and CONTENT_HINT not in hints,
+        MIXED_HINT: hints & {BOILERPLATE_HINT, MIXED_HINT},
+        CONTENT_HINT: CONTENT_HINT in hints,
         HEADER_HINT: "header" in words,
     }
     hint = next((hint for hint, holds in cases.items() if holds), NO_HINT)
-    return hint, {"0": 0, "1": 1}.get(values.get(LABEL_ATTRIBUTE))
+    only_id = MIXED_HINT <= hint < HIDDEN and all(lexicon.get(word, NO_HINT) < MIXED_HINT for word in in_classes)
+    return Name(words, hint, only_id, {"0": 0, "1": 1}.get(values.get(LABEL_ATTRIBUTE)))

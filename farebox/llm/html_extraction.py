@@ -3,9 +3,14 @@
 Every node is in one of three states: part of the *frame* around the article, *content*, or *boilerplate*.
 Potentials tie a node's state to its parent's, so a short paragraph is kept for being in the article and a long
 one is dropped for being in the comments. A run of text is kept if it is content with probability above a half.
+
+What class names mean is learnt from the labelled pages too: which words speak against an element, and in which
+places they are to be believed. Only hidden elements are ruled out by hand.
 """
 
+from collections import defaultdict
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -26,13 +31,28 @@ _SHARES = (0.01, 0.1, 0.3, 0.6, 0.9, 0.999)
 _ABSENT, _IS, _HOLDS, _INSIDE, _BEFORE, _AFTER = range(6)
 # In the search for a page's body, text inside an article or main element counts this many times.
 _IN_ARTICLE_WEIGHT = 10
-_RULED_OUT, _UNLIKELY = -1e6, -6.0
+_RULED_OUT = -1e6
+# A word of names counts from this many sightings. Above these shares of boilerplate it is doubtful, and then bad.
+_LEAST_SIGHTINGS, _WORD_SHARES = 2, (0.1, 0.95)
 _SLICE_BYTES = 2 << 20
 
+_Slot = Sequence[tuple[np.ndarray, int]]
+
+
+@dataclass(frozen=True)
+class Extractor:
+    lexicon: dict[str, int]
+    """The hint that each known word of a class, id or role gives."""
+
+    believed: np.ndarray
+    """For each setting in which a name can speak against an element, whether it was mostly right there."""
+
+    crf: TreeCRF
+
 
 def train_extractor(
-    labelled: DataFrame | None = None, max_pages: int = 2000, n_starter_pages: int = 400, steps: int = 100
-) -> TreeCRF:
+    labelled: DataFrame | None = None, max_pages: int = 2000, n_starter_pages: int = 600, steps: int = 100
+) -> Extractor:
     """Fit the model to starter pages in common layouts and to up to ``max_pages`` of ``labelled``, chosen by hash.
 
     In a labelled page's ``html``, ``data-content="1"`` marks elements whose text is content and
@@ -44,23 +64,26 @@ def train_extractor(
         pages += decoded(sample.toArrow()["html"].combine_chunks())
     if not pages:
         raise ValueError("The extractor needs at least one page to learn from.")
-    forest = Forest(pages)
-    features, n_features = _features(forest)
-    # The first features are the kinds of node, then the hints, then whether markup sets a node apart.
+    lexicon = _learn_words(Forest(pages))
+    forest = Forest(pages, lexicon)
+    believed = _learn_settings(forest)
+    features, n_features = _features(forest, believed)
+    # The first features are the kinds of node, and then the hints.
     fixed = np.zeros((n_features, 3, 3))
     fixed[: dom.KINDS, [CONTENT, BOILERPLATE, BOILERPLATE], [FRAME, FRAME, CONTENT]] = _RULED_OUT
     fixed[[dom.TEXT, dom.PARAGRAPH, dom.TITLE, dom.HEADING], :, FRAME] = _RULED_OUT
     fixed[dom.KINDS + dom.HIDDEN, :, [FRAME, CONTENT]] = _RULED_OUT
-    fixed[dom.KINDS + dom.HINTS + 1, :, CONTENT] = _UNLIKELY
-    return TreeCRF.fit(forest.parent, forest.depth, features, _states(forest), fixed, steps, penalty=0.3)
+    crf = TreeCRF.fit(forest.parent, forest.depth, features, _states(forest), fixed, steps, penalty=0.3)
+    return Extractor(lexicon, believed, crf)
 
 
-def extract_text(pages: DataFrame, model: TreeCRF) -> DataFrame:
+def extract_text(pages: DataFrame, model: Extractor) -> DataFrame:
     """Add ``text``: the article in the whole of ``html``, without what surrounds or interrupts it.
 
     Character references are decoded, white space becomes single spaces, and blocks are joined in page order by
     one. A null page, or one without content, gives an empty text, and broken markup is read as a browser would
-    mend it. Each row is read alone, so repeated rows stay, and nothing is shuffled.
+    mend it. Of elements that tie for the most text, the first is taken for the article's body. Each row is read
+    alone, so repeated rows stay, an empty table stays empty, and nothing is shuffled.
     """
 
     def extract(html: pa.Array) -> list[str]:
@@ -69,11 +92,11 @@ def extract_text(pages: DataFrame, model: TreeCRF) -> DataFrame:
     return pages.withColumn("text", text_function(extract, "string", _SLICE_BYTES)("html"))
 
 
-def main_texts(pages: Sequence[str], model: TreeCRF) -> list[str]:
+def main_texts(pages: Sequence[str], model: Extractor) -> list[str]:
     if not pages:
         return []
-    forest = Forest(pages)
-    marginals = model.edge_marginals(forest.parent, forest.depth, _features(forest)[0])
+    forest = Forest(pages, model.lexicon)
+    marginals = model.crf.edge_marginals(forest.parent, forest.depth, _features(forest, model.believed)[0])
     return forest.texts(marginals[:, :, CONTENT].sum(1) > 0.5)
 
 
@@ -84,27 +107,62 @@ def _states(forest: Forest) -> np.ndarray:
     return np.select([forest.totals(holds_all) > 1, content > 0], [FRAME, CONTENT], BOILERPLATE)
 
 
-def _features(forest: Forest) -> tuple[np.ndarray, int]:
+def _learn_words(forest: Forest) -> dict[str, int]:
+    """Judge each word by the elements that it names. Those that wrap the article are named for other reasons."""
+    states, sightings = _states(forest), defaultdict(list)
+    has_article = _of_page(forest, forest.totals(states == CONTENT)) > 0
+    for node in np.flatnonzero(has_article & (states != FRAME) & (forest.name > 0)):
+        for word in set(forest.names[forest.name[node]].words) - {"header"}:
+            sightings[word].append(states[node] == BOILERPLATE)
+    hints = dom.CONTENT_HINT, dom.MIXED_HINT, dom.BOILERPLATE_HINT
+    known = {word: np.mean(seen) for word, seen in sightings.items() if len(seen) >= _LEAST_SIGHTINGS}
+    return {word: hints[np.digitize(share, _WORD_SHARES)] for word, share in known.items()}
+
+
+def _learn_settings(forest: Forest) -> np.ndarray:
+    """In a setting that was never seen, a name is believed unless the element wraps the page."""
+    setting, n_settings = _combined(_setting(forest))
+    votes = np.bincount(setting, np.where(_states(forest) == BOILERPLATE, 1, -1), n_settings)
+    return np.where(votes == 0, np.arange(n_settings) < n_settings // 2, votes > 0)
+
+
+def _setting(forest: Forest) -> _Slot:
+    """What decides whether a name is to be believed. First: whether it describes the page and not a part of it."""
+    kind, plain = forest.kind, forest.totals(forest.chars - forest.link_chars)
+    titles = forest.totals((kind == dom.TITLE) & (plain > 0))
+    share, all_titles = plain / np.maximum(_of_page(forest, plain), 1), titles == _of_page(forest, titles)
+    is_large = (share > 0.3) | (forest.totals(kind == dom.ARTICLE) > 0) | (forest.hint != dom.BOILERPLATE_HINT)
+    wraps_page = ((titles > 0) & is_large) | (all_titles & (share > 0.9))
+
+    is_line = np.isin(kind, (dom.TEXT, dom.PARAGRAPH, dom.HEADING)) & (forest.parent >= 0)
+    in_own_lines = np.bincount(forest.parent[is_line], plain[is_line], len(kind))
+    is_prose = in_own_lines > 0.3 * forest.totals(forest.chars)
+    only_id = np.array([name.only_id for name in forest.names])[forest.name]
+    is_titled, amid_prose = np.append(kind[1:], dom.TEXT) == dom.HEADING, in_own_lines[forest.parent] > 0
+    like_a_section = (only_id & is_prose) * (1 + is_titled + 2 * amid_prose)
+    return [(wraps_page, 2), (forest.hint, dom.HINTS), (kind, dom.KINDS), (like_a_section, 5)]
+
+
+def _features(forest: Forest, believed: np.ndarray) -> tuple[np.ndarray, int]:
     """A row of feature numbers for each slot, and how many features there are."""
     kind, hint, leaf = forest.kind, forest.hint, forest.kind == dom.TEXT
     chars, in_links = forest.totals(forest.chars), forest.totals(forest.link_chars)
-    # A form or a doubtful name around the title, or around nearly everything, describes the page and not a part.
-    wraps_page = (forest.totals(kind == dom.TITLE) > 0) | (chars > 0.9 * chars[kind == dom.ROOT][forest.page])
-    doubtful = (kind == dom.FORM) | (hint == dom.MIXED_HINT)
-    marked = (kind == dom.CHROME) | (hint >= dom.BOILERPLATE_HINT) | (doubtful & ~wraps_page)
+    suspect = (kind == dom.FORM) | (hint >= dom.MIXED_HINT)
+    marked = (kind == dom.CHROME) | (hint == dom.HIDDEN) | (suspect & believed[_combined(_setting(forest))[0]])
+    hint = np.where(suspect & ~marked, dom.NO_HINT, hint)
     set_apart = forest.under(marked)
     in_header = forest.under((kind == dom.HEADER) | (hint == dom.HEADER_HINT))
     plain = (forest.chars - forest.link_chars) * ~set_apart
     title, body, core = _landmarks(forest, plain, in_header)
     declared = forest.under(((kind == dom.ARTICLE) | (hint == dom.CONTENT_HINT)) & ~set_apart)
     # 0 if the page's markup names no article, else 1 outside and 2 inside what it names.
-    in_article = (forest.totals(declared)[kind == dom.ROOT][forest.page] > 0) + declared.astype(int), 3
+    in_article = (_of_page(forest, forest.totals(declared)) > 0) + declared.astype(int), 3
     teasers = forest.totals((kind == dom.HEADING) & (in_links == chars)) > 0, 2
 
     length = np.digitize(chars, _LENGTHS), len(_LENGTHS) + 1
     links = np.digitize(in_links / np.maximum(chars, 1), _SHARES), len(_SHARES) + 1
     plain_totals = forest.totals(plain)
-    share = np.digitize(plain_totals / np.maximum(plain_totals[kind == dom.ROOT][forest.page], 1), _SHARES), links[1]
+    share = np.digitize(plain_totals / np.maximum(_of_page(forest, plain_totals), 1), _SHARES), links[1]
     run_length = np.digitize(chars / np.maximum(forest.totals(leaf), 1), _LENGTHS), length[1]
     own_kind, parent_kind = (kind, dom.KINDS), (kind[forest.parent] * (forest.parent >= 0), dom.KINDS)
     to_title, to_body, to_core = ((_relation(forest, landmark), _AFTER + 1) for landmark in (title, body, core))
@@ -113,6 +171,7 @@ def _features(forest: Forest) -> tuple[np.ndarray, int]:
         [own_kind],
         [(hint, dom.HINTS)],
         [(marked, 2)],
+        [(set_apart, 2), own_kind],
         [(forest.totals(kind == dom.FORM) > 0, 2), to_core],
         [share],
         [teasers, to_core],
@@ -130,12 +189,22 @@ def _features(forest: Forest) -> tuple[np.ndarray, int]:
     )
     rows, n_features = [], 0
     for slot in slots:
-        values, sizes = zip(*slot)
-        rows.append(n_features + np.ravel_multi_index([value.astype(np.int64) for value in values], sizes))
-        n_features += int(np.prod(sizes))
+        numbers, size = _combined(slot)
+        rows.append(n_features + numbers)
+        n_features += size
     return np.stack(rows), n_features
 
 
+def _combined(slot: _Slot) -> tuple[np.ndarray, int]:
+    """One number for each node's combination of values, and how many combinations there are."""
+    values, sizes = zip(*slot)
+    return np.ravel_multi_index([value.astype(np.int64) for value in values], sizes), int(np.prod(sizes))
+
+
+def _of_page(forest: Forest, totals: np.ndarray) -> np.ndarray:
+    return totals[forest.kind == dom.ROOT][forest.page]
+
+
 def _landmarks(forest: Forest, plain: np.ndarray, in_header: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For each page its title, the element with the most text of its own, and the lowest that holds both; or -1."""
     nodes, kind = np.arange(len(plain)), forest.kind
@@ -154,8 +223,8 @@ def _landmarks(forest: Forest, plain: np.ndarray, in_header: np.ndarray) -> tupl
 
 
 def _best(forest: Forest, scores: np.ndarray) -> np.ndarray:
-    """Each page's node with the greatest score; -1 if none is positive."""
-    best = np.lexsort((scores, forest.page))[forest.end[forest.kind == dom.ROOT] - 1]
+    """Each page's first node with the greatest score; -1 if none is positive."""
+    best = np.lexsort((-np.arange(len(scores)), scores, forest.page))[forest.end[forest.kind == dom.ROOT] - 1]
     return np.where(scores[best] > 0, best, -1)
 
 

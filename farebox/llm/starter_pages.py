@@ -1,6 +1,6 @@
 """Labelled pages in the common layouts of the web, so that the extractor works before anyone has labelled a crawl.
 
-The model sees structure and lengths, never words, so the pages are filled with placeholder text.
+The model sees structure, names and lengths, but never the words of the text, so that is a placeholder.
 """
 
 import random
@@ -12,6 +12,28 @@ Maker = Callable[[], str]
 
 _CONTENT, _EXCEPTION = f' {LABEL_ATTRIBUTE}="1"', f' {LABEL_ATTRIBUTE}="0"'
 
+# What sites call each part of a page.
+_NAMES = {
+    "ad": "ad ads adv advert advertisement advertising adsbygoogle banner promo promotion sponsor sponsored "
+    "anzeige werbung publicidad publicite reklama",
+    "comment": "comment reply",
+    "comments": "comments commentlist commentbox discussion disqus replies respond responses kommentare comentarios",
+    "footer": "footer foot contentinfo copyright disclaimer legal",
+    "header": "header header header masthead topbar",
+    "menu": "menu menubar nav navbar navigation breadcrumb breadcrumbs pager pagination search skip toolbar",
+    "notice": "alert consent cookie cookies dialog gdpr login modal newsletter notice popup signup subscribe",
+    "post": "article articlebody blog content entry main post story",
+    "related": "recommended related share sharing social tags teaser trending",
+    "sidebar": "aside complementary side sidebar widget widgets",
+    "text": "body content headline prose text",
+}
+# Names that mislead: of wrappers that mention what lies beside the article, and of sections by their subject.
+_LAYOUTS = ("{}-layout", "page {}-left", "{}-open", "grid-beside-{}", "below-{}")
+_SUBJECTS = (
+    "discussion", "legal-status", "market-share", "related-research", "responses", "search-strategy", "side-notes",
+    "social-history", "notice-period", "recommended-dose", "promotion", "foot-care", "informed-consent", "results",
+)
+
 
 def starter_pages(count: int, seed: int = 0) -> list[str]:
     return [_Page(random.Random(f"{seed}/{number}")).html() for number in range(count)]
@@ -47,11 +69,22 @@ class _Page:
         body = self.blocks()
         if self.maybe(0.3):
             body = "".join(self.box("section", "text", self.blocks()) for _ in range(self.chance.randint(1, 3)))
+        elif self.maybe(0.25):
+            body += self.repeated(self.titled_section)
         tail = "".join(self.inserted(part) for part in (self.related, self.comments, self.footer) if self.maybe(0.12))
         if bare or self.maybe(0.06):
             return "".join(part.replace(">", f"{_CONTENT}>", 1) for part in (head, *self.lines()) if part)
+        if title == "h1" and self.maybe(0.1):
+            return f'<article class="{self.chance.choice(_SUBJECTS)}"{_CONTENT}>{head}{body}{tail}</article>'
         return self.box("article", "post", head + body + tail).replace(">", f"{_CONTENT}>", 1)
 
+    def titled_section(self) -> str:
+        anchor, lines = f' id="{self.chance.choice(_SUBJECTS)}"', "".join(self.lines())
+        if self.maybe(0.4):
+            return f"<h2{anchor}>{self.words(1, 3)}</h2>{lines}"
+        tag = self.chance.choice(["section", "section", "div"])
+        return f"<{tag}{anchor}>{self.some(0.85, self.heading)}{lines}</{tag}>"
+
     def blocks(self) -> str:
         if self.maybe(0.06):
             return "<br><br>".join(self.sentences() for _ in range(self.chance.randint(1, 5)))
@@ -87,12 +120,12 @@ class _Page:
         return self.box("nav", "menu", self.links())
 
     def notice(self) -> str:
-        return self.box("div", "cookie-notice", self.blurb() + self.some(0.5, self.link, lambda: "<button>xx</button>"))
+        return self.box("div", "notice", self.blurb() + self.some(0.5, self.link, lambda: "<button>xx</button>"))
 
     def advert(self) -> str:
         if self.named and self.maybe(0.3):
             tag = self.chance.choice(["p", "p", "span", "figure"])
-            return f'<{tag} class="ad">{self.sentences(40)}</{tag}>'
+            return f'<{tag} class="{self.name("ad")}">{self.sentences(40)}</{tag}>'
         inner = self.link() if self.maybe(0.3) else self.blurb()
         return self.box(self.chance.choice(["div", "div", "aside"]), "ad", inner)
 
@@ -131,12 +164,18 @@ class _Page:
     def box(self, tag: str, name: str, inner: str) -> str:
         tag = tag if self.semantic or tag == "li" else "div"
         speaks = tag in ("nav", "aside", "footer", "article") and name != "comment" and self.maybe(0.6)
-        attribute = f' class="{name}"' if self.named and not speaks else ""
-        return f"<{tag}{attribute}>{inner}</{tag}>"
+        attribute = f' {"id" if self.maybe(0.2) else "class"}="{self.name(name)}"'
+        return f"<{tag}{attribute if self.named and not speaks else ''}>{inner}</{tag}>"
+
+    def name(self, part: str) -> str:
+        return self.chance.choice(_NAMES.get(part, part).split())
 
     def wrapped(self, inner: str, name: str) -> str:
         for _ in range(self.chance.choice([0, 0, 1, 1, 2])):
             inner = self.box("main" if name == "main" and self.maybe(0.5) else "div", name, inner)
+        if f"{_CONTENT}><h1" in inner and self.maybe(0.1):
+            layout = self.chance.choice(_LAYOUTS).format(self.name(self.chance.choice(["menu", "sidebar", "ad"])))
+            inner = f'<div class="{layout}">{inner}</div>'
         return inner
 
     def heading(self) -> str:

@@ -10,6 +10,7 @@ from farebox.llm.dom import Forest
 from farebox.llm.html_extraction import extract_text, main_texts, train_extractor
 from farebox.llm.starter_pages import starter_pages
 from farebox.llm.tree_crf import TreeCRF
+from tests.llm.site_layouts import site_pages
 from tests.llm.support import PAGE, by_id, table
 from tests.support import connect, data_dir
 
@@ -34,6 +35,9 @@ LAYOUTS = {
     + f"<div class=share-links><a href=/s>Share</a></div><section class=comments><p>{CHAT}</p></section></article>",
     "flat": f"<body><nav>{LINKS}</nav>{STORY}<footer>{CHAT}</footer>",
     "bare": STORY,
+    "beside a sidebar": f"<div class='layout sidebar-right'><article>{STORY}</article><aside>{CHAT}</aside></div>",
+    "in a grid for navigation": f"<div class=wy-grid-for-nav><nav>{LINKS}</nav><article>{STORY}</article></div>",
+    "about the law": f"<nav>{LINKS}</nav><article class=legal>{STORY}</article><div class=legal>{CHAT}</div>",
 }
 
 
@@ -74,6 +78,42 @@ def test_the_article_is_found(model, layout):
     assert main_texts([LAYOUTS[layout]], model) == [STORY_TEXT]
 
 
+@pytest.mark.parametrize(
+    ("part", "text"),
+    [
+        (f"<section id=discussion><h2>Discussion</h2><p>{LONG}</p></section>", f"Discussion {LONG}"),
+        (f"<section id=related-work><p>{LONG}</p></section>", LONG),
+        ("<h2 id=side-effects>Side effects</h2>", "Side effects"),
+        ("<h2 id=social-impact>Social impact</h2>", "Social impact"),
+        ("<pre><code>x = 1 <span class=hljs-comment># one</span></code></pre>", "x = 1 # one"),
+        ("<p>It is un<x-em>believ</x-em>able.</p>", "It is unbelievable."),
+        (f"<div class=werbung>{CHAT}</div>", ""),
+        (f"<section id=comments><p>{CHAT}</p></section>", ""),
+        (f"<div id=related><ul>{LINKS}</ul></div>", ""),
+    ],
+    ids=range(9),
+)
+def test_a_name_inside_the_article_is_evidence_and_no_verdict(model, part, text):
+    page = f"<nav>{LINKS}</nav><article>{STORY}{part}<p>{LONG}</p></article><footer>{CHAT}</footer>"
+    assert main_texts([page], model) == [" ".join(filter(None, (STORY_TEXT, text, LONG)))]
+
+
+def test_layouts_that_the_starter_pages_do_not_have(model):
+    pages, articles = zip(*site_pages(400))
+    assert np.mean(np.array(main_texts(pages, model)) == np.array(articles)) > 0.95
+
+
+def test_of_two_equal_candidates_the_first_is_the_article(model):
+    assert main_texts([f"<div><p>{LONG}</p></div><div><p>{LONG.upper()}</p></div>"], model)[0].startswith(LONG)
+
+
+def test_labelled_pages_teach_a_new_word(spark, model):
+    page = f"<article{{}}>{STORY}<div class=mainos{{}}><p>{CHAT}</p></div></article>"
+    labelled = table(spark, [(n, None, page.format(' data-content="1"', ' data-content="0"')) for n in range(3)], PAGE)
+    taught = train_extractor(labelled, n_starter_pages=150)
+    assert main_texts([page.format("", "")], taught) == [STORY_TEXT] != main_texts([page.format("", "")], model)
+
+
 def test_held_out_pages(model):
     pages = starter_pages(300, seed=99)
     forest = Forest(pages)
