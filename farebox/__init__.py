@@ -1,3 +1,3 @@
 """Taxi-ride data jobs on Spark: from a log of JSON messages to a table, and from there to a dashboard."""
 
-__version__ = "0.2.0"
+__version__ = "0.3.0"

@@ -4,7 +4,7 @@ import argparse
 import logging
 import time
 from collections.abc import Callable, Sequence
-from datetime import date, datetime
+from datetime import UTC, date, datetime
 from functools import partial
 
 from pyspark.errors import AnalysisException
@@ -58,6 +58,12 @@ def _existing(spark: SparkSession, args: Arguments) -> Table | LiveTable:
     return open_rides(_database(spark, args), args.table)
 
 
+def _live(rides: Table | LiveTable) -> LiveTable:
+    if not isinstance(rides, LiveTable):
+        raise TableError(f"This needs a live table, which {rides.name} isn't.")
+    return rides
+
+
 def _for_batches(spark: SparkSession, args: Arguments) -> Table:
     """The rides as a table that takes batch writes: a live table's settled part, with all commits so far in it."""
     live = LiveTable(_database(spark, args), args.table)
@@ -124,18 +130,20 @@ def ingest(spark: SparkSession, args: Arguments) -> None:
     """Stream a message log into the rides table, exactly once."""
     log, database = _log(spark, args), _database(spark, args)
     with start_ingest(log.stream(), database, args.table, _run(args), args.strict) as running:
+        rides, chores = running.rides, []
+        if args.upkeep:
+            live = _live(rides)
+            chores.append((args.upkeep, lambda: upkeep.compact(live, before=datetime.now(UTC).date())))
         if args.dashboard:
             shown, day_totals = database.table(REFRESHED_CARDS), _day_totals(database, args)
-            FreshnessWatch(log, running, running.rides, shown, totals=day_totals).watch(args.dashboard)
+            chores.append((args.dashboard, FreshnessWatch(log, running, rides, shown, totals=day_totals).refresh))
+        running.attend(chores)
         running.wait()
 
 
 def lag(spark: SparkSession, args: Arguments) -> DataFrame:
     """Show how far the ingest is behind in each partition of its log, and whether one is stalled."""
-    rides = _existing(spark, args)
-    if not isinstance(rides, LiveTable):
-        raise TableError(f"{rides.name} keeps no log offsets, because it isn't a live table.")
-    return lag_now(_log(spark, args), rides.offsets(), args.limit).orderBy("log_partition")
+    return lag_now(_log(spark, args), _live(_existing(spark, args)).offsets(), args.limit).orderBy("log_partition")
 
 
 def redrive(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -332,6 +340,7 @@ def _parser() -> argparse.ArgumentParser:
     add = command(ingest, _log_options, _table_options, _stream_options)
     add("--strict", action="store_true", help="fail at a malformed message instead of quarantining it")
     add("--dashboard", type=float, nargs="?", const=REFRESH_SECONDS, metavar="SECONDS", help="also refresh the cards")
+    add("--upkeep", type=float, metavar="SECONDS", help="also settle the commits and compact past days, this often")
 
     add = command(lag, _log_options, _table_options, _result_options)
     add("--limit", type=float, default=STALL_SECONDS, metavar="SECONDS", help="after which a partition is stalled")

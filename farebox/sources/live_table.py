@@ -184,10 +184,9 @@ class LiveTable:
         While a long query may be running, give a ``grace``: whatever that many of the latest handovers, and of each
         settled table's latest rewrites, replaced is then left out.
         """
-        marks = [-1, *self.files.numbers(f"{self.location}/{SETTLED}")]
+        tiers, marks = self.catch_up(), [-1, *self.files.numbers(f"{self.location}/{SETTLED}")]
         through = marks[max(len(marks) - 1 - grace, 0)]
         handed_over = [folder for batch_id, folder in self._attempts() if batch_id <= through]
-        tiers = self.settled, self.settled_quarantine
         return handed_over + [folder for tier in tiers for folder in tier.unused_folders(grace) + tier.abandoned()]
 
     def _full_name(self, part: str | None = None) -> str:

@@ -65,6 +65,7 @@ class LiveCards:
         return self
 
     def read(self) -> DataFrame:
+        """The cards of the latest batch. They stay whole through the next one, so read them anew for each use."""
         return find_table(self.database.spark, self.database.full_name(self.name))
 
     def publish(self, events: DataFrame, run: Run = DRAIN) -> StreamingQuery:

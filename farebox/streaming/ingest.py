@@ -7,6 +7,8 @@ messages' fields of the same names.
 
 import logging
 import re
+import time
+from collections.abc import Callable, Sequence
 from contextlib import suppress
 from dataclasses import dataclass, replace
 
@@ -153,6 +155,22 @@ class Ingest:
         finally:
             self.stop()
 
+    def attend(self, chores: Sequence[tuple[float, Callable[[], object]]]) -> None:
+        """Do each chore every so many seconds for as long as the ingest runs, and once more when it has ended.
+
+        The chores take turns in this thread. The ingest goes on committing meanwhile.
+        """
+        due = [time.monotonic()] * len(chores)
+        while self.is_active:
+            for number, (seconds, chore) in enumerate(chores):
+                if time.monotonic() >= due[number]:
+                    due[number] = time.monotonic() + seconds
+                    chore()
+            self.pause()
+            self.poll()
+        for _, chore in chores:
+            chore()
+
     def pause(self) -> None:
         """Wait a moment, or until a stream ends. A failure is left for :meth:`poll` to raise."""
         running = next((query for query in self._queries if query.isActive), None)

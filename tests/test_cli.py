@@ -32,7 +32,7 @@ def test_from_trips_to_the_dashboard(farebox, odd_dataset, tmp_path):
         source = ("--trips", table_path(odd_dataset, "raw_trips"), "--checkpoint", tmp_path / "published")
         farebox("publish", *source, "--log", log, warehouse=False)
     assert farebox("peek", "--log", log, "--count", 2, warehouse=False).count('{"ride_id"') == 2
-    farebox("ingest", "--log", log, "--dashboard")
+    farebox("ingest", "--log", log, "--dashboard", "--upkeep", 3600)
     farebox("ingest", "--log", log)
 
     assert trips in farebox("sql", "SELECT count(*) FROM rides")

@@ -127,10 +127,12 @@ def test_a_handover_that_stops_anywhere_shows_each_row_once(log, table, monkeypa
         upkeep.settle(table)
     assert contents(table) == contents(LiveTable(elsewhere(table.database)).create()) == expected
 
-    upkeep.settle(table)
-    for folder in table.unused_folders():
-        table.files.remove_scratch(folder)
-    assert contents(table) == expected and table.settled.read().count() == 4
+    for _ in range(2):
+        for folder in table.unused_folders():
+            table.files.remove_scratch(folder)
+        assert contents(table) == expected
+        upkeep.settle(table)
+    assert table.settled.read().count() == 4
 
 
 def test_a_copy_that_differs_is_never_shown(log, table, monkeypatch):
@@ -192,6 +194,27 @@ def test_readers_see_each_row_once_while_the_ingest_and_maintenance_both_run(log
     assert seen[-1] == Counter(map(str, range(len(seen) - 1)))
 
 
+def test_chores_run_beside_a_live_ingest_each_at_its_interval(log, table):
+    done = Counter()
+
+    def send_three() -> None:
+        done["often"] += 1
+        if done["often"] <= 3:
+            log.send(sent(ride_id="a"))
+            running.catch_up()
+        else:
+            running.stop()
+
+    def compact() -> None:
+        done["rarely"] += 1
+        upkeep.compact(table)
+
+    with Ingest(log.stream(), table, Run(every_seconds=0.1)) as running:
+        running.attend([(0, send_three), (3600, compact)])
+    assert done == {"often": 5, "rarely": 2}
+    assert contents(table) == ("aaa", []) and files_by_day(table) == {TENTH: 1}
+
+
 def test_a_redrive_that_is_interrupted_stores_each_ride_once(log, table, monkeypatch):
     ingest(log, table, sent(ride_id="a"), sent(ride_id="a", fare_usd="5"), b"junk")
     upkeep.settle(table)
