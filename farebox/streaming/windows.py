@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from farebox.domain import CANCELLED, DISORDER_SECONDS
 from farebox.functions.basics import present
-from farebox.functions.clock import DAY, date_of, from_instant, from_micros, micros
+from farebox.functions.clock import date_of, from_instant, to_instant
 from farebox.functions.geo import point
 from farebox.schemas import DATE, DOUBLE, INT, LONG, TEXT, TIME, columns
 from farebox.sources.table import Table, TableSpec
@@ -26,19 +26,19 @@ SHIFTS = TableSpec("shifts", columns(driver_id=TEXT, shift_start=TIME, last_star
 
 # Spark's watermark starts at 1970 and would drop all that is earlier, so event time runs 2000 years ahead. That is
 # a whole number of weeks, which keeps windows aligned.
-_HEAD_START = 730_485 * DAY
+_HEAD_START = "INTERVAL 730485 DAYS"
 
 
 def with_event_time(events: DataFrame, disorder_seconds: int = DISORDER_SECONDS) -> DataFrame:
     """The events that have a start, with it as ``event_time`` under a watermark that allows some disorder."""
-    event_time = F.timestamp_micros(micros("started_at") + _HEAD_START)
+    event_time = to_instant(F.col("started_at") + F.expr(_HEAD_START))
     timed = events.where(present("started_at")).withColumn("event_time", event_time)
     return timed.withWatermark("event_time", f"{disorder_seconds} seconds")
 
 
 def window_start() -> Column:
     """The wall-clock start of a ``window`` over ``event_time``."""
-    return from_micros(F.unix_micros("window.start") - _HEAD_START)
+    return from_instant("window.start") - F.expr(_HEAD_START)
 
 
 def close_minutes(events: DataFrame, table: Table, run: Run = DRAIN, today: date | None = None) -> StreamingQuery:

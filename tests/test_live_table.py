@@ -10,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 from farebox.operators import maintenance, upkeep
 from farebox.plans.upkeep import MAINTAINED_DAYS_SQL, live_table_maintenance
 from farebox.sources.live_table import LiveTable
-from farebox.sources.table import Table, TableError
+from farebox.sources.table import Table, TableError, find_table
 from farebox.streaming import redrive
 from farebox.streaming.ingest import Ingest, MalformedMessage, add_message_fields, ingest_log, start_ingest
 from farebox.streaming.runner import DRAIN, CheckpointMismatch, Run
@@ -135,6 +135,15 @@ def test_a_handover_that_stops_anywhere_shows_each_row_once(log, table, monkeypa
     assert table.settled.read().count() == 4
 
 
+def test_a_reader_in_another_session_follows_every_handover(spark, log, table):
+    reader = spark.newSession()
+    for rides in (1, 2):
+        ingest(log, table, sent(ride_id="a"))
+        assert find_table(reader, table.name).count() == rides
+        upkeep.settle(table)
+        assert find_table(reader, table.name).count() == rides
+
+
 def test_a_copy_that_differs_is_never_shown(log, table, monkeypatch):
     ingest(log, table, sent(ride_id="a"), sent(ride_id="b"))
     packed = Table.packed
