@@ -11,6 +11,7 @@ leaves nothing behind.
 import gzip
 import uuid
 from collections.abc import Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
 
 import pyarrow as pa
@@ -48,6 +49,7 @@ _CONV_DIGITS, _BASE32_DIGITS = "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKL
 
 _LINE, _BLANK_LINE = "\r\n", b"\r\n\r\n"
 _GZIP_LEVEL = 4
+_RENAMES_AT_ONCE = 32
 _SLICE_BYTES = 4 << 20
 
 
@@ -147,9 +149,9 @@ def write_archives(records: DataFrame, folder: str) -> None:
     records.select(compress(record).cast("string")).write.option("lineSep", "\0").text(folder)
 
     files = Files(records.sparkSession)
-    for name in files.names(folder):
-        if name.endswith(".txt"):
-            files.rename(f"{folder}/{name}", f"{folder}/{name.removesuffix('.txt')}.warc.gz")
+    stems = [f"{folder}/{name.removesuffix('.txt')}" for name in files.names(folder) if name.endswith(".txt")]
+    with ThreadPoolExecutor(_RENAMES_AT_ONCE) as pool:
+        list(pool.map(lambda stem: files.rename(f"{stem}.txt", f"{stem}.warc.gz"), stems))
 
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:

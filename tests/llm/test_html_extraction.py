@@ -5,7 +5,7 @@ import re
 import numpy as np
 import pytest
 
-from farebox.llm import plans
+from farebox.llm import html_extraction, plans
 from farebox.llm.dom import Forest
 from farebox.llm.html_extraction import extract_text, main_texts, train_extractor
 from farebox.llm.starter_pages import starter_pages
@@ -104,7 +104,21 @@ def test_layouts_that_the_starter_pages_do_not_have(model):
 
 
 def test_of_two_equal_candidates_the_first_is_the_article(model):
-    assert main_texts([f"<div><p>{LONG}</p></div><div><p>{LONG.upper()}</p></div>"], model)[0].startswith(LONG)
+    page = f"<div><p>{LONG}</p></div><div><p>{LONG.upper()}</p></div>"
+    forest = Forest([page])
+    assert html_extraction._landmarks(forest, forest.chars, forest.chars < 0)[1] == [1]
+    assert main_texts([page], model)[0].startswith(LONG)
+
+
+def test_a_small_page_s_text_equals_summing_over_all_its_labellings(model):
+    page = f"<nav>Home</nav><article>{LONG}<div class=ad>Buy</div></article>Bye"
+    forest = Forest([page], model.lexicon)
+    features, _ = html_extraction._features(forest, model.believed)
+    nodes, potentials = np.arange(len(forest.kind)), model.crf.weights[features]
+    states = np.array(list(itertools.product(range(3), repeat=len(nodes))))
+    scores = potentials.sum(0)[nodes, np.where(forest.parent < 0, 0, states[:, forest.parent]), states].sum(1)
+    content = np.average(states == html_extraction.CONTENT, 0, np.exp(scores - scores.max()))
+    assert main_texts([page], model) == forest.texts(content > 0.5) == [LONG]
 
 
 def test_labelled_pages_teach_a_new_word(spark, model):
