@@ -9,12 +9,13 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farebox.llm.arrays import offsets_of
 from farebox.llm.set_trie import SetTrie
 from farebox.operators.components import component_roots
+from farebox.operators.ordering import top_per_group
 from farebox.operators.skew import lookup, lookup_stored
 from farebox.session import shuffle_partitions, write_and_reread
 
@@ -24,6 +25,8 @@ BLOCK_SETS, BLOCK_SHINGLES = 512, 1 << 19
 # An anchor with more blocks than this is a crowd: dealing it out twice moves less than joining all its blocks.
 CROWD_BLOCKS = 2
 
+_ROUNDING = 1e-9
+
 
 def count_links(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """Each linked set with its ``component`` and the exact number of documents of other sets that it ``links`` with."""
@@ -34,8 +37,9 @@ def spanning_links(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """The same sets and components as ``count_links``. ``links`` is positive, but counts just those it came across.
 
     A crowd is first dealt into blocks twice, by different hashes, and each block is joined with itself alone.
-    That ties a family of near copies together. The largest group so found at an anchor is *settled*: no link
-    between two of its sets could change a component. All other pairs are then joined, so none is missed.
+    That ties a family of near copies together. The largest group so found at an anchor, and every other that
+    fills a block, is *settled*: no link between two of its sets could change a component. All other pairs are
+    then joined, unless they lie in two families that are provably too far apart. So no link that matters is missed.
     """
     placed = _at_anchors(sets)
     crowds = placed.groupBy("anchor").agg(_blocks(F.lit(True)).alias("blocks"))
@@ -52,11 +56,48 @@ def spanning_links(sets: DataFrame, threshold: Fraction) -> DataFrame:
 
     grouped = lookup_stored(placed, _components(early), ["set_key"])
     grouped = grouped.withColumn("component", F.coalesce("component", "set_key"))
-    sizes = grouped.groupBy("anchor", "component").count().where(F.col("count") > 1)
-    largest = sizes.groupBy("anchor").agg(F.max(F.struct("count", "component"))["component"].alias("largest"))
-    settled = F.col("component").eqNullSafe(F.col("largest"))
-    late = _join_blocks(lookup(grouped, largest, ["anchor"]).withColumn("settled", settled), threshold)
-    return _totals(early.union(late))
+    sizes = grouped.groupBy("anchor", "component").agg(F.count("*").alias("n"), _blocks(F.lit(True)).alias("blocks"))
+    sizes = write_and_reread(sizes.where(F.col("n") > 1), "group_sizes")
+    largest = top_per_group(sizes, ["anchor"], [F.desc("n"), F.asc("component")], 1).drop("position")
+    families = largest.union(sizes.where(F.col("blocks") > 1)).distinct().withColumn("settled", F.lit(True))
+    families = write_and_reread(families.drop("n"), "families")
+
+    grouped = lookup_stored(grouped, families, ["anchor", "component"]).fillna(False, "settled")
+    forests = early.union(_join_blocks(grouped, threshold))
+    if not families.groupBy("anchor").count().where(F.col("count") > 1).isEmpty():
+        forests = forests.union(_join_families(grouped.where("settled"), threshold))
+    return _totals(forests)
+
+
+def _join_families(members: DataFrame, threshold: Fraction) -> DataFrame:
+    """Join the families at an anchor with each other, but for those that can't have a link.
+
+    Jaccard distance is a metric. So if every set of one family is further from another family's least set, its
+    *pivot*, than any of that family's own sets by more than a link spans, then no link joins the two.
+    """
+    pivots = members.where(F.col("set_key") == F.col("component")).groupBy("anchor")
+    pivots = pivots.agg(F.collect_list(F.struct("component", "blocks", "n_shingles", "shared")).alias("pivots"))
+    members = lookup(members, pivots.where(F.size("pivots") > 1), ["anchor"], "inner")
+
+    overlap = F.size(F.array_intersect("shared", "pivot.shared"))
+    distance = 1 - overlap / (F.col("n_shingles") + F.col("pivot.n_shingles") - overlap)
+    spreads = members.withColumn("pivot", F.explode("pivots")).groupBy(
+        "anchor", "component", "blocks", F.col("pivot.component").alias("other"), F.col("pivot.blocks").alias("theirs")
+    )
+    spreads = spreads.agg(F.min(distance).alias("nearest"), F.max(distance).alias("furthest"))
+    is_own, around_pivot = F.col("component") == F.col("other"), Window.partitionBy("anchor", "other")
+    gap = F.col("nearest") - F.max(F.when(is_own, F.col("furthest"))).over(around_pivot)
+    either_way = Window.partitionBy("anchor", F.least("component", "other"), F.greatest("component", "other"))
+    pairs = spreads.withColumn("gap", gap).withColumn("gap", F.max("gap").over(either_way))
+    close = pairs.where(~is_own & (F.col("gap") <= float(1 - threshold) + _ROUNDING)).groupBy("anchor", "component")
+    close = close.agg(F.collect_list(F.struct("other", "theirs")).alias("close"))
+
+    cells = lookup(members.drop("pivots"), close, ["anchor", "component"], "inner").select("*", F.inline("close"))
+    cells = cells.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("theirs") - 1)))
+    ends = F.array("component", F.pmod(F.xxhash64("set_key"), F.col("blocks"))), F.array("other", "block")
+    cell, first = F.struct("anchor", F.concat(F.least(*ends), F.greatest(*ends)).alias("ends")), ends[0] < ends[1]
+    sides = {"cell": cell, "stored": first, "probes": ~first}
+    return _join_cells(cells.withColumns(sides), threshold)
 
 
 def _at_anchors(sets: DataFrame) -> DataFrame:

@@ -56,11 +56,19 @@ def similar_documents(documents: DataFrame, similarity: Similarity = Similarity(
 
     Words are lower-cased in A-Z. ``component_id`` is the least ``doc_id`` that links reach, its own included, and
     ``n_links`` counts the other rows that it links with. A null text, or one without words, has an empty set and
-    no links. Repeated rows are copies like any other. A null ``doc_id`` counts last. Other columns are ignored.
+    no links. Repeated rows are copies like any other. A null ``doc_id`` counts last. Other columns are ignored,
+    and an empty table gives no rows.
+
+    Counting every link of a family of near copies takes work that grows with the square of its size.
     """
     return _classify(documents, similarity, count_links).select("doc_id", "n_shingles", "component_id", "n_links")
 
 
+def document_groups(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """``similar_documents`` without ``n_links``, for which a family of near copies takes only linear work."""
+    return _classify(documents, similarity, spanning_links).select("doc_id", "n_shingles", "component_id")
+
+
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One document of each component, that with the least ``doc_id``, with its columns as they were.
 

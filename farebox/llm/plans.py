@@ -18,7 +18,7 @@ from farebox.llm.decontamination import find_leaks
 from farebox.llm.fill_in_middle import WORDS, rearrange, restored
 from farebox.llm.html_extraction import extract_text, train_extractor
 from farebox.llm.importance import HashedNgrams, fit_importance, resample, weigh
-from farebox.llm.jaccard_join import Similarity, similar_documents
+from farebox.llm.jaccard_join import Similarity, document_groups
 from farebox.llm.language_id import identify_languages, train_language_model
 from farebox.llm.lm_scoring import read_vocabulary, score_texts, train_subword_model
 from farebox.llm.mixing import mix_sources
@@ -197,8 +197,8 @@ FROM texts LEFT JOIN repeated USING (n)
 
 
 def similar_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's group and number of links, where a link is 85% Jaccard similarity of four-word shingles."""
-    return similar_documents(read(spark, data_dir, "documents"), Similarity(width=4, percent=85))
+    """Each document's group of linked ones, where a link is 85% Jaccard similarity of four-word shingles."""
+    return document_groups(read(spark, data_dir, "documents"), Similarity(width=4, percent=85))
 
 
 SIMILAR_GROUPS_SQL = f"""
@@ -220,7 +220,7 @@ WITH RECURSIVE placed AS (
 ), reach(doc_id, reached) AS (
     SELECT doc_id, doc_id FROM documents UNION SELECT doc_id, other FROM reach JOIN links ON one = reached
 )
-SELECT doc_id, n_shingles, min(reached) AS component_id, (SELECT count(*) FROM links WHERE one = doc_id) AS n_links
+SELECT doc_id, n_shingles, min(reached) AS component_id
 FROM sizes JOIN reach USING (doc_id) GROUP BY doc_id, n_shingles
 """
 

@@ -4,9 +4,11 @@ from fractions import Fraction
 
 import numpy as np
 import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
 from farebox.llm import anchor_join, set_trie
-from farebox.llm.jaccard_join import Similarity, drop_near_duplicates, similar_documents
+from farebox.llm.jaccard_join import Similarity, document_groups, drop_near_duplicates, similar_documents
 from farebox.llm.set_trie import SetTrie
 from farebox.operators import skew
 from tests.llm.support import DOCUMENT, lower_words_of, prose, table
@@ -104,7 +106,13 @@ def test_settling_a_crowd_loses_no_link(spark, monkeypatch, corpus, rows_in_cell
     rows, similarity = list(enumerate(text for _, text in corpus)), Similarity(4, 80)
     kept = drop_near_duplicates(table(spark, rows), similarity)
     assert sorted(row.doc_id for row in kept.collect()) == sorted({row[2] for row in brute_force(rows, similarity)})
-    assert len(rows_in_cells) == 2 and all(rows_in_cells)
+    assert len(rows_in_cells) >= 2 and all(rows_in_cells[:2])
+
+
+def test_groups_without_counted_links_agree_with_brute_force(spark, monkeypatch, corpus):
+    monkeypatch.setattr(anchor_join, "BLOCK_SETS", 3)
+    expected = [row[:3] for row in brute_force(corpus, Similarity(4, 85))]
+    assert_same_rows(document_groups(table(spark, corpus), Similarity(4, 85)), expected)
 
 
 def test_a_family_of_near_copies_is_not_joined_block_by_block(spark, monkeypatch, rows_in_cells):
@@ -117,6 +125,39 @@ def test_a_family_of_near_copies_is_not_joined_block_by_block(spark, monkeypatch
     assert sum(rows_in_cells) < 25 * len(family)
 
 
+def sets_at_one_anchor(spark, families, size):
+    """Made-up shingle sets: each is its family's, with one shingle swapped for another that the family knows."""
+    chance, rows = random.Random(size), []
+    for base in families:
+        for _ in range(size):
+            own = sorted({*chance.sample(base, len(base) - 1), -chance.choice(base)})
+            rows.append((chance.getrandbits(62), len(own), 1, [2] * len(own), own, [0]))
+    schema = "set_key long, n_shingles long, copies long, holders array<long>, shared array<long>, anchors array<long>"
+    return table(spark, rows, schema)
+
+
+def test_distant_families_at_one_anchor_take_linear_work(spark, monkeypatch, rows_in_cells):
+    monkeypatch.setattr(anchor_join, "BLOCK_SETS", 16)
+    sets = sets_at_one_anchor(spark, [range(1, 41), range(21, 61), range(101, 141)], 320)
+    found = anchor_join.spanning_links(sets, Fraction(85, 100)).collect()
+    assert sorted(Counter(row.component for row in found).values()) == [320] * 3
+    # Joined block by block, each set would go to forty cells.
+    assert sum(rows_in_cells) < 3 * 960
+
+
+def test_the_few_links_between_close_families_are_found(spark, monkeypatch):
+    monkeypatch.setattr(anchor_join, "BLOCK_SETS", 16)
+    sets, threshold = sets_at_one_anchor(spark, [range(1, 41), range(4, 44)], 60), Fraction(85, 100)
+    family = Window.partitionBy(F.array_max("shared") > 40)
+    members = sets.withColumns({"anchor": F.lit(0), "component": F.min("set_key").over(family), "blocks": F.lit(4)})
+    rows = [(row.set_key, row.component, set(row.shared)) for row in members.collect()]
+    expected = Counter(
+        key for key, own, a in rows for _, other, b in rows if own != other and len(a & b) >= threshold * len(a | b)
+    )
+    found = anchor_join._join_families(members, threshold).groupBy("set_key").sum("links")
+    assert dict(found.collect()) == expected and 0 < len(expected) < 100
+
+
 def test_one_of_each_group_stays_with_its_columns(spark):
     chance = random.Random(2)
     text, other = prose(chance, 24), prose(chance, 30)
@@ -131,4 +172,4 @@ def test_one_of_each_group_stays_with_its_columns(spark):
 
 
 def test_an_empty_table(spark):
-    assert drop_near_duplicates(table(spark, [])).collect() == []
+    assert drop_near_duplicates(table(spark, [])).collect() == similar_documents(table(spark, [])).collect() == []
