@@ -31,10 +31,15 @@ class Mix:
     pieces: DataFrame
 
     def usage(self) -> DataFrame:
-        """For each document its ``size``, its source's size and ``target``, and the words ``taken``, with repeats."""
-        taken = self.pieces.groupBy("source_no", "start", "size").agg(F.sum("n_words").alias("taken"))
-        return self.layout.join(taken, ["source_no", "start", "size"], "left").select(
-            "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"), "source"
+        """For each document its ``size``, its source's size and ``target``, and the words ``taken``, with repeats.
+
+        ``placements`` says where those words went: so many to the block at that ``position`` of that ``shard``.
+        """
+        placements = F.sort_array(F.collect_list(F.struct("shard", "position", "n_words"))).alias("placements")
+        used = self.pieces.groupBy("source_no", "start", "size").agg(F.sum("n_words").alias("taken"), placements)
+        return self.layout.join(used.hint("merge"), ["source_no", "start", "size"], "left").select(
+            *("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"), "source"),
+            F.coalesce("placements", F.array()).alias("placements"),
         )
 
     def shards(self) -> DataFrame:
@@ -83,7 +88,8 @@ def mix_sources(
     words are used once before any is used again.
 
     A null source is a source. A null or empty text has size 0 and is never taken. Repeated rows are separate
-    documents, and ``doc_id`` may be null. Other columns are ignored. The same rows and seed give the same mix.
+    documents, and ``doc_id`` may be null. Other columns are ignored. A very long text is spread over many blocks,
+    and an empty table gives an empty mix. The same rows and seed give the same mix.
     """
     listed = list(weights.values() if isinstance(weights, Mapping) else weights)
     if not listed or min(*listed, volume, max_epochs) < 0 or min(block_words, blocks_per_shard) < 1:
@@ -98,7 +104,8 @@ def mix_sources(
     layout = write_and_reread(_lay_out(sized, sources, seed), "mix_layout")
 
     quotas = [-(-row.quota // block_words) for row in sorted(sources.select("source_no", "quota").collect())]
-    blocks = deal_blocks(documents.sparkSession, quotas, blocks_per_shard, seed)
+    # The blocks grow with the corpus, but unfold from a single row, so Spark would take them for small.
+    blocks = deal_blocks(documents.sparkSession, quotas, blocks_per_shard, seed).hint("merge")
     return Mix(documents, layout, _pieces(layout, block_words).join(blocks, ["source_no", "block"]))
 
 

@@ -86,7 +86,7 @@ def test_odd_rows_meet_their_targets_whatever_the_partitioning(spark, documents)
     usage = mix_sources(table(spark, documents), (5, 2, 1), 1.5, block_words=16, blocks_per_shard=50).usage()
     assert_meets_targets(usage.collect(), documents)
     assert not re.search("Python|Arrow", plan_of(usage))
-    again = mix_sources(table(spark, documents[::-1], partitions=5), (5, 2, 1), 1.5, block_words=16).usage()
+    again = mix_sources(table(spark, documents[::-1], partitions=5), (5, 2, 1), 1.5, 2, 16, 50).usage()
     assert_same_rows(again, usage)
 
 
@@ -102,6 +102,14 @@ def test_shards_hold_the_very_words_in_full_blocks(spark, documents):
     short = Counter(pieces[0].source for pieces in blocks.values() if sum(piece.n_words for piece in pieces) != 16)
     assert max(short.values()) == 1
     assert taken == +Counter(dict(mix.usage().groupBy("doc_id").sum("taken").collect()))
+    placed = mix.usage().select("doc_id", F.inline("placements"))
+    assert_same_rows(placed, [(piece.doc_id, *place, piece.n_words) for place, own in blocks.items() for piece in own])
+
+
+def test_ten_million_blocks_are_not_broadcast(spark):
+    mix = mix_sources(table(spark, [(1, "a b", None, "x")]), (1,), 5e6, 5e6, block_words=1, blocks_per_shard=10**6)
+    assert mix.layout.first().quota == 10_000_000
+    assert "Broadcast" not in plan_of(mix.usage())
 
 
 def test_texts_are_shuffled_once_to_meet_their_pieces_and_once_to_their_shard(spark, documents):
