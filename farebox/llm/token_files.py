@@ -45,6 +45,8 @@ _HEADER = "<4sIQQI"
 _HEADER_BYTES = struct.calcsize(_HEADER)
 _DOCUMENT_FIELDS = np.dtype("<i8"), UINT32, np.dtype(bool)
 _FILE_FACTS = "file string, n_documents long, n_tokens long, n_bytes long, first_doc_id long, last_doc_id long"
+# The more text is encoded together, the fewer of its words are new.
+_BATCH_BYTES = 32 << 20
 _SLICE_BYTES = 4 << 20
 
 
@@ -192,12 +194,14 @@ def read_token_files(spark: SparkSession, folder: str, packed: bool = False) ->
 def _encoded(documents: DataFrame, encoder: BatchEncoder, end_id: int, width: np.dtype) -> DataFrame:
     """Each document's ``ids`` as integers of that width. ``content`` and ``copy`` order the rows of one id."""
 
-    def encode(texts: pa.Array) -> pa.Array:
-        ids, offsets = encoder.encode(texts)
+    def packed(ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
         ended = np.insert(ids.astype(width), offsets[1:], end_id)
         return from_bytes(ended.view(np.uint8), (offsets + np.arange(len(offsets))) * width.itemsize).cast(pa.binary())
 
-    ids = text_function(encode, "binary", _SLICE_BYTES)("text").alias("ids")
+    def encode(texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays([packed(*some) for some in encoder.encode(texts)])
+
+    ids = text_function(encode, "binary", _BATCH_BYTES)("text").alias("ids")
     return documents.select(F.col("doc_id").cast("long"), ids).withColumns(
         {"content": F.xxhash64("ids"), "copy": F.monotonically_increasing_id()}
     )

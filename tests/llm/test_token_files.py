@@ -58,10 +58,11 @@ def test_a_batch_gets_the_ids_that_the_library_gives_each_text(monkeypatch, name
     texts = odd_texts(5000) + [f" a{char}b {char}  {char}x" for char in map(chr, range(0x600))]
     texts += ["a  <|endoftext|>  b", "a\n\n<|endoftext|>it's\n\nso"]
     encoder = BatchEncoder(tokenizer_path(name))
-    monkeypatch.setattr("farebox.llm.token_ids._MEMO_WORDS", 1000)
-    ids, offsets = encoder.encode(pa.array(texts))
+    monkeypatch.setattr("farebox.llm.token_ids._SLICE_BYTES", 1000)
     assert encoder.by_words == by_words
-    assert [ids[start:end].tolist() for start, end in pairwise(offsets)] == library_ids(texts, name)
+    for batch in (texts, [None, ""], ["word"], []):
+        parts = encoder.encode(pa.array(batch, pa.string()))
+        assert [ids[a:b].tolist() for ids, offsets in parts for a, b in pairwise(offsets)] == library_ids(batch, name)
 
 
 def test_the_plan_equals_the_library_on_the_sample_corpus(spark):
