@@ -135,6 +135,9 @@ def ingest(spark: SparkSession, args: Arguments) -> None:
             live = _live(rides)
             chores.append((args.upkeep, lambda: upkeep.compact(live, before=datetime.now(UTC).date())))
         if args.dashboard:
+            # No other process can tell an in-memory catalog of its maintenance.
+            if isinstance(rides, LiveTable) and spark.conf.get("spark.sql.catalogImplementation") == "in-memory":
+                chores.append((args.dashboard, rides.catch_up))
             shown, day_totals = database.table(REFRESHED_CARDS), _day_totals(database, args)
             chores.append((args.dashboard, FreshnessWatch(log, running, rides, shown, totals=day_totals).refresh))
         running.attend(chores)

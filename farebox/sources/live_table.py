@@ -10,7 +10,8 @@ A stored batch number, the *mark*, splits the views: up to it they show settled
 Copying recent rows to the settled tables therefore changes nothing for readers until the mark moves, and then
 only where the rows come from. See :mod:`farebox.operators.upkeep` for that handover.
 
-One ingest and one maintenance job may run at a time. In different processes they need a shared metastore.
+One ingest and one maintenance job may run at a time, in one process or in two. Without a shared metastore, a reader
+sees the work of another process when it opens the table or calls :meth:`LiveTable.catch_up`.
 """
 
 import json
@@ -106,7 +107,7 @@ class LiveTable:
         return self
 
     def catch_up(self) -> tuple[Table, Table]:
-        """Finish whatever a stopped maintenance job left undone, and return the two settled tables."""
+        """Show what a stopped job or another process has committed, and return the two settled tables."""
         tiers = self.create().settled.create(), self.settled_quarantine.create()
         self._define(*tiers)
         return tiers
@@ -138,7 +139,7 @@ class LiveTable:
         return Snapshot(self.spark.sql(self._rides_text(settled, mark)), settled.schema, F.expr(_is_settled(mark)))
 
     def commit(self, messages: DataFrame, batch_id: int) -> None:
-        """Store a batch of messages that are sorted by ``kind``, unless it is stored already, and show it."""
+        """Store a batch of messages, each with its ``kind``, unless it is stored already, and show it."""
         if batch_id <= self.mark(SETTLED):
             return
         folder = self._batches(after=batch_id - 1).get(batch_id)

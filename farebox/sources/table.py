@@ -11,7 +11,6 @@ from collections.abc import Callable, Iterable
 from dataclasses import dataclass, replace
 from datetime import date
 from functools import cached_property
-from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,6 +33,8 @@ NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _REVISIONS = "_revisions"
 _BATCH = "-batch"
 _COMMITTED = "_COMMITTED"
+# The table property that names the newest revision which the catalog points at.
+_SHOWN_REVISION = "farebox.revision"
 
 
 class TableError(RuntimeError):
@@ -112,7 +113,7 @@ class Table:
                 f"TBLPROPERTIES ('write.target-file-size-bytes' = '{self.file_bytes}')"
             )
         if self.format == PARQUET:
-            self._catch_up(everything=not known)
+            self._catch_up()
         return self
 
     def with_added_columns(self) -> "Table":
@@ -213,7 +214,7 @@ class Table:
         revisions = self._revisions()
         found = any(folder.endswith(f"{_BATCH}{batch_id}") and self._is_committed(folder) for folder in revisions)
         if found:
-            self._catch_up(everything=False)
+            self._catch_up()
         return found
 
     def unused_folders(self, grace: int = 0) -> list[str]:
@@ -266,16 +267,18 @@ class Table:
             if found != own and not found.startswith(f"{own}/_"):
                 raise TableError(f"Table {self.name} exists at {found}, not at {self.location}.")
 
-    def _catch_up(self, everything: bool) -> None:
-        """Finish what a stopped writer left undone, or register a folder with a catalog that is new to it."""
+    def _catch_up(self) -> None:
+        """Show the catalog what it has missed: of a writer that stopped, or of one that had another catalog."""
         if self.is_stream_sink():
             self._set_location(self.location)
-        elif self.partition_by and self._partition_folders(self.location):
-            self.spark.catalog.recoverPartitions(self.name)
-        newest_first = filter(self._is_committed, reversed(self._revisions()))
-        committed = sorted(islice(newest_first, None if everything else 1))
-        if committed:
-            self._point_at(committed)
+        elif self.partition_by and (appended := self._partition_folders(self.location)):
+            # ``recoverPartitions`` would also point a rewritten partition back at its first folder.
+            self._locate_partitions(dict.fromkeys(set(appended) - set(self._registered()), self.location))
+        if revisions := self._revisions():
+            shown = dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect()).get(_SHOWN_REVISION, "")
+            later = (folder for folder in revisions if folder.rpartition("/")[2] > shown)
+            if committed := list(filter(self._is_committed, later)):
+                self._point_at(committed)
 
     def _refuse_stream_sink(self) -> None:
         if self.is_stream_sink():
@@ -306,11 +309,16 @@ class Table:
         self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {sql_text(folder)}")
 
     def _point_at(self, revisions: list[str]) -> None:
-        if not self.partition_by:
+        if self.partition_by:
+            self._locate_partitions(self._newest_partitions(revisions))
+        else:
             self._set_location(revisions[-1])
-            return
+        newest = sql_text(revisions[-1].rpartition("/")[2])
+        self.spark.sql(f"ALTER TABLE {self.name} SET TBLPROPERTIES ('{_SHOWN_REVISION}' = {newest})")
+
+    def _locate_partitions(self, folders: dict[str, str]) -> None:
         registered, additions = set(self._registered()), []
-        for name, folder in self._newest_partitions(revisions).items():
+        for name, folder in folders.items():
             value = name.partition("=")[2]
             partition = f"PARTITION ({self.partition_by} = {'NULL' if value == NULL_PARTITION else sql_text(value)})"
             location = f"LOCATION {sql_text(f'{folder}/{name}')}"

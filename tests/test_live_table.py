@@ -144,6 +144,19 @@ def test_a_reader_in_another_session_follows_every_handover(spark, log, table):
         assert find_table(reader, table.name).count() == rides
 
 
+def test_a_process_whose_catalog_missed_two_rewrites_brings_back_neither_s_rows(spark, log, table):
+    ingest(log, table, sent(ride_id="a"), sent(ride_id="x", passenger_id="p"), sent(ride_id="y", started_at=NEXT_DAY))
+    upkeep.settle(table)
+    other = LiveTable(elsewhere(table.database))
+    upkeep.erase(other, ["p"])
+    upkeep.reload_days(other, frame(spark, [ride(ride_id="r", started_at=NEXT_DAY)]), ELEVENTH, ELEVENTH)
+
+    ingest(log, table, sent(ride_id="b"))
+    upkeep.compact(table)
+    other.catch_up()
+    assert contents(table) == contents(other) == ("abr", [])
+
+
 def test_a_copy_that_differs_is_never_shown(log, table, monkeypatch):
     ingest(log, table, sent(ride_id="a"), sent(ride_id="b"))
     packed = Table.packed
