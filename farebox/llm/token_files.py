@@ -35,7 +35,7 @@ from farebox.llm.arrays import byte_view, from_bytes, offsets_of, slices, spans
 from farebox.llm.columns import text_function
 from farebox.llm.stream_vbyte import UINT32
 from farebox.llm.token_ids import BatchEncoder
-from farebox.session import write_and_reread
+from farebox.session import settings, write_and_reread
 from farebox.sources.files import Files
 
 RANKS, INDEX = "ranks.bin", "index"
@@ -140,7 +140,9 @@ def write_token_files(
         raise FileExistsError(f"{folder} isn't empty.")
     n_ids = max(encoder.vocabulary_size, end_id + 1)
     width = np.min_scalar_type(n_ids - 1).newbyteorder("<")
-    encoded = write_and_reread(_encoded(documents, encoder, end_id, width), "token_ids")
+    # Ids are skewed rather than repetitive, so they need a codec with entropy coding.
+    with settings(spark, {"spark.sql.parquet.compression.codec": "zstd"}):
+        encoded = write_and_reread(_encoded(documents, encoder, end_id, width), "token_ids")
 
     frequencies = _frequencies(encoded, width, n_ids)
     id_of = np.argsort(-frequencies, kind="stable").astype(UINT32)
