@@ -22,7 +22,7 @@ SYMBOLS = "[#*$%&|<>]"
 
 # The classes of character besides white space, small or caseless letters, and the rest, which are symbols.
 _CLASSES = (r"[\p{Lu}\p{Lt}]", r"\p{N}", r"""[.,;:'"()?\-\p{Pi}\p{Pf}\p{Pd}。、，]""")
-_SPACES_AND_SMALL_LETTERS = r"[a-z \p{Ll}\p{Lo}\p{Lm}\p{M}]+"
+_SMALL_OR_CASELESS = r"[a-z]+|[\p{Ll}\p{Lo}\p{Lm}\p{M}]+"
 _N_CLASSES, _SMALL_LETTERS = len(_CLASSES) + 3, 1
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
@@ -81,9 +81,12 @@ def learn_references(documents: DataFrame, common_words: int = 16, shared_from:
     """
     steps = _Steps(documents.select("lang", "text").where(F.col("text").rlike(WORD)))
     counts = steps.hold(_class_counts(steps)[0])
-    # A text's share of a class is counted like a word, as a space, the class's digit and the share in thousandths.
-    shares = [F.round(1000 * counts[n].cast("long") / F.length("text")).cast("int") for n in range(_N_CLASSES)]
-    shares = F.array(*(F.concat(F.lit(f" {n}"), share.cast("string")) for n, share in enumerate(shares)))
+
+    def as_word(count: Column, number: Column) -> Column:
+        """A text's share of a class is counted like a word: a space, the class's digit and the thousandths."""
+        return F.format_string(" %d%d", number, F.round(1000.0 * count / _sum(counts)).cast("int"))
+
+    shares = steps.hold(F.transform(counts, as_word))
     tokens = steps.rows.select("lang", F.explode(F.concat(words("text"), shares)).alias("word"))
     short = F.when(F.length("word") <= COMMON_WORD_CHARS, F.col("word")).alias("word")
     counted = write_and_reread(tokens.groupBy("lang", short).count(), "word_counts")
@@ -124,22 +127,25 @@ def judge_quality(documents: DataFrame, references: Sequence[Reference], limits:
     Each row is judged alone, so repeated rows stay, and an empty table stays empty.
     """
     steps = _Steps(documents)
-    tokens = steps.hold(words("text"))
-    n_words = F.size(tokens).cast("long")
+    # Every step copies the row, so the text and its words are each used up in as few steps as can be.
+    lines = F.filter(F.split(or_empty("text"), "\n"), lambda line: line.rlike(WORD))
+    n_dup_lines = steps.hold(let(lines, lambda own: F.size(own) - F.size(F.array_distinct(own))))
     class_counts, n_symbols = _class_counts(steps)
-    class_counts = steps.hold(class_counts)
-    n_repeated = steps.hold(_repeated_words(steps, tokens))
-    lines = steps.hold(F.filter(F.split(or_empty("text"), "\n"), lambda line: line.rlike(WORD)))
+    listed = sorted({word for reference in references for word in reference.words})
+    tokens = steps.hold(words("text"))
+    n_words = steps.hold(F.size(tokens).cast("long"))
+    common = steps.hold(F.filter(tokens, lambda word: word.isin(listed)))
+    n_repeated = steps.hold(_repeated_words(steps, steps.hold(_window_hashes(tokens))))
     bound = limits.distance**2 + F.try_divide(F.lit(limits.noise), n_words)
-    nearest = steps.hold(_nearest(steps, tokens, class_counts, references, bound))
+    nearest = steps.hold(_nearest(steps, n_words, common, class_counts, references, bound))
 
     failed = (n_words < limits.min_words) | (100 * n_repeated > limits.max_repeat_percent * n_words)
     too_far = (n_words >= limits.min_words_to_compare) & (nearest["squares"] > bound)
     counts = (
         n_words,
-        F.length(or_empty("text")) - class_counts[0],
+        sum(class_counts[n] for n in range(1, _N_CLASSES)),
         n_symbols,
-        F.size(lines) - F.size(F.array_distinct(lines)),
+        n_dup_lines,
         n_repeated,
     )
     values = (
@@ -167,28 +173,30 @@ def jensen_shannon(counts: Column, shares: Column) -> Column:
 def _class_counts(steps: _Steps) -> tuple[Column, Column]:
     """The number of characters in each class, white space first, and of those in ``SYMBOLS``.
 
-    One pass removes the bulk of a text, and the other classes are counted in what is left.
+    Two passes remove the bulk of a text, and the other classes are counted in what is left.
     """
     text = or_empty("text")
-    rest = steps.hold(F.regexp_replace(text, _SPACES_AND_SMALL_LETTERS, ""))
+    solid = steps.hold(F.replace(text, F.lit(" ")))
+    rest = steps.hold(F.regexp_replace(solid, _SMALL_OR_CASELESS, ""))
 
     def count(pattern: str) -> Column:
         return F.length(rest) - F.length(F.regexp_replace(rest, f"{pattern}+", ""))
 
-    blanks = steps.hold(F.octet_length(text) - F.octet_length(F.replace(text, F.lit(" "))))
-    breaks, *others = (steps.hold(count(pattern)) for pattern in (SPACE, *_CLASSES))
-    small, symbols = F.length(text) - F.length(rest) - blanks, F.length(rest) - sum(others, breaks)
-    return F.array(blanks + breaks, small, *others, symbols), count(SYMBOLS)
+    blanks = F.octet_length(text) - F.octet_length(solid)
+    figures = blanks, F.length(solid), F.length(rest), *map(count, (SYMBOLS, SPACE, *_CLASSES))
+    held = steps.hold(F.array(*figures))
+    blanks, n_solid, n_rest, n_symbols, breaks, *others = (held[n] for n in range(len(figures)))
+    return F.array(blanks + breaks, n_solid - n_rest, *others, n_rest - sum(others, breaks)), n_symbols
 
 
-def _repeated_words(steps: _Steps, tokens: Column) -> Column:
-    """Windows are compared by 64-bit hashes. Only a text with a repeat has them sorted to find where."""
+def _window_hashes(tokens: Column) -> Column:
     n_windows = F.greatest(F.size(tokens) - (REPEAT_WINDOW - 1), F.lit(0))
+    windows = F.arrays_zip(*(F.slice(tokens, step + 1, n_windows) for step in range(REPEAT_WINDOW)))
+    return F.transform(windows, lambda window: F.xxhash64(window))
 
-    def window_hash(_: Column, start: Column) -> Column:
-        return F.xxhash64(*(F.get(tokens, start + step) for step in range(REPEAT_WINDOW)))
 
-    hashes = steps.hold(F.transform(F.slice(tokens, 1, n_windows), window_hash))
+def _repeated_words(steps: _Steps, hashes: Column) -> Column:
+    """Windows are compared by 64-bit hashes. Only a text with a repeat has them sorted to find where."""
     placed = F.arrays_zip(hashes.alias("hash"), F.sequence(F.lit(1), F.size(hashes)).alias("start"))
     ordered = steps.hold(F.when(F.size(F.array_distinct(hashes)) < F.size(hashes), F.sort_array(placed)))
 
@@ -201,12 +209,9 @@ def _repeated_words(steps: _Steps, tokens: Column) -> Column:
 
 
 def _nearest(
-    steps: _Steps, tokens: Column, class_counts: Column, references: Sequence[Reference], bound: Column
+    steps: _Steps, n_words: Column, common: Column, class_counts: Column, references: Sequence[Reference], bound: Column
 ) -> Column:
     """A text's own reference if its squared distances are within ``bound``, or else the nearest that it may use."""
-    n_words = F.size(tokens)
-    listed = sorted({word for reference in references for word in reference.words})
-    common = steps.hold(F.filter(tokens, lambda word: word.isin(listed)))
     seen = steps.hold(F.array_distinct(common))
     times = F.transform(seen, lambda word: F.size(common) - F.size(F.array_remove(common, word)))
     histogram = steps.hold(F.map_from_arrays(seen, times))
