@@ -170,10 +170,10 @@ class Table:
         return self.format == PARQUET and self.files.exists(f"{self.location}/{SINK_LOG}")
 
     def balanced(self, rows: DataFrame) -> Layout:
-        return self._clustered(balanced(self._conformed(rows), self.partition_by, self.file_bytes))
+        return self._clustered(balanced(self._keyed(rows), self.partition_by, self.file_bytes))
 
     def packed(self, rows: DataFrame) -> Layout:
-        return self._clustered(packed(self._conformed(rows), F.col(self.partition_by), self.file_bytes))
+        return self._clustered(packed(self._keyed(rows), F.col(self.partition_by), self.file_bytes))
 
     def append(self, rows: DataFrame | Layout) -> None:
         self._refuse_stream_sink()
@@ -240,6 +240,10 @@ class Table:
         names = self.files.names(self.location)
         return [f"{self.location}/{name}" for name in names if name.startswith(("_temporary", ".spark-staging"))]
 
+    def _keyed(self, rows: DataFrame) -> DataFrame:
+        """A time key that came with the rows may be that of a time which has since been corrected."""
+        return self._conformed(rows.drop(self.clustering.time_key) if self.clustering else rows)
+
     def _clustered(self, layout: Layout) -> Layout:
         can_sort = self.clustering and not layout.rows.isStreaming
         return self.clustering.applied(layout, self.partition_by) if can_sort else layout

@@ -12,7 +12,7 @@ from farebox.plans.upkeep import RIDE_LOOKUPS_SQL, lookup_costs
 from farebox.schemas import STORED_RIDE
 from farebox.sources.catalog import CLUSTERED_RIDES, Database
 from farebox.sources.live_table import LiveTable
-from tests.support import assert_same_rows, connect, data_dir
+from tests.support import assert_same_rows, connect, data_dir, frame, ride
 
 ROWS = 400_000
 HOUR = datetime(2024, 3, 10, 2), datetime(2024, 3, 10, 3)
@@ -63,6 +63,13 @@ def test_ids_match_exactly_and_null_matches_nothing(stored):
         assert found.rides.isEmpty() and found.rows_read < ROWS / 10
 
 
+def test_a_corrected_start_is_found_at_its_new_time(spark, database):
+    table = database.table(CLUSTERED_RIDES)
+    table.append(frame(spark, [ride(started_at="2024-03-10 20:00")]))
+    table.replace(table.read().withColumn("started_at", time_literal(HOUR[0])))
+    assert lookups.by_start(table, *HOUR).rides.count() == 1
+
+
 def test_the_plan_reports_what_each_lookup_found_and_read(spark):
     found = connect(data_dir("sf0.01")).sql(f"SELECT lookup, count(*) FROM ({RIDE_LOOKUPS_SQL}) GROUP BY 1").fetchall()
     costs = lookup_costs(spark, data_dir("sf0.01")).collect()
