@@ -4,6 +4,7 @@ import argparse
 import logging
 import time
 from collections.abc import Callable, Sequence
+from contextlib import AbstractContextManager, nullcontext
 from datetime import UTC, date, datetime
 from functools import partial
 
@@ -19,6 +20,7 @@ from farebox.operators.lag import lag_now
 from farebox.plans import all_plans
 from farebox.session import build_session
 from farebox.sources.catalog import RIDES_TABLE, SESSION_CATALOG, Database, attach_catalog, describe_table
+from farebox.sources.claims import TableBusy
 from farebox.sources.dataset import stream_files
 from farebox.sources.live_table import LiveTable, open_rides
 from farebox.sources.log import FolderLog, KafkaLog, MessageLog, PublishError
@@ -31,6 +33,8 @@ from farebox.streaming.ingest import MalformedMessage, add_message_fields, quara
 from farebox.streaming.paced import OPEN_MINUTES, PACED_MINUTES, PacedMinutes
 from farebox.streaming.runner import CheckpointMismatch, Run, finish
 
+logger = logging.getLogger(__name__)
+
 Arguments = argparse.Namespace
 
 # Failures that the user can act on without a stack trace.
@@ -64,10 +68,18 @@ def _live(rides: Table | LiveTable) -> LiveTable:
     return rides
 
 
-def _for_batches(spark: SparkSession, args: Arguments) -> Table:
+def _for_batches(spark: SparkSession, args: Arguments) -> AbstractContextManager[Table]:
     """The rides as a table that takes batch writes: a live table's settled part, with all commits so far in it."""
-    live = LiveTable(_database(spark, args), args.table)
-    return upkeep.settle(live) if live.exists() else live.database.rides(args.table)
+    live, job = LiveTable(_database(spark, args), args.table), args.handler.__name__
+    return upkeep.maintaining(live, job) if live.exists() else nullcontext(live.database.rides(args.table))
+
+
+def _compact_past_days(live: LiveTable) -> None:
+    """Another job on the table is no reason to stop the ingest beside which this runs."""
+    try:
+        upkeep.compact(live, before=datetime.now(UTC).date())
+    except TableBusy as busy:
+        logger.warning("The upkeep is left for next time. %s", busy)
 
 
 def _open_all(database: Database, rides: str) -> list[Table | LiveTable]:
@@ -132,8 +144,7 @@ def ingest(spark: SparkSession, args: Arguments) -> None:
     with start_ingest(log.stream(), database, args.table, _run(args), args.strict) as running:
         rides, chores = running.rides, []
         if args.upkeep:
-            live = _live(rides)
-            chores.append((args.upkeep, lambda: upkeep.compact(live, before=datetime.now(UTC).date())))
+            chores.append((args.upkeep, partial(_compact_past_days, _live(rides))))
         if args.dashboard:
             # No other process can tell an in-memory catalog of its maintenance.
             if isinstance(rides, LiveTable) and spark.conf.get("spark.sql.catalogImplementation") == "in-memory":
@@ -215,21 +226,24 @@ def find(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def backfill(spark: SparkSession, args: Arguments) -> None:
     """Append ride events to a rides table in one batch."""
-    maintenance.backfill(_for_batches(spark, args), _events(spark, args))
+    with _for_batches(spark, args) as table:
+        maintenance.backfill(table, _events(spark, args))
 
 
 def reload(spark: SparkSession, args: Arguments) -> None:
     """Replace a range of days with ride events, or with the same days of another rides table."""
     database = _database(spark, args)
     rides = open_rides(database, args.source_table).read() if args.source_table else _events(spark, args)
-    maintenance.reload_days(_for_batches(spark, args), rides, args.first, args.last)
+    with _for_batches(spark, args) as table:
+        maintenance.reload_days(table, rides, args.first, args.last)
 
 
 def merge(spark: SparkSession, args: Arguments) -> None:
     """Insert the ride events whose ids a rides table lacks."""
     _existing(spark, args)
     unmatched = _database(spark, args).table(maintenance.EVENTS_WITHOUT_ID)
-    maintenance.merge_new_rides(_for_batches(spark, args), _events(spark, args), unmatched)
+    with _for_batches(spark, args) as table:
+        maintenance.merge_new_rides(table, _events(spark, args), unmatched)
 
 
 def compact(spark: SparkSession, args: Arguments) -> None:
@@ -241,8 +255,9 @@ def compact(spark: SparkSession, args: Arguments) -> None:
 def unused(spark: SparkSession, args: Arguments) -> None:
     """List the folders that rewrites have left behind, for a retention job to remove."""
     for table in _open_all(_database(spark, args), args.table):
-        for folder in table.unused_folders(args.grace):
-            print(folder)
+        with table.claim("unused") if isinstance(table, LiveTable) else nullcontext():
+            for folder in table.unused_folders(args.grace):
+                print(folder)
 
 
 def maintain(spark: SparkSession, args: Arguments) -> None:

@@ -3,11 +3,12 @@
 Every job first settles what the ingest has committed so far, and then works on the settled tables as on any
 others. The ingest never waits for it. Batches that it commits in the meantime, late rides included, count as
 having come after the job. A job that is stopped anywhere leaves readers each row once, and is finished by running
-it again.
+it again. Jobs exclude each other: beside a running one, another raises ``TableBusy`` and changes nothing.
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -29,31 +30,41 @@ _REDRIVEN = "_redriven"
 _POSITION = ["log_partition", "log_offset"]
 
 
+@contextmanager
+def maintaining(live: LiveTable, job: str) -> Iterator[Table]:
+    """The settled rides, with all commits so far in them, for one ``job`` alone to change inside a ``with`` block."""
+    with live.claim(job):
+        mark, through = live.mark(SETTLED), live.last_batch()
+        rides, quarantine = live.catch_up()
+        if through > mark:
+            pending = live.recent().where(F.col("batch").between(mark + 1, through))
+            _copy(pending.where(is_kind(WELL_FORMED)).drop(*_POSITION), rides, mark)
+            _copy(pending.where(is_kind(MALFORMED)).withColumnRenamed("event_date", "logged_date"), quarantine, mark)
+            live.hand_over(through)
+            logger.info("Settled the batches %d to %d of %s.", mark + 1, through, live.name)
+        yield rides
+
+
 def settle(live: LiveTable) -> Table:
     """Move all committed batches to the settled tables, in files near the target size, and return that of the rides.
 
     The work follows the new rows alone: they are appended, checked against the originals, and only then shown.
     """
-    mark, through = live.mark(SETTLED), live.last_batch()
-    rides, quarantine = live.catch_up()
-    if through > mark:
-        pending = live.recent().where(F.col("batch").between(mark + 1, through))
-        _copy(pending.where(is_kind(WELL_FORMED)).drop(*_POSITION), rides, mark)
-        _copy(pending.where(is_kind(MALFORMED)).withColumnRenamed("event_date", "logged_date"), quarantine, mark)
-        live.hand_over(through)
-        logger.info("Settled the batches %d to %d of %s.", mark + 1, through, live.name)
-    return rides
+    with maintaining(live, "settle") as rides:
+        return rides
 
 
 def compact(live: LiveTable, before: date | None = None) -> None:
     """Leave the days before that date, or all days, in as few files as the target size allows. No row changes."""
-    maintenance.compact(settle(live), before)
-    maintenance.compact(live.settled_quarantine, before)
+    with maintaining(live, "compact") as rides:
+        maintenance.compact(rides, before)
+        maintenance.compact(live.settled_quarantine, before)
 
 
 def reload_days(live: LiveTable, rides: DataFrame, first: date, last: date) -> None:
     """Replace the days from ``first`` to ``last`` with the ``rides`` that started on them."""
-    maintenance.reload_days(settle(live), rides, first, last)
+    with maintaining(live, "reload") as settled:
+        maintenance.reload_days(settled, rides, first, last)
 
 
 def erase(live: LiveTable, passenger_ids: Sequence[str]) -> Erasure:
@@ -61,9 +72,10 @@ def erase(live: LiveTable, passenger_ids: Sequence[str]) -> Erasure:
 
     It counts the rides. The erasure is complete once its stale folders are removed, which the ingest doesn't notice.
     """
-    erased = erasure.erase_rides(settle(live), passenger_ids).erased
-    erasure.erase_quarantined(live.settled_quarantine, passenger_ids)
-    return Erasure(erased, live.unused_folders())
+    with maintaining(live, "erase") as rides:
+        erased = erasure.erase_rides(rides, passenger_ids).erased
+        erasure.erase_quarantined(live.settled_quarantine, passenger_ids)
+        return Erasure(erased, live.unused_folders())
 
 
 def redrive(live: LiveTable) -> None:
@@ -71,16 +83,16 @@ def redrive(live: LiveTable) -> None:
 
     A batch's messages are tried once, so a mended ride that is later replaced or erased doesn't come back.
     """
-    rides = settle(live)
-    tried, through = live.mark(_REDRIVEN), live.mark(SETTLED)
-    if through <= tried:
-        return
-    mended = with_event_date(repaired(live.settled_quarantine.read().where(F.col("batch") > tried)))
-    with cached(mended.withColumns(extra_fields(rides.added))) as mended:
-        # A stopped attempt may have stored any part of them.
-        stored = rides.read_partitions(rides.partitions_of(mended)).where(present(*_POSITION))
-        rides.append(mended.join(stored, _POSITION, "left_anti"))
-    live.set_mark(_REDRIVEN, through)
+    with maintaining(live, "redrive") as rides:
+        tried, through = live.mark(_REDRIVEN), live.mark(SETTLED)
+        if through <= tried:
+            return
+        mended = with_event_date(repaired(live.settled_quarantine.read().where(F.col("batch") > tried)))
+        with cached(mended.withColumns(extra_fields(rides.added))) as mended:
+            # A stopped attempt may have stored any part of them.
+            stored = rides.read_partitions(rides.partitions_of(mended)).where(present(*_POSITION))
+            rides.append(mended.join(stored, _POSITION, "left_anti"))
+        live.set_mark(_REDRIVEN, through)
 
 
 def repairs(live: LiveTable) -> DataFrame:

@@ -1,9 +1,11 @@
 """The few file operations that jobs need, on any file system that Spark can reach.
 
-Nothing can be deleted here but what lies in a scratch folder of this very process.
+Nothing can be deleted here but the markers of this very process, and what lies in its scratch folders.
 """
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -43,6 +45,11 @@ class Files:
         listing = self._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)
         return sorted(f",{listing[1:-1]}".split(f",{system.makeQualified(handle)}/")[1:])
 
+    def times(self, folder: str) -> dict[str, float]:
+        """When each entry of a small folder was last written, in seconds by the file system's clock."""
+        system, handle = self._open(folder)
+        return {entry.getPath().getName(): entry.getModificationTime() / 1000 for entry in system.listStatus(handle)}
+
     def size(self, path: str) -> int:
         """The bytes of a file, or of everything under a folder."""
         system, handle = self._open(path)
@@ -67,10 +74,21 @@ class Files:
         if not system.delete(handle, True):
             raise OSError(f"Could not remove {path}.")
 
-    def touch(self, path: str) -> None:
-        """Create an empty marker file; fail if it exists."""
+    def touch(self, path: str, again: bool = False) -> None:
+        """Create an empty marker file; fail if it exists, unless it is to be written ``again``."""
         system, handle = self._open(path)
+        system.create(handle, again).close()
+
+    @contextmanager
+    def marker(self, folder: str, purpose: str) -> Iterator[str]:
+        """The name of a new, empty file that lasts for a ``with`` block."""
+        name = f"{purpose}-{uuid.uuid4().hex}"
+        system, handle = self._open(f"{folder}/{name}")
         system.create(handle, False).close()
+        try:
+            yield name
+        finally:
+            system.delete(handle, False)
 
     def write_text(self, path: str, text: str) -> None:
         """Create a small file that readers find whole or not at all."""

@@ -10,14 +10,16 @@ A stored batch number, the *mark*, splits the views: up to it they show settled
 Copying recent rows to the settled tables therefore changes nothing for readers until the mark moves, and then
 only where the rows come from. See :mod:`farebox.operators.upkeep` for that handover.
 
-One ingest and one maintenance job may run at a time, in one process or in two. Without a shared metastore, a reader
-sees the work of another process when it opens the table or calls :meth:`LiveTable.catch_up`.
+One ingest and one maintenance job may run at a time, in one process or in two; a second maintenance job is refused.
+Without a shared metastore, a reader sees the work of another process when it opens the table or calls
+:meth:`LiveTable.catch_up`.
 """
 
 import json
 import time
 import uuid
 from collections.abc import Iterable
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from datetime import date
 from functools import cached_property
@@ -31,6 +33,7 @@ from farebox.domain import MALFORMED, WELL_FORMED
 from farebox.schemas import DATE, LONG, MESSAGE, QUARANTINED, RIDE, TEXT, columns
 from farebox.session import settings
 from farebox.sources.catalog import FOR_LOOKUPS, RIDES_TABLE, Database
+from farebox.sources.claims import claimed
 from farebox.sources.files import Files
 from farebox.sources.layout import balanced
 from farebox.sources.snapshot import Day, Snapshot
@@ -42,6 +45,7 @@ SETTLED = "_settled"
 _ORIGIN = columns(batch=LONG, log_partition=LONG, log_offset=LONG)
 # Written last into a batch's folder. A folder without it is an attempt that failed.
 _OFFSETS = "_offsets.json"
+_CLAIMS = "_claims"
 
 
 class Reached(NamedTuple):
@@ -112,10 +116,15 @@ class LiveTable:
         self._define(*tiers)
         return tiers
 
+    def claim(self, job: str) -> AbstractContextManager[None]:
+        """Keep all other maintenance away from the settled tables inside a ``with`` block, or raise ``TableBusy``."""
+        return claimed(self.files, f"{self.create().settled.location}/{_CLAIMS}", job)
+
     def add_columns(self, added: StructType) -> "LiveTable":
         """Add those of the columns that the rides lack. Stop the ingest first."""
-        self.create().settled.add_columns(added)
-        self.catch_up()
+        with self.claim("widen"):
+            self.settled.add_columns(added)
+            self.catch_up()
         return self
 
     def read(self) -> DataFrame:
@@ -180,7 +189,7 @@ class LiveTable:
             self.spark.sql(f"ALTER TABLE {self._full_name('recent')} DROP IF EXISTS {', '.join(gone)}")
 
     def unused_folders(self, grace: int = 0) -> list[str]:
-        """Folders that no view shows any more, for a retention job to remove. No maintenance may be running.
+        """Folders that no view shows any more, for a retention job to remove. Ask under a :meth:`claim`.
 
         While a long query may be running, give a ``grace``: whatever that many of the latest handovers, and of each
         settled table's latest rewrites, replaced is then left out.

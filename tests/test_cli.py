@@ -2,7 +2,9 @@ import pytest
 
 from farebox import cli
 from farebox.plans.sql_parts import LOGGED_RIDES
+from farebox.sources.catalog import Database
 from farebox.sources.dataset import table_path
+from farebox.sources.live_table import LiveTable
 from tests.support import connect, local
 
 
@@ -88,6 +90,18 @@ def test_the_ingest_s_own_table_can_be_watched_searched_and_maintained(farebox,
     assert f"{others}.0" in farebox("cards", "--changed-days", "--rows", 1000)
 
 
+def test_beside_another_job_the_ingest_skips_its_upkeep_and_a_backfill_is_refused(
+    spark, farebox, odd_dataset, tmp_path, caplog
+):
+    log = table_path(odd_dataset, "ride_messages")
+    with LiveTable(Database(spark, "other_process", str(tmp_path / "warehouse" / "taxi"))).claim("erase"):
+        farebox("ingest", "--log", log, "--upkeep", 3600)
+        with pytest.raises(SystemExit, match="Another job holds .*erase-"):
+            farebox("backfill", "--log", log)
+    assert "left for next time" in caplog.text
+    assert count(odd_dataset, f"SELECT count(*) FROM {LOGGED_RIDES}") in farebox("sql", "SELECT count(*) FROM rides")
+
+
 def test_live_cards_and_paced_minutes_are_found_by_name(farebox, odd_dataset):
     log = table_path(odd_dataset, "ride_messages")
     farebox("maintain", "cards", "--log", log)

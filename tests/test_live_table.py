@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from farebox.operators import maintenance, upkeep
 from farebox.plans.upkeep import MAINTAINED_DAYS_SQL, live_table_maintenance
+from farebox.sources.claims import TableBusy
 from farebox.sources.live_table import LiveTable
 from farebox.sources.table import Table, TableError, find_table
 from farebox.streaming import redrive
@@ -144,6 +145,41 @@ def test_a_reader_in_another_session_follows_every_handover(spark, log, table):
         assert find_table(reader, table.name).count() == rides
 
 
+def test_a_reader_that_keeps_no_file_lists_needs_no_refresh(spark, log, table):
+    reader = spark.newSession()
+    reader.conf.set("spark.sql.hive.filesourcePartitionFileCacheSize", 0)
+    for rides in (1, 2, 3):
+        ingest(log, table, sent(ride_id="a"))
+        assert reader.table(table.name).count() == rides
+        upkeep.settle(table)
+        assert reader.table(table.name).count() == rides
+
+
+def test_an_erasure_cannot_slip_into_a_compaction_that_would_bring_its_rows_back(log, table, monkeypatch):
+    for name in "ax":
+        ingest(log, table, sent(ride_id=name, passenger_id=name))
+        upkeep.settle(table)
+    other, verify, refusals = LiveTable(elsewhere(table.database)), maintenance.verify_same_rows, []
+
+    def verify_and_erase(*given) -> None:
+        verify(*given)
+        with pytest.raises(TableBusy, match="compact-") as refusal:
+            upkeep.erase(other, ["x"])
+        refusals.append(refusal)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(maintenance, "verify_same_rows", verify_and_erase)
+        upkeep.compact(table)
+    assert len(refusals) == 1 and contents(table) == ("ax", [])
+    assert upkeep.erase(other, ["x"]).erased == {TENTH: 1} and contents(other) == ("a", [])
+
+
+def test_the_ingest_starts_and_commits_while_a_job_holds_the_table(log, table):
+    with upkeep.maintaining(table, "long job") as settled:
+        ingest(log, table, sent(ride_id="a"))
+        assert contents(table) == ("a", []) and settled.read().isEmpty()
+
+
 def test_a_process_whose_catalog_missed_two_rewrites_brings_back_neither_s_rows(spark, log, table):
     ingest(log, table, sent(ride_id="a"), sent(ride_id="x", passenger_id="p"), sent(ride_id="y", started_at=NEXT_DAY))
     upkeep.settle(table)
