@@ -46,14 +46,8 @@ def scan_range(rides: DataFrame, start: datetime, end: datetime, *, undated: boo
 
 
 def with_file(rows: DataFrame) -> DataFrame:
-    """Add the ``file`` that each row of a table is read from, and that file's ``file_bytes``."""
-    return rows.withColumns({"file": F.col("_metadata.file_path"), "file_bytes": F.col("_metadata.file_size")})
-
-
-def file_counts(table: Table) -> DataFrame:
-    """The ``files`` and ``bytes`` that readers find in each partition. No column is read."""
-    files = with_file(table.read()).select(table.partition_by, "file", "file_bytes").distinct()
-    return files.groupBy(table.partition_by).agg(F.count("*").alias("files"), F.sum("file_bytes").alias("bytes"))
+    """Add the ``file`` that each row of a table is read from."""
+    return rows.withColumn("file", F.col("_metadata.file_path"))
 
 
 def day_report(table: Table) -> DataFrame:
@@ -80,11 +74,11 @@ def day_report(table: Table) -> DataFrame:
 def compact(table: Table, before: date | None = None) -> dict[Partition, int]:
     """Rewrite the partitions whose files are on average under half the target size, changing no row.
 
-    With ``before``, only earlier days are. The new files are checked against the table before anything is
-    published. Returns how many files each partition had.
+    With ``before``, only earlier days are. No file of any other partition is opened, and the new files are checked
+    against the table before anything is published. Returns how many files each partition had.
     """
-    counts = file_counts(table).collect()
-    fragmented = [row[0] for row in counts if row.files > 1 + row.bytes / (table.file_bytes / 2)]
+    sizes = table.file_sizes()
+    fragmented = [day for day, own in sizes.items() if len(own) > 1 + sum(own) / (table.file_bytes / 2)]
     if before:
         fragmented = [day for day in fragmented if day and day < before]
 
@@ -93,8 +87,8 @@ def compact(table: Table, before: date | None = None) -> dict[Partition, int]:
 
     if fragmented:
         table.replace(table.packed(table.read_partitions(fragmented)), verify=verify)
-    logger.info("Compacted %d of the %d partitions of %s.", len(fragmented), len(counts), table.name)
-    return {row[0]: row.files for row in counts}
+    logger.info("Compacted %d of the %d partitions of %s.", len(fragmented), len(sizes), table.name)
+    return {day: len(own) for day, own in sizes.items()}
 
 
 def verify_same_rows(originals: DataFrame, copies: DataFrame, table: Table) -> None:

@@ -36,7 +36,7 @@ from farebox.sources.catalog import FOR_LOOKUPS, RIDES_TABLE, Database
 from farebox.sources.claims import claimed
 from farebox.sources.files import Files
 from farebox.sources.layout import balanced
-from farebox.sources.snapshot import Day, Snapshot
+from farebox.sources.snapshot import Day, Snapshot, literally
 from farebox.sources.table import NULL_PARTITION, PARQUET, Table, TableError, TableSpec, find_table, sql_text
 
 SETTLED = "_settled"
@@ -220,7 +220,7 @@ class LiveTable:
         return mark, f"{self.location}/{SETTLED}/{mark:010d}" if mark >= 0 else None
 
     def _offsets_with(self, folder: str) -> dict[int, Reached]:
-        positions = self.spark.read.schema("log_partition long, log_offset long").parquet(folder)
+        positions = self.spark.read.schema("log_partition long, log_offset long").parquet(*literally([folder]))
         offsets = self.offsets()
         for partition, offset in positions.groupBy("log_partition").max("log_offset").collect():
             if partition not in offsets or offset > offsets[partition].offset:

@@ -5,7 +5,7 @@ import re
 from collections import defaultdict
 from collections.abc import Iterable
 from datetime import date
-from urllib.parse import unquote, urlsplit
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,33 +28,46 @@ class Snapshot:
     def __init__(self, rows: DataFrame, stored: StructType | None = None, shown: Column | None = None):
         self._rows, self._stored, self._shown = rows, stored or rows.schema, shown
         self.files: dict[Day, list[str]] = defaultdict(list)
-        for path in sorted(map(unquote, rows.inputFiles())):
+        # The list leaves the JVM as one text: a call for each file is slow in a large table.
+        listing = rows.sparkSession._jvm.scala.Predef.genericWrapArray(rows._jdf.inputFiles()).mkString("\n")
+        for path in sorted(map(unquote, filter(None, listing.split("\n")))):
             dated = re.search(_DAY_IN_PATH, path)
             self.files[dated and date.fromisoformat(dated[1])].append(path)
 
-    def versions(self) -> dict[Day, str]:
-        """A digest of the paths, sizes and times of each day's files. No file is opened."""
-        if not self.files:
+    def stamps(self) -> dict[str, list[int]]:
+        """The size and the time of each file that is still there. No file is opened."""
+        paths = {_without_store(path): path for paths in self.files.values() for path in paths}
+        if not paths:
             return {}
-        folders = {path.rpartition("/")[0] for paths in self.files.values() for path in paths}
-        listing = self._rows.sparkSession.read.load(_literally(folders), "binaryFile")
+        folders = {path.rpartition("/")[0] for path in paths.values()}
+        listing = self._rows.sparkSession.read.load(literally(folders), "binaryFile", recursiveFileLookup=True)
         facts = listing.select("path", "length", F.unix_millis("modificationTime")).collect()
-        stamps = {urlsplit(path).path: stamp for path, *stamp in facts}
-        return {
-            day: hashlib.sha256(repr([(path, stamps.get(urlsplit(path).path)) for path in paths]).encode()).hexdigest()
-            for day, paths in self.files.items()
-        }
+        return {own: stamp for path, *stamp in facts if (own := paths.get(_without_store(path)))}
+
+    def versions(self) -> dict[Day, str]:
+        """A digest of the paths, sizes and times of each day's files."""
+        stamps = self.stamps()
+        return {day: digest([(path, stamps.get(path)) for path in paths]) for day, paths in self.files.items()}
 
     def read(self, days: Iterable[Day]) -> DataFrame:
         spark, paths = self._rows.sparkSession, [path for day in days for path in self.files.get(day, ())]
         if not paths:
             return small_frame(spark, [], self._rows.schema.toDDL())
-        stored = spark.read.schema(self._stored).option("recursiveFileLookup", True).parquet(*_literally(paths))
+        stored = spark.read.schema(self._stored).option("recursiveFileLookup", True).parquet(*literally(paths))
         day = F.regexp_extract("_metadata.file_path", _DAY_IN_PATH, 1).try_cast("date")
         dated = stored.withColumn("event_date", day)
         return (dated if self._shown is None else dated.where(self._shown)).select(self._rows.columns)
 
 
-def _literally(paths: Iterable[str]) -> list[str]:
+def digest(facts: list) -> str:
+    return hashlib.sha256(repr(facts).encode()).hexdigest()
+
+
+def _without_store(path: str) -> str:
+    """Spark spells the start of one path in several ways. The rest is no URI, so a ``#`` or ``?`` belongs to it."""
+    return re.sub(r"^[^/]*:(//[^/]*)?", "", path)
+
+
+def literally(paths: Iterable[str]) -> list[str]:
     """Spark reads a path as a pattern."""
     return [re.sub(r"[{}\[\]*?\\]", r"\\\g<0>", path) for path in paths]

@@ -7,6 +7,7 @@ than by its folder, and give it one writer at a time.
 """
 
 import re
+from collections import defaultdict
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass, replace
 from datetime import date
@@ -22,7 +23,7 @@ from farebox.schemas import DATE
 from farebox.session import settings
 from farebox.sources.files import Files
 from farebox.sources.layout import Clustering, Layout, balanced, packed
-from farebox.sources.snapshot import Snapshot
+from farebox.sources.snapshot import Snapshot, literally
 
 Partition = date | int | None
 
@@ -157,9 +158,14 @@ class Table:
 
     def partitions(self) -> list[Partition]:
         """The partition values that the catalog knows."""
-        parse = date.fromisoformat if self.schema[self.partition_by].dataType == DATE else int
-        values = (folder.partition("=")[2] for folder in self._registered())
-        return [None if value == NULL_PARTITION else parse(value) for value in values]
+        return list(map(self._partition_in, self._registered()))
+
+    def file_sizes(self) -> dict[Partition, list[int]]:
+        """The bytes of each file that readers find, by partition. Folders are listed, and no file is opened."""
+        sizes = defaultdict(list)
+        for path, (size, _) in self.snapshot().stamps().items():
+            sizes[self._partition_in(path.split("/")[-2])].append(size)
+        return dict(sizes)
 
     def partitions_of(self, rows: DataFrame) -> list[Partition]:
         """The partitions that ``rows`` belong to."""
@@ -205,7 +211,7 @@ class Table:
         for value in clear:
             self.files.make_folder(f"{folder}/{self.partition_by}={NULL_PARTITION if value is None else value}")
         if verify:
-            verify(self.spark.read.schema(self.schema).parquet(folder))
+            verify(self.spark.read.schema(self.schema).parquet(*literally([folder])))
         self.files.touch(f"{folder}/{_COMMITTED}")
         self._point_at([folder])
 
@@ -303,6 +309,11 @@ class Table:
     def _partition_folders(self, folder: str) -> list[str]:
         return [name for name in self.files.names(folder) if name.startswith(f"{self.partition_by}=")]
 
+    def _partition_in(self, folder_name: str) -> Partition:
+        parse = date.fromisoformat if self.schema[self.partition_by].dataType == DATE else int
+        value = folder_name.partition("=")[2]
+        return None if value == NULL_PARTITION else parse(value)
+
     def _newest_partitions(self, revisions: list[str]) -> dict[str, str]:
         return {name: folder for folder in revisions for name in self._partition_folders(folder)}
 

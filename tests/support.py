@@ -53,7 +53,7 @@ def write_table(path: Path, rows: Iterable[dict], schema: StructType) -> None:
 
 
 def local(uri: str) -> Path:
-    return Path(unquote(urlparse(uri).path))
+    return Path(unquote(urlparse(uri, allow_fragments=False).path))
 
 
 def on_disk(folder: str) -> list[dict]:
@@ -61,6 +61,13 @@ def on_disk(folder: str) -> list[dict]:
     return [row for path in local(folder).rglob("*.parquet") for row in pq.ParquetFile(path).read().to_pylist()]
 
 
+def make_unreadable(folder: str, spared: str) -> None:
+    """Spoil the checksums that Hadoop keeps of local Parquet files, unless their path holds ``spared``."""
+    for checksum in local(folder).rglob(".*.parquet.crc"):
+        if spared not in str(checksum):
+            checksum.write_bytes(checksum.read_bytes()[:8] + bytes(checksum.stat().st_size - 8))
+
+
 class Landing:
     """A folder that a stream watches and a test delivers files to."""
 

@@ -14,7 +14,7 @@ from farebox.sources.snapshot import Snapshot
 from farebox.sources.table import Table
 from farebox.streaming.ingest import Ingest
 from tests import odd_data
-from tests.support import assert_same_rows, elsewhere, frame, local, ride
+from tests.support import assert_same_rows, elsewhere, frame, local, make_unreadable, ride
 from tests.test_ingest import Log
 
 RIDE_ROWS = odd_data.with_dates(odd_data.rides(300, seed=3))
@@ -41,10 +41,7 @@ def assert_current(totals: DayTotals) -> None:
 def test_after_a_restart_a_late_ride_opens_no_file_of_another_day(spark, totals, database):
     totals.rides.append(frame(spark, [LATE]))
     expected, kept = dashboard.cards(totals.rides.read()).collect(), set(totals.cards().inputFiles())
-    # Hadoop compares a local file with its checksum file when it reads it, so these days can't be read any more.
-    for checksum in local(totals.rides.location).rglob(".*.parquet.crc"):
-        if str(LEAP_DAY) not in str(checksum):
-            checksum.write_bytes(checksum.read_bytes()[:8] + bytes(checksum.stat().st_size - 8))
+    make_unreadable(totals.rides.location, spared=str(LEAP_DAY))
     with pytest.raises(Exception, match="FAILED_READ_FILE"):
         totals.rides.read().collect()
 
@@ -67,7 +64,7 @@ def test_rewritten_emptied_and_dropped_days_are_noticed(spark, totals):
 
 
 def test_a_file_that_another_tool_rewrote_in_place_is_noticed(spark, tmp_path):
-    totals = filled(Database(spark, "edited_in_place", str(tmp_path / "100% [odd] folder")))
+    totals = filled(Database(spark, "edited_in_place", str(tmp_path / "100% [odd] folder #2")))
     (path,) = (local(totals.rides.location) / f"event_date={LEAP_DAY}").glob("*.parquet")
     pq.write_table(pq.ParquetFile(path).read()[:1], path)
     path.with_name(f".{path.name}.crc").unlink()
