@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 from farebox import jobs, schemas
 from farebox.domain import COMMIT_SECONDS, DISORDER_SECONDS, LOG_PARTITIONS, REFRESH_SECONDS, STALL_SECONDS
 from farebox.operators import dashboard, erasure, lookups, maintenance, messages, upkeep
-from farebox.operators.day_totals import DayTotals, day_totals_of
+from farebox.operators.day_totals import DayTotals, day_totals_of, month_totals_of
 from farebox.operators.lag import lag_now
 from farebox.plans import all_plans
 from farebox.session import build_session
@@ -84,7 +84,8 @@ def _compact_past_days(live: LiveTable) -> None:
 
 def _open_all(database: Database, rides: str) -> list[Table | LiveTable]:
     """Whichever of the tables that the commands write are there."""
-    specs = [RIDES_TABLE.named(rides), quarantine_of(rides), repairs_of(rides), day_totals_of(rides)]
+    specs = [RIDES_TABLE.named(rides), quarantine_of(rides), repairs_of(rides)]
+    specs += [day_totals_of(rides), month_totals_of(rides)]
     specs += [erasure.RETAINED_LOG, REFRESHED_CARDS, maintenance.EVENTS_WITHOUT_ID, PACED_MINUTES, OPEN_MINUTES]
     specs += [spec for _, *kept in _LIVE_RESULTS.values() for spec in kept]
     tables = [database.open(spec) for spec in specs if database.has(spec)]
@@ -103,9 +104,9 @@ def _log(spark: SparkSession, args: Arguments) -> MessageLog:
     return FolderLog(spark, args.log, args.partitions, args.max_bytes_per_batch)
 
 
-def _day_totals(database: Database, args: Arguments) -> Table | None:
+def _day_totals(rides: Table | LiveTable, database: Database, args: Arguments) -> DayTotals | None:
     """Changed days are found by their Parquet files."""
-    return database.table(day_totals_of(args.table)) if database.format == PARQUET else None
+    return DayTotals.beside(rides, database, args.table) if database.format == PARQUET else None
 
 
 def _run(args: Arguments) -> Run:
@@ -149,7 +150,7 @@ def ingest(spark: SparkSession, args: Arguments) -> None:
             # No other process can tell an in-memory catalog of its maintenance.
             if isinstance(rides, LiveTable) and spark.conf.get("spark.sql.catalogImplementation") == "in-memory":
                 chores.append((args.dashboard, rides.catch_up))
-            shown, day_totals = database.table(REFRESHED_CARDS), _day_totals(database, args)
+            shown, day_totals = database.table(REFRESHED_CARDS), _day_totals(rides, database, args)
             chores.append((args.dashboard, FreshnessWatch(log, running, rides, shown, totals=day_totals).refresh))
         running.attend(chores)
         running.wait()
@@ -209,8 +210,7 @@ def describe(spark: SparkSession, args: Arguments) -> DataFrame:
 def cards(spark: SparkSession, args: Arguments) -> DataFrame:
     """Compute the six dashboard cards from the rides table."""
     rides = _existing(spark, args)
-    if stored := args.changed_days and _day_totals(_database(spark, args), args):
-        day_totals = DayTotals(rides, stored)
+    if day_totals := args.changed_days and _day_totals(rides, _database(spark, args), args):
         day_totals.refresh()
         return day_totals.cards().orderBy("card", "label")
     return dashboard.refresh(spark, rides.name).orderBy("card", "label")

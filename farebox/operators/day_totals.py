@@ -3,80 +3,122 @@
 A day's partition holds its counts and sums by status, by minute and by driver, and a digest of the files that
 they came from. No writer has to announce anything: a day whose files have another digest is summed again from
 scratch, and so appends, rewrites and erasures are all handled alike.
+
+Over the years those totals grow to a row for every driver and day. So past months are summed once more, each with a
+digest of its days' digests. A month stands in for its days only while that digest fits, so the two tables need no
+common commit.
 """
 
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import UTC, date, datetime, timedelta
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farebox.functions.clock import CALENDAR_UNITS, from_micros
+from farebox.functions.clock import CALENDAR_UNITS, from_micros, time_bucket
 from farebox.operators.dashboard import card_totals, cards_from_totals
 from farebox.operators.summarize import Key, Measure, summarize
 from farebox.schemas import DATE, DOUBLE, LONG, TEXT, columns
 from farebox.session import small_frame
-from farebox.sources.catalog import RIDES_TABLE
+from farebox.sources.catalog import RIDES_TABLE, Database
 from farebox.sources.live_table import LiveTable
-from farebox.sources.snapshot import Day
+from farebox.sources.snapshot import Day, digest
 from farebox.sources.table import Table, TableSpec
 
 logger = logging.getLogger(__name__)
 
+# A month is summed when it has been over for this long, and so its late rides have mostly come.
+MONTH_GRACE = timedelta(days=7)
+
 _FILES = "files"
-_KEYS = columns(dimension=TEXT, status=TEXT, minute=LONG, driver_id=TEXT, version=TEXT)
+_KEYS = columns(dimension=TEXT, status=TEXT, minute=LONG, driver_id=TEXT)
 _TOTALS = columns(rides=LONG, fare_sum=DOUBLE, fares=LONG, distance_sum=DOUBLE, distances=LONG)
+_STORED = columns(columns(_KEYS, version=TEXT), _TOTALS, event_date=DATE)
+_WHOLE_MONTHS = ("month", "quarter", "year")
 
 # For each column that is totalled, where its sum and its number of values are.
 _SUMMED = {"fare_usd": ("fare_sum", "fares"), "distance_km": ("distance_sum", "distances")}
 
 
 def day_totals_of(table: str = RIDES_TABLE.name) -> TableSpec:
-    return TableSpec(f"{table}_day_totals", columns(_KEYS, _TOTALS, event_date=DATE), "event_date")
+    return TableSpec(f"{table}_day_totals", _STORED, "event_date")
+
+
+def month_totals_of(table: str = RIDES_TABLE.name) -> TableSpec:
+    """Here ``event_date`` is the first day of a month."""
+    return TableSpec(f"{table}_month_totals", _STORED, "event_date")
 
 
 @dataclass(frozen=True)
 class DayTotals:
     rides: Table | LiveTable
     totals: Table
+    months: Table | None = None
+
+    @classmethod
+    def beside(cls, rides: Table | LiveTable, database: Database, table: str = RIDES_TABLE.name) -> "DayTotals":
+        """Day and month totals in tables named after the rides' ``table``, which are created if they are absent."""
+        return cls(rides, database.table(day_totals_of(table)), database.table(month_totals_of(table)))
 
-    def refresh(self) -> list[Day]:
+    def refresh(self, today: date | None = None) -> list[Day]:
         """Bring the totals to one snapshot of the rides, and return the days from which rides were read.
 
         A day's totals and digest are replaced together, so a stopped or repeated refresh counts nothing twice.
+        Which months are past goes by the current UTC date, unless a replay says which day it stands for.
         """
         totals, snapshot = self.totals.create(), self.rides.snapshot()
         versions = snapshot.versions()
-        known = dict(totals.read().where(F.col("dimension") == _FILES).select("event_date", "version").collect())
-        changed = {day: version for day, version in versions.items() if known.get(day) != version}
-        dropped = known.keys() - versions.keys()
-        if not changed and not dropped:
+        changed, dropped = _differences(totals, versions)
+        if changed or dropped:
+            _store(totals, card_totals(snapshot.read(changed), within=["event_date"]), changed, dropped)
+            logger.info("Summed %d of the %d days of %s.", len(changed), len(versions), self.rides.name)
+        if self.months:
+            self._sum_months(versions, before=_month_of((today or datetime.now(UTC).date()) - MONTH_GRACE))
+        if not changed:
             return []
-
-        digests = small_frame(totals.spark, changed.items(), "event_date date, version string")
-        summed = card_totals(snapshot.read(changed), within=["event_date"])
-        totals.replace(summed.unionByName(digests.withColumn("dimension", F.lit(_FILES)), True), clear=dropped)
-        logger.info("Summed %d of the %d days of %s.", len(changed), len(versions), self.rides.name)
         return totals.partitions_of(totals.read_partitions(changed).where(F.col("dimension") == "status"))
 
     def cards(self) -> DataFrame:
         """The six dashboard cards as of the last refresh."""
-        return cards_from_totals(self.totals.read().where(F.col("dimension") != _FILES))
+        return cards_from_totals(self._fewest_rows().where(F.col("dimension") != _FILES))
 
     def summarize(self, measures: Sequence[Measure], keys: Sequence[Key] = (), **ranking) -> DataFrame:
         """:func:`farebox.operators.summarize.summarize` over the rides, from the totals wherever they suffice.
 
         They do for counts, fares and distances by ``event_date`` and at most one of status, driver and a bucket of
-        ``started_at`` of a minute or more. Such an answer is as of the last refresh. Any other reads the rides.
+        ``started_at`` of a minute or more. Such an answer is as of the last refresh, and comes from the months
+        unless it has to tell days apart. Any other reads the rides.
         """
         needed = {_dimension_for(key) for key in keys if key.column != "event_date"} or {"status"}
         if len(needed) > 1 or None in needed or any(measure.column not in (None, *_SUMMED) for measure in measures):
             return summarize(self.rides.read(), measures, keys, **ranking)
-        stored = self.totals.read().where(F.col("dimension") == needed.pop())
+        needs_days = any(key.column == "event_date" and key.unit not in _WHOLE_MONTHS for key in keys)
+        stored = (self.totals.read() if needs_days else self._fewest_rows()).where(F.col("dimension") == needed.pop())
         rolled_up = [_RolledUp(measure.name, measure.function, measure.column) for measure in measures]
         return summarize(stored.withColumn("started_at", from_micros("minute")), rolled_up, keys, **ranking)
 
+    def _sum_months(self, days: dict[Day, str], before: date) -> None:
+        months = self.months.create()
+        past = {month: version for month, version in _month_versions(days).items() if month < before}
+        changed, dropped = _differences(months, past)
+        if changed or dropped:
+            rows = self.totals.read_partitions(day for day in days if _month_of(day) in changed)
+            by_month = rows.withColumn("event_date", time_bucket("event_date", "month"))
+            groups = by_month.where(F.col("dimension") != _FILES).groupBy("event_date", *_KEYS.names)
+            _store(months, groups.agg(*(F.sum(name).alias(name) for name in _TOTALS.names)), changed, dropped)
+
+    def _fewest_rows(self) -> DataFrame:
+        """The totals of each month that still fits its days, and of all other days."""
+        if not self.months:
+            return self.totals.read()
+        days = _stored_versions(self.totals)
+        fitting = {month for month, _ in _month_versions(days).items() & _stored_versions(self.months).items()}
+        others = self.totals.read_partitions(day for day in days if _month_of(day) not in fitting)
+        return self.months.read_partitions(fitting).unionByName(others)
+
 
 class _RolledUp(Measure):
     """A measure of rides, computed from their totals."""
@@ -88,6 +130,30 @@ class _RolledUp(Measure):
         return F.sum(total) if self.function == "sum" else F.try_divide(F.sum(total), F.sum(count))
 
 
+def _month_of(day: Day) -> Day:
+    return day and day.replace(day=1)
+
+
+def _month_versions(days: dict[Day, str]) -> dict[date, str]:
+    months = groupby(sorted(filter(None, days)), _month_of)
+    return {month: digest([days[day] for day in own]) for month, own in months}
+
+
+def _stored_versions(totals: Table) -> dict[Day, str]:
+    return dict(totals.read().where(F.col("dimension") == _FILES).select("event_date", "version").collect())
+
+
+def _differences(totals: Table, versions: dict[Day, str]) -> tuple[dict[Day, str], set[Day]]:
+    """Those of the ``versions`` that aren't stored, and the stored partitions that have none any more."""
+    known = _stored_versions(totals)
+    return dict(versions.items() - known.items()), known.keys() - versions.keys()
+
+
+def _store(totals: Table, summed: DataFrame, versions: dict[Day, str], dropped: set[Day]) -> None:
+    digests = small_frame(totals.spark, versions.items(), "event_date date, version string")
+    totals.replace(summed.unionByName(digests.withColumn("dimension", F.lit(_FILES)), True), clear=dropped)
+
+
 def _dimension_for(key: Key) -> str | None:
     if key.column == "started_at":
         return "minute" if key.unit in ("minute", "hour", *CALENDAR_UNITS) else None

@@ -184,3 +184,17 @@ DRIVER_WEEKS_SQL = """
 SELECT date_trunc('week', event_date)::DATE AS week, driver_id, count(*) AS rides, sum(fare_usd) AS revenue,
        avg(fare_usd) AS avg_fare
 FROM rides GROUP BY ALL"""
+
+
+def driver_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each driver's monthly statement of rides, revenue and mean fare, answered from the stored month totals."""
+    database = Database.scratch(spark, "month_totals")
+    totals = DayTotals.beside(_clustered_rides(spark, data_dir, database), database)
+    totals.refresh()
+    return totals.summarize([RIDES, REVENUE, AVG_FARE], [Key("event_date", "month"), Key("driver_id")])
+
+
+DRIVER_MONTHS_SQL = """
+SELECT date_trunc('month', event_date)::DATE AS month, driver_id, count(*) AS rides, sum(fare_usd) AS revenue,
+       avg(fare_usd) AS avg_fare
+FROM rides GROUP BY ALL"""

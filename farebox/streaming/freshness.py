@@ -58,7 +58,7 @@ class FreshnessWatch:
     """Publishes the cards of the ``rides`` table to ``cards``, and measures how far they trail the ``log``.
 
     The log is checked as well as the ingest's commits, because an ingest that hangs commits nothing. A live table
-    knows its offset in every partition; any other table is compared with the log by time. With a table of day
+    knows its offset in every partition; any other table is compared with the log by time. With the rides' day
     ``totals``, a refresh reads only the days that changed.
     """
 
@@ -70,9 +70,9 @@ class FreshnessWatch:
         cards: Table,
         limit_seconds: float = FRESHNESS_SECONDS,
         overdue_share: float = 0.05,
-        totals: Table | None = None,
+        totals: DayTotals | None = None,
     ):
-        self._totals = totals and DayTotals(rides, totals)
+        self._totals = totals
         self._log, self._ingest, self._rides, self._cards = log, ingest, rides, cards
         self._limit, self._overdue_share = limit_seconds, overdue_share
         self._commits_shown = 0

@@ -1,12 +1,13 @@
 """A refresh reads the days that changed and no others, and still equals the cards over the whole table."""
 
+from dataclasses import replace
 from datetime import date
 
 import pyarrow.parquet as pq
 import pytest
 
 from farebox.operators import dashboard, erasure, maintenance, upkeep
-from farebox.operators.day_totals import DayTotals, day_totals_of
+from farebox.operators.day_totals import DayTotals, day_totals_of, month_totals_of
 from farebox.operators.summarize import AVG_FARE, REVENUE, RIDES, Key, Measure, summarize
 from farebox.sources.catalog import Database
 from farebox.sources.live_table import LiveTable
@@ -18,7 +19,7 @@ from tests.support import assert_same_rows, elsewhere, frame, local, make_unread
 from tests.test_ingest import Log
 
 RIDE_ROWS = odd_data.with_dates(odd_data.rides(300, seed=3))
-LEAP_DAY = date(2024, 2, 29)
+LEAP_DAY, FEBRUARY = date(2024, 2, 29), date(2024, 2, 1)
 LATE = ride(started_at="2024-02-29 12:00", driver_id="late", passenger_id="late", fare_usd=1e7)
 
 
@@ -124,3 +125,53 @@ def test_a_card_is_answered_from_the_totals_wherever_they_suffice(totals):
         answer = totals.summarize(own, keys, **ranking)
         assert all(("day_totals/" in path) == from_totals for path in answer.inputFiles())
         assert_same_rows(answer, summarize(totals.rides.read(), own, keys, **ranking))
+
+
+@pytest.fixture
+def with_months(totals, database) -> DayTotals:
+    return replace(totals, months=database.table(month_totals_of()))
+
+
+def partitions_behind(answer, tier: str) -> set[str]:
+    return {local(path).parent.name.partition("=")[2] for path in answer.inputFiles() if f"{tier}_totals/" in path}
+
+
+def test_past_months_stand_in_for_their_days(spark, with_months):
+    with_months.rides.append(frame(spark, [LATE, {**LATE, **ride(started_at="2024-02-01 00:00")}]))
+    with_months.refresh(today=date(2024, 3, 7))
+    assert FEBRUARY not in with_months.months.partitions()
+    assert with_months.refresh(today=date(2024, 3, 8)) == []
+    assert with_months.months.read().where("driver_id = 'late'").select("rides", "fare_sum").collect() == [(2, 2e7)]
+
+    cards = with_months.cards()
+    assert max(partitions_behind(cards, "month")) == str(FEBRUARY) and min(partitions_behind(cards, "day")) > "2024-03"
+    assert_same_rows(cards, dashboard.cards(with_months.rides.read()))
+    for unit, from_months in (("quarter", True), ("week", False), (None, False)):
+        question = [RIDES, AVG_FARE], [Key("event_date", unit), Key("driver_id")]
+        answer = with_months.summarize(*question)
+        assert bool(partitions_behind(answer, "month")) == from_months
+        assert_same_rows(answer, summarize(with_months.rides.read(), *question))
+
+
+def test_a_month_that_missed_a_late_ride_is_passed_over_and_then_summed_alone(spark, totals, with_months):
+    with_months.refresh()
+    before = set(with_months.months.read().inputFiles())
+    totals.rides.append(frame(spark, [LATE]))
+    totals.refresh()
+    assert str(LEAP_DAY) in partitions_behind(with_months.cards(), "day")
+    assert_current(with_months)
+
+    assert with_months.refresh() == []
+    replaced = before ^ set(with_months.months.read().inputFiles())
+    assert {local(path).parent.name for path in replaced} == {f"event_date={FEBRUARY}"}
+    assert str(LEAP_DAY) not in partitions_behind(with_months.cards(), "day")
+    assert_current(with_months)
+
+
+def test_a_month_whose_days_are_all_emptied_is_emptied_too(spark, with_months):
+    with_months.refresh()
+    assert not with_months.months.read_partitions([FEBRUARY]).isEmpty()
+    maintenance.reload_days(with_months.rides, frame(spark, []), FEBRUARY, LEAP_DAY)
+    with_months.refresh()
+    assert with_months.months.read_partitions([FEBRUARY]).isEmpty()
+    assert_current(with_months)
