@@ -1,6 +1,6 @@
 """Saved cards: questions that users keep in a table of their own, checked and then answered together."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +18,7 @@ TIME_UNITS = ("minute", "hour", "day", "month")
 
 # Values are ranked at this many decimals, so that the last digits of a sum never decide.
 _RANK_PLACES = 4
+_REAL = "real rows"
 
 
 @dataclass(frozen=True)
@@ -79,23 +80,25 @@ def run_cards(cards: DataFrame, table: DataFrame) -> CardRun:
 
 def _totals(table: DataFrame, measures: list[Measure], keys: dict[str, Key], overall: bool) -> DataFrame:
     """Every measure for every group of every key, as ``grouping, label`` and one column for each measure."""
-    aggregates = [measure.expression() for measure in measures]
-    # Unlike a grouping set, a plain aggregate has its one row even over an empty table.
+    # A grouping set has no row over an empty table, so the table gets a row of nulls that no measure counts.
+    nulls = table.sparkSession.range(1, numPartitions=1).drop("id")
+    table = table.withColumn(_REAL, F.lit(True)).unionByName(nulls, allowMissingColumns=True)
+    aggregates = [replace(measure, column=measure.column or _REAL).expression() for measure in measures]
     ungrouped = table.agg(F.lit("").alias("grouping"), F.lit(None).cast("string").alias("label"), *aggregates)
     if not keys:
         return ungrouped
 
-    grouping = F.coalesce(*(F.when(F.grouping(f"key {name}") == 0, name) for name in keys))
+    grouping = F.coalesce(*(F.when(F.grouping(f"key {name}") == 0, name) for name in keys), F.lit(""))
     label = F.coalesce(*(second_text(f"key {name}") if key.unit else f"key {name}" for name, key in keys.items()))
     key_columns = {f"key {name}": key.expression() for name, key in keys.items()}
-    grouped = (
+    return (
         table.withColumns(key_columns)
-        .groupingSets([[name] for name in key_columns], *key_columns)
-        .agg(grouping.alias("grouping"), *aggregates)
+        .groupingSets([[name] for name in key_columns] + ([[]] if overall else []), *key_columns)
+        .agg(grouping.alias("grouping"), *aggregates, F.count(_REAL).alias(_REAL))
+        .where((F.col(_REAL) > 0) | (F.col("grouping") == ""))
         .withColumn("label", label)
         .select(*ungrouped.columns)
     )
-    return grouped.union(ungrouped) if overall else grouped
 
 
 def _apply_limits(answers: DataFrame, largest_limit: int) -> DataFrame:

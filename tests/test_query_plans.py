@@ -62,6 +62,11 @@ def test_a_top_list_for_each_group_is_cut_before_its_shuffle(spark, name):
     assert re.search("WindowGroupLimit.*Partial", plan(spark, name))
 
 
+def test_all_saved_cards_share_one_scan_of_the_rides(spark):
+    scans = re.findall(r"FileScan parquet [\w.]*\[(.*?)\]", plan(spark, "saved_cards_run"))
+    assert len([scanned for scanned in scans if "card_id" not in scanned]) == 1
+
+
 def test_the_service_box_reaches_the_scan(spark):
     assert re.search(r"PushedFilters: \[[^]]*IsNotNull\(pickup_lat\)", plan(spark, "pickup_grid_demand"))
 
