@@ -13,11 +13,14 @@ from farebox.streaming.runner import DISK_STATE, DRAIN, Run, for_each_batch, las
 
 FIRST_ARRIVALS = TableSpec("first_arrivals", columns(columns(arrival_no=LONG), STORED_RIDE), "event_date")
 
+_ARRIVAL = ["ride_id", "arrival_no"]
+
 
 def store_first_arrivals(events: DataFrame, table: Table, run: Run = DRAIN) -> StreamingQuery:
     """Append the first event of each ride id, and every event without one, to a day-partitioned table.
 
-    Ids are remembered for good, in the state store, so a batch costs no scan of the table. This is an
+    Ids are remembered for good, in the state store, so a batch costs no scan of the table. The state has the number
+    of each id's first arrival and nothing else of the ride, so it is small and names no passenger. It is an
     aggregate rather than ``dropDuplicates``, which keeps an arbitrary event of a batch and sends every copy
     of a ride to one task.
 
@@ -26,17 +29,13 @@ def store_first_arrivals(events: DataFrame, table: Table, run: Run = DRAIN) -> S
     """
     # Within a batch the current time is fixed, and it stays so when the batch is redone.
     sightings = events.where(present("ride_id")).withColumn("batch_time", F.current_timestamp())
-    event, now = F.struct("arrival_no", *RIDE_FIELDS), F.max("batch_time")
-    rides = sightings.groupBy("ride_id").agg(
-        F.min_by(event, "arrival_no").alias("event"),
-        (F.min_by("batch_time", "arrival_no") == now).alias("is_new"),
-        (F.min("batch_time") < now).alias("was_seen"),
-    )
-    without_id = events.where(F.isnull("ride_id")).select("ride_id", event, F.lit(True), F.lit(False))
+    was_seen = (F.min("batch_time") < F.max("batch_time")).alias("was_seen")
+    firsts = sightings.groupBy("ride_id").agg(F.min("arrival_no").alias("arrival_no"), was_seen)
+    both = firsts.unionByName(events.select("arrival_no", *RIDE_FIELDS), allowMissingColumns=True)
     unfinished = last_begun_batch(table, run)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        with cached(with_event_date(batch.where("is_new").select("event.*", "was_seen"))) as new:
+        with cached(batch), cached(with_event_date(_first_events(batch))) as new:
             if batch_id == unfinished:
                 # The stopped attempt may have stored any part of this batch.
                 stored = table.create().read_partitions(table.partitions_of(new))
@@ -45,7 +44,15 @@ def store_first_arrivals(events: DataFrame, table: Table, run: Run = DRAIN) -> S
                 table.append(new.where("NOT was_seen"))
             _replace_rides(table, new.where("was_seen").drop("was_seen"))
 
-    return for_each_batch(table, rides.union(without_id), write, run, "update", DISK_STATE)
+    return for_each_batch(table, both, write, run, "update", DISK_STATE)
+
+
+def _first_events(batch: DataFrame) -> DataFrame:
+    """Of a batch's events, those without an id and those that the state's rows in the same batch name as first."""
+    firsts = batch.where(present("was_seen")).select(*_ARRIVAL, "was_seen")
+    events = batch.where(F.isnull("was_seen")).drop("was_seen")
+    without_id = events.where(F.isnull("ride_id")).withColumn("was_seen", F.lit(False))
+    return events.dropDuplicates(_ARRIVAL).join(firsts.hint("merge"), _ARRIVAL).unionByName(without_id)
 
 
 def _replace_rides(table: Table, earlier: DataFrame) -> None:

@@ -140,6 +140,17 @@ def test_first_arrivals_are_the_same_in_any_order_of_delivery(landing, database)
     assert_same_rows(table.read(), expected(live.STREAM_DEDUPE_RIDES_SQL))
 
 
+def test_the_state_of_first_arrivals_holds_ids_and_no_other_field_of_a_ride(spark, landing, database):
+    table = database.table(dedupe.FIRST_ARRIVALS)
+    first = ride(arrival_no=1, ride_id="a", passenger_id="someone", started_at="2024-03-10 08:00")
+    for events in ([first, first, {**first, "arrival_no": 2}], [first]):
+        landing.deliver(events)
+        finish(dedupe.store_first_arrivals(landing.stream(), table))
+        assert table.read().select("arrival_no", "passenger_id").collect() == [(1, "someone")]
+    (state,) = spark.read.load(DRAIN.checkpoint_for(table), "statestore").collect()
+    assert state.key.ride_id == "a" and "someone" not in str(state)
+
+
 def test_a_half_stored_batch_of_first_arrivals_is_completed(landing, database):
     table = database.table(dedupe.FIRST_ARRIVALS)
     landing.deliver(EVENTS)
