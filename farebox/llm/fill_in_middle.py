@@ -20,12 +20,15 @@ from farebox.llm.columns import SPACE, WORD, id_draws, or_empty, unused_name
 
 PLAIN, PSM, SPM = "plain", "psm", "spm"
 
-# What a text may be cut between. A unit has no capturing group, and its matches must cover any text.
+# What a text may be cut between. A unit is never empty and has no capturing group, and its matches must cover any text.
 WORDS = f"{SPACE}*{WORD}|{SPACE}+"
 LINES = r"[^\n]*\n|[^\n]+"
 CHARACTERS = r"(?s:.)"
 
 _CUTS = ("n_units", "prefix_end", "middle_end")
+# The library notes a way back for every repetition, and gives up at a gigabyte of such notes. An atomic group around
+# this many repetitions drops their notes and keeps their captures.
+_UNITS_AT_ONCE = 1000
 
 
 @dataclass(frozen=True)
@@ -58,7 +61,7 @@ def rearrange(
     rest are ``plain``: the output is the text and the two lengths are null. Equal cuts leave an empty middle.
 
     A null text is empty. It stays plain, as does a text that holds a sentinel. Bytes that aren't UTF-8 become
-    U+FFFD. A text of any length is matched whole, with about 200 bytes of memory for each unit. Every draw comes
+    U+FFFD. A text of any length is matched whole, with about 100 bytes of memory for each unit. Every draw comes
     from ``seed`` and ``doc_id``, which may be null, so repeated rows stay and are cut alike. An empty table stays
     empty, and nothing is shuffled.
     """
@@ -104,9 +107,9 @@ def restored(
 
 def _cuts(unit: str, text: Column, one_draw: Column, other_draw: Column) -> Column:
     """A text's number of units, and the characters up to the earlier and the later of the two drawn cuts."""
-    units = regex.compile(f"((?>{unit}))*")
-    if units.groups != 1:
-        raise ValueError("A unit must not capture groups of its own.")
+    units = regex.compile(f"(?>({unit}){{1,{_UNITS_AT_ONCE}}})*")
+    if units.groups != 1 or regex.fullmatch(unit, ""):
+        raise ValueError("A unit must not be empty, nor capture groups of its own.")
 
     def cut(text: str, *draws: int) -> tuple[int, int, int]:
         match = units.fullmatch(text)

@@ -47,6 +47,15 @@ def test_odd_texts_equal_brute_force_and_can_be_restored(spark, unit, percent, s
     assert_same_rows(result.select(*RESULT, restored()), expected)
 
 
+def test_a_text_of_fourteen_million_words_is_matched_whole(spark):
+    n_words = 14_000_000
+    huge = spark.range(1).select(F.col("id").alias("doc_id"), F.expr(f"repeat(' a', id + {n_words})").alias("text"))
+    digest = hashlib.sha256(b"42:0").hexdigest()
+    low, high = sorted(int(digest[at : at + 8], 16) % (n_words + 1) for at in (0, 8))
+    cuts = rearrange(huge, 100).select("n_units", "prefix_chars", "middle_chars").collect()
+    assert cuts == [(n_words, 2 * low, 2 * (high - low))]
+
+
 def test_other_sentinels_mark_and_restore_the_parts(spark):
     marks = Sentinels("<|pre|>", "<|suf|>", "<|mid|>")
     result = rearrange(numbered(spark, ["a <P> b c", "a <|mid|> b"]), 100, 0, sentinels=marks)
@@ -62,8 +71,9 @@ def test_sentinels_that_a_text_could_fake_are_refused(marks):
 
 
 def test_unfit_units_are_refused(spark):
-    with pytest.raises(ValueError, match="capture"):
-        rearrange(numbered(spark, ["a"]), unit="(a)")
+    for unit in ("(a)", "a*"):
+        with pytest.raises(ValueError, match="not be empty, nor capture"):
+            rearrange(numbered(spark, ["a"]), unit=unit)
     with pytest.raises(PythonException, match="cover"):
         rearrange(numbered(spark, ["a" * 100 + " b"]), unit="a+").collect()
 
