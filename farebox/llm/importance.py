@@ -33,6 +33,8 @@ MAX_BUCKETS = 1 << 22
 _SEPARATOR = re.compile(rb"[\x00-\x2F\x3A-\x60\x7B-\x7F]")
 _SENTINEL = b"\x00"
 _SLICE_BYTES = 1 << 20
+# Only a very long text fills more than one stretch.
+_STRETCH_BYTES = 2 * _SLICE_BYTES
 
 
 @dataclass(frozen=True)
@@ -47,21 +49,21 @@ class HashedNgrams:
             raise ValueError(f"Features need an order of at least 1, and 1 to {MAX_BUCKETS} buckets.")
 
     def of(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each length of n-gram in turn, the text and the bucket of every occurrence."""
-        contents = [text or b"" for text in texts.cast(pa.large_binary()).to_pylist()]
-        pieces = _SEPARATOR.split(_SENTINEL.join(contents).lower())
-        sizes = _sizes(pieces)
-        word_starts = offsets_of(sizes + 1)[:-1][sizes > 0]
-        owners = np.searchsorted(offsets_of(_sizes(contents) + len(_SENTINEL)), word_starts, "right") - 1
-
-        words = list(filter(None, pieces))
-        checksums = list(map(zlib.crc32, words))
-        for extra in range(self.order):
-            if extra:
-                spaced = map(zlib.crc32, [b" "] * len(checksums), checksums)
-                checksums = list(map(zlib.crc32, words[extra:], spaced))
-            within_one_text = owners[: len(checksums)] == owners[extra:]
-            yield owners[extra:][within_one_text], np.array(checksums, np.int64)[within_one_text] % self.buckets
+        """The text and the bucket of every occurrence: stretch by stretch, for each length of n-gram in turn."""
+        words, owners = [], np.zeros(0, np.int64)
+        for new_words, new_owners in _words(texts):
+            # An n-gram belongs to the stretch in which it ends.
+            carried = min(len(words), self.order - 1)
+            words = words[len(words) - carried :] + new_words
+            owners = np.concatenate([owners[len(owners) - carried :], new_owners])
+            checksums = list(map(zlib.crc32, words))
+            for extra in range(self.order):
+                if extra:
+                    spaced = map(zlib.crc32, [b" "] * len(checksums), checksums)
+                    checksums = list(map(zlib.crc32, words[extra:], spaced))
+                counted = owners[: len(checksums)] == owners[extra:]
+                counted[: max(carried - extra, 0)] = False
+                yield owners[extra:][counted], np.array(checksums, np.int64)[counted] % self.buckets
 
     def counts(self, corpus: DataFrame) -> list[int]:
         """How many features of all the texts fall in each bucket. A task sends one row for each bucket at most."""
@@ -97,8 +99,9 @@ def fit_importance(raw: DataFrame, target: DataFrame, features: HashedNgrams = H
 def weigh(documents: DataFrame, model: Importance) -> DataFrame:
     """Add ``n_words``, ``n_features`` and ``weight``: the mean gain of the features of ``text``, rounded down.
 
-    A null, empty or wordless text has 0 of each. A text of any length is read whole. Each row is weighed alone, so
-    repeated rows stay, an empty table stays empty, and nothing is shuffled.
+    A null, empty or wordless text has 0 of each. A text of any length is read whole, with the words of only about
+    2 MB in memory at a time. Each row is weighed alone, so repeated rows stay, an empty table stays empty, and
+    nothing is shuffled.
     """
 
     def weights(texts: pa.Array) -> pa.Array:
@@ -106,8 +109,8 @@ def weigh(documents: DataFrame, model: Importance) -> DataFrame:
         for owners, buckets in model.features.of(texts):
             counts.append(np.bincount(owners, minlength=len(texts)))
             gained += np.bincount(owners, model.gains[buckets], len(texts)).astype(np.int64)
-        n_features = sum(counts)
-        return pa.StructArray.from_arrays([counts[0], n_features, gained // np.maximum(n_features, 1)], names)
+        n_words, n_features = sum(counts[:: model.features.order]), sum(counts)
+        return pa.StructArray.from_arrays([n_words, n_features, gained // np.maximum(n_features, 1)], names)
 
     names = ["n_words", "n_features", "weight"]
     weighed = text_function(weights, ", ".join(f"{name} long" for name in names), _SLICE_BYTES)
@@ -145,6 +148,20 @@ def resample(weighed: DataFrame, percent: int, min_words: int = 20, seed: int =
     return placed.select(F.col("row").withField("rank", rank).alias("row")).select("row.*")
 
 
+def _words(texts: pa.Array) -> Iterator[tuple[list[bytes], np.ndarray]]:
+    """The words of the joined texts and the text of each, in stretches that end between two words; at least one."""
+    contents = [text or b"" for text in texts.cast(pa.large_binary()).to_pylist()]
+    joined, text_starts, start = _SENTINEL.join(contents).lower(), offsets_of(_sizes(contents) + len(_SENTINEL)), 0
+    while start <= len(joined):
+        pause = _SEPARATOR.search(joined, start + _STRETCH_BYTES)
+        end = pause.start() if pause else len(joined)
+        pieces = _SEPARATOR.split(joined[start:end])
+        sizes = _sizes(pieces)
+        word_starts = start + offsets_of(sizes + 1)[:-1][sizes > 0]
+        yield list(filter(None, pieces)), np.searchsorted(text_starts, word_starts, "right") - 1
+        start = end + 1
+
+
 def _gumbel(seed: int) -> Column:
     (draw,) = id_draws(seed, "doc_id", 1)
     return F.floor(-SCALE * F.ln(-F.ln((draw + 0.5) / 2.0**32)))

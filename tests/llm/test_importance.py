@@ -4,6 +4,7 @@ import hashlib
 import math
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -74,6 +75,33 @@ def test_no_feature_reaches_from_one_text_into_the_next():
     assert sorted(found) == sorted((n, bucket) for n, text in enumerate(texts) for bucket in plain_features(text, 3)[1])
 
 
+@pytest.mark.parametrize("stretch_bytes", [0, 1, 4, 30])
+@pytest.mark.parametrize("order", [1, 2, 4])
+def test_each_feature_counts_once_wherever_the_stretches_end(monkeypatch, order, stretch_bytes):
+    monkeypatch.setattr("farebox.llm.importance._STRETCH_BYTES", stretch_bytes)
+    chance = random.Random(order)
+    texts = [None, *("".join(chance.choices("aBé   \x00", k=chance.choice([0, 1, 5, 90]))) for _ in range(60))]
+    found = [pair for owners, buckets in HashedNgrams(order).of(pa.array(texts)) for pair in zip(owners, buckets)]
+    expected = [(n, bucket) for n, text in enumerate(texts) for bucket in plain_features(text, order)[1]]
+    assert sorted(found) == sorted(expected)
+
+
+def test_a_text_of_several_stretches_equals_brute_force(spark):
+    documents = [(1, "short one"), (2, f"{prose(random.Random(4), 999)} " * 800)]
+    assert_same_rows(drawn(spark, documents, ["short"], 100), brute_force(documents, ["short"], 100))
+
+
+def test_the_words_of_a_very_long_text_are_never_all_in_memory(monkeypatch):
+    monkeypatch.setattr("farebox.llm.importance._STRETCH_BYTES", 10_000)
+    texts = pa.array(["word " * 200_000])
+    tracemalloc.start()
+    try:
+        assert sum(len(buckets) for _, buckets in HashedNgrams().of(texts)) == 399_999
+        assert tracemalloc.get_traced_memory()[1] < 3 * texts.nbytes
+    finally:
+        tracemalloc.stop()
+
+
 def test_a_tie_at_the_cut_goes_to_the_smaller_id(spark):
     rows = table(spark, [(n, 30, 0) for n in [None, *range(9)]], "doc_id long, n_words long, weight long")
     level = resample(rows, 0).withColumn("weight", -F.col("score"))
