@@ -20,11 +20,14 @@ import uuid
 import zlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import chain
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
 from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -54,6 +57,14 @@ class DamagedFile(ValueError):
     """A token file isn't as it was written."""
 
 
+class _Header(NamedTuple):
+    n_documents: int
+    n_tokens: int
+    n_bytes: int
+    checksum: int
+    body_at: int
+
+
 @dataclass(frozen=True)
 class Block:
     """Consecutive documents: the tokens of ``doc_ids[n]`` are ``tokens[offsets[n]:offsets[n + 1]]``."""
@@ -72,6 +83,8 @@ class Block:
     def from_bytes(cls, body: bytes, n_documents: int, n_tokens: int, id_of: np.ndarray) -> "Block":
         starts = offsets_of([n_documents * kind.itemsize for kind in _DOCUMENT_FIELDS])
         ids, counts, nulls = (np.frombuffer(body, kind, n_documents, at) for kind, at in zip(_DOCUMENT_FIELDS, starts))
+        if counts.sum() != n_tokens:
+            raise ValueError(f"These documents don't have {n_tokens} tokens.")
         ranks = stream_vbyte.decode(memoryview(body)[starts[-1] :], n_tokens)
         return cls(pa.array(ids, mask=nulls), offsets_of(counts), id_of.take(ranks))
 
@@ -87,18 +100,34 @@ class TokenFolder:
 
     def blocks(self, file: str) -> Iterator[Block]:
         """The documents of one token file, a block at a time."""
-        system, folder = self._open()
-        with system.open_input_stream(f"{folder}/{RANKS}") as ranks:
-            id_of = np.frombuffer(ranks.read(), UINT32)
-        with system.open_input_stream(f"{folder}/{file}") as stream:
-            while header := stream.read(_HEADER_BYTES):
-                if len(header) < _HEADER_BYTES or not header.startswith(_MAGIC):
-                    raise DamagedFile(f"{file} has a block without a header.")
-                _, n_documents, n_tokens, n_bytes, checksum = struct.unpack(_HEADER, header)
-                body = stream.read(n_bytes)
-                if zlib.crc32(body) != checksum:
-                    raise DamagedFile(f"{file} has a block that doesn't match its checksum.")
-                yield Block.from_bytes(body, n_documents, n_tokens, id_of)
+        with self._input(file) as source:
+            for header in _headers(source, file):
+                yield self._block(source, file, header)
+
+    @property
+    def n_tokens(self) -> int:
+        return int(self._index[1][-1])
+
+    def tokens(self, start: int, stop: int) -> np.ndarray:
+        """The corpus's token ids from position ``start`` up to but not at ``stop``, across documents and files.
+
+        Only the blocks that hold them are decoded, so a training loop can take its sequences in any order, and
+        resume anywhere. A file's block headers are read when it is first needed, and kept.
+        """
+        if not 0 <= start <= stop <= self.n_tokens:
+            raise IndexError(f"A corpus of {self.n_tokens} tokens has none from {start} to {stop}.")
+        (files, file_offsets), parts = self._index, [np.zeros(0, UINT32)]
+        for number, in_file in _overlaps(file_offsets, slice(start, stop)):
+            with self._input(file := files[number]) as source:
+                if file not in self._known_headers:
+                    self._known_headers[file] = list(_headers(source, file))
+                headers = self._known_headers[file]
+                block_offsets = offsets_of([header.n_tokens for header in headers])
+                if block_offsets[-1] != file_offsets[number + 1] - file_offsets[number]:
+                    raise DamagedFile(f"{file} doesn't hold the tokens that the index lists.")
+                for place, in_block in _overlaps(block_offsets, in_file):
+                    parts.append(self._block(source, file, headers[place]).tokens[in_block])
+        return np.concatenate(parts)
 
     def write(self, file: str, chunks: Iterable[bytes]) -> int:
         """Write a file under a hidden name and then give it its own, so that a task may run twice. Returns its size."""
@@ -109,6 +138,35 @@ class TokenFolder:
         system.move(hidden, f"{folder}/{file}")
         return size
 
+    @cached_property
+    def _id_of(self) -> np.ndarray:
+        with self._input(RANKS) as ranks:
+            return np.frombuffer(ranks.read(), UINT32)
+
+    @cached_property
+    def _index(self) -> tuple[list[str], np.ndarray]:
+        """The token files in order, and the positions at which they start and end."""
+        system, folder = self._open()
+        index = pq.read_table(f"{folder}/{INDEX}", columns=["file", "n_tokens"], filesystem=system).sort_by("file")
+        return index["file"].to_pylist(), offsets_of(index["n_tokens"].to_numpy())
+
+    @cached_property
+    def _known_headers(self) -> dict[str, list[_Header]]:
+        return {}
+
+    def _block(self, source: pa.NativeFile, file: str, header: _Header) -> Block:
+        body = source.read_at(header.n_bytes, header.body_at)
+        if zlib.crc32(body) != header.checksum:
+            raise DamagedFile(f"{file} has a block that doesn't match its checksum.")
+        try:
+            return Block.from_bytes(body, header.n_documents, header.n_tokens, self._id_of)
+        except ValueError as error:
+            raise DamagedFile(f"{file} has a block that doesn't match its header.") from error
+
+    def _input(self, file: str) -> pa.NativeFile:
+        system, folder = self._open()
+        return system.open_input_file(f"{folder}/{file}")
+
     def _open(self) -> tuple[FileSystem, str]:
         return FileSystem.from_uri(self.location.removeprefix("file:"))
 
@@ -193,6 +251,27 @@ def read_token_files(spark: SparkSession, folder: str, packed: bool = False) ->
     return index.repartition(max(index.count(), 1)).mapInArrow(decode, schema)
 
 
+def _headers(source: pa.NativeFile, file: str) -> Iterator[_Header]:
+    """Step from block to block without reading their bodies. No checksum covers a header, so its sizes are tested."""
+    at, size = 0, source.size()
+    while at < size:
+        stored = source.read_at(_HEADER_BYTES, at)
+        if len(stored) < _HEADER_BYTES or not stored.startswith(_MAGIC):
+            raise DamagedFile(f"{file} has a block without a header.")
+        header = _Header(*struct.unpack(_HEADER, stored)[1:], at + _HEADER_BYTES)
+        at = header.body_at + header.n_bytes
+        if at > size or header.n_tokens > header.n_bytes:
+            raise DamagedFile(f"{file} has a block that is shorter than its header says.")
+        yield header
+
+
+def _overlaps(offsets: np.ndarray, wanted: slice) -> Iterator[tuple[int, slice]]:
+    """Each of the runs between ``offsets`` that the ``wanted`` positions reach into, and their places within it."""
+    for run in range(np.searchsorted(offsets, wanted.start, "right") - 1, np.searchsorted(offsets, wanted.stop)):
+        low, high = offsets[run : run + 2]
+        yield run, slice(max(wanted.start, low) - low, min(wanted.stop, high) - low)
+
+
 def _encoded(documents: DataFrame, encoder: BatchEncoder, end_id: int, width: np.dtype) -> DataFrame:
     """Each document's ``ids`` as integers of that width. ``content`` and ``copy`` order the rows of one id."""
 

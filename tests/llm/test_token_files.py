@@ -4,7 +4,7 @@ import random
 import struct
 import zlib
 from collections import Counter
-from itertools import accumulate, pairwise
+from itertools import accumulate, pairwise, product
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from farebox.llm import plans, stream_vbyte
-from farebox.llm.token_files import RANKS, TokenFolder, read_token_files, write_token_files
+from farebox.llm.token_files import RANKS, DamagedFile, TokenFolder, read_token_files, write_token_files
 from farebox.llm.token_ids import BatchEncoder
 from tests.llm.support import numbered, prose, table, tokenizer_path
 from tests.support import assert_same_rows, connect, data_dir
@@ -117,6 +117,34 @@ def test_a_damaged_file_fails_the_read(spark, tmp_path, damage):
         read_token_files(spark, str(tmp_path)).collect()
 
 
+def test_no_flipped_bit_of_a_token_file_goes_unnoticed(spark, tmp_path):
+    (entry,) = write(numbered(spark, ["some text", None, "and some more words"]), tmp_path).collect()
+    whole = (tmp_path / entry.file).read_bytes()
+    for at, bit in product(range(len(whole)), range(8)):
+        (tmp_path / entry.file).write_bytes(whole[:at] + bytes([whole[at] ^ 1 << bit]) + whole[at + 1 :])
+        with pytest.raises(DamagedFile):
+            list(TokenFolder(str(tmp_path)).blocks(entry.file))
+        with pytest.raises(DamagedFile):
+            TokenFolder(str(tmp_path)).tokens(0, 1)
+
+
+def test_any_range_of_positions_is_read_from_its_own_blocks_alone(spark, tmp_path, monkeypatch):
+    texts, chance, decoded = odd_texts(300), random.Random(8), []
+    index = write(numbered(spark, texts), tmp_path, tokens_per_file=600, tokens_per_block=100).collect()
+    ids, corpus = [token for own in library_ids(texts) for token in (*own, 0)], TokenFolder(str(tmp_path))
+    edges = [len(ids), *(entry.start for entry in index), *chance.sample(range(len(ids)), 20)]
+    assert len(index) > 3 and corpus.n_tokens == len(ids)
+    for start, stop in map(sorted, product(edges, edges)):
+        assert corpus.tokens(start, stop).tolist() == ids[start:stop]
+
+    decode = stream_vbyte.decode
+    monkeypatch.setattr(stream_vbyte, "decode", lambda *given: decoded.append(given) or decode(*given))
+    assert [corpus.tokens(at, at + 1)[0] for at in range(len(ids))] == ids and len(decoded) == len(ids)
+    for outside in ((-1, 0), (2, 1), (0, len(ids) + 1)):
+        with pytest.raises(IndexError):
+            corpus.tokens(*outside)
+
+
 def test_a_task_that_dies_after_writing_its_file_leaves_each_document_once(spark, tmp_path, monkeypatch):
     class Flaky(TokenFolder):
         def write(self, file, chunks):
@@ -133,5 +161,6 @@ def test_a_task_that_dies_after_writing_its_file_leaves_each_document_once(spark
 def test_an_empty_table_gives_an_empty_corpus_that_is_not_overwritten(spark, tmp_path):
     assert write(numbered(spark, []), tmp_path).collect() == []
     assert read_token_files(spark, str(tmp_path)).collect() == []
+    assert TokenFolder(str(tmp_path)).tokens(0, 0).tolist() == []
     with pytest.raises(FileExistsError):
         write(numbered(spark, ["a"]), tmp_path)
