Shuffle fewer copies of each cell in shareable_rides

Symptom: shareable_rides wrote and read 502 MB of shuffle for 54 MB of rides.
Evidence: The search for nearby cells copied each cell to the blocks on both sides of five axes and joined those with all cells: 4.89 million rows, 372 MB.
Fix: Copy a cell only to the blocks it reaches upwards, leave out the indexes that follow from its bounds, and pair the cells of a block with a window over that one shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 625 -> 472 s, shuffle 5.91 -> 2.33 GB, spill 0.00 -> 0.00 GB, read 1.04 -> 1.04 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 201 -> 235 MB; at 6 GB of input CPU 2360 -> 1911 s, shuffle 35.61 -> 14.36 GB, spill 0.00 -> 0.00 GB, read 6.25 -> 6.25 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 411 -> 336 MB; with hot keys, at 1 GB of input CPU 568 -> 517 s, shuffle 5.83 -> 2.31 GB, spill 0.00 -> 0.00 GB, read 1.04 -> 1.04 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 201 -> 235 MB.

@@ -17,7 +17,7 @@ import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farebox.domain import KM_PER_DEGREE
@@ -51,6 +51,11 @@ class _Reach:
         side = self.micros if axis == "time" else self.km / KM_PER_DEGREE / math.sqrt(2) / _SLACK
         return F.floor(position / side)
 
+    def cell(self, event_date: str, position: Callable[[str], Column]) -> Column:
+        """The cell that holds a point, given its position along each axis."""
+        indexes = (self.cell_index(axis, position(axis)).alias(axis) for axis in _AXES)
+        return F.struct(F.col(event_date).alias("event_date"), *indexes)
+
     def covers(self, gap: Callable[[str], Column]) -> Column:
         """Whether something is within reach, given its distance along each axis."""
         pickups, dropoffs = (planar_km(gap(f"{end}_lat"), gap(f"{end}_lon")) for end in ("pickup", "dropoff"))
@@ -71,7 +76,7 @@ def shareable_rides(
     candidates = (
         rides.where(present("passenger_id", "started_at") & route_in_service_box())
         .withColumns({"passenger": F.xxhash64("passenger_id"), "time": micros("started_at")})
-        .withColumn("cell", F.struct("event_date", *(reach.cell_index(a, F.col(a)).alias(a) for a in _AXES)))
+        .withColumn("cell", reach.cell("event_date", F.col))
     )
     # Copies of a trip are compared once, so they need no shards. A rough count of the rest will do.
     distinct_trips = F.approx_count_distinct(F.xxhash64("passenger", *_AXES), rsd=0.3)
@@ -100,19 +105,39 @@ def _amounts() -> list[Column]:
     return [F.count("*").alias("rides"), F.sum("distance_km").alias("km")]
 
 
-def _search_nearby_cells(cells: DataFrame, reach: _Reach) -> DataFrame:
-    """Each one-passenger cell that has ``neighbours`` which may hold a partner; ``settled`` if one surely does."""
+def _pairs_in_blocks(cells: DataFrame, reach: _Reach) -> DataFrame:
+    """Each one-passenger cell, as ``own``, with every ``other`` in its blocks; two may meet in several blocks.
 
-    def block(index: Column) -> Column:
-        return F.floor(index / _BLOCK_CELLS)
+    A cell is copied to the blocks that it reaches upwards along each axis. Of two cells within reach, the lower
+    one on an axis reaches the higher, so they share a block without looking downwards too. Geometry bounds the
+    cells of a block, however many trips they hold.
+    """
+
+    def block(axis: str, position: Column) -> Column:
+        return F.floor(reach.cell_index(axis, position) / _BLOCK_CELLS)
 
-    seekers = cells.where(present("only_passenger"))
+    # A cell's indexes follow from its bounds, so the copies travel without them.
+    bounds = [f"{edge}_{axis}" for edge in ("low", "high") for axis in _AXES]
+    outline = ["event_date", "shards", "only_passenger", *bounds]
+    placed = cells.withColumn("event_date", F.col("cell.event_date")).select(*outline, "rides", "km")
     for axis in _AXES:
-        edges = (F.col(f"low_{axis}") - reach.along(axis), F.col(f"high_{axis}") + reach.along(axis))
-        blocks = F.sequence(*(block(reach.cell_index(axis, edge)) for edge in edges))
-        seekers = seekers.withColumn(f"block_{axis}", F.explode(blocks))
-    seekers = seekers.withColumn("block", F.xxhash64(*(f"block_{axis}" for axis in _AXES)))
-    hosts = cells.withColumn("block", F.xxhash64(*(block(F.col("cell")[axis]) for axis in _AXES)))
+        first, last = block(axis, F.col(f"low_{axis}")), block(axis, F.col(f"high_{axis}") + reach.along(axis))
+        placed = placed.withColumn(f"block_{axis}", F.explode(F.sequence(first, last)))
+    placed = placed.withColumn("block", F.xxhash64(*(f"block_{axis}" for axis in _AXES)))
+    others = F.collect_list(F.struct(*outline)).over(Window.partitionBy("block"))
+    return (
+        placed.withColumn("others", others)
+        .where(present("only_passenger"))
+        .select(*outline, "rides", "km", F.explode("others").alias("other"))
+        .alias("own")
+    )
+
+
+def _search_nearby_cells(cells: DataFrame, reach: _Reach) -> DataFrame:
+    """Each one-passenger cell that has ``neighbours`` which may hold a partner; ``settled`` if one surely does."""
+
+    def cell(side: str) -> Column:
+        return reach.cell(f"{side}.event_date", lambda axis: F.col(f"{side}.low_{axis}")).alias("cell")
 
     def gap(first: str, last: str) -> Callable[[str], Column]:
         return lambda axis: F.greatest(
@@ -123,13 +148,12 @@ def _search_nearby_cells(cells: DataFrame, reach: _Reach) -> DataFrame:
 
     partly, wholly = reach.covers(gap("high", "low")), reach.covers(gap("low", "high"))
     return (
-        seekers.alias("own")
-        .join(hosts.alias("other"), "block")
+        _pairs_in_blocks(cells, reach)
         .where(partly & ~F.col("own.only_passenger").eqNullSafe(F.col("other.only_passenger")))
-        .groupBy("own.cell", "own.shards", "own.rides", "own.km")
+        .groupBy(cell("own"), "own.shards", "own.rides", "own.km")
         .agg(
             F.bool_or(wholly).alias("settled"),
-            F.collect_list(F.when(~wholly, F.struct("other.cell", "other.shards"))).alias("neighbours"),
+            F.collect_set(F.when(~wholly, F.struct(cell("other"), "other.shards"))).alias("neighbours"),
         )
     )
 

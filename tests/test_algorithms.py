@@ -4,7 +4,7 @@ import math
 import random
 from collections import Counter, defaultdict
 from datetime import date, datetime, timedelta
-from itertools import accumulate
+from itertools import accumulate, product
 
 import numpy as np
 import pytest
@@ -209,6 +209,46 @@ def test_shareable_rides_equal_a_comparison_of_all_pairs(spark, spread, fleet_sh
     assert_same_rows(result, [(day, *totals) for day, totals in days.items()])
 
 
+def test_the_search_for_partners_shuffles_the_cells_once(spark, monkeypatch):
+    plans, search = [], pooling._search_nearby_cells
+
+    def recorded(*arguments):
+        plans.append(plan_of(found := search(*arguments)))
+        return found
+
+    monkeypatch.setattr(pooling, "_search_nearby_cells", recorded)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        pooling.shareable_rides(frame(spark, ODD_RIDES))
+    assert plans[0].count("Scan ExistingRDD") == 1 and "Join" not in plans[0]
+
+
+def test_partners_meet_across_block_borders_in_every_direction(spark):
+    width = pooling._BLOCK_CELLS * 0.5 / 111 / math.sqrt(2) / pooling._SLACK
+    corner = {f"{end}_{axis}": at for end in ("pickup", "dropoff") for axis, at in (("lat", 40.7), ("lon", -74))}
+    corner = {name: round(at / width) * width for name, at in corner.items()}
+    border = datetime(2024, 3, 7, 11, 40)
+    rides, expected = [], []
+    for n, signs in enumerate(product((-1, 1), repeat=4)):
+        for side, passenger in ((-1, "a"), (1, "b")):
+            place = {name: at + side * sign * 0.00159 for (name, at), sign in zip(corner.items(), signs)}
+            start = border + timedelta(days=7 * n, minutes=side)
+            rides.append(ride(passenger_id=passenger, started_at=start, distance_km=2.0, **place))
+        expected.append((start.date(), 2, 2, 4.0))
+    assert_same_rows(pooling.shareable_rides(frame(spark, rides)), expected)
+
+
+def test_copies_and_incomplete_rides_are_no_partners(spark):
+    start = datetime(2024, 3, 9, 12)
+    route = {"pickup_lat": 40.7, "pickup_lon": -74.0, "dropoff_lat": 40.8, "dropoff_lon": -73.9}
+    alone = ride(passenger_id="a", started_at=start, distance_km=2.0, **route)
+    incomplete = [alone | {"passenger_id": "b", name: None} for name in ("passenger_id", "started_at", *route)]
+    later = alone | {"started_at": start + timedelta(hours=1), "event_date": None, "distance_km": None}
+    undated = [later, later, later | {"passenger_id": "", "pickup_lat": 40.704}]
+    result = pooling.shareable_rides(frame(spark, [alone, alone, *incomplete, *undated]))
+    assert_same_rows(result, [(start.date(), 2, 0, 0.0), (None, 3, 3, 0.0)])
+    assert pooling.shareable_rides(frame(spark, incomplete)).count() == 0
+
+
 def test_rider_estimates_are_near_the_true_numbers(spark):
     first = date(2024, 3, 1)
     riders = {0: range(30_000), 1: range(20_000, 40_000), 5: range(5), 7: range(0), 20: range(0)}
