Filter trips before counting their copies in shareable_rides

Symptom: shareable_rides shuffled every trip again, although only the trips of undecided cells are compared.
Evidence: The second scan wrote 785,588 rows, 58 MB, and the lookup after it kept 6 of them.
Fix: Look the undecided cells up before grouping when they are small enough for the broadcast that the lookup already uses. Above that limit the salted lookup still counts copies first, so a hot trip stays spread.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 625 -> 472 s, shuffle 5.91 -> 2.33 GB, spill 0.00 -> 0.00 GB, read 1.04 -> 1.04 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 201 -> 235 MB; at 6 GB of input CPU 2360 -> 1911 s, shuffle 35.61 -> 14.36 GB, spill 0.00 -> 0.00 GB, read 6.25 -> 6.25 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 411 -> 336 MB; with hot keys, at 1 GB of input CPU 568 -> 517 s, shuffle 5.83 -> 2.31 GB, spill 0.00 -> 0.00 GB, read 1.04 -> 1.04 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 201 -> 235 MB.

@@ -24,7 +24,7 @@ from farebox.domain import KM_PER_DEGREE
 from farebox.functions.basics import present
 from farebox.functions.clock import SECOND, micros
 from farebox.functions.geo import planar_km, route_in_service_box
-from farebox.operators.skew import lookup
+from farebox.operators.skew import can_broadcast, lookup
 from farebox.schemas import COORDINATES
 from farebox.session import materialize
 
@@ -161,9 +161,14 @@ def _search_nearby_cells(cells: DataFrame, reach: _Reach) -> DataFrame:
 def _trips_with_partner(candidates: DataFrame, unsettled: DataFrame, reach: _Reach) -> DataFrame:
     """The trips of the unsettled cells that have a partner in a neighbouring one."""
     involved = unsettled.select(F.inline(F.array_append("neighbours", F.struct("cell", "shards")))).distinct()
-    trips = candidates.groupBy("cell", "passenger", *_AXES).agg(*_amounts())
+    trip = ["cell", "passenger", *_AXES]
+    if can_broadcast(involved):
+        trips = lookup(candidates, involved, ["cell"], "inner").groupBy(*trip, "shards").agg(*_amounts())
+    else:
+        # A salted lookup would send all copies of a trip to one task, so they are counted first.
+        trips = lookup(candidates.groupBy(*trip).agg(*_amounts()), involved, ["cell"], "inner")
     shard = F.pmod(F.xxhash64("passenger", *_AXES), F.col("shards"))
-    trips = materialize(lookup(trips, involved, ["cell"], "inner").withColumn("shard", shard).drop("shards"))
+    trips = materialize(trips.withColumn("shard", shard).drop("shards"))
 
     def every_shard(shards: str) -> Column:
         return F.explode(F.sequence(F.lit(0), F.col(shards) - 1))

@@ -222,6 +222,20 @@ def test_the_search_for_partners_shuffles_the_cells_once(spark, monkeypatch):
     assert plans[0].count("Scan ExistingRDD") == 1 and "Join" not in plans[0]
 
 
+@pytest.mark.parametrize("limit, shuffled_first", [(skew.BROADCAST_BYTES, False), (-1, True)])
+def test_trips_are_filtered_before_their_shuffle_unless_the_lookup_is_salted(spark, monkeypatch, limit, shuffled_first):
+    plans = []
+
+    def recorded(rows, *arguments):
+        plans.append(plan_of(rows))
+        return skew.lookup(rows, *arguments)
+
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", limit)
+    monkeypatch.setattr(pooling, "lookup", recorded)
+    pooling.shareable_rides(frame(spark, ODD_RIDES))
+    assert ["Exchange" in plan for plan in plans] == [shuffled_first]
+
+
 def test_partners_meet_across_block_borders_in_every_direction(spark):
     width = pooling._BLOCK_CELLS * 0.5 / 111 / math.sqrt(2) / pooling._SLACK
     corner = {f"{end}_{axis}": at for end in ("pickup", "dropoff") for axis, at in (("lat", 40.7), ("lon", -74))}
